@@ -1,0 +1,74 @@
+"""A compact stored memory of names, at a few bytes each: a Bloom filter kept as a table."""
+
+from __future__ import annotations
+
+import math
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filefeed.sinks.tables import Table
+
+_WORDS = [f"word_{index}" for index in range(8)]
+
+# At this load a layer takes about one new name in 2,500 for a known one.
+_NAMES_PER_BLOCK = 28
+_GROWTH = 4
+
+
+class NameMemory:
+    """Remembers names without ever forgetting one, at the price of rarely mistaking a new one.
+
+    Each name sets one bit in each of the eight words of one block, and a block is a table row (a
+    blocked Bloom filter: Putze, Sanders and Singler, 2007). Adding is an aggregation and probing is
+    a join, so the filter never has to fit on one machine. When a layer of blocks is full, a larger
+    one is started, which keeps the error low however many names follow.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        columns = ["blocks", "block", "names", *_WORDS]
+        self._table = Table(spark, path, ", ".join(f"{name} bigint" for name in columns))
+
+    def add(self, rows: DataFrame, name: str, load: str) -> None:
+        """Remember the values of the column ``name``. A load that is stored already is skipped."""
+        if self._table.has(load):
+            return
+        names = rows.select(name).dropna()
+        count = names.count()
+        blocks, held = max(self._layers().items(), default=(0, 0))
+        if not blocks or held + count > blocks * _NAMES_PER_BLOCK:
+            blocks = max(_GROWTH * blocks, math.ceil(count / _NAMES_PER_BLOCK), 1)
+        bits = [F.bit_or(_bit(name, word)).alias(word) for word in _WORDS]
+        layer = names.groupBy(
+            F.lit(blocks).cast("bigint").alias("blocks"), _block(name, blocks).alias("block")
+        )
+        self._table.append(layer.agg(F.count("*").alias("names"), *bits), load)
+
+    def unseen(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows whose value in the column ``name`` was certainly never added."""
+        all_set = reduce(and_, (F.col(word).bitwiseAND(_bit(name, word)) != 0 for word in _WORDS))
+        for blocks in self._layers():
+            layer = (
+                self._table.read()
+                .where(F.col("blocks") == blocks)
+                .groupBy("block")
+                .agg(*(F.bit_or(word).alias(word) for word in _WORDS))
+            )
+            probed = rows.withColumn("block", _block(name, blocks)).join(layer, "block", "left")
+            rows = probed.where(~all_set.eqNullSafe(True)).select(*rows.columns)
+        return rows
+
+    def _layers(self) -> dict[int, int]:
+        """The names in each layer, by its number of blocks. Layers grow fourfold, so few exist."""
+        return dict(self._table.read().groupBy("blocks").agg(F.sum("names")).collect())
+
+
+def _block(name: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(blocks))
+
+
+def _bit(name: str, word: str) -> Column:
+    position = F.xxhash64(F.xxhash64(name), F.lit(word)).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
