@@ -1,0 +1,34 @@
+"""Follow the topics, and keep the current message of every station report."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from filefeed.operators.messages import parse_messages
+from filefeed.sinks.tables import KeyedTable, Table
+from filefeed.streaming.runner import append_stream, upsert_stream
+from filefeed.streaming.stateful import REPORT_KEY, current_reports
+
+_REPORTS = """
+    data_type string, station string, obs_time timestamp, message_id bigint, tag string,
+    value_md5 string
+"""
+
+
+class ReportTracker:
+    """Keeps ``reports`` current, and puts messages whose key is no JSON object in ``quarantine``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.reports = KeyedTable(spark, f"{folder}/reports", REPORT_KEY, _REPORTS)
+        self.quarantine = Table(spark, f"{folder}/quarantine")
+
+    def start(self, messages: DataFrame, interval: timedelta | None = None) -> list[StreamingQuery]:
+        parsed = parse_messages(messages)
+        unreadable = parsed.where("NOT is_object").select(*messages.columns)
+        return [
+            upsert_stream(current_reports(parsed), self.reports, interval),
+            append_stream(unreadable.dropDuplicates(["message_id"]), self.quarantine, interval),
+        ]
