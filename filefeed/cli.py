@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filefeed.connectors.brokers import FolderBrokers, KafkaBrokers
 from filefeed.plans import bundles, ingest, relay
@@ -36,9 +37,10 @@ def _run_feeds(run: Run, args: argparse.Namespace) -> DataFrame:
         brokers = KafkaBrokers(dict(args.kafka))
     else:
         brokers = FolderBrokers(run.spark, run.path("brokers"))
+    files = read(args.input)
     return relay.run_feeds(
         run,
-        read(args.input),
+        files.withColumn("target_dir", F.expr(args.target_dir)) if args.target_dir else files,
         read(args.settings),
         _destination(run, args),
         brokers,
@@ -104,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, destination=False)
     feeds = command("run-feeds", _run_feeds)
+    feeds.add_argument("--target-dir", metavar="SQL", help="expression for each file's folder")
     feeds.add_argument("--existing", help="table of what the destination holds (default: list it)")
     feeds.add_argument(
         "--kafka",

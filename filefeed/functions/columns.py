@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,6 +14,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def optional_text(rows: DataFrame, name: str) -> Column:
+    """A text column that rows need not have, and that is null where they do not."""
+    return F.col(name) if name in rows.columns else F.lit(None).cast("string").alias(name)
+
+
 def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds, in the order given. Null never holds."""
     chain = F

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from filefeed.formats import codecs
 from filefeed.formats.codecs import CODECS, MAX_VALUE_BYTES, WRITE_ONLY
 from filefeed.formats.errors import BadPayload
-from filefeed.functions.columns import ColumnOrName, byte_length, column, first_label
+from filefeed.functions.columns import ColumnOrName, byte_length, column, first_label, optional_text
 from filefeed.operators.rowwise import map_rows
 from filefeed.routes import SUCCESS, route_of
 
@@ -89,8 +89,7 @@ def _convert(
 ) -> DataFrame:
     if isinstance(codec, str) and codec not in usable:
         raise ValueError(f"codec must be one of {', '.join(usable)}; got {codec!r}")
-    absent = [name for name in ("mime_type", "route", "error") if name not in files.columns]
-    files = files.withColumns({name: F.lit(None).cast("string") for name in absent})
+    optional = {name: optional_text(files, name) for name in ("mime_type", "route", "error")}
     refusal = first_label(
         {
             "the file has no content": F.isnull("content"),
@@ -98,7 +97,9 @@ def _convert(
             "the codec is unknown or cannot be read back": ~F.col("codec").isin(*usable),
         }
     )
-    chosen = files.withColumn("codec", codec_by_mime() if codec is None else F.lit(codec))
+    chosen = files.withColumns(optional).withColumn(
+        "codec", codec_by_mime() if codec is None else F.lit(codec)
+    )
     screened = chosen.withColumns(
         {"error": F.coalesce("error", refusal), "size_in": byte_length("content")}
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filefeed.functions.columns import byte_length, first_label
+from filefeed.functions.columns import byte_length, first_label, optional_text
 from filefeed.functions.paths import file_uri
 from filefeed.functions.permissions import strict_mode
 from filefeed.functions.times import parse_file_time
@@ -87,8 +87,9 @@ def deliver_feed_files(
     target_entries: DataFrame | None = None,
 ) -> DataFrame:
     """Deliver to ``destination/FEED/target_dir`` in arrival order, by each feed's settings."""
-    columns = ["file_id", "arrived_at", "feed", "filename", "set_mtime", "set_permissions"]
-    addressed = files.select(*columns, delivery.wished_folder().alias("folder"), "content")
+    wishes = [optional_text(files, name) for name in ("set_mtime", "set_permissions")]
+    folder = delivery.wished_folder().alias("folder")
+    addressed = files.select("file_id", "arrived_at", "feed", folder, "filename", "content", *wishes)
     return put_files(
         run,
         with_settings(addressed, feeds, "on_conflict", "create_dirs", "max_files"),

@@ -7,6 +7,8 @@ import io
 import os
 import tarfile
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -18,6 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filefeed import storage
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_storing(table: str) -> Iterator[None]:
+    """Let a job do all the work for a load of ``table``, and stop it before the load is in place."""
+    rename = storage.rename
+
+    def rename_or_stop(spark: SparkSession, source: str, target: str) -> None:
+        if Path(target).parent.name == table:
+            raise Stopped(table)
+        rename(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "rename", rename_or_stop)
+        yield
+
 
 def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -103,3 +126,18 @@ def make_tar(*entries: tuple[str, bytes | str | None], layout: int = tarfile.PAX
                 member.type, member.linkname = tarfile.SYMTYPE, content
             archive.addfile(member, io.BytesIO(content) if member.isreg() else None)
     return buffer.getvalue()
+
+
+def write_tree(root: Path, files: dict[str, bytes], mtime: datetime) -> Path:
+    nanos = round(mtime.timestamp() * 1000) * 1_000_000
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+        os.utime(root / name, ns=(nanos, nanos))
+    return root
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
