@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filefeed.functions.times import HOUR, millis_between, time_steps
+from filefeed.operators.joins import join_summary
 from filefeed.operators.lineage import FETCH, RECEIVE, ROUTE, SEND, of_kind
 from filefeed.operators.ordering import first_by, with_earlier
 from filefeed.scratch import materialize, materialize_counting
@@ -41,8 +42,7 @@ def retry_outcomes(events: DataFrame) -> DataFrame:
         )
     )
     recoveries = (
-        of_kind(events, SEND)
-        .join(troubled, "record_id")
+        join_summary(of_kind(events, SEND), troubled, ["record_id"])
         .where(_moment() > F.col("last"))
         .groupBy("record_id")
         .agg(F.min(millis_between("first.event_time", "event_time")).alias("recovery_ms"))
@@ -154,12 +154,7 @@ def _parents(starts: DataFrame, sends: DataFrame) -> DataFrame:
         F.struct("event_time", "event_id", "record_id").alias("send"),
     )
     takings = starts.select("uri", F.col("start").alias("moment"), "record_id")
-    timeline = (
-        offers.join(takings.select("uri").distinct(), "uri", "left_semi")
-        .unionByName(
-            takings.join(sends.select("uri").distinct(), "uri", "left_semi"), allowMissingColumns=True
-        )
-    )
+    timeline = offers.unionByName(takings, allowMissingColumns=True).where("uri IS NOT NULL")
     # A start has a null send, which sorts first, so a record never sees a send of its own.
     matched = with_earlier(timeline, ["uri"], ["moment", "send"], maxima={"last_send": "send"})
     return matched.select("record_id", F.col("last_send.record_id").alias("parent_id")).dropna()

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from filefeed.functions.columns import first_label
 from filefeed.functions.paths import enclosing_folders
 from filefeed.functions.times import HOUR, period_number
+from filefeed.operators.joins import join_summary
 from filefeed.operators.manifests import FILE_KEY
 from filefeed.operators.ordering import with_earlier
+from filefeed.scratch import materialize
 
 # 2^14 registers: at most 16 KiB per summary, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -63,12 +65,20 @@ def stuck_files(
 ) -> DataFrame:
     """Stays of ``min_stay`` or more, in which a file was listed at least every ``max_gap``.
 
-    Sightings in one period of ``max_gap`` always belong to one stay. So they are reduced to a row
-    per period first, and a file's window holds a few rows per hour however often it was listed.
+    Few files are listed for that long at all, and only those are looked at. Sightings in one period
+    of ``max_gap`` always belong to one stay, so they are reduced to a row per period, and a file's
+    window holds a few rows per hour however often it was listed.
     """
     period_key = [*FILE_KEY, "period"]
-    seen = sightings.select(
-        *FILE_KEY, period_number("polled_at", max_gap).alias("period"), "polled_at", "size"
+    lingering = (
+        sightings.groupBy(*FILE_KEY)
+        .agg((F.max("polled_at") - F.min("polled_at")).alias("span"))
+        .where(F.col("span") >= F.lit(min_stay))
+    )
+    seen = materialize(
+        join_summary(sightings, lingering, FILE_KEY, "left_semi").select(
+            *FILE_KEY, period_number("polled_at", max_gap).alias("period"), "polled_at", "size"
+        )
     )
     in_order = Window.partitionBy(*FILE_KEY).orderBy("period")
     continues = F.col("first") <= F.lag("last").over(in_order) + F.lit(max_gap)

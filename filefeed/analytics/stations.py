@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filefeed.functions import names
 from filefeed.functions.columns import first_label, quotient
-from filefeed.functions.times import HOUR, millis_between, period_number, time_steps
+from filefeed.functions.times import HOUR, millis_between, time_steps
 from filefeed.operators.filters import filter_size
+from filefeed.operators.joins import join_summary
 from filefeed.operators.messages import destination_topic
 from filefeed.operators.ordering import values_at, with_earlier
 from filefeed.operators.reports import original_reports, station_reports
@@ -75,7 +76,7 @@ def cycle_completeness(
     into_cycle = F.pmod(
         seconds - int(first_cycle.timestamp()), F.col("cycle_minutes").cast("bigint") * 60
     )
-    first_arrivals = (
+    first_arrivals = materialize(
         with_settings(station_reports(files), periodic, "cycle_minutes")
         .groupBy(
             *_STATION_KEY,
@@ -100,25 +101,23 @@ def cycle_completeness(
 
 
 def station_gaps(files: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Neighbouring reports of a station that lie two cycles or more apart."""
+    """Neighbouring reports of a station that lie two cycles or more apart.
+
+    No gap fits inside one cycle. So reports are reduced to the first and last of each cycle, and a
+    station's window holds at most a row per cycle however much it sends.
+    """
     periodic = feeds.where("cycle_minutes IS NOT NULL")
-    times = (
-        with_settings(station_reports(files), periodic, "cycle_minutes")
-        .select(*_STATION_KEY, "cycle_minutes", F.col("obs_time").alias("first_after"))
-        .distinct()
-    )
-    neighbours = with_earlier(
-        times,
-        _STATION_KEY,
-        ["first_after"],
-        maxima={"last_before": "first_after"},
-        slice_by=period_number("first_after", timedelta(days=1)),
-    )
     cycle_ms = F.col("cycle_minutes").cast("bigint") * 60_000
     missed = quotient(millis_between("last_before", "first_after"), cycle_ms) - 1
-    return neighbours.select(
-        *_STATION_KEY, "last_before", "first_after", missed.alias("missed")
-    ).where("missed >= 1")
+    in_order = Window.partitionBy(*_STATION_KEY).orderBy("first_after")
+    return (
+        with_settings(station_reports(files), periodic, "cycle_minutes")
+        .groupBy(*_STATION_KEY, "cycle_minutes", F.floor(F.unix_millis("obs_time") / cycle_ms))
+        .agg(F.min("obs_time").alias("first_after"), F.max("obs_time").alias("last"))
+        .withColumn("last_before", F.lag("last").over(in_order))
+        .select(*_STATION_KEY, "last_before", "first_after", missed.alias("missed"))
+        .where("missed >= 1")
+    )
 
 
 def size_anomalies(files: DataFrame, min_files: int = 5, spreads: float = 5) -> DataFrame:
@@ -126,42 +125,31 @@ def size_anomalies(files: DataFrame, min_files: int = 5, spreads: float = 5) ->
 
     Far means by more than ``spreads`` median absolute deviations, and by more than half the median.
     """
-    sized = files.select("file_id", "feed", names.station("filename").alias("station"), "size").where(
-        "station != ''"
-    )
-    sizes = materialize(sized.groupBy(*_STATION_KEY, "size").count())
-    busy = sizes.groupBy(*_STATION_KEY).agg(F.sum("count").alias("files"))
-    medians = materialize(
-        _twice_the_median(sizes, "size", "median_x2").join(
-            busy.where(F.col("files") >= min_files), _STATION_KEY, "left_semi"
-        )
-    )
+    sized = files.select("file_id", "feed", names.station("filename").alias("station"), "size")
+    sizes = materialize(sized.groupBy(*_STATION_KEY, "size").count().where("station != ''"))
+    medians = _twice_the_median(sizes, "size", "median_x2").where(F.col("n") >= min_files)
     # A median may lie halfway between two sizes. Doubling keeps the deviations whole numbers.
-    deviations = (
-        sizes.join(medians, _STATION_KEY)
-        .groupBy(*_STATION_KEY, F.expr("abs(2 * size - median_x2)").alias("deviation_x2"))
-        .agg(F.sum("count").alias("count"))
+    centred = materialize(
+        join_summary(sizes, medians.drop("n"), _STATION_KEY).withColumn(
+            "deviation_x2", F.expr("abs(2 * size - median_x2)")
+        )
     )
-    norms = medians.join(
-        _twice_the_median(deviations, "deviation_x2", "spread_x4"), _STATION_KEY
-    ).selectExpr(*_STATION_KEY, "median_x2 / 2 AS median_size", "spread_x4 / 4 AS spread")
+    spread = _twice_the_median(centred, "deviation_x2", "spread_x4")
     offset = F.col("size") - F.col("median_size")
-    return (
-        sized.join(norms, _STATION_KEY)
+    odd_sizes = (
+        join_summary(centred, spread, _STATION_KEY)
+        .selectExpr(*_STATION_KEY, "size", "median_x2 / 2 AS median_size", "spread_x4 / 4 AS spread")
         .where(F.abs(offset) > F.greatest(spreads * F.col("spread"), F.col("median_size") / 2))
-        .select(
-            *sized.columns,
-            "median_size",
-            "spread",
-            F.when(offset < 0, "small").otherwise("large").alias("direction"),
-        )
+        .withColumn("direction", F.when(offset < 0, "small").otherwise("large"))
     )
+    flagged = sized.join(odd_sizes, [*_STATION_KEY, "size"])
+    return flagged.select(*sized.columns, "median_size", "spread", "direction")
 
 
 def _twice_the_median(histogram: DataFrame, value: str, name: str) -> DataFrame:
     middle = {"low": F.expr("(n + 1) div 2"), "high": F.expr("n div 2 + 1")}
     both = values_at(histogram, _STATION_KEY, value, middle)
-    return both.select(*_STATION_KEY, F.expr("low + high").alias(name))
+    return both.select(*_STATION_KEY, "n", F.expr("low + high").alias(name))
 
 
 def resent_files(files: DataFrame) -> DataFrame:
@@ -170,7 +158,7 @@ def resent_files(files: DataFrame) -> DataFrame:
     repeated = files.groupBy(*keys).count().where("count > 1")
     copies = files.select(*keys, "arrived_at", "file_id", F.sha2("content", 256).alias("digest"))
     ordered = with_earlier(
-        materialize(copies.join(repeated, keys, "left_semi")),
+        materialize(join_summary(copies, repeated, keys, "left_semi")),
         keys,
         ["arrived_at", "file_id"],
         sums={"earlier": F.lit(1)},

@@ -17,6 +17,9 @@ class SiteClient(Protocol):
     Paths are absolute, and those of folders end in ``/``.
     """
 
+    # How many levels a walk may chain lazily. Above 1, a level can be evaluated more than once.
+    levels_per_pass: int
+
     def probe(self, sites: DataFrame) -> DataFrame:
         """Add ``error``: why the site cannot be reached, else null."""
 

@@ -12,6 +12,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -49,6 +50,8 @@ class FtpSites:
     dot_rename: bool = True
     new_connection: Callable[..., ftplib.FTP] = ftplib.FTP
 
+    levels_per_pass: ClassVar[int] = 1
+
     def probe(self, sites: DataFrame) -> DataFrame:
         return self._each(sites, _Session.probe, [], "error string")
 

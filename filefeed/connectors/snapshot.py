@@ -6,7 +6,7 @@ is a join with those tables, so a snapshot can be as large as the servers are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.connectors.clients import LOGIN
@@ -39,6 +39,8 @@ def _files(entries: DataFrame) -> DataFrame:
 class SnapshotSites:
     """A ``SiteClient`` that never changes its snapshot. Uploads land in ``upload_root/HOST``."""
 
+    levels_per_pass = 4
+
     def __init__(self, sites: DataFrame, entries: DataFrame, upload_root: str | None = None):
         self._sites = sites
         self._entries = entries
@@ -142,7 +144,7 @@ class SnapshotHttp:
         return _with_online(calls.withColumn("host", host), self._sites, ["host"])
 
     @staticmethod
-    def _answer(status, reply) -> list:
+    def _answer(status: Column, reply: Column) -> list[Column]:
         return [
             F.when(F.col("_online"), status).alias("status"),
             F.when(F.col("_online"), reply).alias("reply"),

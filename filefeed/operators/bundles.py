@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.functions import names
-from filefeed.functions.columns import ColumnOrName
+from filefeed.functions.columns import ColumnOrName, with_costly_columns
 from filefeed.functions.times import HOUR, STAMP, millis_between, start_of_hour
 from filefeed.settings import with_settings
 
@@ -57,8 +57,7 @@ def with_bundle_hour(files: DataFrame, feeds: DataFrame) -> DataFrame:
         names.cycle_hour("filename")
     )
     return (
-        with_settings(files, feeds, "time_type")
-        .withColumn("hour", hour)
+        with_costly_columns(with_settings(files, feeds, "time_type"), {"hour": hour})
         .where("hour IS NOT NULL")
         .withColumn("zip_name", zip_name("hour"))
     )

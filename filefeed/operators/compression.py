@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.formats import codecs
-from filefeed.formats.codecs import CODECS, MAX_VALUE_BYTES, WRITE_ONLY
+from filefeed.formats.codecs import CODECS, MAX_VALUE_BYTES, READABLE
 from filefeed.formats.errors import BadPayload
 from filefeed.functions.columns import ColumnOrName, byte_length, column, first_label, optional_text
 from filefeed.operators.rowwise import map_rows
@@ -70,8 +70,7 @@ def decompress_files(
     Joined gzip or bzip2 streams decode to their concatenation. Content that is empty, cut short,
     followed by stray bytes, in another format or larger than ``max_bytes`` once unpacked fails.
     """
-    readable = tuple(name for name in CODECS if name not in WRITE_ONLY)
-    converted = _convert(files, codec, readable, partial(codecs.decompress, max_bytes=max_bytes))
+    converted = _convert(files, codec, READABLE, partial(codecs.decompress, max_bytes=max_bytes))
     shorter_name = without_codec_extension("filename", "codec")
     return _relabel(converted, F.lit(None), shorter_name, update_filename)
 

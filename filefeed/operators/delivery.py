@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from filefeed.functions.columns import first_label
 from filefeed.functions.paths import is_plain_name
+from filefeed.operators.joins import join_summary
 from filefeed.operators.ordering import with_earlier
 from filefeed.scratch import materialize
 
@@ -60,7 +61,8 @@ def resolve_conflicts(files: DataFrame, existing: DataFrame, order: Sequence[str
         },
         CONFLICT,
     )
-    return files.join(names, _TARGET).withColumn("outcome", outcome).drop("first_turn", "is_dir")
+    resolved = join_summary(files, names, _TARGET).withColumn("outcome", outcome)
+    return resolved.drop("first_turn", "is_dir")
 
 
 def directory_quota(files: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -100,7 +102,7 @@ def plan_delivery(files: DataFrame, existing: DataFrame, order: Sequence[str]) -
             NO_FOLDER: F.isnull("held") & ~F.col("create_dirs"),
         }
     )
-    screened = files.join(held, "folder", "left").withColumn("outcome", refusal)
+    screened = join_summary(files, held, ["folder"], "left").withColumn("outcome", refusal)
     admitted = resolve_conflicts(screened.where("outcome IS NULL"), existing, order)
     if "max_files" in files.columns:
         with_room = admitted.withColumn("room", F.col("max_files") - F.zeroifnull("held"))

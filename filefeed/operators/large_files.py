@@ -1,0 +1,113 @@
+"""Work from path to path, for files too large to be a row's ``content``.
+
+Rows name their file by ``absolute_path`` and ``filename``. Bytes stream through a task in small
+pieces, and outputs appear whole or not at all. The operators are lazy: store their result.
+"""
+
+from __future__ import annotations
+
+import os
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filefeed.formats import codecs, tar
+from filefeed.formats.errors import BadPayload
+from filefeed.operators.rowwise import map_rows, spread
+from filefeed.routes import route_of
+from filefeed.sinks.drafts import path_below, row_error, whole_file
+from filefeed.storage import mounted_path
+
+_PIECE_BYTES = 1 << 20
+
+
+def compress_paths(files: DataFrame, root: str, codec: str) -> DataFrame:
+    """Compress each file into its ``target`` below ``root``; adds ``route`` and ``error``."""
+    if codec not in codecs.CODECS:
+        raise ValueError(f"cannot compress with {codec!r}")
+    return _each_file(files, root, partial(_convert, codecs.CODECS[codec].encode))
+
+
+def decompress_paths(files: DataFrame, root: str, codec: str) -> DataFrame:
+    """Decompress each file into its ``target`` below ``root``; adds ``route`` and ``error``."""
+    if codec not in codecs.READABLE:
+        raise ValueError(f"cannot decompress with {codec!r}")
+    return _each_file(files, root, partial(_convert, partial(codecs.decoded_pieces, codec)))
+
+
+def extract_paths(archives: DataFrame, root: str) -> DataFrame:
+    """Unpack each tar archive into a ``target`` folder of its own; adds ``route`` and ``error``."""
+    return _each_file(archives, root, _extract)
+
+
+def read_chunks(files: DataFrame, chunk_size: int = 8 << 20) -> DataFrame:
+    """Read files of a known ``size`` as the chunks that ``split_chunks`` would cut.
+
+    The chunks of one file are dealt out before reading, so all cores share in a large one.
+    """
+    if chunk_size < 1:
+        raise ValueError("chunk_size must be positive")
+    starts = F.sequence(F.lit(0), F.greatest(F.col("total_size") - 1, F.lit(0)), F.lit(chunk_size))
+    ranges = (
+        files.withColumnRenamed("size", "total_size")
+        .select("*", F.posexplode(starts).alias("chunk_no", "start_pos"))
+        .withColumn("byte_count", F.least(F.expr("total_size - start_pos"), F.lit(chunk_size)))
+    )
+    place = ["absolute_path", "filename", "start_pos"]
+    return map_rows(spread(ranges, *place), _read_range, [*place, "byte_count"], "payload binary")
+
+
+def _each_file(files: DataFrame, root: str, action: Callable[[BinaryIO, str], None]) -> DataFrame:
+    root = mounted_path(root)
+
+    def handle(folder: str, filename: str, target: str) -> tuple[str | None]:
+        try:
+            with open(folder + filename, "rb") as source:
+                action(source, path_below(root, target))
+        except (BadPayload, FileNotFoundError) as problem:
+            return (str(problem),)
+        except OSError as error:
+            return (row_error(error),)
+        return (None,)
+
+    inputs = ["absolute_path", "filename", "target"]
+    handled = map_rows(spread(files, "target"), handle, inputs, "error string")
+    return handled.withColumn("route", route_of())
+
+
+def _write(pieces: Iterable[bytes], source: BinaryIO, final: str) -> None:
+    with whole_file(final, zlib.crc32(source.name.encode())) as file:
+        file.writelines(pieces)
+        file.truncate()
+
+
+def _convert(transform: codecs.Transform, source: BinaryIO, final: str) -> None:
+    _write(transform(source), source, final)
+
+
+def _pieces(stream: BinaryIO) -> Iterator[bytes]:
+    return iter(partial(stream.read, _PIECE_BYTES), b"")
+
+
+def _extract(source: BinaryIO, folder: str) -> None:
+    archive = tar.open_checked(source)
+    for member in archive:
+        path = os.path.normpath(member.name)
+        if member.isdir() and path != ".":
+            os.makedirs(path_below(folder, path), exist_ok=True)
+        elif member.isreg() and path != ".":
+            _write(_pieces(archive.extractfile(member)), source, path_below(folder, path))
+
+
+def _read_range(folder: str, filename: str, start: int, count: int) -> tuple[bytes | None]:
+    """The bytes of one chunk; null, as for a lost chunk, if the file is gone or unreadable."""
+    try:
+        with open(folder + filename, "rb") as file:
+            file.seek(start)
+            return (file.read(count),)
+    except (FileNotFoundError, PermissionError):
+        return (None,)

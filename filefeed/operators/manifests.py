@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filefeed.functions.columns import first_label
 from filefeed.functions.paths import base_name, file_uri, folder_of
 from filefeed.operators.filters import filter_hidden
+from filefeed.operators.joins import join_summary
 from filefeed.operators.lineage import RECEIVE, SEND, of_kind
 from filefeed.operators.ordering import first_by, first_per_group, last_by, with_earlier
 from filefeed.settings import with_settings
@@ -44,9 +45,7 @@ def new_files(sightings: DataFrame, events: DataFrame, feeds: DataFrame) -> Data
     """The listed files that are not in flight, nor processed unless their feed keeps sources."""
     sent = of_kind(events, SEND).select("record_id", F.lit(True).alias("sent")).distinct()
     taken = (
-        of_kind(events, RECEIVE)
-        .select("record_id", "uri")
-        .join(sent, "record_id", "left")
+        join_summary(of_kind(events, RECEIVE), sent, ["record_id"], "left")
         .groupBy("uri")
         .agg(F.bool_and(F.isnotnull("sent")).alias("all_processed"))
     )
@@ -94,12 +93,9 @@ def lookup_files(wanted: DataFrame, entries: DataFrame) -> DataFrame:
     match_key = ["host", "parent", "folded_name"]
     candidates = first_by(entries.withColumn("folded_name", F.lower("name")), match_key, "entry_id")
     name = base_name("remote_path")
-    return (
-        wanted.withColumns({"parent": folder_of("remote_path"), "folded_name": F.lower(name)})
-        .join(candidates, match_key, "left")
-        .withColumn("exact_case", F.col("name") == name)
-        .drop("folded_name")
-    )
+    keyed = wanted.withColumns({"parent": folder_of("remote_path"), "folded_name": F.lower(name)})
+    matched = join_summary(keyed, candidates, match_key, "left").drop("folded_name")
+    return matched.withColumn("exact_case", F.col("name") == name)
 
 
 def compare_with_local(entries: DataFrame, files: DataFrame) -> DataFrame:
@@ -121,14 +117,12 @@ def compare_with_local(entries: DataFrame, files: DataFrame) -> DataFrame:
         },
         "current",
     )
-    return (
-        entries.where((F.col("kind") == "file") & ~F.col("name").startswith("."))
-        .join(last_by(local, ["name"], "arrived_at", "file_id"), "name", "left")
-        .select(
-            "entry_id",
-            "host",
-            F.concat("parent", "name").alias("remote_file"),
-            "file_id",
-            status.alias("status"),
-        )
+    remote = entries.where((F.col("kind") == "file") & ~F.col("name").startswith("."))
+    latest = last_by(local, ["name"], "arrived_at", "file_id")
+    return join_summary(remote, latest, ["name"], "left").select(
+        "entry_id",
+        "host",
+        F.concat("parent", "name").alias("remote_file"),
+        "file_id",
+        status.alias("status"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.functions import names
-from filefeed.functions.columns import byte_length, matches_whole
+from filefeed.functions.columns import byte_length, matches_whole, with_costly_columns
 from filefeed.functions.messages import content_key, monitor_record, notice_key, parse_json_object
 from filefeed.functions.times import MILLISECONDS, SECONDS, local_time, real_time
 from filefeed.routes import NOT_FOUND, SUCCESS
@@ -86,10 +86,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A member that is absent or malformed gives null.
     """
     members = ["FileName", "NasPath", "TYPE", "IIIII", "BBB", "OTime", "Lenth"]
-    # Later filters cannot be pushed through explode, which would have them parse the key again.
-    key = F.explode(F.array(parse_json_object("msg_key", members)))
     length = F.col("key.Lenth")
-    return messages.withColumn("key", key).select(
+    return with_costly_columns(messages, {"key": parse_json_object("msg_key", members)}).select(
         *messages.columns,
         F.isnotnull("key").alias("is_object"),
         F.col("key.FileName").alias("filename"),

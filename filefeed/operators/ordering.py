@@ -7,6 +7,8 @@ slices, work on the slices in parallel, and pass only one summary row per slice
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -99,24 +101,30 @@ def last_by(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
 def values_at(
     histogram: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]
 ) -> DataFrame:
-    """Exact order statistics per group, without gathering the group's values anywhere.
+    """Each group's size ``n`` and exact order statistics, without gathering its values anywhere.
 
-    ``histogram`` has one row per group and whole-number ``value``, with its ``count``. Each of
-    ``positions`` counts from 1 and is an expression over ``n``, the size of the group.
+    ``histogram`` says how often (``count``) a group has each whole-number ``value``. Each of
+    ``positions`` counts from 1 and is an expression over ``n``, the size of the group. Counts per
+    slice of the value range show which slices hold those positions, and only they are sorted.
     """
-    ranked = with_earlier(
-        histogram,
-        keys,
-        [value],
-        sums={"below": "count"},
-        slice_by=F.shiftright(value, _VALUE_SLICE_BITS),
+    slice_keys = [*keys, "_slice"]
+    sliced = histogram.withColumn("_slice", F.shiftright(value, _VALUE_SLICE_BITS))
+    group, below, held = Window.partitionBy(*keys), F.col("_below"), F.col("_held")
+    wanted_slices = (
+        sliced.groupBy(*slice_keys)
+        .agg(F.sum("count").alias("_held"))
+        .withColumn("_below", F.sum(held).over(group.orderBy("_slice")) - held)
+        .withColumn("n", F.sum(held).over(group))
+        .where(reduce(or_, ((wanted - below).between(1, held) for wanted in positions.values())))
+    )
+    earlier = F.sum("count").over(_before(Window.partitionBy(*slice_keys).orderBy(value)))
+    picks = [F.max(F.when(below < at, F.col(value))).alias(name) for name, at in positions.items()]
+    return (
+        sliced.join(wanted_slices, slice_keys)
+        .withColumn("_below", below + F.zeroifnull(earlier))
+        .groupBy(*keys)
+        .agg(F.max("n").alias("n"), *picks)
     )
-    sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("n"))
-    picks = [
-        F.max(F.when(F.col("below") < position, F.col(value))).alias(name)
-        for name, position in positions.items()
-    ]
-    return ranked.join(sizes, list(keys)).groupBy(*keys).agg(*picks)
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.functions import names
-from filefeed.functions.columns import first_label
+from filefeed.functions.columns import first_label, with_costly_columns
 from filefeed.routes import FAILURE, NOT_FOUND, SUCCESS
 
 
 def station_reports(files: DataFrame) -> DataFrame:
     """The files that name a station and a real time, with ``station`` and ``obs_time``."""
-    named = files.withColumns(
-        {"station": names.station("filename"), "obs_time": names.observation_time("filename")}
-    )
-    return named.where("station != '' AND obs_time IS NOT NULL")
+    facts = {"station": names.station("filename"), "obs_time": names.observation_time("filename")}
+    return with_costly_columns(files, facts).where("station != '' AND obs_time IS NOT NULL")
 
 
 def original_reports(files: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.functions import names
@@ -23,44 +23,20 @@ _CURRENT_REPORTS = """
     file_id bigint, md5 string, versions bigint, has_original boolean
 """
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def update_catalog(sightings: DataFrame, path: str) -> KeyedTable:
     """Merge whole days of poll sightings into the catalog of all files ever listed.
 
     ``size`` and ``mtime`` come from the latest sighting that has a size, seen at ``sized_at``.
     """
-
-    def summarize(day: DataFrame) -> DataFrame:
-        recency = F.when(F.isnotnull("size"), F.struct(-F.unix_micros("polled_at"), "poller"))
-        return (
-            day.select(*FILE_KEY, "poller", "polled_at", "size", "mtime")
-            .distinct()
-            .groupBy(*FILE_KEY)
-            .agg(
-                F.min("polled_at").alias("first_seen"),
-                F.max("polled_at").alias("last_seen"),
-                F.count("*").alias("sightings"),
-                F.min_by(F.expr("struct(polled_at AS sized_at, size, mtime)"), recency).alias("last"),
-            )
-            .select(*FILE_KEY, "first_seen", "last_seen", "sightings", "last.*")
-        )
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*FILE_KEY)
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                F.sum("sightings").alias("sightings"),
-                F.max(F.struct("sized_at", "size", "mtime")).alias("last"),
-            )
-            .select("*", "last.*")
-        )
-
+    merged = [
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("sightings").alias("sightings"),
+        *_of_greatest("sized_at", "size", "mtime"),
+    ]
     catalog = KeyedTable(sightings.sparkSession, path, FILE_KEY, _CATALOG)
-    return _merge_days(catalog, sightings, "polled_at", summarize, merge)
+    return _merge_days(catalog, sightings, "polled_at", _catalog_rows, merged)
 
 
 def update_current_reports(files: DataFrame, path: str) -> KeyedTable:
@@ -68,41 +44,68 @@ def update_current_reports(files: DataFrame, path: str) -> KeyedTable:
 
     The greatest correction tag wins, then the latest arrival, so a late original undoes nothing.
     """
-
-    def summarize(day: DataFrame) -> DataFrame:
-        return station_reports(day.where("content IS NOT NULL")).select(
-            *_REPORT_KEY,
-            F.upper(names.correction_tag("filename")).alias("tag"),
-            "arrived_at",
-            "file_id",
-            F.md5("content").alias("md5"),
-            F.lit(1).alias("versions"),
-            (~names.is_correction("filename")).alias("has_original"),
+    merged = [
+        *_of_greatest("tag", "arrived_at", "file_id", "md5"),
+        F.sum("versions").alias("versions"),
+        F.bool_or("has_original").alias("has_original"),
+    ]
+    reports = KeyedTable(files.sparkSession, path, _REPORT_KEY, _CURRENT_REPORTS)
+    return _merge_days(reports, files, "arrived_at", _report_rows, merged)
+
+
+def _catalog_rows(sightings: DataFrame) -> DataFrame:
+    recency = F.when(F.isnotnull("size"), F.struct(-F.unix_micros("polled_at"), "poller"))
+    return (
+        sightings.select(*FILE_KEY, "poller", "polled_at", "size", "mtime")
+        .distinct()
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.min("polled_at").alias("first_seen"),
+            F.max("polled_at").alias("last_seen"),
+            F.count("*").alias("sightings"),
+            F.min_by(F.expr("struct(polled_at AS sized_at, size, mtime)"), recency).alias("last"),
         )
+        .select(*FILE_KEY, "first_seen", "last_seen", "sightings", "last.*")
+    )
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*_REPORT_KEY)
-            .agg(
-                F.max(F.struct("tag", "arrived_at", "file_id", "md5")).alias("current"),
-                F.sum("versions").alias("versions"),
-                F.bool_or("has_original").alias("has_original"),
-            )
-            .select("*", "current.*")
-        )
 
-    reports = KeyedTable(files.sparkSession, path, _REPORT_KEY, _CURRENT_REPORTS)
-    return _merge_days(reports, files, "arrived_at", summarize, merge)
+def _report_rows(files: DataFrame) -> DataFrame:
+    return station_reports(files.where("content IS NOT NULL")).select(
+        *_REPORT_KEY,
+        F.upper(names.correction_tag("filename")).alias("tag"),
+        "arrived_at",
+        "file_id",
+        F.md5("content").alias("md5"),
+        F.lit(1).alias("versions"),
+        (~names.is_correction("filename")).alias("has_original"),
+    )
+
+
+def _of_greatest(*columns: str) -> list[Column]:
+    """Aggregates that take all the columns from the row that is greatest by them, in their order."""
+    greatest = F.max(F.struct(*columns))
+    return [greatest[name].alias(name) for name in columns]
 
 
 def _merge_days(
-    table: KeyedTable, rows: DataFrame, time: str, summarize: Step, merge: Step
+    table: KeyedTable,
+    rows: DataFrame,
+    time: str,
+    as_table_rows: Callable[[DataFrame], DataFrame],
+    merged: list[Column],
 ) -> KeyedTable:
     """Upsert each day that is not loaded yet. Loads are named after their days, in any order."""
     days = rows.select(F.to_date(time).cast("string")).distinct().collect()
     for day in sorted({day for (day,) in days} - set(table.loads())):
         start = F.lit(day).cast("timestamp")
         within_day = (F.col(time) >= start) & (F.col(time) < start + F.lit(timedelta(days=1)))
-        news = summarize(rows.where(within_day))
-        table.upsert(merge(news.unionByName(table.read(matching=news))), day)
+        changes = (
+            as_table_rows(rows.where(within_day))
+            .withColumn("touched", F.lit(True))
+            .unionByName(table.read(), allowMissingColumns=True)
+            .groupBy(*table.keys)
+            .agg(*merged, F.bool_or("touched").alias("touched"))
+            .where("touched")
+        )
+        table.upsert(changes, day)
     return table

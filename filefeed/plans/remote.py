@@ -10,6 +10,7 @@ from filefeed.functions import paths
 from filefeed.functions.columns import first_label, matches_whole
 from filefeed.functions.permissions import rwx_to_mode
 from filefeed.functions.times import STAMP, file_time_text
+from filefeed.operators.joins import join_summary
 from filefeed.operators.manifests import compare_with_local, number_batches
 from filefeed.operators.ordering import first_by, last_by
 from filefeed.plans.attempts import call_unless_settled
@@ -134,7 +135,7 @@ def _plan_completions(fetched: DataFrame, entries: DataFrame) -> DataFrame:
     )
     warning = F.when(~F.col("claimed_by").eqNullSafe(F.col("entry_id")), "the target path is taken")
     return (
-        moves.join(claims, ["host", "final_path"], "left")
+        join_summary(moves, claims, ["host", "final_path"], "left")
         .select(*decided.columns, warning.alias("warning"))
         .unionByName(decided.where(F.col("action") != MOVED), allowMissingColumns=True)
     )
@@ -209,23 +210,22 @@ def _plan_uploads(
         },
         UPLOADED,
     )
-    uploaded = F.col("outcome") == UPLOADED
     unreadable = F.isnull("content") | ~paths.is_plain_name("filename")
+    hosts = feeds.withColumnRenamed("upload_host", "host").where("host IS NOT NULL")
+    addressed = with_settings(files.withColumn("unreadable", unreadable), hosts, "host", "create_dirs")
+    folder_key = ["host", "target_dir"]
+    folders = present.join(enterable, folder_key, "left")
+    uploaded = F.col("outcome") == UPLOADED
+    remote_path = F.concat("folder", "target_dir", F.lit("/"), "filename")
     return (
-        with_settings(files.withColumn("unreadable", unreadable), feeds, "upload_host", "create_dirs")
-        .withColumnRenamed("upload_host", "host")
-        .where("host IS NOT NULL")
-        .join(homes, "host", "left")
-        .join(present.join(enterable, ["host", "target_dir"], "left"), ["host", "target_dir"], "left")
+        join_summary(addressed.join(homes, "host", "left"), folders, folder_key, "left")
         .withColumn("outcome", outcome)
         .select(
             "file_id",
             "arrived_at",
             *LOGIN,
             "outcome",
-            F.when(uploaded, F.concat("folder", "target_dir", F.lit("/"), "filename")).alias(
-                "remote_path"
-            ),
+            F.when(uploaded, remote_path).alias("remote_path"),
             F.when(uploaded, file_time_text("mtime", STAMP)).alias("remote_mtime"),
         )
     )

@@ -15,7 +15,7 @@ from filefeed.operators.ordering import last_by
 from filefeed.operators.rowwise import map_rows
 from filefeed.routes import failed, route_of
 from filefeed.scratch import materialize
-from filefeed.sinks.files import PartWriter
+from filefeed.sinks.drafts import PartWriter
 from filefeed.sinks.tables import Run
 from filefeed.storage import mounted_path
 

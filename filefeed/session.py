@@ -11,30 +11,36 @@ from pyspark.sql import SparkSession
 
 from filefeed import scratch, storage
 
-DEFAULT_CONF = {
+_STARTUP_CONF = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording a Python call site for every Column operation takes longer than planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream compiles more than the usual 100 classes, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_RUNTIME_CONF = {
     # Split a skewed join even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables are partitioned by a handful of routes; open writers spare a sort of the payloads.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Recording a Python call site for every Column operation takes longer than planning.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _shipped_to: set[str] = set()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults, which ``conf`` overrides."""
-    builder = SparkSession.builder.appName("filefeed").config(map={**DEFAULT_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a prepared session with the library's defaults, which ``conf`` overrides."""
+    builder = SparkSession.builder.appName("filefeed").config(map={**_STARTUP_CONF, **(conf or {})})
+    return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make the session read, cut and print times in UTC, as feed names and bundles do."""
+def prepare(spark: SparkSession) -> SparkSession:
+    """Put a session into UTC, as feed names and bundles are, and fill in tuning that it leaves open."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in _RUNTIME_CONF.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -1,77 +1,43 @@
 """Real files under their own names, written by the executors to a folder that all have mounted.
 
-A file is written under a dot name and renamed, so it appears whole or not at all. The dot name
-follows from the file, so a retried task takes over what a lost one left behind. The functions here
-are lazy: store their result, which does the writing, before using it.
+A file appears whole or not at all, and a retried task does no harm. The functions here are lazy:
+store their result, which does the writing, before using it.
 """
 
 from __future__ import annotations
 
-import errno
-import hashlib
 import os
 import shutil
 import stat
-import time
 import zlib
+from collections.abc import Callable
 from contextlib import suppress
 from functools import partial
-from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.functions.permissions import mode_letters
 from filefeed.operators.rowwise import map_rows
+from filefeed.sinks.drafts import path_below, row_error, whole_file
 from filefeed.storage import mounted_path
 
-# Errors that one file's name or place explains. Any other, such as a full disk, fails the task.
-_ROW_ERRORS = {
-    errno.EACCES,
-    errno.EEXIST,
-    errno.EILSEQ,
-    errno.EINVAL,
-    errno.EISDIR,
-    errno.ELOOP,
-    errno.ENAMETOOLONG,
-    errno.ENOTDIR,
-    errno.ENOTEMPTY,
-    errno.EPERM,
-}
-
-# A network share refuses a rename while a reader holds the target open.
-_RENAME_ATTEMPTS = 10
-_RENAME_PAUSE_SECONDS = 0.1
-
-
-def write_files(
-    files: DataFrame,
-    root: str,
-    *,
-    mtime: Column | None = None,
-    mode: Column | None = None,
-    owner: Column | None = None,
-    group: Column | None = None,
-) -> DataFrame:
+
+def write_files(files: DataFrame, root: str, **metadata: Column) -> DataFrame:
     """Write each row's ``content`` to its ``target`` below ``root``, replacing what is there.
 
-    Targets must be distinct. Metadata is applied before the rename; a null or refused wish is
-    skipped. In place of ``content`` come ``error``, ``written_mtime`` and ``written_permissions``.
+    Targets must be distinct. ``metadata`` is as for ``set_metadata``, and is applied before a file
+    gets its name. The columns that ``set_metadata`` adds take the place of ``content``.
     """
-    wishes = {
-        "_mtime": F.unix_micros(F.lit(mtime).cast("timestamp")),
-        "_mode": F.lit(mode).cast("int"),
-        "_owner": F.lit(owner).cast("string"),
-        "_group": F.lit(group).cast("string"),
-    }
-    written = map_rows(
-        files.withColumns(wishes),
-        partial(_write_file, mounted_path(root)),
-        ["target", "content", *wishes],
-        "error string, written_mtime timestamp, written_permissions int",
-        drop=["content", *wishes],
-    )
-    return written.withColumn("written_permissions", mode_letters("written_permissions"))
+    return _with_metadata(files, partial(_write_file, mounted_path(root)), ["content"], **metadata)
+
+
+def set_metadata(files: DataFrame, root: str, **metadata: Column) -> DataFrame:
+    """Give each ``target`` below ``root`` any of ``mtime``, ``mode``, ``owner`` and ``group``.
+
+    A null or refused wish is skipped. Adds ``error``, ``written_mtime`` and ``written_permissions``.
+    """
+    return _with_metadata(files, partial(_touch_file, mounted_path(root)), [], **metadata)
 
 
 def make_folders(folders: DataFrame, root: str) -> DataFrame:
@@ -88,130 +54,66 @@ def make_folders(folders: DataFrame, root: str) -> DataFrame:
     return map_rows(folders, make, ["target"], "error string")
 
 
-class PartWriter:
-    """Lets many tasks each write their byte ranges of one file, which ``publish`` then names.
-
-    Writing a range twice is harmless. Rows of one file should come together, as only one is open.
-    """
-
-    def __init__(self, root: str):
-        self._root = root
-        self._target: str | None = None
-        self._file: BinaryIO | None = None
-
-    def __enter__(self) -> PartWriter:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._close()
-
-    def write(self, target: str, offset: int, data: bytes) -> str | None:
-        """Write one range. Returns why the file cannot be written, if so."""
-        try:
-            if target != self._target:
-                self._close()
-                self._file = open_draft(draft_path(path_below(self._root, target)))
-                self._target = target
-        except OSError as error:
-            return row_error(error)
-        self._file.seek(offset)
-        self._file.write(data)
-        return None
-
-    def publish(self, target: str, size: int, ending: bytes = b"") -> str | None:
-        """Name a file whose ``size`` bytes are all written, after adding ``ending`` to them."""
-        try:
-            final = path_below(self._root, target)
-            draft = draft_path(final)
-            with suppress(FileNotFoundError), open(draft, "r+b") as file:
-                file.seek(size)
-                file.write(ending)
-                file.truncate()
-            rename_draft(draft, final)
-        except OSError as error:
-            return row_error(error)
-        return None
-
-    def _close(self) -> None:
-        if self._file:
-            self._file.close()
-        self._target = self._file = None
-
-
-def path_below(root: str, target: str) -> str:
-    """Join a relative path to ``root``, refusing any that could lead elsewhere."""
-    if not target or "\0" in target or not {"", ".", ".."}.isdisjoint(target.split("/")):
-        raise OSError(errno.EINVAL, "Not a plain path below the root folder")
-    return f"{root}/{target}"
-
-
-def row_error(error: OSError) -> str:
-    """The text of an error that concerns one file alone. Any other error is raised again."""
-    if error.errno not in _ROW_ERRORS:
-        raise error
-    return error.strerror
-
-
-def draft_path(final: str, version: int = 0) -> str:
-    """The short dot name under which a version of a file is written."""
-    folder, _, name = final.rpartition("/")
-    return f"{folder}/.{hashlib.sha256(name.encode()).hexdigest()[:32]}{version:08x}.part"
-
-
-def open_draft(draft: str) -> BinaryIO:
-    """Open without truncating, so that two attempts at the same bytes cannot undo each other."""
-    flags = os.O_WRONLY | os.O_CREAT | os.O_NOFOLLOW
-    try:
-        return open(os.open(draft, flags, 0o666), "wb")
-    except FileNotFoundError:
-        os.makedirs(os.path.dirname(draft), exist_ok=True)
-        return open(os.open(draft, flags, 0o666), "wb")
-
-
-def rename_draft(draft: str, final: str) -> None:
-    """Give a finished draft its name, or remove the draft if that cannot be done."""
-    for attempts_left in reversed(range(_RENAME_ATTEMPTS)):
-        try:
-            os.replace(draft, final)
-            return
-        except OSError as error:
-            if error.errno == errno.ENOENT and os.path.isfile(final):
-                return  # Another attempt of this task got there first.
-            if error.errno not in (errno.EBUSY, errno.ETXTBSY) or not attempts_left:
-                if error.errno in _ROW_ERRORS:
-                    with suppress(OSError):
-                        os.unlink(draft)
-                raise
-        time.sleep(_RENAME_PAUSE_SECONDS)
+def _with_metadata(
+    files: DataFrame,
+    action: Callable[..., tuple],
+    consumed: list[str],
+    *,
+    mtime: Column | None = None,
+    mode: Column | None = None,
+    owner: Column | None = None,
+    group: Column | None = None,
+) -> DataFrame:
+    wishes = {
+        "_mtime": F.unix_micros(F.lit(mtime).cast("timestamp")),
+        "_mode": F.lit(mode).cast("int"),
+        "_owner": F.lit(owner).cast("string"),
+        "_group": F.lit(group).cast("string"),
+    }
+    done = map_rows(
+        files.withColumns(wishes),
+        action,
+        ["target", *consumed, *wishes],
+        "error string, written_mtime timestamp, written_permissions int",
+        drop=[*consumed, *wishes],
+    )
+    return done.withColumn("written_permissions", mode_letters("written_permissions"))
 
 
 def _write_file(root: str, target: str, content: bytes, *wishes) -> tuple:
     try:
-        final = path_below(root, target)
-        draft = draft_path(final, zlib.crc32(content))
-        with open_draft(draft) as file:
+        with whole_file(path_below(root, target), zlib.crc32(content)) as file:
             file.write(content)
             file.truncate()
-            _apply_metadata(file.fileno(), *wishes)
-            facts = os.fstat(file.fileno())
-        rename_draft(draft, final)
+            return None, *_apply_metadata(file.fileno(), *wishes)
+    except OSError as error:
+        return row_error(error), None, None
+
+
+def _touch_file(root: str, target: str, *wishes) -> tuple:
+    try:
+        return None, *_apply_metadata(path_below(root, target), *wishes)
+    except FileNotFoundError as error:
+        return error.strerror, None, None
     except OSError as error:
         return row_error(error), None, None
-    return None, facts.st_mtime_ns // 1000, stat.S_IMODE(facts.st_mode)
 
 
 def _apply_metadata(
-    descriptor: int, micros: int | None, mode: int | None, owner: str | None, group: str | None
-) -> None:
+    file: int | str, micros: int | None, mode: int | None, owner: str | None, group: str | None
+) -> tuple[int, int]:
+    """Grant what wishes can be granted, and return the time and mode that the file then has."""
     if owner:
         with suppress(OSError, LookupError, ValueError):
-            shutil.chown(descriptor, user=owner)
+            shutil.chown(file, user=owner)
     if group:
         with suppress(OSError, LookupError, ValueError):
-            shutil.chown(descriptor, group=group)
+            shutil.chown(file, group=group)
     if mode is not None:
         with suppress(OSError):
-            os.chmod(descriptor, mode)
+            os.chmod(file, mode)
     if micros is not None:
         with suppress(OSError, OverflowError):
-            os.utime(descriptor, ns=(micros * 1000, micros * 1000))
+            os.utime(file, ns=(micros * 1000, micros * 1000))
+    facts = os.stat(file)
+    return facts.st_mtime_ns // 1000, stat.S_IMODE(facts.st_mode)

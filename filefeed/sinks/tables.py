@@ -104,7 +104,7 @@ class KeyedTable:
         since_compaction = loads[-(self._last_version(loads) % self.compact_every) - 1 :]
         rows = self._versions.read(since_compaction)
         if matching is not None:
-            rows = rows.join(matching.select(*self.keys), self.keys, "left_semi")
+            rows = rows.join(matching.select(*self.keys).distinct(), self.keys, "left_semi")
         if len(since_compaction) > 1:
             rows = last_by(rows, self.keys, _VERSION.name)
         return rows.where(~F.col(_DROPPED.name)).select(*self.schema.names)

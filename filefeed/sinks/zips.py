@@ -20,7 +20,7 @@ from filefeed.operators.ordering import with_earlier
 from filefeed.operators.rowwise import expand_rows, map_rows, spread
 from filefeed.routes import route_of, succeeded
 from filefeed.scratch import materialize
-from filefeed.sinks.files import PartWriter, path_below
+from filefeed.sinks.drafts import PartWriter, path_below
 from filefeed.storage import mounted_path
 
 SLICE_BYTES = 1 << 20

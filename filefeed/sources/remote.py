@@ -15,7 +15,7 @@ from filefeed.operators.filters import filter_hidden, filter_name, filter_path
 from filefeed.routes import SUCCESS
 from filefeed.scratch import materialize_counting
 
-_FOLDER_KEY = ["host", "folder"]
+_SITE = [*LOGIN, "home_dir"]
 
 
 @dataclass(frozen=True)
@@ -36,24 +36,34 @@ class ListOptions:
 def walk_folders(client: SiteClient, sites: DataFrame, options: ListOptions) -> DataFrame:
     """Each ``folder`` that can be reached from a site's ``home_dir``, at its least ``depth``.
 
-    The walk is breadth first, one Spark job per level for all sites together. A folder is entered
-    only once, so links that form a circle end it.
+    The walk is breadth first, for all sites together, and stores what it has found after each pass.
+    A folder counts only at its first visit, so links that form a circle end the walk.
     """
-    site = [*LOGIN, "home_dir"]
-    levels = [sites.select(*site, F.col("home_dir").alias("folder"), F.lit(0).alias("depth"))]
-    while options.recurse and len(levels) < options.depth_limit:
-        ways = client.subfolders(levels[-1], options.follow_links)
-        if options.ignore_dotted:
-            ways = ways.where(~F.col("name").startswith("."))
-        reached = ways.selectExpr(*site, "subfolder AS folder", "depth + 1 AS depth")
+    frontier = sites.select(*_SITE, F.col("home_dir").alias("folder"), F.lit(0).alias("depth"))
+    entered, depth = frontier, 0
+    deepest = options.depth_limit - 1 if options.recurse else 0
+    while depth < deepest:
+        levels = []
+        for _ in range(min(client.levels_per_pass, deepest - depth)):
+            levels.append(_one_level_down(client, levels[-1] if levels else frontier, options))
+        depth += len(levels)
+        reached = reduce(DataFrame.unionByName, levels)
         if options.follow_links:
-            entered = reduce(DataFrame.unionByName, levels).select(*_FOLDER_KEY)
-            reached = reached.distinct().join(entered, _FOLDER_KEY, "left_anti")
-        level, count = materialize_counting(reached)
-        if not count:
+            nearest = reached.groupBy(*_SITE, "folder").agg(F.min("depth").alias("depth"))
+            reached = nearest.join(entered, ["host", "folder"], "left_anti")
+        stored, open_ends = materialize_counting(reached, F.col("depth") == depth)
+        entered, frontier = entered.unionByName(stored), stored.where(F.col("depth") == depth)
+        if not open_ends:
             break
-        levels.append(level)
-    return reduce(DataFrame.unionByName, levels)
+    return entered
+
+
+def _one_level_down(client: SiteClient, folders: DataFrame, options: ListOptions) -> DataFrame:
+    ways = client.subfolders(folders, options.follow_links)
+    if options.ignore_dotted:
+        ways = ways.where("NOT startswith(name, '.')")
+    below = ways.selectExpr(*_SITE, "subfolder AS folder", "depth + 1 AS depth")
+    return below.distinct() if options.follow_links else below
 
 
 def select_remote_files(entries: DataFrame, options: ListOptions) -> DataFrame:

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filefeed.session import use_utc
+from filefeed.session import prepare
 
 # About as much input as one task should take in a micro-batch.
 _BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table. Its times are in UTC, so the session is put into that zone."""
-    use_utc(spark)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read a table. Its times are in UTC, so this prepares the session for them."""
+    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -16,7 +16,8 @@ from filefeed.plans.relay import run_feeds
 from filefeed.queries import delivery
 from filefeed.queries.common import NOW
 from filefeed.sinks.arrival_log import append_arrivals, read_arrivals
-from filefeed.sinks.files import draft_path, write_files
+from filefeed.sinks.drafts import draft_path
+from filefeed.sinks.files import set_metadata, write_files
 from filefeed.sources.tables import read_tables
 from tests.helpers import (
     Stopped,
@@ -150,6 +151,16 @@ def test_owners_are_set_where_allowed_and_never_fail_a_file(spark, tmp_path):
     assert (tmp_path / "unknown").stat().st_uid == os.geteuid()
 
 
+def test_metadata_can_be_set_after_delivery(spark, tmp_path):
+    (tmp_path / "there").touch()
+    files = frame(spark, "target string", [("there",), ("gone",)])
+    changed = set_metadata(files, str(tmp_path), mtime=F.lit(NOW), mode=F.lit(0o640))
+    assert tuples(changed) == [
+        ("there", None, NOW, "rw-r-----"),
+        ("gone", "No such file or directory", None, None),
+    ]
+
+
 def test_all_feeds_run_to_the_same_end_through_stops_at_every_stage(spark, run, data_dir, tmp_path):
     files, feeds, held = read_tables(spark, data_dir, "feed_files", "feeds", "target_entries")
     brokers, destination = FolderBrokers(spark, str(tmp_path / "brokers")), str(tmp_path / "out")

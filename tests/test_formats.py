@@ -12,11 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filefeed.formats import blocks, codecs, tar, zip_records
+from filefeed.formats.codecs import READABLE
 from filefeed.formats.errors import BadPayload
 from tests import models
 from tests.helpers import make_tar
 
-READABLE = [name for name in codecs.CODECS if name not in codecs.WRITE_ONLY]
 PAYLOADS = [b"", b"x", random.Random(0).randbytes(600_000), bytes(3 * 256 * 1024), b"abc" * 400_000]
 quick = settings(deadline=None, database=None)
 

@@ -65,7 +65,7 @@ def test_order_statistics_are_exact(spark, rows):
     expected = []
     for key, group in groups(rows + rows[:500]).items():
         values = sorted(value for _, _, value in group)
-        expected.append((key, values[0], values[len(values) // 2 - 1], values[-1]))
+        expected.append((key, len(values), values[0], values[len(values) // 2 - 1], values[-1]))
     assert_same_rows(tuples(values_at(histogram, ["key"], "value", positions)), expected)
 
 
