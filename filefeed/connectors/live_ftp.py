@@ -32,12 +32,18 @@ _UNKNOWN_COMMAND = ("500", "502")
 _REFUSAL_WORDS = ("permission", "denied", "not allowed")
 
 
+def dot_name(filename: str) -> str:
+    """A hidden name of fixed length, the same for every attempt at a file."""
+    return f".{hashlib.sha256(filename.encode()).hexdigest()[:32]}.part"
+
+
 @dataclass(frozen=True)
 class FtpSites:
     """A ``SiteClient`` that opens at most ``tasks`` connections to a site.
 
     ``password(host, login)`` is called on the executors, so that no secret is part of a row or a
-    plan. ``new_connection`` makes an unconnected ``ftplib.FTP`` or the like.
+    plan. A file is uploaded as ``temp_name(filename)`` and renamed, or directly if that is None.
+    ``new_connection`` makes an unconnected ``ftplib.FTP`` or the like.
     """
 
     password: Callable[[str, str], str]
@@ -47,7 +53,7 @@ class FtpSites:
     encoding: str = "utf-8"
     timeout: float = 30
     buffer_bytes: int = 16 * 1024
-    dot_rename: bool = True
+    temp_name: Callable[[str], str] | None = dot_name
     new_connection: Callable[..., ftplib.FTP] = ftplib.FTP
 
     levels_per_pass: ClassVar[int] = 1
@@ -156,32 +162,26 @@ class _Session:
     def upload(
         self, site: tuple, path: str, content: bytes, mtime: datetime | None, mode: int | None
     ) -> Iterator[tuple]:
-        folder = posixpath.dirname(path)
-        draft = posixpath.join(folder, f".{hashlib.sha256(path.encode()).hexdigest()[:32]}.part")
-        stored = draft if self._options.dot_rename else path
-        wishes = [] if mode is None else [f"SITE CHMOD {mode:o} {stored}"]
-        if mtime is not None:
-            wishes.append(f"MFMT {mtime.astimezone(UTC):%Y%m%d%H%M%S} {stored}")
-        error, warnings = None, []
+        folder, filename = posixpath.split(path)
+        temp_name = self._options.temp_name
+        draft = posixpath.join(folder, temp_name(filename)) if temp_name else path
+        error = warning = None
         try:
             with self._connection(site) as ftp:
                 _make_folders(ftp, folder)
                 if self._options.binary:
-                    ftp.storbinary(f"STOR {stored}", io.BytesIO(content), self._options.buffer_bytes)
+                    ftp.storbinary(f"STOR {draft}", io.BytesIO(content), self._options.buffer_bytes)
                 else:
-                    ftp.storlines(f"STOR {stored}", io.BytesIO(content))
-                for command in wishes:
-                    try:
-                        ftp.voidcmd(command)
-                    except ftplib.error_perm as refusal:
-                        warnings.append(str(refusal))
-                if stored == draft:
+                    ftp.storlines(f"STOR {draft}", io.BytesIO(content))
+                warning = _stamp(ftp, draft, mtime, mode)
+                if draft != path:
                     ftp.rename(draft, path)
         except _FAILURES as failure:
-            error = _describe(failure)
-            with suppress(*_FAILURES), self._connection(site) as ftp:
-                ftp.delete(draft)
-        yield error, "; ".join(warnings) or None
+            error, warning = _describe(failure), None
+            if draft != path:
+                with suppress(*_FAILURES), self._connection(site) as ftp:
+                    ftp.delete(draft)
+        yield error, warning
 
     def move(self, site: tuple, path: str, final_path: str) -> Iterator[tuple]:
         try:
@@ -230,6 +230,21 @@ def _describe(error: Exception) -> str:
     return str(error) or type(error).__name__
 
 
+def _stamp(ftp: ftplib.FTP, path: str, mtime: datetime | None, mode: int | None) -> str | None:
+    """Set a file's mode and time, and return the server's refusals, if any."""
+    commands, refusals = [], []
+    if mode is not None:
+        commands.append(f"SITE CHMOD {mode:o} {path}")
+    if mtime is not None:
+        commands.append(f"MFMT {mtime.astimezone(UTC):%Y%m%d%H%M%S} {path}")
+    for command in commands:
+        try:
+            ftp.voidcmd(command)
+        except ftplib.error_perm as refusal:
+            refusals.append(str(refusal))
+    return "; ".join(refusals) or None
+
+
 def _has_file(ftp: ftplib.FTP, path: str) -> bool:
     try:
         ftp.voidcmd("TYPE I")

@@ -1,4 +1,7 @@
-"""Stored tables that are kept current by merging in one UTC day at a time."""
+"""Stored tables that are kept current by merging in one UTC day at a time.
+
+A day is loaded once and then skipped, so pass only the rows of days that are complete.
+"""
 
 from __future__ import annotations
 

@@ -236,3 +236,12 @@ def plan_mirror(run: Run, entries: DataFrame, files: DataFrame) -> DataFrame:
     comparison = run.store("comparison", compare_with_local(entries, files))
     run.store("fetch_list", comparison.where("status != 'current'").drop("file_id"))
     return comparison
+
+
+def mirror_sites(
+    run: Run, client: SiteClient, entries: DataFrame, files: DataFrame, sites: DataFrame
+) -> DataFrame:
+    """Plan a mirror and fetch its list. Each entry's id serves as its request's."""
+    plan_mirror(run, entries, files)
+    wanted = run.table("fetch_list").read([run.name]).withColumnRenamed("entry_id", "request_id")
+    return fetch_requested(run, client, wanted.join(sites.select(*LOGIN), "host", "left"), sites)

@@ -8,19 +8,16 @@ from filefeed.operators import bundles as selection
 from filefeed.plans import bundles
 from filefeed.queries import sql_parts as sql
 from filefeed.queries.common import NOW, new_run
-from filefeed.sources.tables import on_all_cores, read_table, read_tables
+from filefeed.sources.tables import read_table, read_tables
 
 _RECEIPT = ["feed", "zip_name", "files", "content_bytes", "crc_sum", "route"]
 
 
-def _source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, "feed_files"), "file_id")
-
-
 def _bundle_hour(spark: SparkSession, data_dir: str, which_feeds: Column) -> DataFrame:
-    feeds = read_table(spark, data_dir, "feeds").where(which_feeds)
-    files, run = _source_files(spark, data_dir), new_run(spark, "bundling")
-    return bundles.bundle_hour(run, files, feeds, NOW, run.path("zips")).select(*_RECEIPT)
+    files, feeds = read_tables(spark, data_dir, "feed_files", "feeds")
+    run = new_run(spark, "bundling")
+    receipts = bundles.bundle_hour(run, files, feeds.where(which_feeds), NOW, run.path("zips"))
+    return receipts.select(*_RECEIPT)
 
 
 def bundle_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +32,14 @@ def bundle_cycle_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the ZIP of every feed and closed hour."""
-    files, feeds = _source_files(spark, data_dir), read_table(spark, data_dir, "feeds")
+    files, feeds = read_tables(spark, data_dir, "feed_files", "feeds")
     run = new_run(spark, "backfill")
     return bundles.backfill(run, files, feeds, NOW, run.path("zips")).select(*_RECEIPT)
 
 
 def bundle_keep_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle by file time with the folders kept, and read back what each ZIP holds."""
-    files, run = _source_files(spark, data_dir), new_run(spark, "bundling")
+    files, run = read_table(spark, data_dir, "feed_files"), new_run(spark, "bundling")
     return bundles.bundle_with_folders(run, files, NOW, run.path("zips"))
 
 
@@ -54,6 +51,19 @@ def rebundle_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def due_for_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the hourly bundle: the files that it would take now, and the ZIP of each."""
+    files, feeds = read_tables(spark, data_dir, "feed_files", "feeds")
+    return selection.due_files(files, feeds, NOW).select("file_id", "feed", "zip_name")
+
+
+DUE_FOR_BUNDLE_SQL = f"""
+SELECT file_id, feed, '20240302000000.zip' AS zip_name FROM feed_files JOIN feeds USING (feed)
+WHERE content IS NOT NULL AND IF(time_type = 'times', mtime < {sql.THIS_HOUR_SQL},
+    regexp_extract(filename, '[0-9]{{14}}') = '20240302000000')
+"""
+
+
 def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that arrived after their hour was bundled, and where they end up."""
     return selection.late_files(*read_tables(spark, data_dir, "feed_files", "feeds"))

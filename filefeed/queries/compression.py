@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filefeed.plans import compression
 from filefeed.queries.common import content_md5, new_run
-from filefeed.sources.tables import on_all_cores, read_table, read_tables
+from filefeed.sources.tables import read_table, read_tables
 
 
 def compress_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def compress_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files, feeds = read_tables(spark, data_dir, "feed_files", "feeds")
     plain = files.select("file_id", "feed", "path", "filename", "mtime", "content", content_md5())
     run = new_run(spark, "compression")
-    return compression.compress_by_feed(run, on_all_cores(plain, "file_id"), feeds).select(
+    return compression.compress_by_feed(run, plain, feeds).select(
         "file_id",
         "codec",
         "route",

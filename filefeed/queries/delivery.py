@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filefeed.analytics import destinations
 from filefeed.connectors.brokers import FolderBrokers
 from filefeed.functions.paths import feed_file_path
 from filefeed.plans import relay
@@ -12,7 +13,7 @@ from filefeed.plans.delivery import deliver_feed_files, wished_metadata
 from filefeed.queries import sql_parts as sql
 from filefeed.queries.common import NOW, new_run
 from filefeed.sinks.files import write_files
-from filefeed.sources.tables import on_all_cores, read_table, read_tables
+from filefeed.sources.tables import read_table, read_tables
 
 # Given a table of files called ``incoming``, the outcome of delivering each.
 _OUTCOMES_SQL = f"""
@@ -46,7 +47,7 @@ screened AS (
 def deliver_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each file to its folder under its feed's rules, and return each file's outcome."""
     files, feeds, held = read_tables(spark, data_dir, "feed_files", "feeds", "target_entries")
-    files, run = on_all_cores(files, "file_id"), new_run(spark, "delivery")
+    run = new_run(spark, "delivery")
     receipts = deliver_feed_files(run, files, feeds, run.path("destination"), held)
     return receipts.select("file_id", "outcome", "route")
 
@@ -59,11 +60,28 @@ FROM outcomes
 """
 
 
+def folder_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which folders with a quota are full, or will be once the waiting files are delivered."""
+    tables = read_tables(spark, data_dir, "feed_files", "target_entries", "feeds")
+    return destinations.folder_headroom(*tables)
+
+
+FOLDER_HEADROOM_SQL = f"""
+SELECT feed, target_dir, max_files, count(is_dir) AS holds, count(*) - holds AS waiting,
+    CASE WHEN holds >= max_files THEN 'full' WHEN count(*) > max_files THEN 'overflowing'
+        ELSE 'ok' END AS status
+FROM (SELECT DISTINCT feed, target_dir, filename AS name FROM feed_files WHERE NOT {sql.BAD_TARGET})
+FULL JOIN target_entries USING (feed, target_dir, name)
+JOIN feeds USING (feed)
+WHERE max_files IS NOT NULL GROUP BY feed, target_dir, max_files
+"""
+
+
 def set_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each file with the time and permissions it asks for, and report those that it got."""
     files = read_table(spark, data_dir, "feed_files").where("content IS NOT NULL")
     run, wishes = new_run(spark, "metadata"), wished_metadata()
-    addressed = on_all_cores(files, "file_id").select(
+    addressed = files.select(
         "file_id",
         "content",
         feed_file_path().alias("target"),
@@ -88,7 +106,7 @@ def unpack_tag_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all feeds from pickup to announcement, and account for each feed's files."""
     files, feeds, held = read_tables(spark, data_dir, "feed_files", "feeds", "target_entries")
-    files, run = on_all_cores(files, "file_id"), new_run(spark, "relay")
+    run = new_run(spark, "relay")
     destination, brokers = run.path("destination"), FolderBrokers(spark, run.path("brokers"))
     return relay.run_feeds(run, files, feeds, destination, brokers, NOW, target_entries=held)
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filefeed.analytics import listings
 from filefeed.operators import filters, manifests
@@ -21,6 +24,28 @@ def pickup_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 PICKUP_VERDICTS_SQL = f"SELECT file_id, feed, verdict FROM {sql.VERDICTS}"
 
 
+def filter_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that any feed could safely take: visible, non-empty, at rest and removable."""
+    files = read_table(spark, data_dir, "feed_files").withColumn("readable", F.isnotnull("content"))
+    return (
+        files.transform(filters.filter_size, min_size=1)
+        .transform(filters.filter_age, NOW, min_age=timedelta(minutes=5))
+        .transform(filters.filter_hidden, include_folders=True)
+        .transform(filters.filter_name, r"(?is).*(?<!\.tmp|\.part)")
+        .transform(filters.filter_access)
+        .select("file_id", "feed", "path", "filename", "size")
+    )
+
+
+FILTER_FILES_SQL = f"""
+SELECT file_id, feed, path, filename, size FROM feed_files
+WHERE size >= 1 AND mtime <= {sql.NOW_SQL} - INTERVAL 5 MINUTE
+    AND NOT contains('/' || path || filename, '/.')
+    AND filename NOT ILIKE '%.tmp' AND filename NOT ILIKE '%.part'
+    AND content IS NOT NULL AND dir_writable
+"""
+
+
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed files that still need picking up, going by the audit log."""
     return manifests.new_files(*read_tables(spark, data_dir, "poll_listings", "flow_events", "feeds"))

@@ -11,7 +11,7 @@ from filefeed.plans import remote
 from filefeed.queries import sql_parts as sql
 from filefeed.queries.common import content_md5, new_run
 from filefeed.sources.remote import ListOptions, with_remote_path
-from filefeed.sources.tables import on_all_cores, read_table, read_tables
+from filefeed.sources.tables import read_table, read_tables
 
 _FETCHES_SQL = """(
     SELECT r.*, s.home_dir, e.entry_id, e.parent, e.name, e.content,
@@ -146,7 +146,7 @@ FROM settled
 def ftp_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload each feed's files to its site, with a folder per host in place of the servers."""
     files, feeds = read_tables(spark, data_dir, "feed_files", "feeds")
-    files, run = on_all_cores(files, "file_id"), new_run(spark, "uploading")
+    run = new_run(spark, "uploading")
     client, sites = snapshot_client(spark, data_dir, run.path("hosts"))
     return remote.upload_feed_files(run, client, files, feeds, sites).select(
         "file_id", "host", "outcome", "remote_path", "remote_mtime", "survives"
@@ -216,6 +216,25 @@ QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY arrived_at DESC, file_
 """
 
 
+def mirror_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every remote file that has no current local copy, and say how each fetch went."""
+    client, sites = snapshot_client(spark, data_dir)
+    entries, files = read_tables(spark, data_dir, "remote_entries", "feed_files")
+    records = remote.mirror_sites(new_run(spark, "mirroring"), client, entries, files, sites)
+    return records.selectExpr("request_id AS entry_id", "status", "route", "md5(content) AS md5")
+
+
+MIRROR_SITES_SQL = f"""
+SELECT entry_id, status,
+    CASE WHEN online IS NOT TRUE THEN 'comms.failure'
+        WHEN readable AND content IS NOT NULL THEN 'success' ELSE 'permission.denied' END AS route,
+    IF(route = 'success', md5(content), NULL) AS md5
+FROM ({MIRROR_PLAN_SQL}) JOIN remote_entries USING (entry_id, host)
+LEFT JOIN remote_sites USING (host)
+WHERE status <> 'current'
+"""
+
+
 def remote_folder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and bytes below every remote folder."""
     return folder_usage(read_table(spark, data_dir, "remote_entries"))

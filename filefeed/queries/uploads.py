@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filefeed.operators import chunks
 from filefeed.plans import uploads
 from filefeed.queries.common import NOW, new_run
-from filefeed.sources.tables import on_all_cores, read_table
+from filefeed.sources.tables import read_table
 
 # Each transfer, with where its coverage first breaks, whether chunks clash, and its joined bytes.
 TRANSFERS_SQL = """(
@@ -34,7 +34,7 @@ TRANSFERS_SQL = """(
 
 def send_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each file into chunks of a tenth of its size, and store them for the receiving site."""
-    files = on_all_cores(read_table(spark, data_dir, "feed_files"), "file_id")
+    files = read_table(spark, data_dir, "feed_files")
     return uploads.send_uploads(new_run(spark, "sending"), files, NOW).selectExpr(
         "transfer_id AS file_id",
         "chunk_no",
@@ -80,6 +80,22 @@ FROM (
 """
 
 
+def transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move every readable file to another site's folder in chunks, and return what arrived."""
+    files, run = read_table(spark, data_dir, "feed_files"), new_run(spark, "transfer")
+    carrier = uploads.send_uploads(run, files, NOW)
+    return uploads.receive_uploads(run, carrier, run.path("received")).selectExpr(
+        "transfer_id AS file_id", "total_size", "route", "md5", "stored"
+    )
+
+
+TRANSFER_FILES_SQL = """
+SELECT file_id, octet_length(content) AS total_size, 'success' AS route, md5(content) AS md5,
+    file_id = max(file_id) OVER (PARTITION BY filename) AS stored
+FROM feed_files WHERE content IS NOT NULL
+"""
+
+
 def chunk_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chunk's write and resume offsets by the lengths before it, against its stated offset."""
     return chunks.chunk_offsets(read_table(spark, data_dir, "upload_chunks"))

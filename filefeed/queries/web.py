@@ -9,7 +9,7 @@ from filefeed.connectors.snapshot import SnapshotHttp
 from filefeed.plans import web
 from filefeed.queries.common import new_run
 from filefeed.settings import with_settings
-from filefeed.sources.tables import on_all_cores, read_tables
+from filefeed.sources.tables import read_tables
 
 
 def http_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def http_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post each file to its feed's endpoint, and return what the receiver decoded."""
     files, feeds, sites = read_tables(spark, data_dir, "feed_files", "feeds", "remote_sites")
     endpoints = feeds.selectExpr("feed", "concat('http://', upload_host, '/upload') AS url").dropna()
-    uploads = with_settings(on_all_cores(files, "file_id"), endpoints, "url")
+    uploads = with_settings(files, endpoints, "url")
     receipts = web.post_files(new_run(spark, "posting"), SnapshotHttp(sites), uploads)
     decoded = F.from_json(
         F.col("reply").cast("string"), "field_name string, filename string, size bigint, md5 string"

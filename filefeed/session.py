@@ -23,6 +23,13 @@ _RUNTIME_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables are partitioned by a handful of routes; open writers spare a sort of the payloads.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A megabyte of Parquet can be ten thousand files to write, so even small tables are split.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Streams remember a key per file, which belongs on disk and not in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _shipped_to: set[str] = set()

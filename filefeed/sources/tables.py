@@ -25,9 +25,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # The file source wants a folder or a pattern. This pattern matches the table in either form.
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{data_dir}/{name}[.]parquet")
-
-
-def on_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Reshuffle a freshly read table for CPU-heavy work, if it has fewer splits than cores."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if table.rdd.getNumPartitions() < cores else table

@@ -31,7 +31,8 @@ class HourlyBundler:
     Members wait in a table, not in streaming state, so an hour may be of any size. An hour closes
     once arrivals have passed its end plus the ``grace``. File times and names never move that
     clock, nor does an arrival time in the future. A file that arrives after the grace goes to the
-    table ``late_files``. One that arrived in time but is read late has its ZIP written again.
+    table ``late_files``. One that arrived in time but is read late has its ZIP written again, once
+    a batch has passed that brings no more for it; so catching up does not rewrite at every batch.
 
     ``now`` fixes the wall clock, for replaying a past period.
     """
@@ -92,12 +93,14 @@ class HourlyBundler:
             self._close(F.unix_micros(deadline) <= clock, run.name)
 
     def _close(self, is_due: Column, load: str) -> None:
-        """Write the due bundles whose members are not all in a ZIP yet."""
+        """Write the due bundles that have no ZIP yet, or an outdated one and no news in ``load``."""
         tallies = self._tallies.read().where(is_due & (F.col("files") > 0))
+        zipped = self._receipts.read().select(*BUNDLE_KEY, F.col("files").alias("zipped"))
         stale, count = materialize_counting(
             tallies.groupBy(*BUNDLE_KEY)
-            .agg(F.sum("files").alias("files"))
-            .join(self._receipts.read(), [*BUNDLE_KEY, "files"], "left_anti")
+            .agg(F.sum("files").alias("files"), F.bool_or(F.col("batch") == load).alias("growing"))
+            .join(zipped, BUNDLE_KEY, "left")
+            .where("zipped IS NULL OR (zipped < files AND NOT growing)")
         )
         if not count:
             return

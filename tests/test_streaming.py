@@ -202,7 +202,8 @@ def test_hours_close_by_arrivals_alone(spark, run, tmp_path):
     with pytest.raises(StreamingQueryException), stop_before_storing("receipts"):
         arrive(("late", "06:20", "07:10"), ("b", "07:05", "07:06"))
     assert arrive() == {"06": ["a"]}
-    assert arrive(("read late", "06:30", "07:09")) == {"06": ["a", "read late"]}
+    assert arrive(("read late", "06:30", "07:09")) == {"06": ["a"]}
+    assert arrive() == {"06": ["a", "read late"]}
     assert sorted(tuples(bundler.finish(), "zip_name", "files", "late_files", "route")) == [
         ("20240101060000.zip", 2, 2, "success"),
         ("20240101070000.zip", 1, 0, "success"),
