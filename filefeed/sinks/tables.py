@@ -57,10 +57,13 @@ class Table:
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given loads, or of all that are there now."""
         folders = [self._folder(load) for load in (self.loads() if loads is None else loads)]
-        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
-        if self.schema is None:
-            if not folders:
+        if not folders:
+            if self.schema is None:
                 raise FileNotFoundError(f"nothing is stored in {self.path}")
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.read.schema(self.schema).parquet().limit(0)
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is None:
             return reader.parquet(*folders).drop("load")
         return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
