@@ -71,7 +71,7 @@ def feed_backlog(events: DataFrame, first_hour: datetime, last_hour: datetime) -
         F.struct(F.col("event_time").alias("time"), F.lit(1).alias("step")),
         F.struct(finished_at.alias("time"), F.lit(-1).alias("step")),
     )
-    # All that happened before the first hour is booked to the hour before it, as an opening balance.
+    # All that happened earlier is booked to the hour before the first, as an opening balance.
     opening = first_hour - HOUR
     hour = F.greatest(F.date_trunc("hour", "time"), F.lit(opening))
     hourly = materialize(
@@ -105,7 +105,7 @@ def feed_backlog(events: DataFrame, first_hour: datetime, last_hour: datetime) -
 
 
 def step_durations(events: DataFrame) -> DataFrame:
-    """Per feed and kind of event, the estimated median and tail durations, from mergeable summaries."""
+    """Per feed and kind of event, the median and tail durations, estimated from small summaries."""
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     estimates = F.percentile_approx("duration_ms", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
@@ -125,7 +125,7 @@ def trace_relays(events: DataFrame) -> DataFrame:
     """Each started record's parent and origin, with the hops and time between origin and record."""
     starts = materialize(record_starts(events).select("record_id", "uri", _moment().alias("start")))
     parents = materialize(_parents(starts, of_kind(events, SEND)))
-    origins = starts.selectExpr("record_id AS origin_id", "uri AS origin_uri", "start AS first_start")
+    origins = starts.toDF("origin_id", "origin_uri", "first_start")
     return (
         starts.join(parents, "record_id", "left")
         .join(_furthest_ancestors(parents), "record_id", "left")
@@ -162,7 +162,9 @@ def _parents(starts: DataFrame, sends: DataFrame) -> DataFrame:
 
 def _furthest_ancestors(parents: DataFrame) -> DataFrame:
     """Follow parents to the end by pointer doubling: a chain of n hops takes log2(n) joins."""
-    climbing = parents.selectExpr("record_id", "parent_id AS ancestor_id", "1 AS hops", "false AS done")
+    climbing = parents.selectExpr(
+        "record_id", "parent_id AS ancestor_id", "1 AS hops", "false AS done"
+    )
     arrived = []
     while True:
         onward = reduce(DataFrame.unionByName, [climbing, *arrived]).toDF(

@@ -64,7 +64,8 @@ def predict_transfer_times(files: DataFrame, models: DataFrame) -> DataFrame:
 def label_late_reports(files: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """The original reports, with whether each was ``late``."""
     late = F.col("arrived_at") > F.col("obs_time") + F.lit(late_after)
-    return original_reports(files).select("file_id", "feed", "station", "obs_time", late.alias("late"))
+    reports = original_reports(files)
+    return reports.select("file_id", "feed", "station", "obs_time", late.alias("late"))
 
 
 def fit_lateness(reports: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def fit_lateness(reports: DataFrame) -> DataFrame:
 
 
 def predict_lateness(reports: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``p_late`` from the most specific row of the model, and the overall share as ``baseline``."""
+    """Add ``p_late`` from the model's most specific row, and the overall share as ``baseline``."""
     overall = F.lit(model.where("feed IS NULL").first().p_late)
     feeds = model.where("station IS NULL").select("feed", F.col("p_late").alias("p_feed"))
     return (
@@ -130,7 +131,9 @@ def forecast_volume(files: DataFrame, start: datetime, training_days: int = 3) -
     )
     periods = _best_periods(hours.where(is_training), start, training_days)
     phased = hours.join(periods, "feed").withColumn("phase", F.pmod("hour_no", "period"))
-    profile = phased.where(is_training).groupBy("feed", "phase").agg(F.median("actual").alias("forecast"))
+    profile = (
+        phased.where(is_training).groupBy("feed", "phase").agg(F.median("actual").alias("forecast"))
+    )
     return (
         phased.where(~is_training)
         .join(profile, ["feed", "phase"])

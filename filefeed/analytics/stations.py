@@ -39,7 +39,7 @@ def hourly_topic_arrivals(files: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def arrival_delays(files: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
-    """Per feed and day, how long after their observation the originals arrive. Quantiles are exact."""
+    """Per feed and day, how long after their observation originals arrive. Quantiles are exact."""
     keys = ["feed", "obs_date"]
     histogram = materialize(
         original_reports(files)
@@ -70,7 +70,7 @@ def arrival_delays(files: DataFrame, late_after: timedelta = LATE_AFTER) -> Data
 def cycle_completeness(
     files: DataFrame, feeds: DataFrame, first_cycle: datetime, last_cycle: datetime
 ) -> DataFrame:
-    """For every cycle of every feed, how many of its stations reported, and how many within an hour."""
+    """For each cycle of each feed, how many stations reported, and how many within an hour."""
     periodic = feeds.where("cycle_minutes IS NOT NULL")
     seconds = F.unix_seconds("obs_time")
     into_cycle = F.pmod(
@@ -138,7 +138,7 @@ def size_anomalies(files: DataFrame, min_files: int = 5, spreads: float = 5) ->
     offset = F.col("size") - F.col("median_size")
     odd_sizes = (
         join_summary(centred, spread, _STATION_KEY)
-        .selectExpr(*_STATION_KEY, "size", "median_x2 / 2 AS median_size", "spread_x4 / 4 AS spread")
+        .withColumns({"median_size": F.col("median_x2") / 2, "spread": F.col("spread_x4") / 4})
         .where(F.abs(offset) > F.greatest(spreads * F.col("spread"), F.col("median_size") / 2))
         .withColumn("direction", F.when(offset < 0, "small").otherwise("large"))
     )

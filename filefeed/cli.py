@@ -7,7 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.connectors.brokers import FolderBrokers, KafkaBrokers
@@ -18,6 +18,7 @@ from filefeed.scratch import scratch_scope
 from filefeed.session import build_session
 from filefeed.settings import SettingsError
 from filefeed.sinks.tables import Run
+from filefeed.storage import qualified
 
 _ROWS_SHOWN = 100
 
@@ -125,8 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
-    run = Run(spark, args.output, args.run or f"{args.now:%Y%m%dT%H%M%S}")
+    spark = build_session()
+    run = Run(spark, qualified(spark, args.output), args.run or f"{args.now:%Y%m%dT%H%M%S}")
     try:
         with scratch_scope(spark):
             args.job(run, args).show(_ROWS_SHOWN, truncate=False)

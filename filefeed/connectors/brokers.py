@@ -48,4 +48,5 @@ class FolderBrokers:
         return self._table(cluster).read()
 
     def _table(self, cluster: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{cluster}", "topic string, key string, value binary")
+        schema = "topic string, key string, value binary"
+        return Table(self.spark, f"{self.folder}/{cluster}", schema)

@@ -24,7 +24,7 @@ class SiteClient(Protocol):
         """Add ``error``: why the site cannot be reached, else null."""
 
     def subfolders(self, folders: DataFrame, follow_links: bool) -> DataFrame:
-        """One row per way from a ``folder`` into another: its ``name``, and the real ``subfolder``."""
+        """One row per way from a ``folder`` to another: its ``name`` and the real ``subfolder``."""
 
     def entries(self, folders: DataFrame) -> DataFrame:
         """One row per entry of a ``folder``: ``name``, ``kind`` (``file``, ``dir`` or ``link``),
@@ -45,7 +45,7 @@ class SiteClient(Protocol):
 
 
 class HttpClient(Protocol):
-    """HTTP endpoints. Both methods add ``status``, ``reply`` (bytes) and, without one, ``error``."""
+    """HTTP endpoints. Both methods add ``status`` and ``reply`` (bytes), or else ``error``."""
 
     def get(self, calls: DataFrame) -> DataFrame:
         """Request each ``url``."""

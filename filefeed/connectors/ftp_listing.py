@@ -1,4 +1,4 @@
-"""Read the lines of an FTP folder listing: ``MLSD`` facts, or the ``ls -l`` style of older servers."""
+"""Read the lines of an FTP listing: ``MLSD`` facts, or the ``ls -l`` style of older servers."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def parse_facts(line: str) -> RemoteEntry | None:
 
 
 def parse_ls(line: str, now: datetime | None = None) -> RemoteEntry | None:
-    """An ``ls -l`` line; None if it names no entry. A time without a year is within the last one."""
+    """An ``ls -l`` line; None if it names no entry. A time without a year is in the past year."""
     match = _LS_LINE.fullmatch(line)
     if not match or match["name"] in (".", ".."):
         return None

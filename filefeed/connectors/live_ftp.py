@@ -113,7 +113,7 @@ class _Session:
             yield (str(error),)
 
     def entries(self, site: tuple, folder: str) -> Iterator[RemoteEntry]:
-        """A refused folder is skipped. A broken connection fails the task, or files would be lost."""
+        """A refused folder is skipped. A broken connection fails the task, lest files be missed."""
         with suppress(ftplib.error_perm), self._connection(site) as ftp:
             ftp.cwd(folder)
             ftp.voidcmd("TYPE A")

@@ -20,7 +20,7 @@ def _requests_session():
 
 @dataclass(frozen=True)
 class LiveHttp:
-    """An ``HttpClient`` with one keep-alive session per task, and ``tasks`` calls under way at most.
+    """An ``HttpClient`` with a keep-alive session per task, and at most ``tasks`` calls at once.
 
     ``new_session`` makes a ``requests.Session``; replace it to add authentication or proxies.
     """

@@ -23,10 +23,11 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     """Add columns that are evaluated once per row, even if filters on them follow.
 
     Spark moves a filter below a projection by copying the expressions into it, which parses every
-    name or key again for each condition. It moves no filter below the generator that makes a column.
+    name or key again for each condition. It moves none below the generator that makes a column.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(values)))
 
 
 def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:

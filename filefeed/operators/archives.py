@@ -57,10 +57,11 @@ def drop_sidecars(entries: DataFrame) -> DataFrame:
 
 
 def summarize_archives(entries: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per archive of ``untar_files``. ``root_dir`` is its first entry, if that is a folder."""
+    """One row per archive of ``untar_files``. ``root_dir`` is its first entry, if a folder."""
     is_file, is_folder = F.col("kind") == tar.FILE, F.col("kind") == tar.FOLDER
+    is_root = is_folder & (F.col("entry_no") == 0)
     figures = {
-        "root_dir": F.max(F.when(is_folder & (F.col("entry_no") == 0), F.col("name")).otherwise("")),
+        "root_dir": F.coalesce(F.max(F.when(is_root, F.col("name"))), F.lit("")),
         "folders": F.count_if(is_folder),
         "files": F.count_if(is_file),
         "file_bytes": total(F.when(is_file, F.col("size"))),

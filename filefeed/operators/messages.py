@@ -35,7 +35,8 @@ def content_messages(files: DataFrame, now: datetime) -> DataFrame:
 
 def notice_messages(files: DataFrame, now: datetime) -> DataFrame:
     """Add the ``msg_key`` that points at each file. Its content is never read."""
-    return files.withColumn("msg_key", notice_key("filename", "absolute_path", "size", "topic", now))
+    key = notice_key("filename", "absolute_path", "size", "topic", now)
+    return files.withColumn("msg_key", key)
 
 
 def route_messages(

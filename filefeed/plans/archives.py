@@ -68,7 +68,8 @@ def extract_archives(
     folder = F.when(F.col("kind") == tar.FOLDER, F.col("target")).otherwise(
         without_last_slash(folder_of("target"))
     )
-    run.store("folders", make_folders(placed.select(folder.alias("target")).distinct(), destination))
+    folders = placed.select(folder.alias("target")).distinct()
+    run.store("folders", make_folders(folders, destination))
 
     members = archives.regular_files(placed)
     standing = last_by(members, ["target"], *ENTRY_ORDER).select(
@@ -76,11 +77,20 @@ def extract_archives(
     )
     written = run.store("files", write_files(standing, destination))
 
-    summary = archives.summarize_archives(entries, ["pack_id", "feed", "filename", "mime_type"])
-    kept_type = F.when(F.isnotnull("error"), F.col("mime_type"))
-    receipts = run.store("receipts", summary.withColumn("mime_type", kept_type))
-    handled = succeeded(receipts).join(written.where("error IS NOT NULL"), "pack_id", "left_anti")
+    receipts = run.store("receipts", _receipts(entries, written))
+    handled = succeeded(receipts).where("unwritten = 0")
     release_sources(run, handled.select("pack_id", "feed", "filename"), remove)
 
     versions = members.groupBy("target").agg(F.count("*").alias("versions"))
     return Extraction(receipts, written.join(versions, "target"))
+
+
+def _receipts(entries: DataFrame, written: DataFrame) -> DataFrame:
+    """Each archive's figures, and how many of its files the file system left ``unwritten``."""
+    refused = written.where("error IS NOT NULL").groupBy("pack_id").count()
+    return (
+        archives.summarize_archives(entries, ["pack_id", "feed", "filename", "mime_type"])
+        .join(refused.withColumnRenamed("count", "unwritten"), "pack_id", "left")
+        .fillna({"unwritten": 0})
+        .withColumn("mime_type", F.when(F.isnotnull("error"), F.col("mime_type")))
+    )

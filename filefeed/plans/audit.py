@@ -32,9 +32,10 @@ def audit_decompression(
     )
     records = decompress_by_mime(run, incoming)
     size, took = F.col("size"), F.col("duration_ms")
+    decoded = records.where(was_converted())
     events = [
         lineage_events(records, _ORIGIN, RECEIVE, uri=F.col("source"), size=F.col("size_in")),
-        lineage_events(records.where(was_converted()), _ORIGIN, MODIFY, size=size, duration_ms=took),
+        lineage_events(decoded, _ORIGIN, MODIFY, size=size, duration_ms=took),
         lineage_events(succeeded(records), _ORIGIN, SEND, uri=uri_below(target_root), size=size),
     ]
     audit.append(reduce(DataFrame.unionByName, events), f"decompression-{run.name}")

@@ -76,7 +76,7 @@ def bundle_hour(
 
 def _pick_up_zips(run: Run, finished: DataFrame, output: str, load: str) -> None:
     """Add a file record for each ZIP that has none yet. A ZIP may be too large to go into a row."""
-    listing = finished.select("feed", F.lit(ROOT).alias("path"), F.col("zip_name").alias("filename"))
+    listing = finished.selectExpr("feed", f"'{ROOT}' AS path", "zip_name AS filename")
     known = run.table("zip_records", listing.schema).read()
     fresh = locate_feed_files(listing.join(known, FILE_KEY, "left_anti"), output)
     run.table("zip_records").append(stat_files(fresh), load)
@@ -87,11 +87,12 @@ def backfill(run: Run, files: DataFrame, feeds: DataFrame, now: datetime, output
     closed = bundles.with_bundle_hour(files.where("content IS NOT NULL"), feeds).where(
         F.col("hour") < F.lit(start_of_hour(now))
     )
-    return run.once("receipts", lambda: write_zips(bare_members(closed), output, BUNDLE_KEY).receipts)
+    members = bare_members(closed)
+    return run.once("receipts", lambda: write_zips(members, output, BUNDLE_KEY).receipts)
 
 
 def bundle_with_folders(run: Run, files: DataFrame, now: datetime, output: str) -> DataFrame:
-    """Bundle closed hours by file time under ``FEED/path/filename``; returns the stored ``index``."""
+    """Bundle closed hours by file time as ``FEED/path/filename``; returns the stored ``index``."""
     members = files.where(bundles.is_closed(now) & F.isnotnull("content")).select(
         "feed",
         bundles.zip_name(F.date_trunc("hour", "mtime")).alias("zip_name"),

@@ -85,7 +85,7 @@ def _report_rows(files: DataFrame) -> DataFrame:
 
 
 def _of_greatest(*columns: str) -> list[Column]:
-    """Aggregates that take all the columns from the row that is greatest by them, in their order."""
+    """Aggregates that take all the columns from the row that is greatest by them, in order."""
     greatest = F.max(F.struct(*columns))
     return [greatest[name].alias(name) for name in columns]
 
@@ -102,13 +102,5 @@ def _merge_days(
     for day in sorted({day for (day,) in days} - set(table.loads())):
         start = F.lit(day).cast("timestamp")
         within_day = (F.col(time) >= start) & (F.col(time) < start + F.lit(timedelta(days=1)))
-        changes = (
-            as_table_rows(rows.where(within_day))
-            .withColumn("touched", F.lit(True))
-            .unionByName(table.read(), allowMissingColumns=True)
-            .groupBy(*table.keys)
-            .agg(*merged, F.bool_or("touched").alias("touched"))
-            .where("touched")
-        )
-        table.upsert(changes, day)
+        table.merge(as_table_rows(rows.where(within_day)), day, merged)
     return table

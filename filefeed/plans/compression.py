@@ -53,12 +53,17 @@ def decompress_by_feed(run: Run, files: DataFrame, feeds: DataFrame) -> DataFram
 
 
 def recompress(run: Run, files: DataFrame, codec: str = "gzip") -> DataFrame:
-    """Bring files of mixed codecs to one, in a single pass; returns volumes per incoming MIME type."""
-    incoming = files.withColumns({"mime_in": F.col("mime_type"), "bytes_in": byte_length("content")})
+    """Bring files of mixed codecs to one, in one pass; returns volumes per incoming MIME type."""
+    incoming = files.selectExpr("*", "mime_type AS mime_in", "octet_length(content) AS bytes_in")
     plain = decompress_files(incoming, update_filename=True).withColumn("crc32", F.crc32("content"))
     records = run.store("records", compress_files(plain, codec, update_filename=True), ["route"])
     went_through = F.col("route") == SUCCESS
-    sums = {"bytes_in": "bytes_in", "plain_bytes": "size_in", "crc_sum": "crc32", "bytes_out": "size"}
+    sums = {
+        "bytes_in": "bytes_in",
+        "plain_bytes": "size_in",
+        "crc_sum": "crc32",
+        "bytes_out": "size",
+    }
     return records.groupBy(F.coalesce("mime_in", F.lit("(none)")).alias("mime_type")).agg(
         F.count("*").alias("files"),
         F.count_if(~went_through).alias("failed"),

@@ -29,7 +29,7 @@ def is_delivered() -> Column:
 
 
 def wished_metadata() -> dict[str, Column]:
-    """The time and mode that a record asks for, as ``write_files`` takes them; null if malformed."""
+    """The time and mode that a record asks for, for ``write_files``; null where malformed."""
     return {"mtime": parse_file_time("set_mtime"), "mode": strict_mode("set_permissions")}
 
 
@@ -89,7 +89,9 @@ def deliver_feed_files(
     """Deliver to ``destination/FEED/target_dir`` in arrival order, by each feed's settings."""
     wishes = [optional_text(files, name) for name in ("set_mtime", "set_permissions")]
     folder = delivery.wished_folder().alias("folder")
-    addressed = files.select("file_id", "arrived_at", "feed", folder, "filename", "content", *wishes)
+    addressed = files.select(
+        "file_id", "arrived_at", "feed", folder, "filename", "content", *wishes
+    )
     return put_files(
         run,
         with_settings(addressed, feeds, "on_conflict", "create_dirs", "max_files"),

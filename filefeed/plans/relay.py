@@ -20,7 +20,7 @@ from filefeed.plans.compression import decompress_by_mime
 from filefeed.plans.delivery import deliver_feed_files, is_delivered, put_files
 from filefeed.plans.messages import announce_files, report_to_monitoring
 from filefeed.plans.release import Remover, release_sources
-from filefeed.routes import SUCCESS, failed, succeeded
+from filefeed.routes import FAILURE, SUCCESS, failed, succeeded
 from filefeed.settings import validate_feeds
 from filefeed.sinks.tables import Run
 from filefeed.storage import mounted_path
@@ -44,9 +44,14 @@ def run_feeds(
     Every stage starts from what the one before has stored, so a file is announced only once it is
     in place, and released only once it has a receipt. Messages point at the delivered copy. Failed
     files stay at the source and go to ``dead_letters``. Returns the stored ``accounts``, a row per
-    feed. A restart needs ``files`` to be the same, so pass a stored table.
+    feed.
+
+    ``files`` must be a stored table, which may grow between runs: a file that an earlier run has
+    dealt with is passed over, and one that failed there is tried again.
     """
     validate_feeds(feeds)
+    dealt_with = succeeded(run.earlier("receipts", "file_id bigint, route string"))
+    files = files.join(dealt_with, "file_id", "left_anti")
     picked = accepted_files(files, feeds, now)
     receipts = deliver_feed_files(run, picked, feeds, destination, target_entries)
 
@@ -111,7 +116,11 @@ def unpack_and_deliver(run: Run, packed: DataFrame, destination: str) -> DataFra
         .withColumns({"folder": F.concat_ws("/", "feed", day), "md5": F.md5("content")})
     )
     unreadable = quarantine.select(
-        "pack_id", F.lit(_WHOLE_FILE).alias("entry_no"), F.lit("unreadable").alias("outcome"), "error"
+        "pack_id",
+        F.lit(_WHOLE_FILE).alias("entry_no"),
+        F.lit("unreadable").alias("outcome"),
+        F.lit(FAILURE).alias("route"),
+        "error",
     )
     receipts = put_files(run, tagged, destination, ENTRY_ORDER)
     return receipts.unionByName(unreadable, allowMissingColumns=True)

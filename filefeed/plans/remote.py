@@ -52,7 +52,9 @@ def list_sites(
     return run.once("listing", build)
 
 
-def fetch_requested(run: Run, client: SiteClient, requests: DataFrame, sites: DataFrame) -> DataFrame:
+def fetch_requested(
+    run: Run, client: SiteClient, requests: DataFrame, sites: DataFrame
+) -> DataFrame:
     """Fetch each request once into ``records``, where every route has a partition of its own.
 
     A later run repeats only the requests whose site could not be reached.
@@ -212,7 +214,8 @@ def _plan_uploads(
     )
     unreadable = F.isnull("content") | ~paths.is_plain_name("filename")
     hosts = feeds.withColumnRenamed("upload_host", "host").where("host IS NOT NULL")
-    addressed = with_settings(files.withColumn("unreadable", unreadable), hosts, "host", "create_dirs")
+    checked = files.withColumn("unreadable", unreadable)
+    addressed = with_settings(checked, hosts, "host", "create_dirs")
     folder_key = ["host", "target_dir"]
     folders = present.join(enterable, folder_key, "left")
     uploaded = F.col("outcome") == UPLOADED
@@ -232,7 +235,7 @@ def _plan_uploads(
 
 
 def plan_mirror(run: Run, entries: DataFrame, files: DataFrame) -> DataFrame:
-    """Store the ``comparison`` of remote and local files, and a ``fetch_list`` of those not current."""
+    """Store the ``comparison`` of remote and local files, and a ``fetch_list`` of the outdated."""
     comparison = run.store("comparison", compare_with_local(entries, files))
     run.store("fetch_list", comparison.where("status != 'current'").drop("file_id"))
     return comparison

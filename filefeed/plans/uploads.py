@@ -59,7 +59,8 @@ def _assemble(chunks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     sound = transfers.where("error IS NULL")
     blocks = materialize(chunking.reassemble_chunks(chunks, sound, block_bytes))
     standing = last_by(sound, ["filename"], "last_at", "transfer_id")
-    published = _write_blocks(blocks.join(standing["transfer_id", "filename"], "transfer_id"), folder)
+    named_blocks = blocks.join(standing.select("transfer_id", "filename"), "transfer_id")
+    published = _write_blocks(named_blocks, folder)
     return (
         transfers.join(chunking.file_digests(blocks), "transfer_id", "left")
         .join(published, "transfer_id", "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filefeed.scratch import scratch_path, unique_path
 from filefeed.sinks.tables import Run
+from filefeed.storage import qualified
 
 # The tables are a snapshot taken at NOW, of activity since START. The jobs take both as arguments.
 START = datetime(2024, 2, 27, tzinfo=UTC)
@@ -20,7 +21,8 @@ OUTPUT_SETTING = "spark.filefeed.outputDir"
 def new_run(spark: SparkSession, label: str) -> Run:
     """A run in a new folder below ``spark.filefeed.outputDir``, or else the checkpoint folder."""
     parent = spark.conf.get(OUTPUT_SETTING, None)
-    return Run(spark, unique_path(parent, label) if parent else scratch_path(spark, label))
+    folder = unique_path(qualified(spark, parent), label) if parent else scratch_path(spark, label)
+    return Run(spark, folder)
 
 
 def content_md5() -> Column:

@@ -87,7 +87,9 @@ def set_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
         feed_file_path().alias("target"),
         *(wish.alias(name) for name, wish in wishes.items()),
     )
-    written = write_files(addressed, run.path("destination"), mtime=F.col("mtime"), mode=F.col("mode"))
+    written = write_files(
+        addressed, run.path("destination"), mtime=F.col("mtime"), mode=F.col("mode")
+    )
     return run.store("receipts", written).select(
         "file_id",
         F.when(F.isnotnull("mtime"), F.col("written_mtime")).alias("new_mtime"),
@@ -96,7 +98,7 @@ def set_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_tag_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decompress, untar and deliver into a folder per feed and day, with a row per resulting file."""
+    """Decompress, untar and deliver into a folder per feed and day, with a row for each file."""
     packed, run = read_table(spark, data_dir, "packed_files"), new_run(spark, "inbound")
     return relay.unpack_and_deliver(run, packed, run.path("destination")).select(
         "pack_id", "entry_no", "filename", "name_time", "folder", "md5", "outcome"

@@ -48,7 +48,8 @@ WHERE size >= 1 AND mtime <= {sql.NOW_SQL} - INTERVAL 5 MINUTE
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed files that still need picking up, going by the audit log."""
-    return manifests.new_files(*read_tables(spark, data_dir, "poll_listings", "flow_events", "feeds"))
+    tables = read_tables(spark, data_dir, "poll_listings", "flow_events", "feeds")
+    return manifests.new_files(*tables)
 
 
 NEW_FILES_SQL = """
@@ -105,7 +106,8 @@ FROM latest l FULL JOIN feed_files f USING (feed, path, filename)
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog of all files ever listed, built by merging in one day of polls at a time."""
     sightings = read_table(spark, data_dir, "poll_listings")
-    return update_catalog(sightings, new_run(spark, "catalog").path("catalog")).read().drop("sized_at")
+    catalog = update_catalog(sightings, new_run(spark, "catalog").path("catalog"))
+    return catalog.read().drop("sized_at")
 
 
 CATALOG_UPSERT_SQL = """

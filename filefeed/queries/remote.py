@@ -179,7 +179,8 @@ def lookup_remote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, sites, entries = read_tables(
         spark, data_dir, "fetch_requests", "remote_sites", "remote_entries"
     )
-    wanted = with_remote_path(requests.select("request_id", "host", "remote_file").distinct(), sites)
+    distinct = requests.select("request_id", "host", "remote_file").distinct()
+    wanted = with_remote_path(distinct, sites)
     return lookup_files(wanted, entries.join(sites, "host", "left_semi")).select(
         "request_id", "entry_id", "name", "kind", "size", "mtime", "permissions", "exact_case"
     )

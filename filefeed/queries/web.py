@@ -24,7 +24,9 @@ def http_send(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each form POST, JSON POST and JSON PUT, and return what was sent and how it went."""
     requests, sites = read_tables(spark, data_dir, "http_requests", "remote_sites")
     receipts = web.send_requests(new_run(spark, "calls"), SnapshotHttp(sites), requests)
-    return receipts.selectExpr("call_id", "method", "content_type", "text AS entity", "status", "route")
+    return receipts.selectExpr(
+        "call_id", "method", "content_type", "text AS entity", "status", "route"
+    )
 
 
 HTTP_SEND_SQL = """
@@ -51,7 +53,7 @@ FROM calls
 def http_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post each file to its feed's endpoint, and return what the receiver decoded."""
     files, feeds, sites = read_tables(spark, data_dir, "feed_files", "feeds", "remote_sites")
-    endpoints = feeds.selectExpr("feed", "concat('http://', upload_host, '/upload') AS url").dropna()
+    endpoints = feeds.selectExpr("feed", "'http://' || upload_host || '/upload' AS url").dropna()
     uploads = with_settings(files, endpoints, "url")
     receipts = web.post_files(new_run(spark, "posting"), SnapshotHttp(sites), uploads)
     decoded = F.from_json(

@@ -16,13 +16,21 @@ from filefeed import storage
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    The name carries its scheme, so that no task can take a folder on HDFS for a local one.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+        return storage.qualified(spark, configured)
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="filefeed-"))
     return context.getCheckpointDir()

@@ -42,7 +42,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Put a session into UTC, as feed names and bundles are, and fill in tuning that it leaves open."""
+    """Put a session into UTC, as names and bundles are, and fill in the tuning it leaves open."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     for name, value in _RUNTIME_CONF.items():
         if spark.conf.get(name, None) is None:
@@ -61,7 +61,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buffer, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{scratch.unique_path(scratch.shared_root(spark), 'package')}/{package.name}.zip"
+    location = f"{scratch.unique_path(scratch.shared_root(spark), package.name)}.zip"
     storage.write_bytes(spark, location, buffer.getvalue())
-    context.addPyFile(storage.qualified(spark, location))
+    context.addPyFile(location)
     _shipped_to.add(context.applicationId)

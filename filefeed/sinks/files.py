@@ -35,7 +35,8 @@ def write_files(files: DataFrame, root: str, **metadata: Column) -> DataFrame:
 def set_metadata(files: DataFrame, root: str, **metadata: Column) -> DataFrame:
     """Give each ``target`` below ``root`` any of ``mtime``, ``mode``, ``owner`` and ``group``.
 
-    A null or refused wish is skipped. Adds ``error``, ``written_mtime`` and ``written_permissions``.
+    A null or refused wish is skipped. Adds ``error``, and what the file then has as
+    ``written_mtime`` and ``written_permissions``.
     """
     return _with_metadata(files, partial(_touch_file, mounted_path(root)), [], **metadata)
 

@@ -67,6 +67,10 @@ class Table:
             return reader.parquet(*folders).drop("load")
         return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
+    def read_from(self, first_load: str) -> DataFrame:
+        """The rows of ``first_load`` and of all loads whose names sort after it."""
+        return self.read([load for load in self.loads() if load >= first_load])
+
     def _folder(self, load: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
             raise ValueError(f"a load name may hold only letters, digits and '_.-': {load!r}")
@@ -126,6 +130,16 @@ class KeyedTable:
             changes = last_by(everything, self.keys, _VERSION.name)
         self._versions.append(changes, f"{version:09d}-{load}")
 
+    def merge(self, rows: DataFrame, load: str, aggregates: Sequence[Column]) -> None:
+        """Upsert each key in ``rows`` as ``aggregates`` over those rows and its stored one."""
+        changes = (
+            rows.withColumn("_touched", F.lit(True))
+            .unionByName(self.read(), allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(*aggregates, F.bool_or("_touched").alias("_touched"))
+        )
+        self.upsert(changes.where("_touched"), load)
+
     def _stamped(self, rows: DataFrame, version: int, dropped: Column | bool) -> DataFrame:
         return rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
@@ -165,7 +179,14 @@ class Run:
 
     def once(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
         """``store`` for rows that take work even to define, which a restart then skips as well."""
-        return self.table(table).read([self.name]) if self.has(table) else self.store(table, build())
+        if self.has(table):
+            return self.table(table).read([self.name])
+        return self.store(table, build())
+
+    def earlier(self, table: str, schema: StructType | str) -> DataFrame:
+        """What the job's other runs have stored in a table."""
+        stored = self.table(table, schema)
+        return stored.read([load for load in stored.loads() if load != self.name])
 
     def step(self, name: str) -> Run:
         """The same run, for a part of the job that keeps its tables in a subfolder."""

@@ -67,7 +67,7 @@ def _one_level_down(client: SiteClient, folders: DataFrame, options: ListOptions
 
 
 def select_remote_files(entries: DataFrame, options: ListOptions) -> DataFrame:
-    """The files that the options keep among entries with a ``folder`` and their site's ``home_dir``.
+    """The files that the options keep, of entries with a ``folder`` and their site's ``home_dir``.
 
     Adds ``filename``, ``remote_path`` and ``path``: the folder below the home, if it is there.
     """
@@ -116,7 +116,7 @@ def fetch_files(client: SiteClient, requests: DataFrame, sites: DataFrame) -> Da
         "filename": parts["filename"],
         "size": byte_length("content"),
         "uri": F.concat(
-            F.lit("ftp://"), "host", F.lit(":"), F.col("port").cast("string"), F.lit("/"), "remote_file"
+            F.lit("ftp://"), F.concat_ws(":", "host", "port"), F.lit("/"), "remote_file"
         ),
     }
     fetched = F.col("route") == SUCCESS

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from urllib.parse import urlsplit
+import re
 
 from pyspark.sql import SparkSession
 
@@ -61,7 +61,7 @@ def mounted_path(location: str) -> str:
 
     Files with names, owners and modes of their own need a POSIX file system such as NFS or Lustre.
     """
-    parts = urlsplit(location)
-    if parts.scheme not in ("", "file"):
+    path = re.sub(r"\Afile:/+", "/", location)
+    if re.match("[A-Za-z][A-Za-z0-9+.-]*:/", path):
         raise ValueError(f"real files need a folder that all executors have mounted: {location}")
-    return os.path.abspath(parts.path if parts.scheme else location)
+    return os.path.abspath(path)

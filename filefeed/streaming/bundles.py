@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filefeed.functions.columns import total
 from filefeed.functions.times import HOUR, start_of_hour
 from filefeed.operators.bundles import BUNDLE_KEY, with_bundle_hour
 from filefeed.plans.bundles import bare_members
-from filefeed.scratch import materialize_counting
+from filefeed.scratch import materialize
 from filefeed.sinks.tables import KeyedTable, Run, Table
 from filefeed.sinks.zips import write_zips
 from filefeed.streaming.runner import for_each_batch
@@ -20,8 +19,9 @@ from filefeed.streaming.runner import for_each_batch
 _MEMBERS = "feed string, zip_name string, entry_name string, content binary"
 _TALLIES = """
     feed string, zip_name string, hour timestamp, files bigint, crc_sum bigint, late_files bigint,
-    last_arrival timestamp, batch string
+    last_arrival timestamp, first_batch string, last_batch string
 """
+_COUNTS = ["files", "crc_sum", "late_files"]
 _RECEIPTS = "feed string, zip_name string, files bigint, route string, error string"
 
 
@@ -49,7 +49,7 @@ class HourlyBundler:
         self._feeds, self._folder, self._output = feeds, folder, output
         self._open_for, self._fixed_now = HOUR + grace, now
         self._members = Table(spark, f"{folder}/members", _MEMBERS)
-        self._tallies = Table(spark, f"{folder}/tallies", _TALLIES)
+        self._tallies = KeyedTable(spark, f"{folder}/tallies", BUNDLE_KEY, _TALLIES)
         self._receipts = KeyedTable(spark, f"{folder}/receipts", BUNDLE_KEY, _RECEIPTS)
 
     def start(self, files: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
@@ -61,12 +61,10 @@ class HourlyBundler:
         """At the stream's end, close every hour that is over, and return a row for each."""
         is_over = F.col("hour") < F.lit(start_of_hour(self._now()))
         self._close(is_over, f"finish-{len(self._receipts.loads())}")
-        figures = ["files", "crc_sum", "late_files"]
         return (
             self._tallies.read()
             .where(is_over)
-            .groupBy(*BUNDLE_KEY)
-            .agg(*(F.sum(name).alias(name) for name in figures))
+            .select(*BUNDLE_KEY, *_COUNTS)
             .join(self._receipts.read().select(*BUNDLE_KEY, "route"), BUNDLE_KEY, "left")
             .fillna({"route": "empty"})
         )
@@ -75,36 +73,46 @@ class HourlyBundler:
         return self._fixed_now or datetime.now(UTC)
 
     def _add_batch(self, run: Run, batch: DataFrame) -> None:
-        arrived_at, deadline = F.col("arrived_at"), F.col("hour") + F.lit(self._open_for)
-        is_late = arrived_at >= deadline
+        deadline = F.col("hour") + F.lit(self._open_for)
+        is_late = F.col("arrived_at") >= deadline
         files = with_bundle_hour(batch, self._feeds)
         self._members.append(bare_members(files.where(~is_late)), run.name)
         run.store("late_files", files.where(is_late))
-        tallies = files.groupBy(*BUNDLE_KEY, "hour").agg(
-            F.count_if(~is_late).alias("files"),
-            total(F.when(~is_late, F.crc32("content"))).alias("crc_sum"),
-            F.count_if(is_late).alias("late_files"),
-            F.max(F.when(arrived_at <= F.lit(self._now()), arrived_at)).alias("last_arrival"),
-            F.lit(run.name).alias("batch"),
-        )
-        self._tallies.append(tallies, run.name)
+        self._tally(files, is_late, run.name)
         clock = self._tallies.read().agg(F.max(F.unix_micros("last_arrival"))).first()[0]
         if clock is not None:
             self._close(F.unix_micros(deadline) <= clock, run.name)
 
+    def _tally(self, files: DataFrame, is_late: Column, load: str) -> None:
+        """Add a batch to each bundle's figures, and note which batches hold its members."""
+        arrived_at, member_batch = F.col("arrived_at"), F.when(~is_late, load)
+        news = files.select(
+            *BUNDLE_KEY,
+            "hour",
+            (~is_late).cast("bigint").alias("files"),
+            F.when(is_late, 0).otherwise(F.crc32("content")).alias("crc_sum"),
+            is_late.cast("bigint").alias("late_files"),
+            F.when(arrived_at <= F.lit(self._now()), arrived_at).alias("last_arrival"),
+            member_batch.alias("first_batch"),
+            member_batch.alias("last_batch"),
+        )
+        merged = [
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            *(F.max(name).alias(name) for name in ("hour", "last_arrival", "last_batch")),
+            F.min("first_batch").alias("first_batch"),
+        ]
+        self._tallies.merge(news, load, merged)
+
     def _close(self, is_due: Column, load: str) -> None:
-        """Write the due bundles that have no ZIP yet, or an outdated one and no news in ``load``."""
-        tallies = self._tallies.read().where(is_due & (F.col("files") > 0))
+        """Write due bundles that have no ZIP yet, or an outdated one and no news in ``load``."""
         zipped = self._receipts.read().select(*BUNDLE_KEY, F.col("files").alias("zipped"))
-        stale, count = materialize_counting(
-            tallies.groupBy(*BUNDLE_KEY)
-            .agg(F.sum("files").alias("files"), F.bool_or(F.col("batch") == load).alias("growing"))
+        is_outdated = (F.col("zipped") < F.col("files")) & (F.col("last_batch") != load)
+        stale = materialize(
+            self._tallies.read()
             .join(zipped, BUNDLE_KEY, "left")
-            .where("zipped IS NULL OR (zipped < files AND NOT growing)")
+            .where(is_due & (F.col("files") > 0) & (F.isnull("zipped") | is_outdated))
         )
-        if not count:
-            return
-        batches = tallies.join(stale, BUNDLE_KEY, "left_semi").select("batch").distinct().collect()
-        waiting = self._members.read([batch for (batch,) in batches])
-        written = write_zips(waiting.join(stale, BUNDLE_KEY, "left_semi"), self._output, BUNDLE_KEY)
-        self._receipts.upsert(written.receipts, load)
+        first_batch = stale.agg(F.min("first_batch")).first()[0]
+        if first_batch is not None:
+            waiting = self._members.read_from(first_batch).join(stale, BUNDLE_KEY, "left_semi")
+            self._receipts.upsert(write_zips(waiting, self._output, BUNDLE_KEY).receipts, load)

@@ -52,8 +52,10 @@ class ContinuousDelivery:
     def holdings(self) -> DataFrame:
         """Every entry of the destination. Those that were never replaced have no ``file_id``."""
         delivered = self._standing.read().drop("arrived_at")
-        untouched = self._entries.select(*_ENTRY_KEY, "size").join(delivered, _ENTRY_KEY, "left_anti")
-        return delivered.unionByName(untouched, allowMissingColumns=True)
+        untouched = self._entries.join(delivered, _ENTRY_KEY, "left_anti")
+        return delivered.unionByName(
+            untouched.select(*_ENTRY_KEY, "size"), allowMissingColumns=True
+        )
 
     def _deliver(self, run: Run, batch: DataFrame) -> None:
         subfolders = self._entries.where("is_dir").select(*_ENTRY_KEY, "is_dir")
@@ -68,7 +70,8 @@ class ContinuousDelivery:
             *batch.columns, error.alias("error")
         )
         version = F.struct("arrived_at", "file_id")
-        standing = self._standing.read(matching=batch).select(*_ENTRY_KEY, version.alias("standing"))
+        known = self._standing.read(matching=batch)
+        standing = known.select(*_ENTRY_KEY, version.alias("standing"))
         newer = (
             last_by(checked.where("error IS NULL"), _ENTRY_KEY, "arrived_at", "file_id")
             .join(standing, _ENTRY_KEY, "left")

@@ -19,7 +19,7 @@ _REPORTS = """
 
 
 class ReportTracker:
-    """Keeps ``reports`` current, and puts messages whose key is no JSON object in ``quarantine``."""
+    """Keeps ``reports`` current. Messages whose key is no JSON object go to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.reports = KeyedTable(spark, f"{folder}/reports", REPORT_KEY, _REPORTS)

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filefeed.scratch import scratch_scope
+from filefeed.scratch import is_local, scratch_scope
 from filefeed.session import ship_package
 from filefeed.sinks.tables import KeyedTable, Run, Table
 
@@ -45,7 +45,7 @@ def for_each_batch(
         .trigger(**trigger)
         .foreachBatch(handle_batch)
     )
-    with _state_sized_to_cluster(spark):
+    with _state_sized_to_machine(spark):
         return writer.start()
 
 
@@ -91,9 +91,9 @@ def _store_stream(
 
 
 @contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Unless a number is chosen, give a new query a state partition per core. It keeps them for good."""
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, give a new query one state partition per core, not the default 200."""
+    if not is_local(spark) or spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
         yield
         return
     spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)

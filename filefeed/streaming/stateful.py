@@ -32,15 +32,15 @@ def _watermarked(stream: DataFrame, time: str, horizon: timedelta | None) -> Dat
 def new_versions(sightings: DataFrame, horizon: timedelta | None = None) -> DataFrame:
     """One sighting of each file and ``mtime``. Past a ``horizon``, a version may come again."""
     version = [*FILE_KEY, "mtime"]
-    seen = sightings.where("mtime IS NOT NULL").select(*version, F.col("polled_at").alias("seen_at"))
+    seen = sightings.where("mtime IS NOT NULL").selectExpr(*version, "polled_at AS seen_at")
     if horizon is None or not seen.isStreaming:
         return seen.dropDuplicates(version)
     return _watermarked(seen, "seen_at", horizon).dropDuplicatesWithinWatermark(version)
 
 
 def settled_files(sightings: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Each visible file as ``waiting``, or ``released`` by the first poll that found it old enough."""
-    old_enough = millis_between("mtime", "polled_at") >= F.col("min_age_ms")
+    """Each visible file as ``waiting``, or ``released`` by the first poll to find it old enough."""
+    old_enough = (F.unix_micros("polled_at") - F.unix_micros("mtime")) / 1000 >= F.col("min_age_ms")
     rank = F.when(old_enough & F.isnotnull("size"), F.struct("polled_at", F.bitwise_not("size")))
     return (
         with_settings(filter_hidden(sightings), feeds, "min_age_ms")
@@ -108,7 +108,7 @@ def match_sends(events: DataFrame) -> DataFrame:
 def delivery_status(
     matches: DataFrame, now: datetime, deadline: timedelta = timedelta(minutes=5)
 ) -> DataFrame:
-    """Grade the started records. This depends on the clock, so it is done on reading the matches."""
+    """Grade the started records. That depends on the clock, so it is done on reading matches."""
     deadline_ms = deadline // timedelta(milliseconds=1)
     status = first_label(
         {

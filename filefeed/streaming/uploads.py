@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from filefeed.functions.columns import first_label
 from filefeed.functions.times import HOUR
 from filefeed.operators.chunks import file_digests, reassemble_chunks, transfer_progress
+from filefeed.operators.joins import join_summary
 from filefeed.scratch import materialize
 from filefeed.sinks.tables import KeyedTable, Run, Table
 from filefeed.streaming.runner import for_each_batch
@@ -22,7 +23,7 @@ _CHUNKS = """
 _BLOCKS = "transfer_id bigint, total_size bigint, start_pos bigint, payload binary, batch string"
 _PROGRESS = """
     transfer_id bigint, total_size bigint, resume_offset bigint, last_at timestamp, clash boolean,
-    md5 string, batch string
+    md5 string, first_batch string, batch string
 """
 
 
@@ -30,8 +31,8 @@ class UploadReceiver:
     """Keeps each transfer's progress, and the bytes of the complete ones, in tables in ``folder``.
 
     Chunks go into a table, not into streaming state, so a transfer may be of any size. Each batch
-    works out anew just the transfers that it touches. A chunk that contradicts a complete file
-    therefore withdraws that file, however late it comes.
+    works out anew the transfers that it touches, reading back only to the batch in which the first
+    of them began. A chunk that contradicts a complete file withdraws it, however late it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -60,23 +61,22 @@ class UploadReceiver:
         )
 
     def complete_files(self) -> DataFrame:
-        """The bytes of the transfers that are complete now, as ``payload`` blocks at ``start_pos``."""
-        current = self._blocks.read().join(self._progress.read(), ["transfer_id", "batch"], "left_semi")
-        return current.drop("batch")
+        """The bytes of the transfers now complete, as ``payload`` blocks at ``start_pos``."""
+        version = ["transfer_id", "batch"]
+        return self._blocks.read().join(self._progress.read(), version, "left_semi").drop("batch")
 
     def _add_batch(self, run: Run, batch: DataFrame) -> None:
         touched = self._chunks.append(batch, run.name).select("transfer_id").distinct()
-        # Ids rise over time, so their range lets Parquet skip nearly all of the older chunks.
-        lowest, highest = touched.agg(F.min("transfer_id"), F.max("transfer_id")).first()
-        if lowest is None:
-            return
-        chunks = (
-            self._chunks.read()
-            .where(F.col("transfer_id").between(lowest, highest))
-            .join(touched, "transfer_id", "left_semi")
-        )
+        known = self._progress.read(matching=touched).select("transfer_id", "first_batch")
+        first_batch = known.agg(F.min("first_batch")).first()[0] or run.name
+        chunks = join_summary(self._chunks.read_from(first_batch), touched, ["transfer_id"])
         progress = materialize(transfer_progress(chunks).withColumn("batch", F.lit(run.name)))
         blocks = self._blocks.append(
             reassemble_chunks(chunks, progress).withColumn("batch", F.lit(run.name)), run.name
         )
-        self._progress.upsert(progress.join(file_digests(blocks), "transfer_id", "left"), run.name)
+        changes = (
+            progress.join(file_digests(blocks), "transfer_id", "left")
+            .join(known, "transfer_id", "left")
+            .fillna({"first_batch": run.name})
+        )
+        self._progress.upsert(changes, run.name)

@@ -185,7 +185,8 @@ class _Rows:
     def target_entries(self):
         entries = {}
         for _ in range(60):
-            row = {"feed": self._feed(), "target_dir": self._pick("hot", "Hot"), "name": self._name()}
+            folder = self._pick("hot", "Hot")
+            row = {"feed": self._feed(), "target_dir": folder, "name": self._name()}
             is_dir = self._pick(False, False, True)
             entries[tuple(row.values())] = row | {"is_dir": is_dir, "size": self._pick(None, 3)}
         return entries.values()
@@ -193,7 +194,8 @@ class _Rows:
     def _tar(self) -> bytes:
         names = ["._a", "./b._c", "d/._e", "d//f", "./d/f", "x" * 120 + "/存档.txt", self._name()]
         entries = [(self._pick(*names), self._content() or b"") for _ in range(self._pick(0, 2, 5))]
-        extras = [("d", None), (".", None), ("link", "d/f"), ("in.TAR.gz", gzip.compress(make_tar()))]
+        extras = [("d", None), (".", None), ("link", "d/f")]
+        extras += [("in.TAR.gz", gzip.compress(make_tar()))]
         extras += [("bad.gz", b"junk"), ("in.tar", make_tar(("y.xz", lzma.compress(b"y"))))]
         entries += [self._pick(*extras), self._pick(*extras * 3, ("../up", b"x"), ("/abs", None))]
         self._random.shuffle(entries)
@@ -298,7 +300,8 @@ class _Rows:
 
     def http_requests(self):
         def call(call_id: int) -> dict:
-            url = f"http://{self._pick(HOSTS[0], *HOSTS)}{self._remote_folder()}{self._remote_name()}"
+            path = self._remote_folder() + self._remote_name()
+            url = f"http://{self._pick(HOSTS[0], *HOSTS)}{path}"
             return {
                 "call_id": call_id,
                 "method": self._pick("GET", "get", "Post", "POST", "put", "DELETE", "GET "),
@@ -321,7 +324,7 @@ class _Rows:
                 "event_time": self._time(self._pick(5, 30, 800)),
                 "feed": self._feed(),
                 "size": self._pick(None, 1, 5_000_000),
-                "uri": self._pick(None, *["file:/out/hot"] * 3, listed, "ftp://up.test", "ftp:///x"),
+                "uri": self._pick(None, *["file:/out/hot"] * 3, listed, "ftp://up.test", "ftp:///"),
                 "route": self._pick(None, "failure"),
                 "duration_ms": self._pick(None, self._random.randrange(1000)),
             }
@@ -336,12 +339,13 @@ class _Rows:
                 "TYPE": self._pick("t", "t", ""),
                 "IIIII": self._pick("S", "s"),
                 "BBB": self._pick("", None, "cca", "CCB"),
-                "OTime": self._pick(*["2024-02-29 00:00:00"] * 3, "2023-02-29 00:00:00", "2024-2-9"),
+                "OTime": self._pick(*["2024-02-29 00:00:00"] * 3, "2023-02-29 00:00:00", "2024-2"),
                 "Lenth": self._pick("007", "-1", "", "9" * 18, "9" * 19, "１"),
                 "filename": "another member",
             }
             members.pop(self._pick(*members))
-            key = json.dumps(members, ensure_ascii=self._pick(True, False), indent=self._pick(None, 1))
+            escaped, indent = self._pick(True, False), self._pick(None, 1)
+            key = json.dumps(members, ensure_ascii=escaped, indent=indent)
             broken = [None, "", "null", "{}", f"[{key}]", key[:-1], key + "x", key + "]", key * 2]
             broken += [f"{key},{key}", key.replace('"', "'")]
             return {

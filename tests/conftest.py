@@ -12,7 +12,6 @@ from tests.helpers import sample_dir
 @pytest.fixture(scope="session")
 def session():
     conf = {
-        "spark.driver.memory": "2g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

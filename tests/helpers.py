@@ -29,7 +29,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_storing(table: str) -> Iterator[None]:
-    """Let a job do all the work for a load of ``table``, and stop it before the load is in place."""
+    """Let a job do all the work for a load of ``table``, and stop it before that is in place."""
     rename = storage.rename
 
     def rename_or_stop(spark: SparkSession, source: str, target: str) -> None:

@@ -26,21 +26,21 @@ EXTENSIONS = {
     "snappy framed": ".sz",
     "lz4-framed": ".lz4",
 }
-CODEC_OF_SUBTYPE = {
-    "x-gzip": "gzip",
-    "gzip": "gzip",
-    "x-deflate": "deflate",
-    "deflate": "deflate",
-    "bzip2": "bzip2",
-    "x-bzip2": "bzip2",
-    "x-xz": "xz-lzma2",
-    "x-lzma": "lzma",
-    "x-snappy": "snappy",
-    "x-snappy-hadoop": "snappy-hadoop",
-    "x-snappy-framed": "snappy framed",
-    "x-lz4-framed": "lz4-framed",
+# The MIME types of the codecs. Output is labelled with the last one listed for its codec.
+CODEC_OF_MIME = {
+    "application/x-gzip": "gzip",
+    "application/gzip": "gzip",
+    "application/x-deflate": "deflate",
+    "application/deflate": "deflate",
+    "application/bzip2": "bzip2",
+    "application/x-bzip2": "bzip2",
+    "application/x-xz": "xz-lzma2",
+    "application/x-lzma": "lzma",
+    "application/x-snappy": "snappy",
+    "application/x-snappy-hadoop": "snappy-hadoop",
+    "application/x-snappy-framed": "snappy framed",
+    "application/x-lz4-framed": "lz4-framed",
 }
-CODEC_OF_MIME = {f"application/{subtype}": codec for subtype, codec in CODEC_OF_SUBTYPE.items()}
 MIME_OF_CODEC = {codec: mime for mime, codec in CODEC_OF_MIME.items()}
 
 _PYTHON_READERS = {

@@ -68,7 +68,8 @@ def test_extract_without_sidecars(spark, data_dir, packed):
 
 def test_unpack_nested(spark, data_dir, packed):
     layers = {models.EXTENSIONS[c]: c for c in ("gzip", "bzip2", "xz-lzma2", "lzma", "deflate")}
-    todo, expected = [(row["pack_id"], "", row["filename"], 0, row["content"]) for row in packed], []
+    todo = [(row["pack_id"], "", row["filename"], 0, row["content"]) for row in packed]
+    expected = []
     while todo:
         pack_id, trail, name, depth, data = todo.pop()
         ending = next((end for end in [*layers, ".tar"] if name.lower().endswith(end)), None)

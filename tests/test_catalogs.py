@@ -35,4 +35,5 @@ def test_a_later_original_does_not_undo_a_correction(spark, run):
     )
     for loaded in (files.where("file_id = 1"), files, files):
         current = update_current_reports(loaded, run.path("reports"))
-    assert tuples(current.read(), "file_id", "tag", "versions", "has_original") == [(0, "CCB", 3, True)]
+    rows = tuples(current.read(), "file_id", "tag", "versions", "has_original")
+    assert rows == [(0, "CCB", 3, True)]

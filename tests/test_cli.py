@@ -13,7 +13,8 @@ def test_files_go_from_source_folders_to_bundles_and_destinations(spark, data_di
 
     def run(command: str, source: str, *options: str) -> None:
         paths = ["--input", str(tmp_path / source), "--output", str(tmp_path / command)]
-        assert main([command, *paths, "--settings", f"{data_dir}/feeds.parquet", *NOW, *options]) == 0
+        settings = ["--settings", f"{data_dir}/feeds.parquet"]
+        assert main([command, *paths, *settings, *NOW, *options]) == 0
 
     run("ingest", "in")
     run("bundle", "ingest/records")
@@ -25,9 +26,17 @@ def test_files_go_from_source_folders_to_bundles_and_destinations(spark, data_di
     assert spark.read.parquet(str(tmp_path / "run-feeds/brokers/main")).count() == 4
     assert files_in(tmp_path / "in") == sources
 
+    write_tree(tmp_path / "in", {"odd_0/c.txt": b"c"}, at("2024-03-02 01:15"))
+    run("ingest", "in", "--run", "next")
+    run("run-feeds", "ingest/records", "--run", "next", "--target-dir", "'later'")
+    assert files_in(tmp_path / "run-feeds/destination") == delivered | {"odd_0/later/c.txt": b"c"}
+
 
 def test_unpack(spark, tmp_path):
-    schema = "pack_id bigint, feed string, filename string, mime_type string, content binary, mtime timestamp"
+    schema = """
+        pack_id bigint, feed string, filename string, mime_type string, content binary,
+        mtime timestamp
+    """
     row = (1, "f", "a.gz", "application/gzip", gzip.compress(b"a"), at("2024-01-01"))
     frame(spark, schema, [row]).write.parquet(str(tmp_path / "packed"))
     paths = ["--input", str(tmp_path / "packed"), "--output", str(tmp_path / "job")]

@@ -68,7 +68,8 @@ def test_compress_files(spark, data_dir, feeds):
 def test_stored_compressed_records_decode_to_their_content(spark, run, data_dir):
     files, settings = read_tables(spark, data_dir, "feed_files", "feeds")
     stored = jobs.compress_by_feed(run, files.withColumn("plain", F.col("content")), settings)
-    for codec, content, size, plain in tuples(succeeded(stored), "codec", "content", "size", "plain"):
+    records = tuples(succeeded(stored), "codec", "content", "size", "plain")
+    for codec, content, size, plain in records:
         assert (models.decode(spark, codec, content), size) == (plain, len(content))
     assert failed(stored).where("error IS NULL").isEmpty()
 

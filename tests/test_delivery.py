@@ -67,7 +67,7 @@ def test_delivery_equals_delivering_one_by_one(spark, run, data_dir, tmp_path):
     assert_same_rows(tuples(receipts, "file_id", "outcome"), list(outcomes.items()))
     assert files_in(tmp_path / "out") == written
     assert sorted(path.name for path in tmp_path.iterdir()) == ["job", "out"]
-    sent = [(file_id, "SEND") for file_id, how in outcomes.items() if how in ("written", "replaced")]
+    sent = [(file, "SEND") for file, how in outcomes.items() if how in ("written", "replaced")]
     assert_same_rows(tuples(run.table("events").read(), "file_id", "kind"), sent)
 
 
@@ -124,7 +124,8 @@ def wished_time(text: str | None) -> datetime | None:
         time = datetime.strptime(text, "%Y-%m-%dT%H:%M:%S%z")
     except ValueError:
         return None
-    return time if 1971 <= time.year <= 2100 and abs(time.utcoffset()) <= timedelta(hours=18) else None
+    in_range = 1971 <= time.year <= 2100 and abs(time.utcoffset()) <= timedelta(hours=18)
+    return time if in_range else None
 
 
 def wished_permissions(text: str | None) -> str | None:

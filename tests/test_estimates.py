@@ -1,4 +1,4 @@
-"""Estimates stay within their bounds, and models beat their baselines on data they have not seen."""
+"""Estimates stay within their bounds, and models beat their baselines on held-out data."""
 
 import math
 from datetime import date
@@ -19,11 +19,12 @@ def is_close(estimate: int, truth: int) -> bool:
 
 
 def test_approx_distinct_files(spark, data_dir):
-    days = "SELECT feed, polled_at::DATE, list(path || '//' || filename) FROM poll_listings GROUP BY ALL"
+    days = "SELECT feed, polled_at::DATE, list(path || filename) FROM poll_listings GROUP BY ALL"
     seen = {(feed, day): files for feed, day, files in tuples(run_sql(days, data_dir))}
 
     def distinct(feed: str, first: date, last: date) -> int:
-        return len({f for (name, d), fs in seen.items() if name == feed and first <= d <= last for f in fs})
+        lists = [seen[name, day] for name, day in seen if name == feed and first <= day <= last]
+        return len(set().union(*lists))
 
     result = tuples(estimates.approx_distinct_files(spark, data_dir))
     assert_same_rows([row[:3] for row in result], [(*key, len(seen[key])) for key in seen])
@@ -131,7 +132,7 @@ def test_unseen_stations_fall_back_on_their_feed_and_then_on_all(spark):
     history = frame(spark, schema, [("slow", "a", True)] * 20 + [("fast", "a", False)] * 60)
     asked = frame(spark, schema, [("slow", "a"), ("slow", "new"), ("new", "new")])
     scored = models.predict_lateness(asked, models.fit_lateness(history))
-    chance = {(feed, station): p for feed, station, p in tuples(scored, "feed", "station", "p_late")}
+    chance = {row[:2]: row[2] for row in tuples(scored, "feed", "station", "p_late")}
     assert chance["slow", "a"] > chance["slow", "new"] > chance["new", "new"] == 0.25
 
 

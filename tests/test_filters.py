@@ -25,7 +25,8 @@ def test_age_limits_are_included_and_future_files_are_too_young(spark):
     times = [NOW - timedelta(milliseconds=age) for age in (-1, 0, 1000, 1001)]
     second = timedelta(seconds=1)
     assert kept(spark, "mtime timestamp", times, filters.filter_age, NOW) == times[1:]
-    assert kept(spark, "mtime timestamp", times, filters.filter_age, NOW, second, second) == [times[2]]
+    on_the_limit = kept(spark, "mtime timestamp", times, filters.filter_age, NOW, second, second)
+    assert on_the_limit == [times[2]]
 
 
 def test_patterns_must_match_in_full(spark):
@@ -36,7 +37,8 @@ def test_patterns_must_match_in_full(spark):
 
 
 def test_dot_folders_hide_only_on_request(spark):
-    files = frame(spark, "path string, filename string", [("/", ".a"), ("x/.y/", "b"), ("x.y/", "c")])
+    rows = [("/", ".a"), ("x/.y/", "b"), ("x.y/", "c")]
+    files = frame(spark, "path string, filename string", rows)
     assert tuples(filters.filter_hidden(files), "filename") == [("b",), ("c",)]
     assert tuples(filters.filter_hidden(files, include_folders=True), "filename") == [("c",)]
 

@@ -126,7 +126,8 @@ def test_updating_attributes_twice_changes_nothing_more(spark):
     maps = [None, [("a", "old"), ("b", "kept"), ("c", "gone")]]
     results = evaluate(spark, lambda value: update(update(value)), maps, "map<string,string>")
     assert [dict(result) for result in results] == [{"a": "new"}, {"a": "new", "b": "kept"}]
-    assert evaluate(spark, attributes.update_attributes, maps, "map<string,string>") == [[], maps[1]]
+    unchanged = evaluate(spark, attributes.update_attributes, maps, "map<string,string>")
+    assert unchanged == [[], maps[1]]
 
 
 def test_only_one_whole_json_object_parses(spark):

@@ -28,7 +28,8 @@ def test_files_stream_through_a_codec_and_back(spark, tmp_path, codec):
     write_tree(plain, FILES, NOW)
     receipts = large_files.compress_paths(listing(spark, plain, *FILES, "gone"), str(packed), codec)
     assert routes(receipts) == {"big": "success", "empty": "success", "gone": "failure"}
-    assert {name: models.decode(spark, codec, data) for name, data in files_in(packed).items()} == FILES
+    decoded = {name: models.decode(spark, codec, data) for name, data in files_in(packed).items()}
+    assert decoded == FILES
 
     # The cut file is made up for the test.
     write_tree(packed, {"cut": (packed / "big").read_bytes()[:-9]}, NOW)

@@ -36,7 +36,8 @@ def test_messages_reach_their_cluster_and_topic_once(spark, run, files, feeds):
     main = sorted(tuples(brokers.read("main"), "topic", "value"))
     assert main == [("fixes", b"x"), ("img", None), ("img", None), ("obs", b"x")]
     assert tuples(brokers.read("second"), "topic", "value") == [("fixes", b"x")]
-    assert tuples(failed(outbox), "route", "error") == [("not.found", "the file could not be read")] * 3
+    unsent = tuples(failed(outbox), "route", "error")
+    assert unsent == [("not.found", "the file could not be read")] * 3
     assert ("main", "img", 2) in tuples(run.table("announcements_counts").read())
 
 
@@ -73,7 +74,7 @@ def test_kafka_producers_wait_for_all_replicas():
 
 def test_unreadable_keys_are_quarantined_with_key_and_value(spark, run):
     # The cut key is made up for the test.
-    rows = [(1, '{"FileName": "a"}', b"x"), (2, '{"FileName": "b', b"y"), (2, '{"FileName": "b', b"y")]
+    rows = [(1, '{"FileName": "a"}', b"x"), (2, '{"FileName": "b', b"y")] * 2
     consumed = frame(spark, "message_id bigint, msg_key string, msg_value binary", rows)
     stored = messages.store_parsed_messages(run, consumed)
     assert tuples(failed(stored), *consumed.columns) == [rows[1]]

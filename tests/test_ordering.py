@@ -72,7 +72,9 @@ def test_order_statistics_are_exact(spark, rows):
 def test_batches_are_numbered_in_order(spark, rows):
     result = number_batches(frame(spark, SCHEMA, rows), ["key"], ["place"], 50)
     expected = [
-        (*row, index // 50 + 1) for group in groups(rows).values() for index, row in enumerate(group)
+        (*row, index // 50 + 1)
+        for group in groups(rows).values()
+        for index, row in enumerate(group)
     ]
     assert_same_rows(tuples(result), expected)
 

@@ -1,4 +1,4 @@
-"""The plans that must hold at scale: no Python, no single task, no needless reading or shuffling."""
+"""Plans that must hold at scale: no Python, no single task, no needless reading or shuffling."""
 
 import re
 
@@ -56,7 +56,8 @@ def test_the_size_limit_reaches_the_scan(spark, data_dir):
 def test_no_broadcast_is_forced(spark, data_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        plans = [physical_plan(QUERIES[name](spark, data_dir)) for name in ("new_files", "late_files")]
+        names = ("new_files", "late_files")
+        plans = [physical_plan(QUERIES[name](spark, data_dir)) for name in names]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Broadcast" not in "".join(plans)

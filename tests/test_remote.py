@@ -56,7 +56,8 @@ def sites(spark):
 
 def requests_for(spark, *wishes: dict):
     usual = {"host": "new.test", "port": 21, "login": "relay", "requested_at": DAY}
-    return frame(spark, REQUESTS, [usual | wish | {"request_id": n} for n, wish in enumerate(wishes)])
+    rows = [usual | wish | {"request_id": number} for number, wish in enumerate(wishes)]
+    return frame(spark, REQUESTS, rows)
 
 
 def test_listing_skips_refused_folders_and_reports_unreachable_sites(run, client, sites):
@@ -89,7 +90,7 @@ def test_listing_options(client, sites, options, expected):
 def test_a_link_is_a_shortcut_to_folders_beyond_the_depth_limit(spark, sites):
     chain = ["/home/" + "d/" * depth for depth in range(7)]
     rows = [(0, "new.test", folder, "d", "dir", True) for folder in chain]
-    rows += [(0, "new.test", folder, str(depth), "file", True) for depth, folder in enumerate(chain)]
+    rows += [(0, "new.test", folder, str(n), "file", True) for n, folder in enumerate(chain)]
     rows += [(0, "new.test", "/home/", "jump", "link", True, chain[4][:-1])]
     snapshot = SnapshotSites(sites, frame(spark, ENTRIES, rows))
     listing = list_remote_files(snapshot, sites, ListOptions(follow_links=True, depth_limit=3))
@@ -121,8 +122,10 @@ def test_fetches_take_four_routes_and_a_restart_repeats_only_the_unreached(
 
 
 def test_completion_moves_files_but_leaves_deleting_to_the_caller(spark, run, client, sites, hosts):
-    listed = [("/home/", "a b.txt"), ("/home/sub/", "c.bin"), ("/home/", ".dot"), ("/away/", "g.txt")]
-    entries = frame(spark, ENTRIES, [(n, "new.test", *path, "file") for n, path in enumerate(listed)])
+    listed = [("/home/", "a b.txt"), ("/home/sub/", "c.bin")]
+    listed += [("/home/", ".dot"), ("/away/", "g.txt")]
+    rows = [(number, "new.test", *path, "file") for number, path in enumerate(listed)]
+    entries = frame(spark, ENTRIES, rows)
     requests = requests_for(
         spark,
         {"remote_file": "a b.txt", "completion": "Move", "move_to": "done\\today"},

@@ -23,7 +23,8 @@ def rows(spark):
     before = {name: spark.conf.get(name) for name in SMALL_LIMITS}
     for name, value in SMALL_LIMITS.items():
         spark.conf.set(name, value)
-    yield spark.range(ROWS, numPartitions=12).withColumn("key", F.expr("IF(id % 3 = 0, 0, id % 5000)"))
+    key = F.expr("IF(id % 3 = 0, 0, id % 5000)")
+    yield spark.range(ROWS, numPartitions=12).withColumn("key", key)
     for name, value in before.items():
         spark.conf.set(name, value)
 
@@ -41,6 +42,9 @@ def test_rows_join_their_own_summary(rows):
 def test_many_requests_look_up_one_file(rows):
     wanted = rows.selectExpr("id", "'h' || key % 2 AS host", "'/' || key AS remote_path")
     entries = rows.selectExpr(
-        "id AS entry_id", "'h' || id % 2 AS host", "IF(id < 0, '', '/') AS parent", "string(id) AS name"
+        "id AS entry_id",
+        "'h' || id % 2 AS host",
+        "IF(id < 0, '', '/') AS parent",
+        "string(id) AS name",
     )
     assert largest_share(lookup_files(wanted, entries)) < 0.1

@@ -55,7 +55,7 @@ class Source:
         pq.write_table(rows, self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
 
     def play(self, start: Callable[[DataFrame], list], stop_at: str) -> None:
-        """Play all rows, shuffled, in two batches. The second is stopped once, and replayed once."""
+        """Play all rows, shuffled, in two batches. The second is stopped once and replayed once."""
         table = self._all_rows.toArrow()
         shuffled = table.take(random.Random(6).sample(range(len(table)), len(table)))
         self.add(shuffled[: len(table) // 2])
@@ -84,7 +84,8 @@ def play_into_table(run, source: Source, aggregate, keys) -> DataFrame:
 
 def test_each_version_is_passed_on_once(spark, run, data_dir, source_of):
     work = run.table("work")
-    source_of("poll_listings").play(lambda s: [append_stream(stateful.new_versions(s), work)], "work")
+    source = source_of("poll_listings")
+    source.play(lambda stream: [append_stream(stateful.new_versions(stream), work)], "work")
     listed = read_table(spark, data_dir, "poll_listings").where("mtime IS NOT NULL")
     sightings = set(tuples(listed, *FILE_KEY, "mtime", "polled_at"))
     for passed in map(tuples, (work.read(), streams.stream_dedup_listings(spark, data_dir))):
@@ -96,7 +97,8 @@ def test_a_horizon_bounds_the_memory_of_versions(spark, run, tmp_path):
     schema = "feed string, path string, filename string, mtime timestamp, polled_at timestamp"
     source, work = Source(tmp_path / "source", frame(spark, schema, [])), run.table("work")
     for name, hours in [("a", 0), ("a", 0.5), ("b", 9), ("a", 9)]:
-        source.add(frame(spark, schema, [("f", "/", name, NOW, NOW + timedelta(hours=hours))]).toArrow())
+        sighting = ("f", "/", name, NOW, NOW + timedelta(hours=hours))
+        source.add(frame(spark, schema, [sighting]).toArrow())
         await_all(append_stream(stateful.new_versions(source.stream, timedelta(hours=1)), work))
     assert sorted(tuples(work.read(), "filename")) == [("a",), ("a",), ("b",)]
 
@@ -141,7 +143,8 @@ def test_continuous_delivery(spark, run, data_dir, source_of, tmp_path):
     standing = dict(tuples(delivery.holdings().where("file_id IS NOT NULL"), path, "md5"))
     assert {name: md5(data) for name, data in files_in(tmp_path / "out").items()} == standing
     dead_letters = tuples(run.table("dead_letters").read(), "file_id", "error")
-    assert len(dead_letters) == len(dict(dead_letters)) and len(set(dict(dead_letters).values())) == 3
+    assert len(dead_letters) == len(dict(dead_letters))
+    assert len({error for _, error in dead_letters}) == 3
 
 
 def test_unpack_and_announce(spark, run, data_dir, source_of):
@@ -195,7 +198,8 @@ def test_hours_close_by_arrivals_alone(spark, run, tmp_path):
         ]
         source.add(frame(spark, schema, rows).toArrow())
         await_all(bundler.start(source.stream))
-        return {path.stem[8:10]: sorted(zipfile.ZipFile(path).namelist()) for path in zips.glob("f/*")}
+        archives = {path.stem[8:10]: zipfile.ZipFile(path) for path in zips.glob("f/*")}
+        return {hour: sorted(archive.namelist()) for hour, archive in archives.items()}
 
     early = [("a", "06:10", "06:11"), ("future", "14:00", "07:09"), ("bad clock", "06:00", "23:00")]
     assert arrive(*early) == {}

@@ -15,7 +15,7 @@ REQUESTS = """
 
 
 def echoing_client(failing: dict[str, int | None]) -> LiveHttp:
-    """A client whose replies describe the request. A URL in ``failing`` gets that status, or none."""
+    """A client whose replies describe the request. A ``failing`` URL gets that status, or none."""
 
     def request(method, url, data, headers, timeout):
         if failing.get(url, 200) is None:
@@ -47,7 +47,8 @@ def test_http_lookup(spark, data_dir):
             status = 403 if file else 404
             if file and file["readable"] and file["content"] is not None:
                 status, body = 200, file["content"].decode(errors="replace")
-        expected.add((call["call_id"], url, status, body, "success" if status == 200 else "failure"))
+        route = "success" if status == 200 else "failure"
+        expected.add((call["call_id"], url, status, body, route))
     assert_same_rows(tuples(web.http_lookup(spark, data_dir)), list(expected))
 
 
