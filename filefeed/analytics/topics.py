@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.functions.columns import byte_length, first_label, total
@@ -14,15 +14,6 @@ TOPIC_KEY = ["cluster_name", "topic"]
 _FILE_SCHEME = "file:"
 
 
-def volume_figures() -> list[Column]:
-    """Aggregates over distinct messages that have their ``value_bytes``, null for a notice."""
-    return [
-        F.count("*").alias("messages"),
-        F.count_if(F.isnull("value_bytes")).alias("notices"),
-        total("value_bytes").alias("value_bytes"),
-    ]
-
-
 def message_counts(messages: DataFrame) -> DataFrame:
     """Messages, notices and bytes per cluster and topic. A key seen again is a producer's retry."""
     key_digest = F.unhex(F.sha2(F.nullif("msg_key", F.lit("")), 256))
@@ -35,7 +26,12 @@ def message_counts(messages: DataFrame) -> DataFrame:
         )
         .distinct()
         .groupBy(*TOPIC_KEY)
-        .agg(*volume_figures(), (F.count("key") - F.count_distinct("key")).alias("retries"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.isnull("value_bytes")).alias("notices"),
+            total("value_bytes").alias("value_bytes"),
+            (F.count("key") - F.count_distinct("key")).alias("retries"),
+        )
     )
 
 

@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.functions.columns import byte_length, first_label, quotient
-from filefeed.operators.ordering import first_by, with_earlier
+from filefeed.operators.ordering import first_by, value_slice, with_earlier
 from filefeed.operators.rowwise import expand_rows
 
 BLOCK_BYTES = 8 << 20
 
-_POSITIONS_PER_SLICE = 1 << 20
-_CHUNKS_PER_SLICE = 1 << 12
 _BEYOND_ANY_FILE = (1 << 63) - 1
 
 
@@ -65,7 +63,7 @@ def chunk_offsets(chunks: DataFrame) -> DataFrame:
         ["transfer_id"],
         ["chunk_no"],
         sums={"write_offset": "byte_count"},
-        slice_by=quotient("chunk_no", _CHUNKS_PER_SLICE),
+        slice_by=value_slice("chunk_no", width=512),
     )
     return placed.select(
         "transfer_id",
@@ -90,7 +88,7 @@ def _with_reach(spans: DataFrame) -> DataFrame:
         ["transfer_id"],
         ["start_pos"],
         maxima={"reach": "end_pos"},
-        slice_by=quotient("start_pos", _POSITIONS_PER_SLICE),
+        slice_by=value_slice("start_pos"),
     )
     return reached.withColumn("reach", F.zeroifnull("reach"))
 

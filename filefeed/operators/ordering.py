@@ -13,11 +13,21 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from filefeed.functions.columns import ColumnOrName
+from filefeed.functions.columns import ColumnOrName, column
 from filefeed.scratch import materialize
 
 _SALTS = 64
-_VALUE_SLICE_BITS = 16
+_SLICE_SHARE = 256
+
+
+def value_slice(value: ColumnOrName, width: int = 4096) -> Column:
+    """Which slice of the number line a value is in, counted in the order of the values.
+
+    Slices span ``width`` near zero and 1/256 of their own magnitude far from it. So whatever the
+    scale of a group's values, they spread over many slices, but never over more than thousands.
+    """
+    distance = F.log1p(F.abs(column(value) / (width * _SLICE_SHARE)))
+    return F.floor(F.signum(value) * distance * _SLICE_SHARE)
 
 
 def with_earlier(
@@ -34,9 +44,9 @@ def with_earlier(
     A group's first row has sums of 0 and null maxima. A sum of ones is a position, and the maximum
     of a struct that starts with ``order`` is the previous row. Keys must not be null.
 
-    Rows are ordered by ``slice_by`` and then ``order``, so give it an expression that bounds the
-    rows per slice, such as the day of a distinct time. Without one, slices are ranges sampled from
-    the data, which suits any distribution but costs one more shuffle and a stored copy.
+    Rows are ordered by ``slice_by`` and then ``order``, so give it an expression that spreads
+    them evenly, such as the ``value_slice`` of a distinct number. Without one, slices are ranges
+    sampled from the data, which suits any distribution but costs another shuffle and a stored copy.
     """
     sums, maxima = sums or {}, maxima or {}
     if slice_by is None:
@@ -108,7 +118,7 @@ def values_at(
     slice of the value range show which slices hold those positions, and only they are sorted.
     """
     slice_keys = [*keys, "_slice"]
-    sliced = histogram.withColumn("_slice", F.shiftright(value, _VALUE_SLICE_BITS))
+    sliced = histogram.withColumn("_slice", value_slice(value))
     group, below, held = Window.partitionBy(*keys), F.col("_below"), F.col("_held")
     wanted_slices = (
         sliced.groupBy(*slice_keys)

@@ -21,8 +21,8 @@ from filefeed.streaming import stateful
 from filefeed.streaming.bundles import HourlyBundler
 from filefeed.streaming.delivery import ContinuousDelivery, UnpackingAnnouncer
 from filefeed.streaming.pickup import SitePoller
-from filefeed.streaming.reports import ReportTracker
 from filefeed.streaming.runner import append_stream, await_all, upsert_stream
+from filefeed.streaming.topics import ReportTracker, ThroughputMeter
 from filefeed.streaming.uploads import UploadReceiver
 
 
@@ -63,8 +63,9 @@ FROM judged GROUP BY feed, path, filename, released_at
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message and byte counts per cluster and topic in sliding one-hour windows."""
-    windows = stateful.topic_throughput(stream_table(spark, data_dir, "topic_messages"))
-    return _final_table(windows, "windows", stateful.WINDOW_KEY)
+    meter = ThroughputMeter(spark, new_run(spark, "stream").folder)
+    await_all(meter.start(stream_table(spark, data_dir, "topic_messages")))
+    return meter.windows.read()
 
 
 STREAM_TOPIC_THROUGHPUT_SQL = """

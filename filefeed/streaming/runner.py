@@ -6,11 +6,12 @@ an ``interval`` it runs until stopped; without one it takes all that is there no
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from filefeed.scratch import is_local, scratch_scope
@@ -52,15 +53,25 @@ def for_each_batch(
 def append_stream(
     stream: DataFrame, table: Table, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Append a stream to a table, exactly once."""
-    return _store_stream(stream, table, table.append, interval, "append")
+    """Append the rows that a stream emits to a table, exactly once."""
+    return _store_stream(stream, table, table.append, interval)
 
 
 def upsert_stream(
     stream: DataFrame, table: KeyedTable, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation, writing only the rows that change."""
-    return _store_stream(stream, table, table.upsert, interval, "update")
+    return _store_stream(stream, table, table.upsert, interval)
+
+
+def merge_stream(
+    stream: DataFrame,
+    table: KeyedTable,
+    aggregates: Sequence[Column],
+    interval: timedelta | None = None,
+) -> StreamingQuery:
+    """Fold the rows that a stream emits into a table's rows, exactly once."""
+    return _store_stream(stream, table, partial(table.merge, aggregates=aggregates), interval)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -78,7 +89,6 @@ def _store_stream(
     table: Table | KeyedTable,
     store: Callable[[DataFrame, str], object],
     interval: timedelta | None,
-    output_mode: str,
 ) -> StreamingQuery:
     def handle(run: Run, batch: DataFrame) -> None:
         if table.has(run.name):
@@ -87,7 +97,7 @@ def _store_stream(
         else:
             store(batch, run.name)
 
-    return for_each_batch(stream, table.path, handle, interval, output_mode)
+    return for_each_batch(stream, table.path, handle, interval, "update")
 
 
 @contextmanager

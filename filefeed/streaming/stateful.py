@@ -1,18 +1,18 @@
 """Stateful transformations of streams. They work on batch DataFrames just as well.
 
-By default none has a watermark: rows count however late they come, and state is kept for good, in
-the state store. Where old rows may be given up, pass a ``horizon`` to bound the state.
+Rows count however late they come. So there is no watermark by default, and the state store keeps
+one small row per key for good.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filefeed.analytics.topics import TOPIC_KEY, volume_figures
-from filefeed.functions.columns import byte_length, first_label
+from filefeed.functions.columns import first_label
 from filefeed.functions.times import millis_between
 from filefeed.operators.filters import filter_hidden
 from filefeed.operators.lineage import FETCH, RECEIVE, SEND, of_kind
@@ -20,22 +20,36 @@ from filefeed.operators.manifests import FILE_KEY
 from filefeed.settings import with_settings
 
 REPORT_KEY = ["data_type", "station", "obs_time"]
-WINDOW_KEY = [*TOPIC_KEY, "window_start"]
 
 
-def _watermarked(stream: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
-    if horizon is None:
-        return stream
-    return stream.withWatermark(time, f"{int(horizon.total_seconds())} seconds")
+def first_occurrences(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """In update mode, one row for each key: in the first batch that has it, and never again.
+
+    Streaming ``dropDuplicates`` shuffles every copy of a key to one task, whereas this aggregation
+    combines copies where they are read. A batch has one timestamp, also when it is replayed, so a
+    key is new for as long as its earliest and latest batch are the same.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(*aggregates, (F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 def new_versions(sightings: DataFrame, horizon: timedelta | None = None) -> DataFrame:
-    """One sighting of each file and ``mtime``. Past a ``horizon``, a version may come again."""
+    """One sighting of each file and ``mtime``.
+
+    A ``horizon`` bounds the state with a watermark. A version that is still listed beyond it comes
+    again, and sightings later than that are dropped.
+    """
     version = [*FILE_KEY, "mtime"]
     seen = sightings.where("mtime IS NOT NULL").selectExpr(*version, "polled_at AS seen_at")
     if horizon is None or not seen.isStreaming:
-        return seen.dropDuplicates(version)
-    return _watermarked(seen, "seen_at", horizon).dropDuplicatesWithinWatermark(version)
+        return first_occurrences(seen, version, F.min("seen_at").alias("seen_at"))
+    watermarked = seen.withWatermark("seen_at", f"{int(horizon.total_seconds())} seconds")
+    return watermarked.dropDuplicatesWithinWatermark(version)
 
 
 def settled_files(sightings: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -75,21 +89,6 @@ def current_reports(parsed: DataFrame) -> DataFrame:
     )
 
 
-def topic_throughput(messages: DataFrame, horizon: timedelta | None = None) -> DataFrame:
-    """Distinct messages and their bytes in one-hour windows that start every quarter hour."""
-    sized = messages.select(
-        "message_id", *TOPIC_KEY, "sent_at", byte_length("msg_value").alias("value_bytes")
-    )
-    return (
-        _watermarked(sized, "sent_at", horizon)
-        .dropDuplicates(["message_id", "sent_at"])
-        .groupBy(*TOPIC_KEY, F.window("sent_at", "1 hour", "15 minutes"))
-        .agg(*volume_figures())
-        .withColumn("window_start", F.col("window.start"))
-        .select(*WINDOW_KEY, "messages", "notices", "value_bytes")
-    )
-
-
 def match_sends(events: DataFrame) -> DataFrame:
     """Each record's start and first send, whichever is read first; either may still be null."""
     is_send = F.col("kind") == SEND

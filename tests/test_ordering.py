@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from filefeed.operators import rowwise
 from filefeed.operators.manifests import number_batches
-from filefeed.operators.ordering import first_per_group, values_at, with_earlier
+from filefeed.operators.ordering import first_per_group, value_slice, values_at, with_earlier
 from tests.helpers import assert_same_rows, frame, tuples
 
 SCHEMA = "key string, place int, value bigint"
@@ -48,6 +48,13 @@ def test_running_figures_carry_over_slices(spark, rows, slice_by):
     assert len({row[-1] for row in by_task if row[0] == "hot"}) > 1
 
 
+def test_value_slices_keep_the_order_and_stay_few(spark):
+    edges = {sign * (2**n + step) for n in range(63) for step in (-1, 0, 1) for sign in (1, -1)}
+    values = frame(spark, "value bigint", [(value,) for value in sorted(edges)])
+    slices = [number for (number,) in tuples(values, value_slice("value"))]
+    assert slices == sorted(slices) and slices[-1] < 10_000
+
+
 def test_first_per_group(spark, rows):
     limit = F.when(F.col("key") == "hot", 9).otherwise(2)
     result = first_per_group(frame(spark, SCHEMA, rows), ["key"], ["place"], limit, 9)

@@ -25,8 +25,8 @@ from filefeed.streaming import stateful
 from filefeed.streaming.bundles import HourlyBundler
 from filefeed.streaming.delivery import ContinuousDelivery, UnpackingAnnouncer
 from filefeed.streaming.pickup import FolderWatcher
-from filefeed.streaming.reports import ReportTracker
 from filefeed.streaming.runner import append_stream, await_all, upsert_stream
+from filefeed.streaming.topics import ReportTracker, ThroughputMeter
 from filefeed.streaming.uploads import UploadReceiver
 from tests import models
 from tests.helpers import (
@@ -111,10 +111,10 @@ def test_settled_files(spark, run, data_dir, source_of):
     assert_matches_sql(manifest, streams.STREAM_SETTLED_FILES_SQL, data_dir)
 
 
-def test_topic_throughput(run, data_dir, source_of):
-    source = source_of("topic_messages")
-    windows = play_into_table(run, source, stateful.topic_throughput, stateful.WINDOW_KEY)
-    assert_matches_sql(windows, streams.STREAM_TOPIC_THROUGHPUT_SQL, data_dir)
+def test_topic_throughput(spark, run, data_dir, source_of):
+    meter = ThroughputMeter(spark, run.folder)
+    source_of("topic_messages").play(lambda stream: [meter.start(stream)], "windows")
+    assert_matches_sql(meter.windows.read(), streams.STREAM_TOPIC_THROUGHPUT_SQL, data_dir)
 
 
 def test_delivery_latency(run, data_dir, source_of):
