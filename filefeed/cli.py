@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from filefeed.session import build_session
 from filefeed.settings import SettingsError
 from filefeed.sinks.tables import Run
 from filefeed.storage import qualified
+from filefeed.streaming.pickup import FolderWatcher
+from filefeed.streaming.runner import await_all
 
 _ROWS_SHOWN = 100
 
@@ -31,6 +33,14 @@ def _ingest(run: Run, args: argparse.Namespace) -> DataFrame:
     return ingest.ingest_directory(run, args.input, feeds, args.now).groupBy("feed").count()
 
 
+def _watch(run: Run, args: argparse.Namespace) -> DataFrame:
+    """Keep picking up the files that appear in INPUT/FEED into the table OUTPUT/records."""
+    feeds = run.spark.read.parquet(args.settings)
+    watcher = FolderWatcher(run.spark, args.input, run.folder, args.batch_size, feeds)
+    await_all(*watcher.start(None if args.every is None else timedelta(seconds=args.every)))
+    return watcher.records.read().groupBy("feed").count()
+
+
 def _run_feeds(run: Run, args: argparse.Namespace) -> DataFrame:
     """Deliver and announce the file records in INPUT, by each feed's settings."""
     read = run.spark.read.parquet
@@ -106,6 +116,9 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     command("ingest", _ingest, destination=False)
+    watch = command("watch", _watch, destination=False)
+    watch.add_argument("--every", type=float, metavar="SECONDS", help="default: poll just once")
+    watch.add_argument("--batch-size", type=int, help="the most files in one batch")
     feeds = command("run-feeds", _run_feeds)
     feeds.add_argument("--target-dir", metavar="SQL", help="expression for each file's folder")
     feeds.add_argument("--existing", help="table of what the destination holds (default: list it)")

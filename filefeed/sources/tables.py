@@ -1,4 +1,4 @@
-"""A folder of Parquet tables, each a file or a folder called ``NAME.parquet``."""
+"""The input tables: in one folder, each a Parquet file or folder called ``NAME.parquet``."""
 
 from __future__ import annotations
 
@@ -6,13 +6,80 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filefeed.session import prepare
 
-# About as much input as one task should take in a micro-batch.
+_PAIRS = "array<struct<name: string, value: string>>"
+
+SCHEMAS = {
+    # The settings of each feed.
+    "feeds": """
+        feed string, topic string, structured string, time_type string, cycle_minutes int,
+        recurse boolean, ignore_hidden boolean, keep_source boolean, file_regex string,
+        path_regex string, min_size bigint, max_size bigint, min_age_ms bigint, max_age_ms bigint,
+        batch_size int, codec string, update_filename boolean, on_conflict string,
+        create_dirs boolean, max_files int, upload_host string
+    """,
+    # The files in the source folders. Content is null where a file could not be read.
+    "feed_files": f"""
+        file_id bigint, feed string, path string, filename string, absolute_path string,
+        content binary, size bigint, mtime timestamp, arrived_at timestamp, owner_name string,
+        group_name string, permissions string, dir_writable boolean, target_dir string,
+        set_mtime string, set_permissions string, attributes {_PAIRS}
+    """,
+    # Each sighting of a file by a poll. Rows may repeat.
+    "poll_listings": """
+        feed string, poller string, polled_at timestamp, path string, filename string,
+        absolute_path string, size bigint, mtime timestamp
+    """,
+    # Compressed files and tar archives, named and labelled as their senders saw fit.
+    "packed_files": """
+        pack_id bigint, feed string, filename string, mime_type string, content binary,
+        mtime timestamp
+    """,
+    # What the destination folders hold.
+    "target_entries": """
+        feed string, target_dir string, name string, is_dir boolean, size bigint, mtime timestamp
+    """,
+    # The chunks that an upload receiver logged. They may repeat, overlap and disagree.
+    "upload_chunks": """
+        transfer_id bigint, filename string, chunk_no int, start_pos bigint, byte_count bigint,
+        payload binary, total_size bigint, received_at timestamp
+    """,
+    # The FTP and HTTP servers.
+    "remote_sites": "host string, port int, login string, home_dir string, online boolean",
+    # The files, folders and links on those servers.
+    "remote_entries": """
+        entry_id bigint, host string, parent string, name string, kind string, link_target string,
+        readable boolean, size bigint, mtime timestamp, owner_name string, group_name string,
+        permissions string, content binary
+    """,
+    # Orders to fetch a remote file. Here and below, rows with one id are copies.
+    "fetch_requests": """
+        request_id bigint, host string, port int, login string, remote_file string,
+        completion string, move_to string, requested_at timestamp
+    """,
+    # HTTP calls to make.
+    "http_requests": f"""
+        call_id bigint, method string, url string, params {_PAIRS}, body string, body_kind string,
+        requested_at timestamp
+    """,
+    # The audit log. A record is one file on one hop.
+    "flow_events": """
+        event_id bigint, record_id bigint, kind string, event_time timestamp, feed string,
+        size bigint, uri string, route string, duration_ms bigint
+    """,
+    # Announcements as a consumer read them.
+    "topic_messages": """
+        message_id bigint, cluster_name string, topic string, sent_at timestamp, msg_key string,
+        msg_value binary
+    """,
+}
+
+# About as much input as one core should take in a micro-batch.
 _BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. Its times are in UTC, so this prepares the session for them."""
-    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -22,6 +89,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, and the files added to it later, in batches that suit the cluster's size."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = prepare(spark).readStream.schema(SCHEMAS[name])
     # The file source wants a folder or a pattern. This pattern matches the table in either form.
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{data_dir}/{name}[.]parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,23 +59,19 @@ class ContinuousDelivery:
         )
 
     def _deliver(self, run: Run, batch: DataFrame) -> None:
-        subfolders = self._entries.where("is_dir").select(*_ENTRY_KEY, "is_dir")
+        subfolders = self._entries.where("is_dir")
         error = first_label(
             {
                 "the file has no content": F.isnull("content"),
                 "the folder is not a plain name": wished_folder().isNull(),
-                "the name belongs to a subfolder": F.col("is_dir"),
             }
         )
-        checked = batch.join(subfolders, _ENTRY_KEY, "left").select(
-            *batch.columns, error.alias("error")
-        )
-        version = F.struct("arrived_at", "file_id")
-        known = self._standing.read(matching=batch)
-        standing = known.select(*_ENTRY_KEY, version.alias("standing"))
+        valid, version = batch.where(error.isNull()), F.struct("arrived_at", "file_id")
+        known = self._standing.read(matching=batch).select(*_ENTRY_KEY, version.alias("standing"))
         newer = (
-            last_by(checked.where("error IS NULL"), _ENTRY_KEY, "arrived_at", "file_id")
-            .join(standing, _ENTRY_KEY, "left")
+            last_by(valid, _ENTRY_KEY, "arrived_at", "file_id")
+            .join(subfolders, _ENTRY_KEY, "left_anti")
+            .join(known, _ENTRY_KEY, "left")
             .where(F.isnull("standing") | (version > F.col("standing")))
             .select(
                 *batch.columns,
@@ -84,8 +81,14 @@ class ContinuousDelivery:
             )
         )
         writes = run.store("writes", write_files(newer, self._destination))
-        unwritten = batch.join(writes.where("error IS NOT NULL")["file_id", "error"], "file_id")
-        run.store("dead_letters", checked.where("error IS NOT NULL").unionByName(unwritten))
+        failures = [
+            batch.withColumn("error", error).where("error IS NOT NULL"),
+            valid.join(subfolders, _ENTRY_KEY, "left_semi").withColumn(
+                "error", F.lit("the name belongs to a subfolder")
+            ),
+            batch.join(writes.where("error IS NOT NULL").select("file_id", "error"), "file_id"),
+        ]
+        run.store("dead_letters", reduce(DataFrame.unionByName, failures))
         self._standing.upsert(writes.where("error IS NULL"), run.name)
 
 

@@ -77,8 +77,9 @@ def merge_stream(
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails, the others are stopped."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

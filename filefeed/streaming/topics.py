@@ -35,10 +35,10 @@ class ReportTracker:
 
     def start(self, messages: DataFrame, interval: timedelta | None = None) -> list[StreamingQuery]:
         parsed = parse_messages(messages)
-        unreadable = parsed.where("NOT is_object")
+        unreadable = first_occurrences(parsed.where("NOT is_object"), messages.columns)
         return [
             upsert_stream(current_reports(parsed), self.reports, interval),
-            append_stream(first_occurrences(unreadable, messages.columns), self.quarantine, interval),
+            append_stream(unreadable, self.quarantine, interval),
         ]
 
 

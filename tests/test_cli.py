@@ -32,6 +32,14 @@ def test_files_go_from_source_folders_to_bundles_and_destinations(spark, data_di
     assert files_in(tmp_path / "run-feeds/destination") == delivered | {"odd_0/later/c.txt": b"c"}
 
 
+def test_watch(spark, data_dir, tmp_path, capsys):
+    write_tree(tmp_path / "in", {"odd_0/a": b"a", "unknown/b": b"b"}, at("2024-03-02"))
+    paths = ["--input", str(tmp_path / "in"), "--output", str(tmp_path / "job")]
+    assert main(["watch", *paths, "--settings", f"{data_dir}/feeds.parquet"]) == 0
+    assert "|odd_0|1" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "job/records")).count() == 1
+
+
 def test_unpack(spark, tmp_path):
     schema = """
         pack_id bigint, feed string, filename string, mime_type string, content binary,

@@ -4,7 +4,7 @@ import random
 import time
 import zipfile
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.connectors.brokers import FolderBrokers
+from filefeed.functions.times import HOUR
 from filefeed.operators.manifests import FILE_KEY
 from filefeed.queries import streams
 from filefeed.queries.common import NOW
@@ -229,6 +230,20 @@ def test_watched_files_are_picked_up_once_in_bounded_batches(spark, run, tmp_pat
     assert max(watcher.records.read([load]).count() for load in watcher.records.loads()) == 2
 
 
+def test_a_watcher_waits_for_young_files_and_takes_resent_ones(spark, run, data_dir, tmp_path):
+    root, feeds = tmp_path / "in", read_table(spark, data_dir, "feeds")
+
+    def poll(files: dict[str, bytes], mtime: datetime) -> list[tuple]:
+        watcher = FolderWatcher(spark, str(write_tree(root, files, mtime)), run.folder, feeds=feeds)
+        await_all(*watcher.start())
+        return sorted(tuples(watcher.records.read(), "content"))
+
+    assert poll({"odd_1/a": b"half", "odd_2/a": b"first"}, datetime.now(UTC)) == [(b"first",)]
+    later = poll({"odd_1/a": b"whole", "odd_2/a": b"resent"}, datetime.now(UTC) - HOUR)
+    assert later == [(b"first",), (b"resent",), (b"whole",)]
+    assert tuples(run.table("released").read(), "feed", "filename") == [("odd_1", "a")]
+
+
 def test_a_running_watcher_keeps_polling(spark, run, tmp_path):
     root = write_tree(tmp_path / "in", {"f/first": b"", "f/.second": b""}, NOW)
     watcher = FolderWatcher(spark, str(root), run.folder)

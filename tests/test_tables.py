@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from filefeed import scratch, storage
 from filefeed.sinks.tables import KeyedTable
-from tests.helpers import frame, tuples
+from filefeed.sources.tables import SCHEMAS, read_table
+from tests.helpers import frame, sample_dir, tuples
+
+
+@pytest.mark.parametrize("name", SCHEMAS)
+def test_declared_schemas_are_those_of_the_sample_tables(spark, name):
+    folder = sample_dir("sf0.001")
+    inferred = spark.read.parquet(f"{folder}/{name}.parquet")
+    assert read_table(spark, folder, name).dtypes == inferred.dtypes
 
 
 def test_a_load_is_written_once(spark, run):
