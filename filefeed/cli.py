@@ -141,6 +141,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = build_session()
     run = Run(spark, qualified(spark, args.output), args.run or f"{args.now:%Y%m%dT%H%M%S}")
+    print(f"filefeed: if stopped, resume with --run {run.name}", file=sys.stderr)
     try:
         with scratch_scope(spark):
             args.job(run, args).show(_ROWS_SHOWN, truncate=False)

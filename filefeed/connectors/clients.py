@@ -60,5 +60,5 @@ class Brokers(Protocol):
     def send(self, messages: DataFrame, cluster: str, batch: str) -> None:
         """Send rows of ``topic``, ``key`` and ``value`` now, or raise.
 
-        ``batch`` is the same when the same rows are sent again after a restart.
+        ``batch`` names these rows among all jobs, and is the same when a restart sends them again.
         """

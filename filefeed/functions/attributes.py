@@ -36,11 +36,8 @@ def update_attributes(
     updates = F.map_filter(
         F.create_map(*entries).cast("map<string,string>"), lambda _, value: value.isNotNull()
     )
-    kept = F.map_filter(
-        F.coalesce(attributes, _empty_map()),
-        lambda name, _: ~name.isin(*remove) & ~F.map_contains_key(updates, name),
-    )
-    return F.map_concat(kept, updates)
+    kept = F.map_filter(F.coalesce(attributes, _empty_map()), lambda name, _: ~name.isin(*remove))
+    return F.map_zip_with(kept, updates, lambda _, old, new: F.coalesce(new, old))
 
 
 def standard_attributes() -> dict[str, Column]:

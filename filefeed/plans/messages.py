@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,11 +28,12 @@ def publish(run: Run, outbox: str, routed: DataFrame, brokers: Brokers) -> DataF
     counts = f"{outbox}_counts"
     if not run.has(counts):
         sendable = succeeded(stored)
+        batch = f"{run.name}-{uuid.uuid5(uuid.NAMESPACE_URL, run.path(outbox)).hex}"
         for (cluster,) in sendable.select("cluster_name").distinct().collect():
             records = sendable.where(F.col("cluster_name") == cluster).selectExpr(
                 "topic", "msg_key AS key", "CAST(msg_value AS binary) AS value"
             )
-            brokers.send(records, cluster, f"{outbox}-{run.name}")
+            brokers.send(records, cluster, batch)
         sent = sendable.groupBy("cluster_name", "topic").agg(F.count("*").alias("messages"))
         run.store(counts, sent)
     return stored

@@ -49,7 +49,7 @@ def stream_settled_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SETTLED_FILES_SQL = """
-WITH judged AS (
+WITH rated AS (
     SELECT *, size IS NOT NULL AND epoch_ms(polled_at) - epoch_ms(mtime) >= min_age_ms AS qualifies,
         min(polled_at) FILTER (qualifies) OVER (PARTITION BY feed, path, filename) AS released_at
     FROM poll_listings JOIN feeds USING (feed) WHERE filename NOT LIKE '.%'
@@ -57,7 +57,7 @@ WITH judged AS (
 SELECT feed, path, filename, min(polled_at) AS first_seen, released_at,
     max(size) FILTER (qualifies AND polled_at = released_at) AS size,
     IF(released_at IS NULL, 'waiting', 'released') AS status
-FROM judged GROUP BY feed, path, filename, released_at
+FROM rated GROUP BY feed, path, filename, released_at
 """
 
 

@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
@@ -81,7 +81,8 @@ class KeyedTable:
     """A table with one current row per key.
 
     An upsert writes only the changed rows, and readers take the newest row of each key. Every
-    ``compact_every`` loads the whole table is written instead, and readers start from there.
+    ``compact_every`` loads the whole table is written instead, and readers start from there; so
+    all who use a table must agree on that number.
     """
 
     def __init__(
@@ -133,7 +134,8 @@ class KeyedTable:
     def merge(self, rows: DataFrame, load: str, aggregates: Sequence[Column]) -> None:
         """Upsert each key in ``rows`` as ``aggregates`` over those rows and its stored one."""
         changes = (
-            rows.withColumn("_touched", F.lit(True))
+            rows.groupBy(*self.keys)
+            .agg(*aggregates, F.lit(True).alias("_touched"))
             .unionByName(self.read(), allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(*aggregates, F.bool_or("_touched").alias("_touched"))

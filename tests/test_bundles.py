@@ -6,10 +6,12 @@ from collections import defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from filefeed.operators import bundles as selection
 from filefeed.plans.bundles import bundle_hour
 from filefeed.queries import bundles, streams
+from filefeed.sinks import zips
 from filefeed.sinks.zips import write_zips
 from tests import models
 from tests.helpers import assert_same_rows, at, files_in, frame, sample_rows, tuples
@@ -132,6 +134,16 @@ def test_many_tasks_write_one_valid_and_repeatable_zip(spark, tmp_path):
     java_reader.close()
 
 
+def test_the_layout_for_huge_archives_is_valid_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zips, "_is_wide", lambda: F.lit(True))
+    entries = {f"n{number}": bytes(number) for number in range(50)}
+    rows = [("wide.zip", *entry) for entry in entries.items()]
+    members = frame(spark, "name string, entry_name string, content binary", rows)
+    written = write_zips(members, str(tmp_path), ["name"], slice_bytes=200)
+    assert unzipped(tmp_path) == {"wide.zip": entries}
+    assert written.read_index().count() == len(entries)
+
+
 def test_hour_boundaries(spark):
     now = at("2024-01-01 07:45")
     rows = [

@@ -41,6 +41,13 @@ def test_messages_reach_their_cluster_and_topic_once(spark, run, files, feeds):
     assert ("main", "img", 2) in tuples(run.table("announcements_counts").read())
 
 
+def test_two_jobs_can_share_their_brokers(spark, run, files, feeds):
+    brokers = FolderBrokers(spark, run.path("brokers"))
+    for job in ("one", "another"):
+        messages.announce_files(run.step(job), files, feeds, brokers, NOW)
+    assert brokers.read("second").count() == 2
+
+
 def test_a_send_error_fails_the_job(run, files, feeds):
     class Unreachable:
         def send(self, *_):
