@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,22 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.select(*kept, F.inline(F.array(values)))
 
 
-def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
-    """The label of the first condition that holds, in the order given. Null never holds."""
-    chain = F
-    for label, condition in cases.items():
-        chain = chain.when(condition, label)
+def first_value(
+    cases: Iterable[tuple[Column, Column | str]], otherwise: Column | str | None = None
+) -> Column:
+    """The value of the first ``(condition, value)`` whose condition holds. Null never holds."""
+    first, *others = cases
+    chain = F.when(*first)
+    for condition, value in others:
+        chain = chain.when(condition, value)
     return chain.otherwise(otherwise)
 
 
+def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The label of the first condition that holds, in the order given."""
+    return first_value(((condition, label) for label, condition in cases.items()), otherwise)
+
+
 def matches_whole(text: ColumnOrName, pattern: Column | str) -> Column:
     """Whether a Java pattern, fixed or per row, matches all of ``text``."""
     if isinstance(pattern, str):

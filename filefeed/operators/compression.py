@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from filefeed.formats import codecs
 from filefeed.formats.codecs import CODECS, MAX_VALUE_BYTES, READABLE
 from filefeed.formats.errors import BadPayload
-from filefeed.functions.columns import ColumnOrName, byte_length, column, first_label, optional_text
+from filefeed.functions.columns import (
+    ColumnOrName,
+    byte_length,
+    column,
+    first_label,
+    first_value,
+    optional_text,
+)
 from filefeed.operators.rowwise import map_rows
 from filefeed.routes import SUCCESS, route_of
 
@@ -38,11 +45,12 @@ def codec_extension(codec: ColumnOrName) -> Column:
 
 def without_codec_extension(filename: ColumnOrName, codec: ColumnOrName) -> Column:
     """``filename`` less the codec's extension, if it ends in that in any case."""
-    chain = F
-    for name, known in CODECS.items():
-        shortened = F.regexp_replace(filename, rf"(?i)\Q{known.extension}\E\z", "")
-        chain = chain.when(column(codec) == name, shortened)
-    return chain.otherwise(column(filename))
+    endings = {name: rf"(?i)\Q{known.extension}\E\z" for name, known in CODECS.items()}
+    cases = [
+        (column(codec) == name, F.regexp_replace(filename, ending, ""))
+        for name, ending in endings.items()
+    ]
+    return first_value(cases, column(filename))
 
 
 def was_converted() -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filefeed.analytics import flows, listings
+from filefeed.analytics.membership import NameMemory
 from filefeed.functions.paths import file_uri
 from filefeed.operators.lineage import RECEIVE, of_kind
-from filefeed.operators.membership import NameMemory
 from filefeed.plans import learning
 from filefeed.queries.common import START, new_run
 from filefeed.sources.tables import read_table, read_tables

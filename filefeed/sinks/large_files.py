@@ -13,7 +13,6 @@ from functools import partial
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filefeed.formats import codecs, tar
 from filefeed.formats.errors import BadPayload
@@ -44,23 +43,6 @@ def extract_paths(archives: DataFrame, root: str) -> DataFrame:
     return _each_file(archives, root, _extract)
 
 
-def read_chunks(files: DataFrame, chunk_size: int = 8 << 20) -> DataFrame:
-    """Read files of a known ``size`` as the chunks that ``split_chunks`` would cut.
-
-    The chunks of one file are dealt out before reading, so all cores share in a large one.
-    """
-    if chunk_size < 1:
-        raise ValueError("chunk_size must be positive")
-    starts = F.sequence(F.lit(0), F.greatest(F.col("total_size") - 1, F.lit(0)), F.lit(chunk_size))
-    ranges = (
-        files.withColumnRenamed("size", "total_size")
-        .select("*", F.posexplode(starts).alias("chunk_no", "start_pos"))
-        .withColumn("byte_count", F.least(F.expr("total_size - start_pos"), F.lit(chunk_size)))
-    )
-    place = ["absolute_path", "filename", "start_pos"]
-    return map_rows(spread(ranges, *place), _read_range, [*place, "byte_count"], "payload binary")
-
-
 def _each_file(files: DataFrame, root: str, action: Callable[[BinaryIO, str], None]) -> DataFrame:
     root = mounted_path(root)
 
@@ -101,13 +83,3 @@ def _extract(source: BinaryIO, folder: str) -> None:
             os.makedirs(path_below(folder, path), exist_ok=True)
         elif member.isreg() and path != ".":
             _write(_pieces(archive.extractfile(member)), source, path_below(folder, path))
-
-
-def _read_range(folder: str, filename: str, start: int, count: int) -> tuple[bytes | None]:
-    """The bytes of one chunk; null, as for a lost chunk, if the file is gone or unreadable."""
-    try:
-        with open(folder + filename, "rb") as file:
-            file.seek(start)
-            return (file.read(count),)
-    except (FileNotFoundError, PermissionError):
-        return (None,)

@@ -109,6 +109,14 @@ class FolderFtp:
         with _as_reply():
             self._local(command.removeprefix("STOR ")).write_bytes(source.read())
 
+    def retrlines(self, command: str, callback) -> None:
+        for line in self._local(command.removeprefix("RETR ")).read_text().splitlines():
+            callback(line)
+
+    def storlines(self, command: str, source) -> None:
+        lines = [line.rstrip(b"\r\n") + b"\r\n" for line in source]
+        self.storbinary(command, io.BytesIO(b"".join(lines)), 0)
+
     def size(self, path: str) -> int:
         with _as_reply():
             return self._local(path).stat().st_size

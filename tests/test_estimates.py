@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from filefeed.analytics import listings, models
-from filefeed.operators.membership import NameMemory
+from filefeed.analytics.membership import NameMemory
 from filefeed.queries import estimates
 from filefeed.queries import sql_parts as sql
 from filefeed.sources.tables import read_table

@@ -3,8 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from filefeed.operators import large_files
 from filefeed.plans.uploads import receive_uploads
+from filefeed.sinks import large_files
+from filefeed.sources.chunks import read_chunks
 from filefeed.sources.folders import load_content, stat_files
 from tests import models
 from tests.helpers import at, files_in, frame, make_tar, tuples, write_tree
@@ -51,7 +52,7 @@ def test_archives_are_unpacked_from_disk(spark, tmp_path):
 
 def test_chunks_read_from_disk_make_the_same_files(spark, run, tmp_path):
     files = stat_files(listing(spark, write_tree(tmp_path / "in", FILES, NOW), *FILES))
-    chunks = large_files.read_chunks(files, 300_000).withColumns(
+    chunks = read_chunks(files, 300_000).withColumns(
         {"transfer_id": F.xxhash64("filename"), "received_at": F.lit(NOW)}
     )
     receive_uploads(run, run.store("carrier", chunks), str(tmp_path / "out"), block_bytes=1 << 20)

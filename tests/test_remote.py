@@ -1,5 +1,6 @@
 """The remote jobs through the real FTP client, on connections that answer from folders."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -184,6 +185,19 @@ def test_uploads_are_renamed_into_place_and_refusals_only_warn(spark, run, clien
     assert (facts.st_mtime, facts.st_mode & 0o777) == (DAY.timestamp(), 0o640)
 
 
+def test_text_mode_converts_line_endings_both_ways(spark, client, hosts):
+    text_client = replace(client, binary=False, temp_name=None)
+    upload = frame(
+        spark,
+        """host string, port int, login string, remote_path string, content binary,
+        mtime timestamp, mode int""",
+        [("new.test", 21, "relay", "/home/lines", b"a\nb\n")],
+    )
+    assert tuples(text_client.upload(upload), "error", "warning") == [(None, None)]
+    assert (hosts / "new.test/home/lines").read_bytes() == b"a\r\nb\r\n"
+    assert tuples(text_client.fetch(upload), "content") == [(b"a\nb\n",)]
+
+
 def test_polling_fetches_each_file_once_in_bounded_batches(run, client, sites, hosts):
     for _ in range(2):
         options = ListOptions(recurse=False)
