@@ -156,30 +156,32 @@ def missing_ranges(chunks: DataFrame) -> DataFrame:
 
 
 def reassemble_chunks(
-    chunks: DataFrame, progress: DataFrame, block_bytes: int = BLOCK_BYTES
+    chunks: DataFrame, complete: DataFrame, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The bytes of the complete transfers, as ``payload`` blocks at ``start_pos``.
+    """Give each ``complete`` transfer, with its ``total_size``, its bytes as ``payload`` blocks.
 
-    Most files come out as one block. A larger one stays in blocks of about ``block_bytes``, so
-    that no row or group has to hold all of it. An empty file is one empty block.
+    Most files come out as one block, at ``start_pos`` 0. A larger one stays in blocks of about
+    ``block_bytes``, so that no row or task has to hold all of it. Selecting chunks, dropping
+    repeats and joining them all go by block, so the bytes are shuffled only once.
     """
-    pieces = chunks.where(_end_pos().isNotNull()).select("transfer_id", "start_pos", "payload")
-    return (
-        progress.where("complete")
-        .select("transfer_id", "total_size")
-        .join(pieces.distinct(), "transfer_id")
-        .groupBy("transfer_id", "total_size", quotient("start_pos", block_bytes).alias("block_no"))
+    last_block = quotient(F.col("total_size") - 1, block_bytes)
+    slots = complete.where("total_size > 0").withColumn(
+        "block_no", F.explode(F.sequence(F.lit(0), last_block))
+    )
+    filled = (
+        chunks.where(_end_pos().isNotNull())
+        .select("transfer_id", "start_pos", "payload")
+        .withColumn("block_no", quotient("start_pos", block_bytes))
+        .join(slots, ["transfer_id", "block_no"])
+        .distinct()
+        .groupBy(*slots.columns)
         .agg(
             F.min("start_pos").alias("start_pos"),
             F.expr("listagg(payload) WITHIN GROUP (ORDER BY start_pos)").alias("payload"),
         )
-        .drop("block_no")
-        .unionByName(
-            progress.where("complete AND total_size = 0").selectExpr(
-                "transfer_id", "total_size", "0L AS start_pos", "X'' AS payload"
-            )
-        )
     )
+    empty = complete.where("total_size = 0").selectExpr("*", "0L AS start_pos", "X'' AS payload")
+    return filled.drop("block_no").unionByName(empty)
 
 
 def file_digests(blocks: DataFrame) -> DataFrame:

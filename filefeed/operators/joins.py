@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins that keep hot keys from one task, and payloads from needless shuffles."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from filefeed.scratch import materialize_counting
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -17,3 +19,13 @@ def join_summary(
     one task. Shuffling it once more is cheap, as it has a single row per key.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def join_exceptions(payloads: DataFrame, exceptions: DataFrame, key: str) -> DataFrame:
+    """The ``payloads`` that have one of the usually few ``exceptions``, such as failures.
+
+    The exceptions are stored first, so that Spark knows their size before it plans. It then reads
+    no payload if there are none, and shuffles none unless they are too many to broadcast.
+    """
+    stored, count = materialize_counting(exceptions)
+    return payloads.join(stored if count else stored.limit(0), key)

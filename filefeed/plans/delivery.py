@@ -15,6 +15,7 @@ from filefeed.operators import delivery
 from filefeed.operators.delivery import REPLACED, WRITE_FAILED, WRITTEN
 from filefeed.operators.lineage import SEND, lineage_events
 from filefeed.operators.ordering import last_by
+from filefeed.operators.rowwise import spread
 from filefeed.routes import route_of
 from filefeed.scratch import materialize
 from filefeed.settings import CONFLICT_RULES, with_settings
@@ -110,7 +111,7 @@ def _plan(
 ) -> DataFrame:
     if existing is None:
         folders = manifest.select("folder").dropna().distinct()
-        existing = materialize(list_entries(folders, destination))
+        existing = materialize(list_entries(spread(folders, "folder"), destination))
     planned = delivery.plan_delivery(manifest, existing, order)
     return planned.withColumn("target", F.concat("folder", F.lit("/"), "filename"))
 

@@ -15,6 +15,7 @@ from filefeed.functions.paths import base_name
 from filefeed.operators.archives import is_tar, untar_files
 from filefeed.operators.delivery import IGNORED
 from filefeed.operators.filters import accepted_files
+from filefeed.operators.joins import join_exceptions
 from filefeed.plans.archives import ENTRY_ORDER
 from filefeed.plans.compression import decompress_by_mime
 from filefeed.plans.delivery import deliver_feed_files, is_delivered, put_files
@@ -51,8 +52,8 @@ def run_feeds(
     """
     validate_feeds(feeds)
     dealt_with = succeeded(run.earlier("receipts", "file_id bigint, route string"))
-    files = files.join(dealt_with, "file_id", "left_anti")
-    picked = accepted_files(files, feeds, now)
+    waiting = files.join(dealt_with, "file_id", "left_anti")
+    picked = accepted_files(waiting, feeds, now)
     receipts = deliver_feed_files(run, picked, feeds, destination, target_entries)
 
     folder = F.concat(F.lit(f"{mounted_path(destination)}/"), "folder", F.lit("/"))
@@ -63,11 +64,11 @@ def run_feeds(
     report_to_monitoring(run, delivered, feeds, brokers, now)
 
     reasons = failed(receipts).select("file_id", "outcome", "error")
-    run.store("dead_letters", files.join(reasons, "file_id"))
+    run.store("dead_letters", join_exceptions(files, reasons, "file_id"))
     handled = succeeded(receipts).join(feeds.where("NOT keep_source"), "feed", "left_semi")
     sources = files.select("file_id", "feed", "absolute_path", "filename", "mtime", "size")
     released = release_sources(run, sources.join(handled, "file_id", "left_semi"), remove)
-    return run.store("accounts", _accounts(feeds, files, receipts, released))
+    return run.store("accounts", _accounts(feeds, waiting, receipts, released))
 
 
 def _accounts(
@@ -105,7 +106,7 @@ def unpack_and_deliver(run: Run, packed: DataFrame, destination: str) -> DataFra
         return failed(rows).select("pack_id", F.lit(step).alias("step"), "error")
 
     failures = reasons(plain, "decompress").unionByName(reasons(entries, "untar"))
-    quarantine = run.store("quarantine", packed.join(failures, "pack_id"))
+    quarantine = run.store("quarantine", join_exceptions(packed, failures, "pack_id"))
 
     whole = sound.where(~is_tar()).withColumn("entry_no", F.lit(_WHOLE_FILE))
     members = entries.where(F.col("kind") == tar.FILE).withColumn("filename", base_name("name"))

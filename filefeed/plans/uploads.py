@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from filefeed.functions.columns import first_label
 from filefeed.functions.paths import is_plain_name
 from filefeed.operators import chunks as chunking
+from filefeed.operators.joins import join_exceptions
 from filefeed.operators.ordering import last_by
-from filefeed.operators.rowwise import map_rows
+from filefeed.operators.rowwise import map_rows, spread
 from filefeed.routes import failed, route_of
 from filefeed.scratch import materialize
 from filefeed.sinks.drafts import PartWriter
@@ -43,7 +44,7 @@ def receive_uploads(
     """
     receipts = run.once("receipts", lambda: _assemble(chunks, mounted_path(folder), block_bytes))
     reasons = failed(receipts).select("transfer_id", "error")
-    run.store("quarantine", chunks.join(reasons, "transfer_id"))
+    run.store("quarantine", join_exceptions(chunks, reasons, "transfer_id"))
     return receipts
 
 
@@ -57,10 +58,12 @@ def _assemble(chunks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     )
     transfers = materialize(chunking.transfer_progress(chunks).withColumn("error", error))
     sound = transfers.where("error IS NULL")
-    blocks = materialize(chunking.reassemble_chunks(chunks, sound, block_bytes))
     standing = last_by(sound, ["filename"], "last_at", "transfer_id")
-    named_blocks = blocks.join(standing.select("transfer_id", "filename"), "transfer_id")
-    published = _write_blocks(named_blocks, folder)
+    wanted = sound.select("transfer_id", "total_size").join(
+        standing.select("transfer_id", "filename"), "transfer_id", "left"
+    )
+    blocks = materialize(chunking.reassemble_chunks(chunks, wanted, block_bytes))
+    published = _write_blocks(blocks.where("filename IS NOT NULL"), folder)
     return (
         transfers.join(chunking.file_digests(blocks), "transfer_id", "left")
         .join(published, "transfer_id", "left")
@@ -94,7 +97,7 @@ def _write_blocks(blocks: DataFrame, folder: str) -> DataFrame:
         )
     )
     published = map_rows(
-        drafts,
+        spread(drafts, "filename"),
         lambda parts, error, *draft: (error or parts.publish(*draft),),
         ["write_error", "filename", "total_size"],
         "write_error string",

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.functions.permissions import mode_letters
-from filefeed.operators.rowwise import map_rows
+from filefeed.operators.rowwise import map_rows, spread
 from filefeed.sinks.drafts import path_below, row_error, whole_file
 from filefeed.storage import mounted_path
 
@@ -52,7 +52,7 @@ def make_folders(folders: DataFrame, root: str) -> DataFrame:
             return (row_error(error),)
         return (None,)
 
-    return map_rows(folders, make, ["target"], "error string")
+    return map_rows(spread(folders, "target"), make, ["target"], "error string")
 
 
 def _with_metadata(

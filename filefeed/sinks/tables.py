@@ -67,9 +67,10 @@ class Table:
             return reader.parquet(*folders).drop("load")
         return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
-    def read_from(self, first_load: str) -> DataFrame:
-        """The rows of ``first_load`` and of all loads whose names sort after it."""
-        return self.read([load for load in self.loads() if load >= first_load])
+    def read_from(self, first: str, before: str | None = None) -> DataFrame:
+        """The rows of the loads whose names sort from ``first`` on, and ``before`` another."""
+        later = [load for load in self.loads() if load >= first]
+        return self.read([load for load in later if before is None or load < before])
 
     def _folder(self, load: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", load):

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from filefeed.connectors.clients import Brokers
 from filefeed.functions.columns import byte_length, first_label
 from filefeed.operators.delivery import wished_folder
+from filefeed.operators.joins import join_exceptions
 from filefeed.operators.ordering import last_by
 from filefeed.plans.compression import decompress_by_mime
 from filefeed.plans.messages import announce_files
 from filefeed.routes import succeeded
+from filefeed.scratch import materialize
 from filefeed.sinks.files import write_files
 from filefeed.sinks.tables import KeyedTable, Run, Table
 from filefeed.streaming.runner import for_each_batch
@@ -59,7 +61,7 @@ class ContinuousDelivery:
         )
 
     def _deliver(self, run: Run, batch: DataFrame) -> None:
-        subfolders = self._entries.where("is_dir")
+        subfolders = materialize(self._entries.where("is_dir").select(*_ENTRY_KEY))
         error = first_label(
             {
                 "the file has no content": F.isnull("content"),
@@ -86,7 +88,7 @@ class ContinuousDelivery:
             valid.join(subfolders, _ENTRY_KEY, "left_semi").withColumn(
                 "error", F.lit("the name belongs to a subfolder")
             ),
-            batch.join(writes.where("error IS NOT NULL").select("file_id", "error"), "file_id"),
+            join_exceptions(batch, writes.select("file_id", "error").dropna(), "file_id"),
         ]
         run.store("dead_letters", reduce(DataFrame.unionByName, failures))
         self._standing.upsert(writes.where("error IS NULL"), run.name)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from filefeed.functions.columns import first_label
 from filefeed.functions.times import HOUR
 from filefeed.operators.chunks import file_digests, reassemble_chunks, transfer_progress
-from filefeed.operators.joins import join_summary
 from filefeed.scratch import materialize
 from filefeed.sinks.tables import KeyedTable, Run, Table
 from filefeed.streaming.runner import for_each_batch
@@ -66,14 +65,14 @@ class UploadReceiver:
         return self._blocks.read().join(self._progress.read(), version, "left_semi").drop("batch")
 
     def _add_batch(self, run: Run, batch: DataFrame) -> None:
-        touched = self._chunks.append(batch, run.name).select("transfer_id").distinct()
-        known = self._progress.read(matching=touched).select("transfer_id", "first_batch")
-        first_batch = known.agg(F.min("first_batch")).first()[0] or run.name
-        chunks = join_summary(self._chunks.read_from(first_batch), touched, ["transfer_id"])
+        chunks = self._chunks.append(batch, run.name)
+        known = materialize(self._progress.read(chunks).select("transfer_id", "first_batch"))
+        if first_batch := known.agg(F.min("first_batch")).first()[0]:
+            earlier = self._chunks.read_from(first_batch, before=run.name)
+            chunks = chunks.unionByName(earlier.join(known, "transfer_id", "left_semi"))
         progress = materialize(transfer_progress(chunks).withColumn("batch", F.lit(run.name)))
-        blocks = self._blocks.append(
-            reassemble_chunks(chunks, progress).withColumn("batch", F.lit(run.name)), run.name
-        )
+        complete = progress.where("complete").select("transfer_id", "total_size", "batch")
+        blocks = self._blocks.append(reassemble_chunks(chunks, complete), run.name)
         changes = (
             progress.join(file_digests(blocks), "transfer_id", "left")
             .join(known, "transfer_id", "left")
