@@ -54,7 +54,7 @@ class SnapshotSites:
     def subfolders(self, folders: DataFrame, follow_links: bool) -> DataFrame:
         # A walk asks once per level, so the ways between folders are picked out only once.
         if follow_links not in self._ways:
-            self._ways[follow_links] = materialize(self._find_ways(follow_links))
+            self._ways[follow_links] = materialize(self._find_ways(follow_links), lasting=True)
         return folders.join(self._ways[follow_links], ["host", "folder"])
 
     def entries(self, folders: DataFrame) -> DataFrame:

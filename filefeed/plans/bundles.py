@@ -17,7 +17,7 @@ from filefeed.operators.manifests import FILE_KEY
 from filefeed.operators.ordering import last_by
 from filefeed.plans.archives import ENTRY_ORDER, store_entries
 from filefeed.plans.release import Remover
-from filefeed.routes import SUCCESS, failed
+from filefeed.routes import SUCCESS, failed, succeeded
 from filefeed.sinks.tables import Run
 from filefeed.sinks.zips import write_zips
 from filefeed.sources.folders import locate_feed_files, stat_files
@@ -41,12 +41,12 @@ def bundle_hour(
     output: str,
     remove: Remover | None = None,
 ) -> DataFrame:
-    """The hourly run: one ZIP per feed, named after the hour before ``now``. Returns the receipts.
+    """The hourly run: one ZIP per feed, named after the hour before ``now``.
 
     Once a ZIP is complete its sources are listed in ``released``, and the ZIP itself becomes a file
     record in ``zip_records``. The job can run any number of times. A released file is never
     bundled again, a finished ZIP is left as it is, and a failed bundle is tried again. Files that
-    come after their ZIP is finished stay at the source.
+    come after their ZIP is finished stay at the source. Returns the stored ``hourly_receipts``.
     """
     released = run.table("released", _RELEASED)
     earlier = released.loads()
@@ -68,10 +68,12 @@ def bundle_hour(
         F.lit(SUCCESS).alias("route"),
         F.lit(None).cast("string").alias("error"),
     )
-    _pick_up_zips(run, finished, output, load)
+    outcomes = finished.unionByName(failed(written.receipts).select(*finished.columns))
+    receipts = run.table("hourly_receipts").append(outcomes, load)
+    _pick_up_zips(run, succeeded(receipts), output, load)
     if remove:
         remove(sources)
-    return finished.unionByName(failed(written.receipts).select(*finished.columns))
+    return receipts
 
 
 def _pick_up_zips(run: Run, finished: DataFrame, output: str, load: str) -> None:

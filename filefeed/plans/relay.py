@@ -42,10 +42,8 @@ def run_feeds(
 ) -> DataFrame:
     """Pick up, deliver, announce, report and release by each feed's settings.
 
-    Every stage starts from what the one before has stored, so a file is announced only once it is
-    in place, and released only once it has a receipt. Messages point at the delivered copy. Failed
-    files stay at the source and go to ``dead_letters``. Returns the stored ``accounts``, a row per
-    feed.
+    A source is released only once its receipt is stored, and never if its file failed. Returns the
+    stored ``accounts``, a row per feed.
 
     ``files`` must be a stored table, which may grow between runs: a file that an earlier run has
     dealt with is passed over, and one that failed there is tried again.
@@ -54,21 +52,39 @@ def run_feeds(
     dealt_with = succeeded(run.earlier("receipts", "file_id bigint, route string"))
     waiting = files.join(dealt_with, "file_id", "left_anti")
     picked = accepted_files(waiting, feeds, now)
-    receipts = deliver_feed_files(run, picked, feeds, destination, target_entries)
+    receipts = deliver_and_announce(run, picked, feeds, destination, brokers, now, target_entries)
 
+    handled = succeeded(receipts).join(feeds.where("NOT keep_source"), "feed", "left_semi")
+    sources = files.select("file_id", "feed", "absolute_path", "filename", "mtime", "size")
+    released = release_sources(run, sources.join(handled, "file_id", "left_semi"), remove)
+    return run.store("accounts", _accounts(feeds, waiting, receipts, released))
+
+
+def deliver_and_announce(
+    run: Run,
+    files: DataFrame,
+    feeds: DataFrame,
+    destination: str,
+    brokers: Brokers,
+    now: datetime,
+    target_entries: DataFrame | None = None,
+) -> DataFrame:
+    """Deliver files, then send a message and a status record for each that was put in place.
+
+    Each stage starts from what the one before has stored, so a message never precedes its file, and
+    it points at the delivered copy. Failed files go to ``dead_letters``. Returns the receipts.
+    """
+    receipts = deliver_feed_files(run, files, feeds, destination, target_entries)
     folder = F.concat(F.lit(f"{mounted_path(destination)}/"), "folder", F.lit("/"))
     delivered = receipts.where(is_delivered()).select(
         "file_id", "feed", "filename", "size", "arrived_at", folder.alias("absolute_path")
     )
-    announce_files(run, delivered.join(files["file_id", "content"], "file_id"), feeds, brokers, now)
+    with_content = delivered.join(files.select("file_id", "content"), "file_id")
+    announce_files(run, with_content, feeds, brokers, now)
     report_to_monitoring(run, delivered, feeds, brokers, now)
-
     reasons = failed(receipts).select("file_id", "outcome", "error")
-    run.store("dead_letters", join_exceptions(files, reasons, "file_id"))
-    handled = succeeded(receipts).join(feeds.where("NOT keep_source"), "feed", "left_semi")
-    sources = files.select("file_id", "feed", "absolute_path", "filename", "mtime", "size")
-    released = release_sources(run, sources.join(handled, "file_id", "left_semi"), remove)
-    return run.store("accounts", _accounts(feeds, waiting, receipts, released))
+    run.store("dead_letters", join_exceptions(files.drop("error"), reasons, "file_id"))
+    return receipts
 
 
 def _accounts(

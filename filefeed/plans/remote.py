@@ -1,4 +1,4 @@
-"""Jobs on remote sites: list, fetch, tidy up after a fetch, upload and mirror."""
+"""List remote sites, fetch files from them, and mirror them."""
 
 from __future__ import annotations
 
@@ -6,26 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.connectors.clients import LOGIN, SiteClient
-from filefeed.functions import paths
-from filefeed.functions.columns import first_label, matches_whole
-from filefeed.functions.permissions import rwx_to_mode
-from filefeed.functions.times import STAMP, file_time_text
-from filefeed.operators.joins import join_summary
 from filefeed.operators.manifests import compare_with_local, number_batches
-from filefeed.operators.ordering import first_by, last_by
 from filefeed.plans.attempts import call_unless_settled
-from filefeed.plans.release import Remover, release_sources
-from filefeed.routes import COMMS_FAILURE, succeeded
+from filefeed.routes import COMMS_FAILURE
 from filefeed.scratch import materialize
-from filefeed.settings import with_settings
 from filefeed.sinks.tables import Run
 from filefeed.sources.remote import ListOptions, fetch_files, list_remote_files
 
-KEPT, MOVED, BLOCKED, DELETED = "kept", "moved", "blocked", "deleted"
-UPLOADED = "uploaded"
-
-_ENTRY_KEY = ["host", "remote_path"]
-
 
 def reachable_sites(run: Run, client: SiteClient, sites: DataFrame) -> DataFrame:
     """The sites that answer. The table ``site_status`` has all, with the others' ``error``."""
@@ -69,171 +56,6 @@ def fetch_requested(
     )
 
 
-def complete_sources(
-    run: Run,
-    client: SiteClient,
-    fetched: DataFrame,
-    entries: DataFrame,
-    remove: Remover | None = None,
-) -> DataFrame:
-    """Keep, move or release the original of each stored, successful fetch; returns ``completions``.
-
-    The first request that wants a file moved or deleted decides. A move never overwrites: if the
-    path is taken, or wanted for an entry with a lower id, the move is ``blocked`` with a warning.
-    Originals to delete go into ``released``, and ``listing`` is ``entries`` as they are afterwards.
-    """
-    plan = run.store("plan", _plan_completions(succeeded(fetched), entries))
-    is_move = (F.col("action") == MOVED) & F.isnull("warning")
-    tried = client.move(plan.where(is_move).drop("warning")).withColumnRenamed("error", "warning")
-    action = F.when(F.isnotnull("warning"), BLOCKED).otherwise(F.col("action"))
-    final_path = F.when(is_move, F.col("final_path")).when(
-        F.col("action") != DELETED, F.col("remote_path")
-    )
-    completions = run.store(
-        "completions",
-        tried.unionByName(plan.where(~is_move))
-        .withColumn("action", action)
-        .withColumn("final_path", final_path),
-    )
-    deleted = completions.where(F.col("action") == DELETED)
-    release_sources(run, deleted.select("entry_id", *LOGIN, "remote_path"), remove)
-    run.store("listing", _listing_after(entries, completions))
-    return completions
-
-
-def _with_entry_path(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("remote_path", F.concat("parent", "name"))
-
-
-def _plan_completions(fetched: DataFrame, entries: DataFrame) -> DataFrame:
-    wish = first_label(
-        {
-            DELETED: matches_whole("completion", "(?i)delete"),
-            MOVED: matches_whole("completion", "(?i)move") & (F.col("move_to") != ""),
-        },
-        KEPT,
-    )
-    folder = paths.with_last_slash(paths.resolve_path("home_dir", "move_to", backslashes=True))
-    wishes = fetched.select(
-        *LOGIN,
-        "home_dir",
-        "remote_path",
-        "requested_at",
-        "request_id",
-        wish.alias("action"),
-        F.when(wish == MOVED, F.concat(folder, paths.base_name("remote_path"))).alias("final_path"),
-    )
-    listed = _with_entry_path(entries).select(*_ENTRY_KEY, "entry_id")
-    decided = first_by(
-        wishes, _ENTRY_KEY, F.col("action") == KEPT, "requested_at", "request_id"
-    ).join(listed, _ENTRY_KEY)
-
-    moves = decided.where(F.col("action") == MOVED)
-    occupied = listed.select("host", F.col("remote_path").alias("final_path"))
-    claims = (
-        moves.groupBy("host", "final_path")
-        .agg(F.min("entry_id").alias("claimed_by"))
-        .join(occupied, ["host", "final_path"], "left_anti")
-    )
-    warning = F.when(~F.col("claimed_by").eqNullSafe(F.col("entry_id")), "the target path is taken")
-    return (
-        join_summary(moves, claims, ["host", "final_path"], "left")
-        .select(*decided.columns, warning.alias("warning"))
-        .unionByName(decided.where(F.col("action") != MOVED), allowMissingColumns=True)
-    )
-
-
-def _listing_after(entries: DataFrame, completions: DataFrame) -> DataFrame:
-    remaining = (
-        entries.join(completions.select("entry_id", "action", "final_path"), "entry_id", "left")
-        .where(~F.col("action").eqNullSafe(DELETED))
-        .withColumn("parent", F.coalesce(paths.folder_of("final_path"), "parent"))
-        .select(*entries.columns)
-    )
-    created = (
-        completions.where(F.col("action") == MOVED)
-        .withColumn("folder", F.explode(paths.enclosing_folders("final_path")))
-        .where(~F.col("home_dir").startswith(F.col("folder")))
-        .select("host", paths.without_last_slash("folder").alias("remote_path"))
-        .distinct()
-        .join(_with_entry_path(entries), _ENTRY_KEY, "left_anti")
-        .select(
-            "host",
-            paths.folder_of("remote_path").alias("parent"),
-            paths.base_name("remote_path").alias("name"),
-            F.lit("dir").alias("kind"),
-            F.lit(True).alias("readable"),
-        )
-    )
-    return remaining.unionByName(created, allowMissingColumns=True)
-
-
-def upload_feed_files(
-    run: Run, client: SiteClient, files: DataFrame, feeds: DataFrame, sites: DataFrame
-) -> DataFrame:
-    """Upload files to ``target_dir`` in the home of their feed's ``upload_host``.
-
-    Returns the stored ``receipts``. Uploads overwrite, so of files with one path only the last to
-    arrive ``survives``, and only that one is transferred.
-    """
-    plan = run.once(
-        "plan", lambda: _plan_uploads(client, files, feeds, reachable_sites(run, client, sites))
-    )
-    survivors = last_by(plan.where("remote_path IS NOT NULL"), _ENTRY_KEY, "arrived_at", "file_id")
-    mode = F.nullif(rwx_to_mode("set_permissions"), F.lit(-1)).bitwiseAND(0o777)
-    payloads = files.select("file_id", "content", "mtime", mode.alias("mode")).join(
-        survivors.select("file_id", *LOGIN, "remote_path"), "file_id"
-    )
-    transfers = run.store("transfers", client.upload(payloads)).select(
-        *_ENTRY_KEY, F.col("file_id").alias("survivor"), "error", "warning"
-    )
-    receipts = plan.join(transfers, _ENTRY_KEY, "left").withColumns(
-        {
-            "outcome": F.when(F.isnotnull("error"), "upload_failed").otherwise(F.col("outcome")),
-            "survives": F.isnull("error") & F.col("survivor").eqNullSafe(F.col("file_id")),
-        }
-    )
-    return run.store("receipts", receipts.drop("survivor"))
-
-
-def _plan_uploads(
-    client: SiteClient, files: DataFrame, feeds: DataFrame, sites: DataFrame
-) -> DataFrame:
-    homes = sites.select(*LOGIN, F.col("home_dir").alias("folder"))
-    present = client.entries(homes).selectExpr("host", "name AS target_dir", "true AS present")
-    enterable = client.subfolders(homes, follow_links=False).selectExpr(
-        "host", "name AS target_dir", "true AS enterable"
-    )
-    outcome = first_label(
-        {
-            "invalid": F.col("unreadable") | ~paths.is_plain_name("target_dir"),
-            "unreachable": F.isnull("folder"),
-            "no_folder": F.isnull("enterable") & (F.isnotnull("present") | ~F.col("create_dirs")),
-        },
-        UPLOADED,
-    )
-    unreadable = F.isnull("content") | ~paths.is_plain_name("filename")
-    hosts = feeds.withColumnRenamed("upload_host", "host").where("host IS NOT NULL")
-    checked = files.withColumn("unreadable", unreadable)
-    addressed = with_settings(checked, hosts, "host", "create_dirs")
-    folder_key = ["host", "target_dir"]
-    folders = present.join(enterable, folder_key, "left")
-    uploaded = F.col("outcome") == UPLOADED
-    remote_path = F.concat("folder", "target_dir", F.lit("/"), "filename")
-    return (
-        join_summary(addressed.join(homes, "host", "left"), folders, folder_key, "left")
-        .withColumn("outcome", outcome)
-        .select(
-            "file_id",
-            "arrived_at",
-            *LOGIN,
-            "outcome",
-            F.when(uploaded, remote_path).alias("remote_path"),
-            F.when(uploaded, file_time_text("mtime", STAMP)).alias("remote_mtime"),
-        )
-    )
-
-
 def plan_mirror(run: Run, entries: DataFrame, files: DataFrame) -> DataFrame:
     """Store the ``comparison`` of remote and local files, and a ``fetch_list`` of the outdated."""
     comparison = run.store("comparison", compare_with_local(entries, files))

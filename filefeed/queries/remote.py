@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filefeed.analytics.listings import folder_usage
 from filefeed.connectors.snapshot import SnapshotSites
 from filefeed.operators.manifests import lookup_files
-from filefeed.plans import remote
+from filefeed.plans import remote, remote_completion, remote_upload
 from filefeed.queries import sql_parts as sql
 from filefeed.queries.common import content_md5, new_run
 from filefeed.sources.remote import ListOptions, with_remote_path
@@ -114,7 +114,7 @@ def complete_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, entries = read_tables(spark, data_dir, "fetch_requests", "remote_entries")
     run = new_run(spark, "completion")
     fetched = remote.fetch_requested(run, client, requests, sites)
-    completions = remote.complete_sources(run, client, fetched, entries.drop("content"))
+    completions = remote_completion.complete_sources(run, client, fetched, entries.drop("content"))
     return completions.select("entry_id", "action", "final_path")
 
 
@@ -148,7 +148,7 @@ def ftp_put(spark: SparkSession, data_dir: str) -> DataFrame:
     files, feeds = read_tables(spark, data_dir, "feed_files", "feeds")
     run = new_run(spark, "uploading")
     client, sites = snapshot_client(spark, data_dir, run.path("hosts"))
-    return remote.upload_feed_files(run, client, files, feeds, sites).select(
+    return remote_upload.upload_feed_files(run, client, files, feeds, sites).select(
         "file_id", "host", "outcome", "remote_path", "remote_mtime", "survives"
     )
 

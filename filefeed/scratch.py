@@ -41,10 +41,11 @@ def unique_path(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new name in this application's part of the shared folder."""
-    parent = _scope.get() or f"{shared_root(spark)}/filefeed-{spark.sparkContext.applicationId}"
-    return unique_path(parent, label)
+def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new name in the shared folder: within the current scope, unless it must be ``lasting``."""
+    scope = None if lasting else _scope.get()
+    application = f"filefeed-{spark.sparkContext.applicationId}"
+    return unique_path(scope or f"{shared_root(spark)}/{application}", label)
 
 
 @contextmanager
@@ -64,14 +65,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Evaluate ``rows`` once into a Parquet table in the shared folder, and read that back.
 
     This cuts the lineage, pins down anything that is not repeatable, and gives the optimizer a
-    true size for choosing the next join.
+    true size for choosing the next join. A ``lasting`` table outlives the current scope.
     """
     spark = rows.sparkSession
-    location = scratch_path(spark, "step")
+    location = scratch_path(spark, "step", lasting)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

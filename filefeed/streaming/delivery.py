@@ -16,8 +16,10 @@ from filefeed.operators.joins import join_exceptions
 from filefeed.operators.ordering import last_by
 from filefeed.plans.compression import decompress_by_mime
 from filefeed.plans.messages import announce_files
+from filefeed.plans.relay import deliver_and_announce
 from filefeed.routes import succeeded
 from filefeed.scratch import materialize
+from filefeed.settings import validate_feeds
 from filefeed.sinks.files import write_files
 from filefeed.sinks.tables import KeyedTable, Run, Table
 from filefeed.streaming.runner import for_each_batch
@@ -94,6 +96,27 @@ class ContinuousDelivery:
         self._standing.upsert(writes.where("error IS NULL"), run.name)
 
 
+def relay_feeds(
+    files: DataFrame,
+    feeds: DataFrame,
+    folder: str,
+    destination: str,
+    brokers: Brokers,
+    interval: timedelta | None = None,
+) -> StreamingQuery:
+    """Deliver and announce a stream of picked files under all of their feeds' rules.
+
+    Quotas and conflicts go by what the destination holds when a batch begins, and within the batch
+    by arrival.
+    """
+    validate_feeds(feeds)
+
+    def relay(run: Run, batch: DataFrame) -> None:
+        deliver_and_announce(run, batch, feeds, destination, brokers, datetime.now(UTC))
+
+    return for_each_batch(files, folder, relay, interval)
+
+
 class UnpackingAnnouncer:
     """Decompresses each file of a known feed by its MIME type, and announces it.
 

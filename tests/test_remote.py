@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from filefeed.connectors.ftp_listing import parse_facts, parse_ls
 from filefeed.connectors.live_ftp import FtpSites
 from filefeed.connectors.snapshot import SnapshotSites
-from filefeed.plans import remote
+from filefeed.plans import remote, remote_completion, remote_upload
+from filefeed.queries.remote import snapshot_client
 from filefeed.routes import succeeded
 from filefeed.sources.remote import ListOptions, list_remote_files
 from filefeed.streaming.pickup import SitePoller
@@ -136,7 +137,7 @@ def test_completion_moves_files_but_leaves_deleting_to_the_caller(spark, run, cl
     )
     fetched, released = remote.fetch_requested(run, client, requests, sites), []
     for _ in range(2):
-        done = remote.complete_sources(run, client, fetched, entries, released.append)
+        done = remote_completion.complete_sources(run, client, fetched, entries, released.append)
         assert tuples(done.orderBy("entry_id"), "action", "final_path") == [
             ("moved", "/home/done/today/a b.txt"),
             ("blocked", "/home/sub/c.bin"),
@@ -172,7 +173,7 @@ def test_uploads_are_renamed_into_place_and_refusals_only_warn(spark, run, clien
     settings = [("new", "new.test", True), ("old", "old.test", False)]
     feeds = frame(spark, "feed string, upload_host string, create_dirs boolean", settings)
     before = files_in(hosts)
-    receipts = remote.upload_feed_files(run, client, files, feeds, sites).orderBy("file_id")
+    receipts = remote_upload.upload_feed_files(run, client, files, feeds, sites).orderBy("file_id")
     assert tuples(receipts, "outcome", "survives", "warning") == [
         ("uploaded", False, None),
         ("uploaded", True, None),
@@ -211,6 +212,13 @@ def test_polling_fetches_each_file_once_in_bounded_batches(run, client, sites, h
     assert run.table("backlog").read().where("filename = 'flaky'").count() == 2
 
 
+def test_a_snapshot_can_be_polled_again_and_again(spark, run, data_dir):
+    poller = SitePoller(*snapshot_client(spark, data_dir), run.folder, ListOptions(depth_limit=2))
+    for _ in range(2):
+        await_all(*poller.start())
+    assert len(poller.records.loads()) == 1
+
+
 def test_listing_lines():
     now = at("2024-03-02")
     link = parse_ls("lrwxrwxrwx    1 0  0   4 Dec 31 23:59 my link -> /a b", now)

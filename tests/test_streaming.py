@@ -24,7 +24,7 @@ from filefeed.sinks.tables import KeyedTable
 from filefeed.sources.tables import read_table
 from filefeed.streaming import stateful
 from filefeed.streaming.bundles import HourlyBundler
-from filefeed.streaming.delivery import ContinuousDelivery, UnpackingAnnouncer
+from filefeed.streaming.delivery import ContinuousDelivery, UnpackingAnnouncer, relay_feeds
 from filefeed.streaming.pickup import FolderWatcher
 from filefeed.streaming.runner import append_stream, await_all, upsert_stream
 from filefeed.streaming.topics import ReportTracker, ThroughputMeter
@@ -89,7 +89,8 @@ def test_each_version_is_passed_on_once(spark, run, data_dir, source_of):
     source.play(lambda stream: [append_stream(stateful.new_versions(stream), work)], "work")
     listed = read_table(spark, data_dir, "poll_listings").where("mtime IS NOT NULL")
     sightings = set(tuples(listed, *FILE_KEY, "mtime", "polled_at"))
-    for passed in map(tuples, (work.read(), streams.stream_dedup_listings(spark, data_dir))):
+    at_once = [streams.stream_dedup_listings(spark, data_dir), stateful.new_versions(listed)]
+    for passed in map(tuples, [work.read(), *at_once]):
         assert set(passed) <= sightings
         assert_same_rows([row[:4] for row in passed], list({row[:4] for row in sightings}))
 
@@ -148,6 +149,21 @@ def test_continuous_delivery(spark, run, data_dir, source_of, tmp_path):
     assert len({error for _, error in dead_letters}) == 3
 
 
+def test_a_relay_meets_conflicts_with_what_earlier_batches_wrote(spark, run, data_dir, tmp_path):
+    schema = """
+        file_id bigint, filename string, content binary, feed string, target_dir string,
+        arrived_at timestamp
+    """
+    source = Source(tmp_path / "source", frame(spark, schema, []))
+    feeds, brokers = read_table(spark, data_dir, "feeds"), FolderBrokers(spark, run.path("brokers"))
+    for batch in [[(1, "a", b"first")], [(2, "a", b"second"), (3, "b", b"")]]:
+        source.add(frame(spark, schema, [(*file, "odd_2", "d", NOW) for file in batch]).toArrow())
+        await_all(relay_feeds(source.stream, feeds, run.folder, str(tmp_path / "out"), brokers))
+    assert files_in(tmp_path / "out") == {"odd_2/d/a": b"first", "odd_2/d/b": b""}
+    assert tuples(run.table("dead_letters").read(), "file_id", "outcome") == [(2, "conflict")]
+    assert sorted(tuples(brokers.read("main"), "topic")) == [("monitoring",)] * 2 + [("odd.0",)] * 2
+
+
 def test_unpack_and_announce(spark, run, data_dir, source_of):
     feeds = {row["feed"]: row for row in sample_rows(data_dir, "feeds")}
     expected, unreadable = [], []
