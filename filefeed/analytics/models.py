@@ -15,6 +15,7 @@ from filefeed.functions.times import HOUR, period_number, time_steps
 from filefeed.operators.lineage import FETCH, SEND, of_kind
 from filefeed.operators.reports import original_reports
 from filefeed.scratch import materialize
+from filefeed.settings import broadcast_if_small
 
 _BYTES_PER_MB = 1_000_000
 
@@ -58,7 +59,8 @@ def fit_transfer_times(events: DataFrame, min_transfers: int = 10) -> DataFrame:
 def predict_transfer_times(files: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``expected_ms`` to rows of ``host`` and ``size``; null for a host without a model."""
     expected = F.col("wait_ms") + F.col("ms_per_mb") * F.col("size") / _BYTES_PER_MB
-    return files.join(models, "host", "left").select(*files.columns, expected.alias("expected_ms"))
+    modelled = files.join(broadcast_if_small(models), "host", "left")
+    return modelled.select(*files.columns, expected.alias("expected_ms"))
 
 
 def label_late_reports(files: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
@@ -103,7 +105,7 @@ def predict_lateness(reports: DataFrame, model: DataFrame) -> DataFrame:
     feeds = model.where("station IS NULL").select("feed", F.col("p_late").alias("p_feed"))
     return (
         reports.join(model, ["feed", "station"], "left")
-        .join(feeds, "feed", "left")
+        .join(broadcast_if_small(feeds), "feed", "left")
         .select(
             *reports.columns,
             F.coalesce("p_late", "p_feed", overall).alias("p_late"),

@@ -15,6 +15,7 @@ from filefeed.functions.messages import json_object
 from filefeed.functions.web import MULTIPART_TYPE, parse_multipart
 from filefeed.routes import COMMS_FAILURE, NOT_FOUND, PERMISSION_DENIED, SUCCESS
 from filefeed.scratch import materialize
+from filefeed.settings import broadcast_if_small
 from filefeed.sinks.files import write_files
 
 _UNREACHABLE = "the site cannot be reached"
@@ -42,7 +43,7 @@ class SnapshotSites:
     levels_per_pass = 4
 
     def __init__(self, sites: DataFrame, entries: DataFrame, upload_root: str | None = None):
-        self._sites = sites
+        self._sites = broadcast_if_small(sites)
         self._entries = entries
         self._upload_root = upload_root
         self._ways: dict[bool, DataFrame] = {}
@@ -111,7 +112,7 @@ class SnapshotHttp:
     """
 
     def __init__(self, sites: DataFrame, entries: DataFrame | None = None):
-        self._sites = sites
+        self._sites = broadcast_if_small(sites)
         self._entries = entries
 
     def get(self, calls: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filefeed.functions import names
 from filefeed.functions.columns import first_label, with_costly_columns
 from filefeed.routes import FAILURE, NOT_FOUND, SUCCESS
+from filefeed.settings import with_any_settings
 
 
 def station_reports(files: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def route_records(files: DataFrame, feeds: DataFrame) -> DataFrame:
         {SUCCESS: F.col("reason") == "ok", NOT_FOUND: F.col("reason") == "unreadable"}, FAILURE
     )
     return (
-        files.join(feeds.select("feed", F.lit(True).alias("configured")), "feed", "left")
+        with_any_settings(files, feeds)
         .select(*files.columns, reason.alias("reason"))
         .withColumn("route", route)
     )

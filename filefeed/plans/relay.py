@@ -22,7 +22,7 @@ from filefeed.plans.delivery import deliver_feed_files, is_delivered, put_files
 from filefeed.plans.messages import announce_files, report_to_monitoring
 from filefeed.plans.release import Remover, release_sources
 from filefeed.routes import FAILURE, SUCCESS, failed, succeeded
-from filefeed.settings import validate_feeds
+from filefeed.settings import validate_feeds, with_settings
 from filefeed.sinks.tables import Run
 from filefeed.storage import mounted_path
 
@@ -54,7 +54,7 @@ def run_feeds(
     picked = accepted_files(waiting, feeds, now)
     receipts = deliver_and_announce(run, picked, feeds, destination, brokers, now, target_entries)
 
-    handled = succeeded(receipts).join(feeds.where("NOT keep_source"), "feed", "left_semi")
+    handled = with_settings(succeeded(receipts), feeds.where("NOT keep_source"))
     sources = files.select("file_id", "feed", "absolute_path", "filename", "mtime", "size")
     released = release_sources(run, sources.join(handled, "file_id", "left_semi"), remove)
     return run.store("accounts", _accounts(feeds, waiting, receipts, released))

@@ -10,6 +10,7 @@ from filefeed.operators.manifests import compare_with_local, number_batches
 from filefeed.plans.attempts import call_unless_settled
 from filefeed.routes import COMMS_FAILURE
 from filefeed.scratch import materialize
+from filefeed.settings import broadcast_if_small
 from filefeed.sinks.tables import Run
 from filefeed.sources.remote import ListOptions, fetch_files, list_remote_files
 
@@ -69,4 +70,5 @@ def mirror_sites(
     """Plan a mirror and fetch its list. Each entry's id serves as its request's."""
     plan_mirror(run, entries, files)
     wanted = run.table("fetch_list").read([run.name]).withColumnRenamed("entry_id", "request_id")
-    return fetch_requested(run, client, wanted.join(sites.select(*LOGIN), "host", "left"), sites)
+    logins = broadcast_if_small(sites.select(*LOGIN))
+    return fetch_requested(run, client, wanted.join(logins, "host", "left"), sites)

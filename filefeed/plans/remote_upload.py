@@ -13,7 +13,7 @@ from filefeed.functions.times import STAMP, file_time_text
 from filefeed.operators.joins import join_summary
 from filefeed.operators.ordering import last_by
 from filefeed.plans.remote import reachable_sites
-from filefeed.settings import with_settings
+from filefeed.settings import broadcast_if_small, with_settings
 from filefeed.sinks.tables import Run
 
 UPLOADED = "uploaded"
@@ -68,13 +68,15 @@ def _plan_uploads(
     unreadable = F.isnull("content") | ~paths.is_plain_name("filename")
     hosts = feeds.withColumnRenamed("upload_host", "host").where("host IS NOT NULL")
     checked = files.withColumn("unreadable", unreadable)
-    addressed = with_settings(checked, hosts, "host", "create_dirs")
+    addressed = with_settings(checked, hosts, "host", "create_dirs").join(
+        broadcast_if_small(homes), "host", "left"
+    )
     folder_key = ["host", "target_dir"]
     folders = present.join(enterable, folder_key, "left")
     uploaded = F.col("outcome") == UPLOADED
     remote_path = F.concat("folder", "target_dir", F.lit("/"), "filename")
     return (
-        join_summary(addressed.join(homes, "host", "left"), folders, folder_key, "left")
+        join_summary(addressed, folders, folder_key, "left")
         .withColumn("outcome", outcome)
         .select(
             "file_id",

@@ -10,6 +10,7 @@ from filefeed.operators.manifests import lookup_files
 from filefeed.plans import remote, remote_completion, remote_upload
 from filefeed.queries import sql_parts as sql
 from filefeed.queries.common import content_md5, new_run
+from filefeed.settings import broadcast_if_small
 from filefeed.sources.remote import ListOptions, with_remote_path
 from filefeed.sources.tables import read_table, read_tables
 
@@ -180,8 +181,8 @@ def lookup_remote_files(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "fetch_requests", "remote_sites", "remote_entries"
     )
     distinct = requests.select("request_id", "host", "remote_file").distinct()
-    wanted = with_remote_path(distinct, sites)
-    return lookup_files(wanted, entries.join(sites, "host", "left_semi")).select(
+    on_known_sites = entries.join(broadcast_if_small(sites), "host", "left_semi")
+    return lookup_files(with_remote_path(distinct, sites), on_known_sites).select(
         "request_id", "entry_id", "name", "kind", "size", "mtime", "permissions", "exact_case"
     )
 

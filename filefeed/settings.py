@@ -1,4 +1,4 @@
-"""Checks on the ``feeds`` table, which holds one row of settings per feed."""
+"""The ``feeds`` table, with one row of settings per feed: checking it, and joining it to files."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from filefeed.functions.paths import is_plain_name
 CONFLICT_RULES = ("replace", "ignore", "fail")
 
 _PROBLEMS_SHOWN = 20
+_MAX_BROADCAST_ROWS = 20_000
 
 
 class SettingsError(ValueError):
@@ -72,6 +73,22 @@ def validate_feeds(feeds: DataFrame) -> DataFrame:
     return feeds
 
 
+def broadcast_if_small(settings: DataFrame) -> DataFrame:
+    """Mark a table of feeds or sites for broadcast, once it is seen to have few rows.
+
+    Spark would do so itself for a small file, but cannot tell the size of a database table or a
+    list. It would then shuffle all payloads by feed, into as few tasks as there are feeds.
+    """
+    rows = settings.select().take(_MAX_BROADCAST_ROWS + 1)
+    return F.broadcast(settings) if len(rows) <= _MAX_BROADCAST_ROWS else settings
+
+
 def with_settings(files: DataFrame, feeds: DataFrame, *settings: str) -> DataFrame:
-    """Give each file the named settings of its feed. Files of other feeds are left out."""
-    return files.join(feeds.select("feed", *settings), "feed")
+    """The files of these feeds, each with the named settings of its feed."""
+    return files.join(broadcast_if_small(feeds.select("feed", *settings)), "feed")
+
+
+def with_any_settings(files: DataFrame, feeds: DataFrame, *settings: str) -> DataFrame:
+    """``with_settings`` that keeps the files of other feeds too, with a null in ``configured``."""
+    known = feeds.select("feed", *settings, F.lit(True).alias("configured"))
+    return files.join(broadcast_if_small(known), "feed", "left")

@@ -14,6 +14,7 @@ from filefeed.functions.paths import ROOT, path_parts, resolve_path
 from filefeed.operators.filters import filter_hidden, filter_name, filter_path
 from filefeed.routes import SUCCESS
 from filefeed.scratch import materialize_counting
+from filefeed.settings import broadcast_if_small
 
 _SITE = [*LOGIN, "home_dir"]
 
@@ -101,7 +102,7 @@ def list_remote_files(
 
 def with_remote_path(requests: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the site's ``home_dir``, and ``remote_path``: ``remote_file`` resolved against it."""
-    located = requests.join(sites.select("host", "home_dir"), "host", "left")
+    located = requests.join(broadcast_if_small(sites.select("host", "home_dir")), "host", "left")
     return located.withColumn("remote_path", resolve_path("home_dir", "remote_file"))
 
 

@@ -19,7 +19,7 @@ from filefeed.plans.messages import announce_files
 from filefeed.plans.relay import deliver_and_announce
 from filefeed.routes import succeeded
 from filefeed.scratch import materialize
-from filefeed.settings import validate_feeds
+from filefeed.settings import validate_feeds, with_settings
 from filefeed.sinks.files import write_files
 from filefeed.sinks.tables import KeyedTable, Run, Table
 from filefeed.streaming.runner import for_each_batch
@@ -140,7 +140,7 @@ class UnpackingAnnouncer:
         return for_each_batch(packed, self._folder, self._announce, interval)
 
     def _announce(self, run: Run, batch: DataFrame) -> None:
-        records = decompress_by_mime(run, batch.join(self._feeds, "feed", "left_semi"))
+        records = decompress_by_mime(run, with_settings(batch, self._feeds))
         folder = F.concat(F.lit(f"{self._source_root}/"), "feed", F.lit("/"))
         files = succeeded(records).select(
             "pack_id", "feed", "filename", "size", "content", folder.alias("absolute_path")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from filefeed.queries.catalog import find_queries
+from filefeed.settings import with_settings
 from tests.helpers import physical_plan
 
 QUERIES = find_queries()
@@ -53,11 +54,16 @@ def test_the_size_limit_reaches_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(size,1)" in plan
 
 
-def test_no_broadcast_is_forced(spark, data_dir):
+def test_only_settings_of_a_checked_size_are_forced_to_broadcast(spark, data_dir):
+    def feeds(count: int):
+        return spark.range(count).selectExpr("string(id) AS feed")
+
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        names = ("new_files", "late_files")
-        plans = [physical_plan(QUERIES[name](spark, data_dir)) for name in names]
+        few, many = (physical_plan(with_settings(feeds(9), feeds(n))) for n in (50, 50_000))
+        three_joins = physical_plan(QUERIES["new_files"](spark, data_dir))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "Broadcast" not in "".join(plans)
+    assert "Broadcast" in few and "Broadcast" not in many
+    (broadcast,) = re.findall(r"\) BroadcastExchange\nInput .*", three_joins)
+    assert "keep_source" in broadcast
