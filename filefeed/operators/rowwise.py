@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filefeed.scratch import is_local
 from filefeed.session import ship_package
 
 # A few small archives can unpack to gigabytes, so output is handed on by size, not per input batch.
@@ -64,8 +65,11 @@ def map_rows(
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut work into when its cost does not show in the size of its rows."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0
-    return max(int(configured), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    # A cluster may still be growing, and shorter tasks lose less work with an executor.
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
