@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame
 
 from filefeed.scratch import materialize_counting
 
+# Rows of a few numbers each; this many make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def counted_side(rows: DataFrame, most: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """Store and count the narrow side of a join, and broadcast it if it has ``most`` rows or fewer.
+
+    Beyond that it is joined by a shuffle, with the same result.
+    """
+    stored, count = materialize_counting(rows)
+    return (stored.hint("broadcast") if count <= most else stored), count
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

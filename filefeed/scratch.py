@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from filefeed import storage
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -65,21 +67,40 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False, **options) -> DataFrame:
     """Evaluate ``rows`` once into a Parquet table in the shared folder, and read that back.
 
     This cuts the lineage, pins down anything that is not repeatable, and gives the optimizer a
     true size for choosing the next join. A ``lasting`` table outlives the current scope.
+    ``options`` go to the Parquet writer.
     """
-    spark = rows.sparkSession
-    location = scratch_path(spark, "step", lasting)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return store(rows, scratch_path(rows.sparkSession, "step", lasting), **options)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counting(
+    rows: DataFrame, condition: Column | None = None, **options
+) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and, in the same pass, count those that meet ``condition``."""
     observation = Observation()
     counter = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(observation, counter.alias("rows")))
+    stored = materialize(rows.observe(observation, counter.alias("rows")), **options)
     return stored, observation.get["rows"]
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], **options) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the intermediate results that led to it."""
+    location = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return store(build(), location, **options)
+
+
+def store(rows: DataFrame, location: str, **options) -> DataFrame:
+    """Write a new Parquet table and read it back. The shuffle files behind it go at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.options(**options).parquet(location)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(location)
