@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,6 +68,23 @@ def map_each_group(
     return map_groups(rows, key, run, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Run ``function`` over the rows that both sides have for each key, which must be bounded."""
+    ship_package(left.sparkSession)
+    produced = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(function(left_rows, right_rows), produced)
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
+
+
 def text_chunks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text``. No row is cut."""
     for batch in batches:
@@ -76,6 +94,37 @@ def text_chunks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array, not copied, and where each value starts and the last ends."""
+    large = values.cast(pa.large_binary())
+    _, offsets, data = large.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[large.offset :][: len(large) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``flat_bytes``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def pack_ints(values: np.ndarray) -> bytes:
+    """Compress non-negative numbers: all their lowest bytes first, then the next, and so on."""
+    width = int(values.max(initial=0)).bit_length() // 8 + 1
+    planes = values.astype("<i8").reshape(-1, 1).view(np.uint8)[:, :width].T
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack_ints(packed: bytes) -> np.ndarray:
+    """The inverse of ``pack_ints``, as a flat array."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = planes[-1].astype(np.int64)
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Which of the values differ from the one before them."""
     starts = np.ones(len(values), bool)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from filefeed.llm.corpus import identified, texts
 from filefeed.llm.randomness import keep_random
-from filefeed.operators.joins import BROADCAST_ROWS
-from filefeed.scratch import materialize, materialize_counting
+from filefeed.llm.spans import merged_spans, replace_spans
+from filefeed.scratch import materialize
 
 
 class Rule(NamedTuple):
@@ -60,36 +60,16 @@ def redact(
     The column named by ``length`` gets a changed text's new number of characters. Other columns,
     and rows without a secret, stay as they are; null stays null.
     """
-    in_order = Window.partitionBy("doc_id").orderBy("byte_start")
-    covered = F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.struct(F.zeroifnull("covered").alias("start"), F.col("byte_start").alias("end"))
-    opens = F.col("covered").isNull() | (F.col("covered") < F.col("byte_start"))
-    spans, count = materialize_counting(secrets.select("doc_id", "byte_start", "byte_end"))
-    cuts = (
-        spans.withColumn("covered", covered)
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_list(F.when(opens, gap))).alias("gaps"),
-            F.max("byte_end").alias("tail"),
-        )
-    )
-
-    def masked(data: Column) -> Column:
-        kept = F.transform(cuts["gaps"], lambda at: data.substr(at.start + 1, at.end - at.start))
-        pieces = F.array_append(kept, F.substr(data, cuts["tail"] + 1))
-        return F.array_join(pieces.cast("array<string>"), mask)
-
-    # The lambda's argument is evaluated once, however many pieces are cut from it.
-    text = F.transform(F.array(docs["text"].cast("binary")), masked)[0]
+    cuts = merged_spans(secrets.selectExpr("doc_id", "byte_start AS start", "byte_end AS end"))
+    text = replace_spans(docs["text"].cast("binary"), cuts["spans"], mask).cast("string")
     row = F.struct(docs["*"])
     changed = row.withField("text", text)
     if length:
         changed = changed.withField(length, F.length(text).cast(docs.schema[length].dataType))
-    side = cuts.hint("broadcast") if count <= BROADCAST_ROWS else cuts
     return (
         identified(docs)
-        .join(side, docs["doc_id"] == cuts["doc_id"], "left")
-        .select(F.when(cuts["tail"].isNull(), row).otherwise(changed).alias("row"))
+        .join(cuts, docs["doc_id"] == cuts["doc_id"], "left")
+        .select(F.when(cuts["spans"].isNull(), row).otherwise(changed).alias("row"))
         .select("row.*")
     )
 
