@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filefeed.llm import language_id, secret_scan
+from filefeed.llm import language_id, language_model, secret_scan, warc_reader
 from filefeed.llm.corpus import identified
 from filefeed.llm.decontamination import find_leaks
+from filefeed.llm.embedding_dedup import near_duplicate_vectors
 from filefeed.llm.packing import pack
+from filefeed.llm.paragraph_dedup import remove_repeated_paragraphs
 from filefeed.llm.simhash_dedup import near_duplicates
+from filefeed.llm.suffix_dedup import remove_repeats
 from filefeed.llm.tokens import token_pieces
+from filefeed.llm.warc_writer import write_packages
+from filefeed.scratch import materialize, scratch_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -23,12 +29,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 400 bytes that occur twice are removed."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
+    return cleaned.select(*_losses(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id that steps of two bits or fewer lead to."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), 3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that an earlier place holds already."""
+    cleaned = remove_repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    return cleaned.select(*_losses(), F.col("kept").cast("string").alias("text"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 within its label, and if it stands for its group."""
+    groups = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return sequence_layout(read_table(spark, data_dir, "documents"))
@@ -41,6 +65,21 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that has not seen the ``held_out`` seventh."""
+    held_out = _fold(7) == 2
+    model, scores = language_model.train(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.layout.frequencies.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the one that it holds best."""
     docs = read_table(spark, data_dir, "documents")
@@ -59,6 +98,29 @@ def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in ZIP packages, read the records back by range, and describe each."""
+    pages = read_table(spark, data_dir, "pages")
+    packages = write_packages(pages, scratch_path(spark, "archives"), datetime.now(UTC))
+    records = warc_reader.read_records(warc_reader.read_index(packages)).select(
+        "record_id",
+        "record_type",
+        "refers_to",
+        F.col("headers")["page-id"].cast("bigint").alias("page_id"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        "error",
+    )
+    return warc_reader.with_originals(materialize(records), "page_id", "payload_bytes").select(
+        "page_id",
+        F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+        "error",
+    )
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that has not seen the ``held_out`` fifth."""
     docs = identified(read_table(spark, data_dir, "documents"))
@@ -92,6 +154,15 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _losses() -> list[Column]:
+    return [
+        F.col("doc_id"),
+        F.col("n_bytes"),
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+    ]
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
