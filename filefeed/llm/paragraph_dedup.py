@@ -21,7 +21,7 @@ from filefeed.llm.corpus import text_bytes
 from filefeed.llm.paragraphs import ParagraphRules, shingle_set, split_units
 from filefeed.llm.spans import by_document, remove_spans, slices
 from filefeed.llm.tiles import meeting, shared_counts, tiled
-from filefeed.operators.joins import counted_side, join_summary
+from filefeed.operators.joins import join_summary
 from filefeed.scratch import materialize, materialize_counting, materialize_result
 
 # In a bucket's size, a paragraph counts once for every so many shingles.
@@ -53,7 +53,7 @@ def cluster_repeats(
         units = materialize(split_units(docs, rules))
         links = materialize_result(spark, partial(_links, docs, units, rules, bucket_rows))
         twice = units.groupBy("node").count().where("count > 1").select("node")
-        repeated, _ = counted_side(twice.unionByName(_ends(links)))
+        repeated = materialize(twice.unionByName(_ends(links)).distinct())
         places = units.drop("bands").join(repeated, "node", "left_semi").distinct()
         members = materialize(with_component(places, "node", links))
         place = F.struct("doc_id", "start", "end")
@@ -74,7 +74,7 @@ def _links(docs: DataFrame, units: DataFrame, rules: ParagraphRules, bucket_rows
     """Links between different paragraphs. Each is banded once, however many copies it has."""
     paragraphs = materialize(units.where("bands IS NOT NULL").dropDuplicates(["node"]))
     postings = paragraphs.select("node", F.explode("bands").alias("bucket"))
-    colliding, _ = counted_side(postings.groupBy("bucket").count().where("count > 1"))
+    colliding = materialize(postings.groupBy("bucket").count().where("count > 1"))
     is_crowded = F.col("count") > bucket_rows
     members, crowded = materialize_counting(postings.join(colliding, "bucket"), is_crowded)
     wanted = paragraphs.join(members, "node", "left_semi").select("doc_id", "start", "end", "node")
