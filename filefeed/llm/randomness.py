@@ -127,11 +127,11 @@ def _uniformity(size: Column) -> Column:
 
 
 def _runs(size: Column) -> Column:
-    """Too few or too many runs of one class of symbols."""
+    """Too few runs of one class of symbols, as where words and numbers follow each other."""
     two, three = F.col("_code.two_alike"), F.col("_code.three_alike")
     changes = F.regexp_count("value", F.col("_code.run")) - 1
     variance = (size - 1) * two * (1 - two) + 2 * (size - 2) * (three - two**2)
-    return _both_tails((changes - (size - 1) * (1 - two)) / F.sqrt(variance))
+    return _upper_tail(((size - 1) * (1 - two) - changes) / F.sqrt(variance))
 
 
 def _serial(size: Column) -> Column:
