@@ -226,6 +226,7 @@ def _build_shard(layout: Layout, location: str, blocks: pa.Table) -> Iterator[Co
     previous_shares = previous_counts / frequencies.tokens
     pair_mass = word_mass[pairs.parents] + pair_counts / _strength(previous_counts)
     pair_backoff = _backoff(pair_counts, previous_shares * word_counts[pairs.parents])
+    pair_backoff[words.words[pairs.parents] == END] = 1
     pair_backoff *= word_backoff[pairs.parents]
 
     # A text's first word has no context of two tokens.
