@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, storing each stage's result as Parquet."""
+    """Take the folder's ``documents`` through all stages, storing each result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))

@@ -51,21 +51,22 @@ def near_duplicate_vectors(
 
     Two ``embedding`` arrays link if their ``label`` and dimension are equal and their cosine, in
     double precision, is ``min_cosine`` or more. A vector links with nothing if it or its label is
-    null, if it is empty or zero, or if it has a null or non-finite component. Rows without an id are
-    left out. A repeated row counts as one vector, and is repeated in the result. Identical vectors
-    are indexed once.
+    null, if it is empty or zero, or if it has a null or non-finite component. Rows without an id
+    are left out. A repeated row counts as one vector, and is repeated in the result. Identical
+    vectors are indexed once.
     """
     rows = embeddings.where(F.col("vec_id").isNotNull()).select("vec_id", "embedding", "label")
     keyed = rows.where(_comparable(F.col("embedding")) & F.col("label").isNotNull()).withColumn(
         "content", F.struct(F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label"))
     )
     copies = materialize(keyed.select("vec_id", "content").distinct())
-    kinds = copies.groupBy("content").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    kinds = materialize(kinds.withColumn("node", F.col("node").cast("bigint")))
+    node = F.min("vec_id").cast("bigint").alias("node")
+    kinds = materialize(copies.groupBy("content").agg(node, F.count("*").alias("copies")))
+    space = F.xxhash64("label", F.size("embedding")).alias("space")
     vectors = materialize(
         keyed.dropDuplicates(["content"])
         .join(kinds, "content")
-        .select("node", "copies", "embedding", F.xxhash64("label", F.size("embedding")).alias("space"))
+        .select("node", "copies", "embedding", space)
     )
 
     described = map_batches(
@@ -151,8 +152,9 @@ def _inverted_lists(described: DataFrame, index: PivotIndex) -> Iterator[DataFra
         long, splits = counted_side(measured(postings).where("parts > 1").drop("parent"))
         if splits and depth < index.min_shared:
             children = measured(deeper(postings.join(long, "bucket", "left_semi")))
-            costs = children.groupBy(F.col("parent").alias("bucket")).agg(F.sum("cost").alias("new"))
-            split, splits = counted_side(costs.join(long, "bucket").where("new < cost").select("bucket"))
+            costs = children.groupBy("parent").sum("cost").toDF("bucket", "cost_if_split")
+            worthwhile = costs.join(long, "bucket").where("cost_if_split < cost")
+            split, splits = counted_side(worthwhile.select("bucket"))
         else:
             split, splits = long.limit(0), 0
         staying = postings.join(split, "bucket", "left_anti").join(long, "bucket", "left")

@@ -23,9 +23,10 @@ _SLOT = ("length", "first_number", "pieces", "copies", "first_sequence", "first_
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add each piece's ``sequence_id``, counted from 0, and its ``offset`` in that sequence.
 
-    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is
-    an error. Other columns pass through, and one named like a result is replaced. Repeated rows get
-    a place each. Pieces of equal length are interchangeable, and are placed by a hash of their id.
+    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
+    is an error. Other columns pass through, and one named like a result is replaced. Repeated rows
+    get a place each. Pieces of equal length are interchangeable, and are placed by a hash of their
+    id.
     """
     spark = pieces.sparkSession
     stored = materialize(pieces.drop("sequence_id", "offset"))
@@ -70,7 +71,8 @@ def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
         offset = 0
         for length, copies in sorted(pattern.pieces.items(), reverse=True):
             pieces = pattern.sequences * copies
-            rows.append(dict(zip(_SLOT, (length, placed[length], pieces, copies, sequence, offset))))
+            slot = length, placed[length], pieces, copies, sequence, offset
+            rows.append(dict(zip(_SLOT, slot)))
             placed[length] += pieces
             offset += copies * length
         sequence += pattern.sequences

@@ -78,7 +78,7 @@ class _Stock:
         return times
 
     def _index(self, length: int, sign: int) -> None:
-        """Add or remove a length: the sums are powers of a polynomial that gains or loses a term."""
+        """Add or remove a length. The sums are powers of a polynomial with a term for each."""
         for parts in range(_MOST_PARTS, 0, -1):
             factor = 1
             for uses in range(1, parts + 1):

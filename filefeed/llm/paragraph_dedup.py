@@ -91,8 +91,8 @@ def _links(docs: DataFrame, units: DataFrame, rules: ParagraphRules, bucket_rows
     profile_sets = profiles.select(F.col("profile").alias("node"), "size", "shingles")
     by_profile = crowd.join(profiles, "node").select("bucket", F.col("profile").alias("node"))
     between = materialize(verify(by_profile.distinct(), profile_sets.dropDuplicates(["node"])))
-    common = F.size("shingles")
-    alike = profile_sets.where(_jaccard(common, F.col("size"), F.col("size")) >= rules.min_similarity)
+    with_itself = _jaccard(F.size("shingles"), F.col("size"), F.col("size"))
+    alike = profile_sets.where(with_itself >= rules.min_similarity)
     binding = _ends(between).unionByName(alike.select("node")).distinct().toDF("profile")
     within = profiles.join(binding, "profile").select("node", F.col("profile").alias("root"))
     return links.unionByName(verify(by_rare_shingle, sets)).unionByName(between).unionByName(within)
@@ -119,11 +119,12 @@ def _split_crowd(sets: DataFrame, bucket_rows: int) -> tuple[DataFrame, DataFram
     held = sets.select("node", "size", F.explode("shingles").alias("bucket"))
     counts = held.groupBy("bucket").agg(F.count("*").alias("count"), F.bit_xor("node").alias("who"))
     counts = materialize(counts.where("count > 1"))
-    rare = counts.where(F.col("count") <= bucket_rows).groupBy("who").agg(F.min("bucket").alias("bucket"))
-    common = counts.where(F.col("count") > bucket_rows)
+    is_common = F.col("count") > bucket_rows
+    # Rare shingles that the same paragraphs hold would all make the same bucket.
+    rare = counts.where(~is_common).groupBy("who").agg(F.min("bucket").alias("bucket"))
     shingles = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("bucket"))))
     profiles = (
-        held.join(common, "bucket", "left")
+        held.join(counts.where(is_common), "bucket", "left")
         .groupBy("node", "size")
         .agg(shingles.alias("shingles"))
         .withColumn("profile", F.xxhash64("size", "shingles"))

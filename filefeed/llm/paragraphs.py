@@ -55,7 +55,7 @@ class ParagraphRules:
 
 
 def split_units(docs: DataFrame, rules: ParagraphRules) -> DataFrame:
-    """A row per paragraph and excerpt: ``doc_id``, its bytes from ``start`` to ``end``, and ``node``.
+    """A row per paragraph and excerpt, with its ``doc_id`` and its bytes' ``start`` and ``end``.
 
     ``node`` is a 64-bit digest of its words. Paragraphs have ``bands``; excerpts have null there.
     """

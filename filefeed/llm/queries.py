@@ -59,7 +59,7 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, keeping a checksum of each piece's ids. The folder defaults to TOKENIZER_DIR."""
+    """Pack documents, with a checksum of each piece's ids. The folder defaults to TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
@@ -121,6 +121,23 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WARC_ROUND_TRIP_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + (('0x' || substr(digits, n // 4 * 5 + 1, 5))::INT >> (15 - n % 4 * 5)) % 32]
+        FOR n IN range(32)
+    ], '') AS payload_digest,
+    IF(page_id = original, 'response', 'revisit') AS record_type,
+    nullif(original, page_id) AS refers_to, NULL::TEXT AS error
+FROM (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digits,
+        max(page_id) OVER (PARTITION BY payload) AS original
+    FROM pages
+)
+"""
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that has not seen the ``held_out`` fifth."""
     docs = identified(read_table(spark, data_dir, "documents"))

@@ -15,10 +15,10 @@ _PRODUCT_COLUMNS = 1 << 12
 
 
 def tiled(members: DataFrame) -> DataFrame:
-    """Replace ``bucket`` and its number of ``parts`` by a ``tile`` and the ``node``'s ``side`` in it.
+    """Deal each ``node`` of a ``bucket`` of so many ``parts`` to each ``tile`` that needs it.
 
-    There is a tile for every two parts, and one for each part by itself. A bucket of one part is
-    one tile.
+    There is a tile for every two parts, with each on its own ``side``, and one for each part by
+    itself. A bucket of one part is one tile.
     """
     own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
     placed = {

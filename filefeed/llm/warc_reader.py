@@ -27,7 +27,9 @@ from filefeed.operators.rowwise import expand_rows, map_rows, spread
 from filefeed.scratch import materialize
 
 _INDEX_NAME = r"\.cdxj?(\.gz)?$"
-_INDEX_FACTS = "url string, mime string, status string, filename string, offset string, length string"
+_INDEX_FACTS = """
+    url string, mime string, status string, filename string, offset string, length string
+"""
 _READ_ERRORS = (OSError, ValueError, EOFError, zlib.error)
 _BUFFER_BYTES = 1 << 16
 # Records that start within so many bytes of a package are read by one task, in order.
@@ -36,8 +38,8 @@ _NEIGHBOURHOOD = 1 << 20
 
 def find_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
     """The ``package`` locations below a folder."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).select(F.col("path").alias("package"))
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(F.col("path").alias("package"))
 
 
 def list_members(packages: DataFrame) -> DataFrame:
@@ -71,7 +73,9 @@ def read_index(packages: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
         .withColumn("limit", F.when(plain, split_bytes))
     )
     inputs = ["package", "name", "method", "start", "size", "first", "limit"]
-    lines = expand_rows(spread(splits), _index_lines, inputs, "line string, error string", drop=inputs[1:])
+    lines = expand_rows(
+        spread(splits), _index_lines, inputs, "line string, error string", drop=inputs[1:]
+    )
     facts = F.from_json(F.regexp_extract("line", r"^\S+ \S+ (.*)", 1), _INDEX_FACTS).alias("facts")
     archives = members.where(~is_index).select(
         "package", F.substring_index("name", "/", -1).alias("filename"), "method", "start", "size"
@@ -184,7 +188,9 @@ class _Inflater(io.RawIOBase):
         return 0
 
 
-def _read_record(opened: Callable, package: str, start: int, length: int, error: str | None) -> tuple:
+def _read_record(
+    opened: Callable, package: str, start: int, length: int, error: str | None
+) -> tuple:
     if error:
         return None, None, error
     try:

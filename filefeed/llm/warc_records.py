@@ -33,8 +33,8 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int) -> by
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     """A plain or gzipped record's headers, named in lower case, and its payload.
 
-    The payload of an HTTP message is its body as it was sent. Raises ``ValueError`` if the record is
-    damaged, which includes a payload that contradicts its SHA-1 digest.
+    The payload of an HTTP message is its body as it was sent. Raises ``ValueError`` if the record
+    is damaged, which includes a payload that contradicts its SHA-1 digest.
     """
     try:
         record = zlib.decompress(data, _GZIP_WINDOW) if data.startswith(_GZIP_MAGIC) else data

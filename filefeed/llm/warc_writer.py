@@ -23,7 +23,9 @@ from filefeed.scratch import store
 from filefeed.storage import qualified
 
 _ARCHIVE_NAME = "data.warc.gz"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _CHUNK_BYTES = 1 << 20
 
 
@@ -97,10 +99,14 @@ def _write_package(package: str, pages: Iterable[dict], moment: datetime, level:
         resources = [
             _add(archive, f"archive/{_ARCHIVE_NAME}", records()),
             _add(archive, "indexes/index.cdxj", ["".join(sorted(index)).encode()]),
-            _add(archive, "pages/pages.jsonl", (f"{json.dumps(row)}\n".encode() for row in listing)),
+            _add(archive, "pages/pages.jsonl", map(_json_line, listing)),
         ]
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
-        _add(archive, "datapackage.json", [json.dumps(description).encode()])
+        _add(archive, "datapackage.json", [_json_line(description)])
+
+
+def _json_line(value: dict) -> bytes:
+    return f"{json.dumps(value)}\n".encode()
 
 
 def _add(archive: zipfile.ZipFile, path: str, pieces: Iterable[bytes]) -> dict:

@@ -62,7 +62,8 @@ def _find_directory(file: pa.NativeFile) -> tuple[int, int, int]:
 def _members(file: pa.NativeFile, directory: bytes, count: int) -> Iterator[Member]:
     place = 0
     for _ in range(count):
-        flags, method, size, full_size, *lengths, header = _unpack(_CENTRAL_HEADER, directory, place)
+        fields = _unpack(_CENTRAL_HEADER, directory, place)
+        flags, method, size, full_size, *lengths, header = fields
         if flags & _ENCRYPTED:
             raise ValueError("the ZIP file is encrypted")
         name_start = place + _CENTRAL_HEADER[1].size
