@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain, filterfalse
+from functools import lru_cache, partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from filefeed.llm.batches import Batches, Columns, map_batches, text_chunks
-from filefeed.llm.corpus import text_bytes
+from filefeed.llm.corpus import texts
 
 ID_BYTES = 4
-_CHUNK_BYTES = 1 << 18
-_REMEMBERED_WORDS = 600_000
+_CHUNK_BYTES = 4 << 20
+_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1_200_000
 
 
 def token_pieces(
@@ -38,7 +41,7 @@ def token_pieces(
         encode = encoder.encode_by_word if by_word else encoder.encode
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             rows = []
-            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"].to_pylist())):
+            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"])):
                 ids += ending
                 for piece, first in enumerate(range(0, len(ids), step)):
                     part = ids[first : first + step]
@@ -46,33 +49,46 @@ def token_pieces(
             yield dict(zip(("doc_id", "piece", "start", "length", "ids"), zip(*rows)))
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_batches(text_bytes(docs), run, schema)
+    return map_batches(texts(docs), run, schema)
 
 
 class _Encoder:
     """A tokenizer with a bounded memory of the words that it has encoded."""
 
     def __init__(self, tokenizer_file: str):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = partial(tokenizer.encode, add_special_tokens=False)
         self._words: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    def encode_by_word(self, texts: list[bytes]) -> list[bytes]:
-        known = self._words
-        if len(known) > _REMEMBERED_WORDS:
-            # Frequent words were met early, so the later half is the one to forget.
-            for _ in range(len(known) - _REMEMBERED_WORDS // 2):
-                known.popitem()
-        split = [text.split() for text in texts]
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self.encode(new)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+    def encode(self, batch: pa.Array) -> list[bytes]:
+        return [np.array(self._encode(text.as_py()).ids, "<u4").tobytes() for text in batch]
+
+    def encode_by_word(self, batch: pa.Array) -> list[bytes]:
+        # Frequent words were met early, so the latest are the ones to forget.
+        while len(self._words) > _REMEMBERED_WORDS:
+            self._words.popitem()
+        split = pc.ascii_split_whitespace(batch)
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._words.get, words), object)
+        new = np.flatnonzero(np.equal(ids, None))
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            places = new[first : first + _WORDS_PER_CALL]
+            ids[places] = np.fromiter(self._encode_words(words[places]), object)
+        self._words.update(zip(words[new], ids[new]))
+        in_order = pa.array(ids, pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
+
+    def _encode_words(self, words: np.ndarray) -> Iterator[bytes]:
+        """Each word's ids. One call for all costs half as much as a call for each."""
+        decoded = [word.decode(errors="replace") for word in words]
+        encoding = self._encode(" ".join(decoded))
+        word_starts = np.cumsum([0, *(len(word) + 1 for word in decoded)])
+        cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_BYTES
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        return (ids[start:end] for start, end in pairwise(cuts.tolist()))
 
 
 @lru_cache(maxsize=1)
