@@ -5,33 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.functions.columns import first_label
-from filefeed.functions.paths import is_plain_name
+from filefeed.operators import delivery
+from filefeed.scratch import materialize
 from filefeed.settings import with_settings
 
 
 def folder_headroom(files: DataFrame, target_entries: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Per folder with a quota: the entries it ``holds``, the new names ``waiting``, and a status.
+    """A dry run of delivery, per folder with a quota.
 
-    A folder is ``full`` now, ``overflowing`` if the waiting names do not all fit, or else ``ok``.
+    It says how many entries the folder ``holds``, how many deliverable files are ``waiting`` for
+    it, and how many of them would be ``turned_away`` for lack of room or of the folder. The
+    ``status`` is ``ok`` if none would; else ``no_folder``, ``full`` already, or ``overflowing``.
     """
-    folder = ["feed", "target_dir"]
-    wished = files.where(is_plain_name("target_dir"))
-    names = wished.selectExpr(*folder, "filename AS name", "false AS present").unionByName(
-        target_entries.selectExpr(*folder, "name", "true AS present")
+    folder, order = ["feed", "target_dir", "max_files"], ["arrived_at", "file_id"]
+    limited = feeds.where("max_files IS NOT NULL")
+    manifest = with_settings(files, limited, "on_conflict", "create_dirs", "max_files").select(
+        *folder,
+        *order,
+        "filename",
+        "on_conflict",
+        "create_dirs",
+        delivery.wished_folder().alias("folder"),
+        payloads.size(files),
     )
+    existing = delivery.as_existing(target_entries)
+    planned = delivery.plan_delivery(materialize(manifest), existing, order)
+    outcome = F.col("outcome")
+    waiting = planned.where(outcome != delivery.INVALID).select(*folder, "outcome")
+    held = with_settings(target_entries, limited, "max_files").select(*folder)
+    holds = F.count_if(outcome.isNull())
+    refused = F.count_if(outcome.isin(delivery.FULL, delivery.NO_FOLDER))
     status = first_label(
         {
-            "full": F.expr("holds >= max_files"),
-            "overflowing": F.expr("holds + waiting > max_files"),
+            "ok": refused == 0,
+            "no_folder": F.bool_or(outcome == delivery.NO_FOLDER),
+            "full": holds >= F.col("max_files"),
         },
-        "ok",
+        "overflowing",
     )
-    return (
-        with_settings(names, feeds.where("max_files IS NOT NULL"), "max_files")
-        .groupBy(*folder, "max_files", "name")
-        .agg(F.bool_or("present").alias("present"))
-        .groupBy(*folder, "max_files")
-        .agg(F.count_if("present").alias("holds"), F.count_if(~F.col("present")).alias("waiting"))
-        .withColumn("status", status)
+    entries = waiting.unionByName(held, allowMissingColumns=True)
+    return entries.groupBy(*folder).agg(
+        holds.alias("holds"),
+        F.count(outcome).alias("waiting"),
+        refused.alias("turned_away"),
+        status.alias("status"),
     )

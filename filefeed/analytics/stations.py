@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.functions import names
 from filefeed.functions.columns import first_label, quotient
 from filefeed.functions.times import HOUR, millis_between, time_steps
@@ -156,7 +157,7 @@ def resent_files(files: DataFrame) -> DataFrame:
     """Each later arrival of a name in a feed, compared by SHA-256 with the one before it."""
     keys = ["feed", "filename"]
     repeated = files.groupBy(*keys).count().where("count > 1")
-    copies = files.select(*keys, "arrived_at", "file_id", F.sha2("content", 256).alias("digest"))
+    copies = files.select(*keys, "arrived_at", "file_id", payloads.sha256(files).alias("digest"))
     ordered = with_earlier(
         materialize(join_summary(copies, repeated, keys, "left_semi")),
         keys,

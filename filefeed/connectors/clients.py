@@ -32,16 +32,25 @@ class SiteClient(Protocol):
         """
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Add the ``content`` at ``remote_path``, with ``route``, ``error`` and ``duration_ms``."""
+        """Add the payload at ``remote_path``, with ``route``, ``error`` and ``duration_ms``.
+
+        Also adds ``version``: text that changes when the file does, as far as the site can tell.
+        """
 
     def upload(self, files: DataFrame) -> DataFrame:
-        """Put ``content`` at ``remote_path`` through a temporary name, and add ``error``.
+        """Put the payload at ``remote_path`` through a temporary name, and add ``error``.
 
         Sets ``mtime`` and ``mode`` where the site allows, and otherwise adds a ``warning``.
         """
 
     def move(self, moves: DataFrame) -> DataFrame:
-        """Rename ``remote_path`` to ``final_path``, creating its folders, and add ``error``."""
+        """Rename ``remote_path`` to ``final_path``, creating its folders, and add ``error``.
+
+        It is an error if the file is no longer the ``version`` that was fetched.
+        """
+
+    def delete(self, files: DataFrame) -> DataFrame:
+        """Delete the ``version`` at ``remote_path``. ``error`` is null once the site confirms."""
 
 
 class HttpClient(Protocol):
@@ -51,7 +60,10 @@ class HttpClient(Protocol):
         """Request each ``url``."""
 
     def send(self, calls: DataFrame) -> DataFrame:
-        """Send each ``entity`` (bytes, or null) of a ``content_type`` to ``url`` by ``method``."""
+        """Send each ``entity`` (bytes, or null) of a ``content_type`` to ``url`` by ``method``.
+
+        If a call has ``spilled`` bytes, they belong into the entity at the offset ``spilled_at``.
+        """
 
 
 class Brokers(Protocol):

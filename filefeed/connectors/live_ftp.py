@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ftplib
 import hashlib
-import io
+import netrc
 import posixpath
 import time
 from collections.abc import Callable, Iterator
@@ -16,22 +16,34 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from filefeed import payloads
 from filefeed.connectors.clients import LOGIN
 from filefeed.connectors.ftp_listing import RemoteEntry, parse_facts, parse_ls
 from filefeed.operators.rowwise import expand_rows, task_count
 from filefeed.routes import COMMS_FAILURE, NOT_FOUND, PERMISSION_DENIED, SUCCESS
+from filefeed.spool import Payload, Spool
 
 _ENTRY = """
     name string, kind string, size bigint, mtime timestamp,
     owner_name string, group_name string, permissions string
 """
+_FETCHED = f"{payloads.SCHEMA}, version string, route string, error string, duration_ms bigint"
 
 # ftplib raises ValueError for a name that it cannot send, such as one with a line break.
 _FAILURES = (*ftplib.all_errors, ValueError)
 _UNKNOWN_COMMAND = ("500", "502")
+_CHANGED = "the file has changed since it was fetched"
 _REFUSAL_WORDS = ("permission", "denied", "not allowed")
 
 
+def netrc_password(host: str, login: str) -> str:
+    """The password that ``~/.netrc`` has for this login."""
+    account = netrc.netrc().authenticators(host)
+    if account is None or account[0] != login:
+        raise LookupError(f"~/.netrc has no password for {login} at {host}")
+    return account[2]
+
+
 def dot_name(filename: str) -> str:
     """A hidden name of fixed length, the same for every attempt at a file."""
     return f".{hashlib.sha256(filename.encode()).hexdigest()[:32]}.part"
@@ -43,7 +55,9 @@ class FtpSites:
 
     ``password(host, login)`` is called on the executors, so that no secret is part of a row or a
     plan. A file is uploaded as ``temp_name(filename)`` and renamed, or directly if that is None.
-    ``new_connection`` makes an unconnected ``ftplib.FTP`` or the like.
+    ``new_connection`` makes an unconnected ``ftplib.FTP`` or the like. Fetched files too large for
+    a row go to the ``spool``. Originals are deleted only through the caller's ``remove``, such as
+    ``ftplib.FTP.delete``.
     """
 
     password: Callable[[str, str], str]
@@ -55,6 +69,8 @@ class FtpSites:
     buffer_bytes: int = 16 * 1024
     temp_name: Callable[[str], str] | None = dot_name
     new_connection: Callable[..., ftplib.FTP] = ftplib.FTP
+    spool: Spool | None = None
+    remove: Callable[[ftplib.FTP, str], object] | None = None
 
     levels_per_pass: ClassVar[int] = 1
 
@@ -69,15 +85,20 @@ class FtpSites:
         return self._each(folders, _Session.entries, ["folder"], _ENTRY)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        outputs = "content binary, route string, error string, duration_ms bigint"
-        return self._each(requests, _Session.fetch, ["remote_path"], outputs)
+        fetch = partial(_Session.fetch, spool=self.spool or Spool.of(requests.sparkSession))
+        return self._each(requests, fetch, ["remote_path"], _FETCHED)
 
     def upload(self, files: DataFrame) -> DataFrame:
-        inputs = ["remote_path", "content", "mtime", "mode"]
-        return self._each(files, _Session.upload, inputs, "error string, warning string")
+        inputs = ["remote_path", "mtime", "mode", *payloads.COLUMNS]
+        outputs = "error string, warning string"
+        return self._each(payloads.with_spilled(files), _Session.upload, inputs, outputs)
 
     def move(self, moves: DataFrame) -> DataFrame:
-        return self._each(moves, _Session.move, ["remote_path", "final_path"], "error string")
+        inputs = ["remote_path", "version", "final_path"]
+        return self._each(moves, _Session.move, inputs, "error string")
+
+    def delete(self, files: DataFrame) -> DataFrame:
+        return self._each(files, _Session.delete, ["remote_path", "version"], "error string")
 
     def _each(self, rows: DataFrame, action: Callable, inputs: list[str], outputs: str):
         return expand_rows(
@@ -85,7 +106,7 @@ class FtpSites:
             lambda session, host, port, login, *rest: action(session, (host, port, login), *rest),
             [*LOGIN, *inputs],
             outputs,
-            drop=["content"],
+            drop=payloads.COLUMNS,
             resource=partial(_Session, self),
         )
 
@@ -136,19 +157,16 @@ class _Session:
                 real_path = ftp.pwd() if "link" in kinds else folder + name
                 yield name, real_path.rstrip("/") + "/"
 
-    def fetch(self, site: tuple, path: str | None) -> Iterator[tuple]:
-        started, content = time.monotonic(), io.BytesIO()
+    def fetch(self, site: tuple, path: str | None, spool: Spool) -> Iterator[tuple]:
+        started, payload, version = time.monotonic(), Payload(), None
         route, error = SUCCESS, None
         try:
             with self._connection(site) as ftp:
-                if not path:
-                    route, error = NOT_FOUND, "no file is named"
-                elif self._options.binary:
-                    ftp.retrbinary(f"RETR {path}", content.write, self._options.buffer_bytes)
+                if path:
+                    version = _version(ftp, path)
+                    payload = spool.fill(partial(self._download, ftp, path))
                 else:
-                    ftp.retrlines(
-                        f"RETR {path}", lambda line: content.write(f"{line}\n".encode(ftp.encoding))
-                    )
+                    route, error = NOT_FOUND, "no file is named"
         except ftplib.error_perm as refusal:
             # Servers answer 550 both for a missing file and for a forbidden one.
             forbidden = any(word in str(refusal).lower() for word in _REFUSAL_WORDS)
@@ -157,22 +175,22 @@ class _Session:
         except _FAILURES as failure:
             route, error = COMMS_FAILURE, _describe(failure)
         duration_ms = int((time.monotonic() - started) * 1000)
-        yield None if error else content.getvalue(), route, error, duration_ms
+        yield *payload, version, route, error, duration_ms
 
     def upload(
-        self, site: tuple, path: str, content: bytes, mtime: datetime | None, mode: int | None
+        self, site: tuple, path: str, mtime: datetime | None, mode: int | None, *payload
     ) -> Iterator[tuple]:
         folder, filename = posixpath.split(path)
         temp_name = self._options.temp_name
         draft = posixpath.join(folder, temp_name(filename)) if temp_name else path
         error = warning = None
         try:
-            with self._connection(site) as ftp:
+            with self._connection(site) as ftp, Payload(*payload).open() as source:
                 _make_folders(ftp, folder)
                 if self._options.binary:
-                    ftp.storbinary(f"STOR {draft}", io.BytesIO(content), self._options.buffer_bytes)
+                    ftp.storbinary(f"STOR {draft}", source, self._options.buffer_bytes)
                 else:
-                    ftp.storlines(f"STOR {draft}", io.BytesIO(content))
+                    ftp.storlines(f"STOR {draft}", source)
                 warning = _stamp(ftp, draft, mtime, mode)
                 if draft != path:
                     ftp.rename(draft, path)
@@ -183,16 +201,42 @@ class _Session:
                     ftp.delete(draft)
         yield error, warning
 
-    def move(self, site: tuple, path: str, final_path: str) -> Iterator[tuple]:
+    def move(self, site: tuple, path: str, version: str | None, final_path: str) -> Iterator[tuple]:
+        error = None
         try:
             with self._connection(site) as ftp:
                 _make_folders(ftp, posixpath.dirname(final_path))
                 # A file that is gone from here and present there was moved by an earlier attempt.
-                if _has_file(ftp, path) or not _has_file(ftp, final_path):
+                if _has_file(ftp, final_path):
+                    error = "the target path is taken" if _has_file(ftp, path) else None
+                elif _version(ftp, path) != version:
+                    error = _CHANGED
+                else:
                     ftp.rename(path, final_path)
-            yield (None,)
         except _FAILURES as failure:
-            yield (_describe(failure),)
+            error = _describe(failure)
+        yield (error,)
+
+    def delete(self, site: tuple, path: str, version: str | None) -> Iterator[tuple]:
+        if self._options.remove is None:
+            yield ("the client was given no remover",)
+            return
+        error = None
+        try:
+            with self._connection(site) as ftp:
+                if _version(ftp, path) != version:
+                    error = _CHANGED
+                else:
+                    self._options.remove(ftp, path)
+        except _FAILURES as failure:
+            error = _describe(failure)
+        yield (error,)
+
+    def _download(self, ftp: ftplib.FTP, path: str, write: Callable[[bytes], None]) -> None:
+        if self._options.binary:
+            ftp.retrbinary(f"RETR {path}", write, self._options.buffer_bytes)
+        else:
+            ftp.retrlines(f"RETR {path}", lambda line: write(f"{line}\n".encode(ftp.encoding)))
 
     @contextmanager
     def _connection(self, site: tuple) -> Iterator[ftplib.FTP]:
@@ -245,6 +289,16 @@ def _stamp(ftp: ftplib.FTP, path: str, mtime: datetime | None, mode: int | None)
     return "; ".join(refusals) or None
 
 
+def _version(ftp: ftplib.FTP, path: str) -> str:
+    """What the server says of a file's size and time."""
+    ftp.voidcmd("TYPE I")
+    replies = []
+    for command in ("SIZE", "MDTM"):
+        with suppress(ftplib.error_perm):
+            replies.append(ftp.sendcmd(f"{command} {path}"))
+    return "; ".join(replies)
+
+
 def _has_file(ftp: ftplib.FTP, path: str) -> bool:
     try:
         ftp.voidcmd("TYPE I")

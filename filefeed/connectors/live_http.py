@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from filefeed import payloads
 from filefeed.operators.rowwise import map_rows, task_count
+from filefeed.spool import Payload
 
 _ANSWER = "status int, reply binary, error string"
 
@@ -18,6 +20,23 @@ def _requests_session():
     return requests.Session()
 
 
+@dataclass(frozen=True)
+class _StreamedBody:
+    """A body of known length that is sent piece by piece: a file, set into a frame at an offset."""
+
+    frame: bytes
+    file: Payload
+    offset: int
+
+    def __len__(self) -> int:
+        return len(self.frame) + self.file.size
+
+    def __iter__(self) -> Iterator[bytes]:
+        yield self.frame[: self.offset]
+        yield from self.file.pieces()
+        yield self.frame[self.offset :]
+
+
 @dataclass(frozen=True)
 class LiveHttp:
     """An ``HttpClient`` with a keep-alive session per task, and at most ``tasks`` calls at once.
@@ -34,10 +53,11 @@ class LiveHttp:
         return map_rows(self._dealt(calls), self._call, ["url"], _ANSWER, resource=self.new_session)
 
     def send(self, calls: DataFrame) -> DataFrame:
+        spilled = ["spilled", "spilled_at"] if payloads.may_spill(calls) else []
         return map_rows(
             self._dealt(calls),
             self._call,
-            ["url", "method", "content_type", "entity"],
+            ["url", "method", "content_type", "entity", *spilled],
             _ANSWER,
             drop=["entity"],
             resource=self.new_session,
@@ -53,11 +73,14 @@ class LiveHttp:
         method: str = "GET",
         content_type: str | None = None,
         entity: bytes | None = None,
+        spilled: dict | None = None,
+        spilled_at: int | None = None,
     ) -> tuple[int | None, bytes | None, str | None]:
         headers = {"Content-Type": content_type} if content_type else {}
         timeouts = (self.connect_timeout, self.read_timeout)
+        body = _StreamedBody(entity, Payload(spilled=spilled), spilled_at) if spilled else entity
         try:
-            answer = session.request(method, url, data=entity, headers=headers, timeout=timeouts)
+            answer = session.request(method, url, data=body, headers=headers, timeout=timeouts)
         except (OSError, ValueError) as error:
             return None, None, f"{type(error).__name__}: {error}"
         return answer.status_code, answer.content, None

@@ -6,13 +6,15 @@ is a join with those tables, so a snapshot can be as large as the servers are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.connectors.clients import LOGIN
-from filefeed.functions.columns import byte_length, first_label
+from filefeed.functions.columns import first_label
 from filefeed.functions.messages import json_object
 from filefeed.functions.web import MULTIPART_TYPE, parse_multipart
+from filefeed.operators.joins import counted_side
 from filefeed.routes import COMMS_FAILURE, NOT_FOUND, PERMISSION_DENIED, SUCCESS
 from filefeed.scratch import materialize
 from filefeed.settings import broadcast_if_small
@@ -27,14 +29,20 @@ def _with_online(rows: DataFrame, sites: DataFrame, keys: list[str]) -> DataFram
     return rows.join(online, keys, "left")
 
 
-def _files(entries: DataFrame) -> DataFrame:
-    """The servers' files. ``content`` is null where the site's login may not read it."""
-    return entries.where("kind = 'file'").select(
+def _with_files(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``_found`` and ``content``, which is null where the site's login may not read the file.
+
+    The files are cut down to the requested ones first, so no other file's bytes are shuffled.
+    """
+    place = ["host", "remote_path"]
+    files = entries.where("kind = 'file'").select(
         "host",
         F.concat("parent", "name").alias("remote_path"),
         F.lit(True).alias("_found"),
         F.when(F.col("readable"), F.col("content")).alias("content"),
     )
+    wanted, _ = counted_side(requests.select(*place))
+    return requests.join(files.join(wanted, place, "left_semi"), place, "left")
 
 
 class SnapshotSites:
@@ -69,16 +77,13 @@ class SnapshotSites:
             (NOT_FOUND, "there is no such file", F.isnull("_found")),
             (PERMISSION_DENIED, "the file may not be read", F.isnull("content")),
         ]
-        return (
-            _with_online(requests, self._sites, LOGIN)
-            .join(_files(self._entries), ["host", "remote_path"], "left")
-            .select(
-                *requests.columns,
-                F.when(F.col("_online"), F.col("content")).alias("content"),
-                first_label({route: test for route, _, test in problems}, SUCCESS).alias("route"),
-                first_label({error: test for _, error, test in problems}).alias("error"),
-                F.lit(None).cast("bigint").alias("duration_ms"),
-            )
+        return _with_files(_with_online(requests, self._sites, LOGIN), self._entries).select(
+            *requests.columns,
+            F.when(F.col("_online"), F.col("content")).alias("content"),
+            F.lit(None).cast("string").alias("version"),
+            first_label({route: test for route, _, test in problems}, SUCCESS).alias("route"),
+            first_label({error: test for _, error, test in problems}).alias("error"),
+            F.lit(None).cast("bigint").alias("duration_ms"),
         )
 
     def upload(self, files: DataFrame) -> DataFrame:
@@ -88,11 +93,15 @@ class SnapshotSites:
         mtime = F.date_trunc("second", "mtime")
         written = write_files(targeted, self._upload_root, mtime=mtime, mode=F.col("mode"))
         warning = F.when(F.col("written_mtime") != mtime, "the time could not be set")
-        return written.select(*files.drop("content").columns, "error", warning.alias("warning"))
+        kept = files.drop(*payloads.COLUMNS).columns
+        return written.select(*kept, "error", warning.alias("warning"))
 
     def move(self, moves: DataFrame) -> DataFrame:
         return self.probe(moves)
 
+    def delete(self, files: DataFrame) -> DataFrame:
+        return self.probe(files)
+
     def _find_ways(self, follow_links: bool) -> DataFrame:
         def ways(entries: DataFrame, *target: str) -> DataFrame:
             subfolder = F.concat(*target, F.lit("/")).alias("subfolder")
@@ -121,7 +130,7 @@ class SnapshotHttp:
         path = F.regexp_extract("url", r"\Ahttp://[^/]*(/[^?]*)", 1)
         status = F.when(F.isnull("_found"), 404).when(F.isnull("content"), 403).otherwise(200)
         located = self._addressed(calls).withColumn("remote_path", path)
-        found = located.join(_files(self._entries), ["host", "remote_path"], "left")
+        found = _with_files(located, self._entries)
         return found.select(*calls.columns, *self._answer(status, F.col("content")))
 
     def send(self, calls: DataFrame) -> DataFrame:
@@ -129,20 +138,20 @@ class SnapshotHttp:
         decoded = self._addressed(calls).withColumn(
             "_part", F.when(is_upload, parse_multipart("content_type", "entity"))
         )
+        decoded = decoded.withColumn("content", F.col("_part.content"))
         description = json_object(
             {
                 "field_name": F.col("_part.field_name"),
                 "filename": F.col("_part.filename"),
-                "size": byte_length("_part.content"),
-                "md5": F.md5("_part.content"),
+                "size": payloads.size(calls),
+                "md5": payloads.md5(calls),
             }
         )
         answer = self._answer(F.lit(200), description.cast("binary"))
         return decoded.select(*calls.drop("entity").columns, *answer)
 
     def _addressed(self, calls: DataFrame) -> DataFrame:
-        host = F.nullif(F.regexp_extract("url", r"\Ahttp://([^/]*)/", 1), F.lit(""))
-        return _with_online(calls.withColumn("host", host), self._sites, ["host"])
+        return _with_online(calls.withColumn("host", _host_of(F.col("url"))), self._sites, ["host"])
 
     @staticmethod
     def _answer(status: Column, reply: Column) -> list[Column]:
@@ -151,3 +160,13 @@ class SnapshotHttp:
             F.when(F.col("_online"), reply).alias("reply"),
             F.when(F.isnull("_online"), _UNREACHABLE).alias("error"),
         ]
+
+
+def accepting_endpoint(spark: SparkSession, url: str) -> SnapshotHttp:
+    """A stand-in for the one endpoint at ``url``."""
+    site = spark.range(1).select(_host_of(F.lit(url)).alias("host"), F.lit(True).alias("online"))
+    return SnapshotHttp(site)
+
+
+def _host_of(url: Column) -> Column:
+    return F.nullif(F.regexp_extract(url, r"\Ahttp://([^/]*)/", 1), F.lit(""))

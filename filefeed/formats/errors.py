@@ -2,4 +2,4 @@
 
 
 class BadPayload(ValueError):
-    """A payload is damaged, unsafe or too large. The message becomes the row's ``error``."""
+    """A payload is damaged or unsafe. The message becomes the row's ``error``."""

@@ -4,40 +4,37 @@ from __future__ import annotations
 
 import io
 import tarfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
-from filefeed.formats.codecs import MAX_VALUE_BYTES
 from filefeed.formats.errors import BadPayload
 
 FILE, FOLDER, OTHER = "file", "dir", "other"
 
 
 class Entry(NamedTuple):
+    """An entry under its stored name. ``open`` gives a file's bytes while the archive is open."""
+
     position: int
     name: str
     kind: str
-    content: bytes | None
-
-
-def stored_name(member: tarfile.TarInfo) -> str:
-    return member.name + "/" if member.isdir() else member.name
+    open: Callable[[], BinaryIO]
 
 
-def kind_of(member: tarfile.TarInfo) -> str:
-    return FILE if member.isreg() else FOLDER if member.isdir() else OTHER
+def read_entries(source: BinaryIO) -> list[Entry]:
+    """The entries in stored order, once all headers are known to be sound and all names harmless.
 
-
-def open_checked(source: BinaryIO) -> tarfile.TarFile:
-    """Open an archive once all its headers are known to be sound and all its names harmless."""
+    An archive may end anywhere after an entry's data, in its padding or in the closing zeros.
+    """
+    first = source.read(tarfile.BLOCKSIZE)
+    if first and not any(first):
+        return []
+    length = source.seek(0, io.SEEK_END)
+    source.seek(0)
     try:
         archive = tarfile.open(fileobj=source, mode="r:", encoding="utf-8", errors="replace")
-        for member in archive:
-            name = stored_name(member)
-            if name.startswith("/") or ".." in name.split("/"):
-                raise BadPayload(f"the entry {name!r} leads out of the archive")
-            if member.size < 0:
-                raise BadPayload(f"the entry {name!r} has a negative size")
+        entries = list(_checked(archive, length))
     except BadPayload:
         raise
     except (tarfile.TarError, ValueError, IndexError, OverflowError, RecursionError) as error:
@@ -46,20 +43,18 @@ def open_checked(source: BinaryIO) -> tarfile.TarFile:
     source.seek(archive.offset)
     if any(source.read(tarfile.BLOCKSIZE)):
         raise BadPayload("not a valid tar archive: a header is cut short or damaged")
-    return archive
-
-
-def read_entries(data: bytes) -> Iterator[Entry]:
-    """The entries in stored order. A bad archive raises here, before any entry is handed out."""
-    archive = open_checked(io.BytesIO(data))
-    if any(member.size > MAX_VALUE_BYTES for member in archive):
-        raise BadPayload(f"an entry has more than the {MAX_VALUE_BYTES} bytes that a row may hold")
-    return (
-        Entry(
-            position,
-            stored_name(member),
-            kind_of(member),
-            archive.extractfile(member).read() if member.isreg() else None,
-        )
-        for position, member in enumerate(archive)
-    )
+    return entries
+
+
+def _checked(archive: tarfile.TarFile, length: int) -> Iterator[Entry]:
+    for position, member in enumerate(archive):
+        name = member.name + "/" if member.isdir() else member.name
+        if name.startswith("/") or ".." in name.split("/"):
+            raise BadPayload(f"the entry {name!r} leads out of the archive")
+        stored = member.size if member.sparse is None else sum(size for _, size in member.sparse)
+        if stored < 0 or min(member.offset_data + stored, archive.offset) > length:
+            raise BadPayload(f"not a valid tar archive: the entry {name!r} is cut short")
+        kind = FILE if member.isreg() else FOLDER if member.isdir() else OTHER
+        yield Entry(position, name, kind, partial(archive.extractfile, member))
+        if archive.offset > length:
+            return

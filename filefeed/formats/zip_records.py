@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 _ENTRY = struct.Struct("<4s5H3L2H")
 _DIRECTORY = struct.Struct("<4s6H3L5H2L")
-_WIDE_OFFSET = struct.Struct("<2HQ")
+_WIDE_SIZES = struct.Struct("<2H2Q")
+_WIDE_FIGURES = struct.Struct("<2H3Q")
 _WIDE_END = struct.Struct("<4sQ2H2L4Q")
 _WIDE_END_LOCATOR = struct.Struct("<4sLQL")
 _END = struct.Struct("<4s4H2LH")
 
 ENTRY_HEADER_BYTES = _ENTRY.size
 DIRECTORY_HEADER_BYTES = _DIRECTORY.size
-WIDE_OFFSET_BYTES = _WIDE_OFFSET.size
+WIDE_SIZES_BYTES = _WIDE_SIZES.size
+WIDE_FIGURES_BYTES = _WIDE_FIGURES.size
 
 # From these values on, a field says only that the true value is in a ZIP64 ("wide") record.
 MAX_OFFSET = 0xFFFFFFFF
@@ -31,21 +33,31 @@ _FLAGS_METHOD_TIME_DATE = (0x800, 8, 0, 0x21)
 _REGULAR_FILE = 0o100644 << 16
 
 
-def deflate(content: bytes) -> bytes:
-    return zlib.compress(content, wbits=-zlib.MAX_WBITS)
+def deflate(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    encoder = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    yield from map(encoder.compress, pieces)
+    yield encoder.flush()
 
 
-def entry_record(name: bytes, crc: int, size: int, deflated: bytes) -> bytes:
-    facts = (*_FLAGS_METHOD_TIME_DATE, crc, len(deflated), size, len(name))
-    return _ENTRY.pack(b"PK\x03\x04", _VERSION, *facts, 0) + name + deflated
+def entry_header(name: bytes, crc: int, size: int, deflated_size: int) -> bytes:
+    """What precedes an entry's deflated bytes."""
+    version, sizes, extra = _VERSION, (deflated_size, size), b""
+    if max(sizes) >= MAX_OFFSET:
+        version, sizes = _WIDE_VERSION, (MAX_OFFSET, MAX_OFFSET)
+        extra = _WIDE_SIZES.pack(1, 16, size, deflated_size)
+    facts = (*_FLAGS_METHOD_TIME_DATE, crc, *sizes, len(name), len(extra))
+    return _ENTRY.pack(b"PK\x03\x04", version, *facts) + name + extra
 
 
 def directory_record(
     name: bytes, crc: int, size: int, deflated_size: int, offset: int, wide: bool
 ) -> bytes:
-    version, extra = (_WIDE_VERSION, _WIDE_OFFSET.pack(1, 8, offset)) if wide else (_VERSION, b"")
+    version, extra = _VERSION, b""
+    if wide:
+        version, extra = _WIDE_VERSION, _WIDE_FIGURES.pack(1, 24, size, deflated_size, offset)
+        size = deflated_size = offset = MAX_OFFSET
     facts = (*_FLAGS_METHOD_TIME_DATE, crc, deflated_size, size, len(name), len(extra))
-    place = (0, 0, 0, _REGULAR_FILE, MAX_OFFSET if wide else offset)
+    place = (0, 0, 0, _REGULAR_FILE, offset)
     header = _DIRECTORY.pack(b"PK\x01\x02", _MADE_ON_UNIX | version, version, *facts, *place)
     return header + name + extra
 
@@ -72,5 +84,7 @@ def parse_directory(records: bytes) -> Iterator[tuple[str, int, int]]:
             raise ValueError("not a ZIP directory record")
         crc, _, size, name_bytes, extra_bytes, comment_bytes = fields[7:13]
         position += _DIRECTORY.size
+        if size == MAX_OFFSET:
+            size = _WIDE_FIGURES.unpack_from(records, position + name_bytes)[2]
         yield records[position : position + name_bytes].decode(), size, crc
         position += name_bytes + extra_bytes + comment_bytes

@@ -34,9 +34,9 @@ def utf8_text(data: ColumnOrName) -> Column:
     return F.make_valid_utf8(column(data).cast("string"))
 
 
-def multipart_boundary(content: ColumnOrName) -> Column:
-    """A boundary that the content cannot hold, because it is the content's own digest."""
-    return F.sha2(content, 256)
+def multipart_tail_length(boundary: ColumnOrName) -> Column:
+    """How many bytes of a ``multipart_body`` follow the file."""
+    return F.octet_length(boundary) + len("\r\n----\r\n")
 
 
 def multipart_body(
@@ -65,13 +65,12 @@ def parse_multipart(content_type: ColumnOrName, body: ColumnOrName) -> Column:
     head = F.substring_index(column(body).cast("string"), _BLANK_LINE, 1)
     head_length = F.octet_length(head) + len(_BLANK_LINE)
     boundary = F.substring_index(content_type, "boundary=", -1)
-    tail_length = F.octet_length(boundary) + len("\r\n----\r\n")
     quoted = F.regexp_extract(head, r'; filename="([^\r]*)"\r', 1)
     percent_encoded = F.regexp_extract(head, r"; filename\*=UTF-8''([%0-9A-F]*)\r", 1)
     filename = F.when(quoted != "", F.regexp_replace(quoted, r"\\(.)", "$1")).otherwise(
         F.url_decode(percent_encoded)
     )
-    content_length = F.octet_length(body) - head_length - tail_length
+    content_length = F.octet_length(body) - head_length - multipart_tail_length(boundary)
     return F.struct(
         F.regexp_extract(head, '; name="([^"]*)"', 1).alias("field_name"),
         filename.alias("filename"),

@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.formats import codecs, tar
 from filefeed.formats.errors import BadPayload
-from filefeed.functions.columns import ColumnOrName, byte_length, column, total
+from filefeed.functions.columns import ColumnOrName, column, total
 from filefeed.functions.paths import clean_path
 from filefeed.operators.rowwise import expand_rows
 from filefeed.routes import route_of
+from filefeed.spool import Payload, Spool, pieces_of
 
 PLAIN, TOO_DEEP, FAILED = "plain", "too_deep", "failed"
 
@@ -27,19 +29,19 @@ def is_tar(filename: ColumnOrName = "filename") -> Column:
     return column(filename).rlike(r"(?i)\.tar\z")
 
 
-def untar_files(archives: DataFrame) -> DataFrame:
-    """One row per entry, with its ``entry_no``, ``name``, ``kind``, ``content`` and ``size``.
+def untar_files(archives: DataFrame, spool: Spool | None = None) -> DataFrame:
+    """One row per entry, with its ``entry_no``, ``name``, ``kind``, payload and ``size``.
 
     No archive is lost: an empty one gives a single row with a null ``entry_no``, and so does one
-    that is damaged or has an escaping name, with ``route`` failure and its own bytes as content.
+    that is damaged or has an escaping name, with ``route`` failure and its own bytes.
     """
     entries = expand_rows(
-        archives,
-        _tar_rows,
-        ["content"],
-        "entry_no int, name string, kind string, content binary, error string",
+        payloads.with_spilled(archives),
+        partial(_tar_rows, spool or Spool.of(archives.sparkSession)),
+        payloads.COLUMNS,
+        f"entry_no int, name string, kind string, {payloads.SCHEMA}, error string",
     )
-    return entries.withColumns({"size": byte_length("content"), "route": route_of()})
+    return entries.withColumns({"size": payloads.size(entries), "route": route_of()})
 
 
 def regular_files(entries: DataFrame) -> DataFrame:
@@ -71,56 +73,63 @@ def summarize_archives(entries: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def unpack_layers(files: DataFrame, max_depth: int = 16) -> DataFrame:
+def unpack_layers(files: DataFrame, max_depth: int = 16, spool: Spool | None = None) -> DataFrame:
     """Undo compression and tar layers, as name endings call for, until only final items are left.
 
     An item has a ``trail`` of its positions in the archives around it, a ``name``, the ``depth``
     of layers removed and a ``status``: ``plain``, ``failed`` or ``too_deep``. One bad item never
     costs its siblings. All layers come off in one pass, so no intermediate bytes are shuffled.
     """
+    spool = spool or Spool.of(files.sparkSession)
     return expand_rows(
-        files,
-        partial(_final_items, max_depth, "", 0),
-        ["filename", "content"],
-        "trail string, name string, depth int, status string, content binary, error string",
+        payloads.with_spilled(files),
+        lambda name, *payload: _final_items(spool, max_depth, "", 0, name, Payload(*payload)),
+        ["filename", *payloads.COLUMNS],
+        f"trail string, name string, depth int, status string, {payloads.SCHEMA}, error string",
     )
 
 
-def _tar_rows(content: bytes | None) -> Iterator[tuple]:
-    try:
-        entries = tar.read_entries(content or b"")
-    except BadPayload as problem:
-        yield None, None, None, content, str(problem)
-        return
-    entry = None
-    for entry in entries:
-        yield *entry, None
-    if entry is None:
-        yield None, None, None, None, None
+def _payload_of(entry: tar.Entry, spool: Spool) -> Payload:
+    return spool.keep(pieces_of(entry.open())) if entry.kind == tar.FILE else Payload()
+
+
+def _tar_rows(spool: Spool, *payload) -> Iterator[tuple]:
+    with Payload(*payload).open() as source:
+        try:
+            entries = tar.read_entries(source)
+        except BadPayload as problem:
+            yield None, None, None, *payload, str(problem)
+            return
+        for entry in entries:
+            yield entry.position, entry.name, entry.kind, *_payload_of(entry, spool), None
+    if not entries:
+        yield None, None, None, *Payload(), None
 
 
 def _final_items(
-    max_depth: int, trail: str, depth: int, name: str, content: bytes
+    spool: Spool, max_depth: int, trail: str, depth: int, name: str, payload: Payload
 ) -> Iterator[tuple]:
     stem, dot, suffix = name.rpartition(".")
     ending = dot + suffix.lower()
     if ending != _TAR_ENDING and ending not in _LAYER_CODECS:
-        yield trail, name, depth, PLAIN, content, None
+        yield trail, name, depth, PLAIN, *payload, None
         return
     if depth >= max_depth:
-        yield trail, name, depth, TOO_DEEP, content, f"more than {max_depth} layers"
-        return
-    try:
-        if ending == _TAR_ENDING:
-            inner = (
-                (f"{trail}/{entry.position}", entry.name, entry.content)
-                for entry in tar.read_entries(content)
-                if entry.kind == tar.FILE
-            )
-        else:
-            inner = [(trail, stem, codecs.decompress(_LAYER_CODECS[ending], content))]
-    except BadPayload as problem:
-        yield trail, name, depth, FAILED, content, str(problem)
+        yield trail, name, depth, TOO_DEEP, *payload, f"more than {max_depth} layers"
         return
-    for inner_trail, inner_name, inner_content in inner:
-        yield from _final_items(max_depth, inner_trail, depth + 1, inner_name, inner_content)
+    with payload.open() as source:
+        try:
+            if ending == _TAR_ENDING:
+                inner = (
+                    (f"{trail}/{entry.position}", entry.name, _payload_of(entry, spool))
+                    for entry in tar.read_entries(source)
+                    if entry.kind == tar.FILE
+                )
+            else:
+                plain = spool.keep(codecs.decoded_pieces(_LAYER_CODECS[ending], source))
+                inner = [(trail, stem, plain)]
+        except BadPayload as problem:
+            yield trail, name, depth, FAILED, *payload, str(problem)
+            return
+        for inner_trail, *item in inner:
+            yield from _final_items(spool, max_depth, inner_trail, depth + 1, *item)

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.functions import names
 from filefeed.functions.columns import ColumnOrName, with_costly_columns
 from filefeed.functions.times import HOUR, STAMP, millis_between, start_of_hour
@@ -41,12 +42,16 @@ def is_in_last_cycle(now: datetime) -> Column:
     return names.cycle_stamp("filename") == F.date_format(previous_hour(now), STAMP)
 
 
+def is_due(now: datetime) -> Column:
+    """Whether the hourly run at ``now`` takes a file, by its feed's ``time_type``."""
+    return F.when(by_file_time(), is_closed(now)).otherwise(is_in_last_cycle(now))
+
+
 def due_files(files: DataFrame, feeds: DataFrame, now: datetime) -> DataFrame:
     """The readable files that the hourly run at ``now`` takes, with their ``zip_name``."""
-    is_due = F.when(by_file_time(), is_closed(now)).otherwise(is_in_last_cycle(now))
     return (
         with_settings(files, feeds, "time_type")
-        .where(is_due & F.isnotnull("content"))
+        .where(is_due(now) & payloads.is_present(files))
         .select(*files.columns, zip_name(previous_hour(now)).alias("zip_name"))
     )
 

@@ -1,8 +1,9 @@
 """Cut files into chunks for transfer, and put received chunks back together.
 
 Chunks are rows of ``transfer_id``, ``filename``, ``chunk_no``, ``start_pos``, ``byte_count``,
-``payload``, ``total_size`` and ``received_at``. They may be repeated, missing, out of order or at
-odds with each other; only a payload's own length and position say what it covers.
+``payload``, ``total_size``, ``received_at`` and optionally a ``folder``. They may be repeated,
+missing, out of order or at odds with each other; only a payload's own length and position say what
+it covers.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from contextlib import nullcontext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filefeed.functions.columns import byte_length, first_label, quotient
+from filefeed.functions.columns import byte_length, first_label, optional_text, quotient
 from filefeed.operators.ordering import first_by, value_slice, with_earlier
 from filefeed.operators.rowwise import expand_rows
 
@@ -22,16 +23,20 @@ BLOCK_BYTES = 8 << 20
 _BEYOND_ANY_FILE = (1 << 63) - 1
 
 
+def chunk_step(length: Column, parts: int, chunk_size: int | None) -> Column:
+    """``chunk_size``, or else the length divided by ``parts``, rounded down, but at least 1."""
+    if parts < 1 or (chunk_size is not None and chunk_size < 1):
+        raise ValueError("parts and chunk_size must be positive")
+    return F.lit(chunk_size or F.greatest(quotient(length, parts), F.lit(1)))
+
+
 def split_chunks(files: DataFrame, parts: int = 10, chunk_size: int | None = None) -> DataFrame:
-    """Replace each file's ``content`` by chunks of ``chunk_size`` bytes; the last may be shorter.
+    """Replace each file's ``content`` by chunks of ``chunk_step`` bytes; the last may be shorter.
 
-    By default a chunk has the length divided by ``parts``, rounded down, but at least one byte. An
-    empty file gives one empty chunk, and a file without content none.
+    An empty file gives one empty chunk, and a file without content none.
     """
-    if parts < 1 or (chunk_size is not None and chunk_size < 1):
-        raise ValueError("parts and chunk_size must be positive")
     length = F.octet_length("content")
-    step = F.lit(chunk_size or F.greatest(quotient(length, parts), F.lit(1))).cast("int")
+    step = chunk_step(length, parts, chunk_size).cast("int")
     starts = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), step)
     payload = F.substring("content", F.col("start_pos") + 1, step)
     return (
@@ -93,23 +98,33 @@ def _with_reach(spans: DataFrame) -> DataFrame:
     return reached.withColumn("reach", F.zeroifnull("reach"))
 
 
-def transfer_progress(chunks: DataFrame) -> DataFrame:
-    """One row per transfer: ``filename``, ``total_size``, ``last_at`` and how far it has come.
+def chunk_spans(chunks: DataFrame) -> DataFrame:
+    """The chunks with the ``end_pos`` and ``digest`` of their payloads in place of them."""
+    return chunks.select(
+        "transfer_id",
+        optional_text(chunks, "folder"),
+        "filename",
+        "total_size",
+        "received_at",
+        "start_pos",
+        _end_pos().alias("end_pos"),
+        F.when(_end_pos().isNotNull(), F.sha2("payload", 256)).alias("digest"),
+    )
+
+
+def transfer_progress(spans: DataFrame) -> DataFrame:
+    """From ``chunk_spans``, a row per transfer: its name, size, ``last_at`` and progress.
 
     ``resume_offset`` is the first position not covered. ``clash`` says that some position is
     covered twice or lies beyond the end. A transfer is ``complete`` without a gap or a clash.
     """
-    digest = F.when(_end_pos().isNotNull(), F.sha2("payload", 256))
-    spans = (
-        chunks.withColumns({"end_pos": _end_pos(), "digest": digest})
-        .groupBy("transfer_id", "start_pos")
-        .agg(
-            F.max("end_pos").alias("end_pos"),
-            (F.min("digest") != F.max("digest")).alias("disputed"),
-            F.min("filename").alias("filename"),
-            F.max("total_size").alias("total_size"),
-            F.max("received_at").alias("received_at"),
-        )
+    name = [F.min(part).alias(part) for part in ("folder", "filename")]
+    spans = spans.groupBy("transfer_id", "start_pos").agg(
+        F.max("end_pos").alias("end_pos"),
+        (F.min("digest") != F.max("digest")).alias("disputed"),
+        *name,
+        F.max("total_size").alias("total_size"),
+        F.max("received_at").alias("received_at"),
     )
     start, reach, covers = F.col("start_pos"), F.col("reach"), F.isnotnull("end_pos")
     size, furthest = F.max("total_size"), F.zeroifnull(F.max("end_pos"))
@@ -119,7 +134,7 @@ def transfer_progress(chunks: DataFrame) -> DataFrame:
         _with_reach(spans)
         .groupBy("transfer_id")
         .agg(
-            F.min("filename").alias("filename"),
+            *name,
             size.alias("total_size"),
             F.max("received_at").alias("last_at"),
             F.least(first_gap, furthest, size).alias("resume_offset"),
@@ -173,7 +188,7 @@ def reassemble_chunks(
         .select("transfer_id", "start_pos", "payload")
         .withColumn("block_no", quotient("start_pos", block_bytes))
         .join(slots, ["transfer_id", "block_no"])
-        .distinct()
+        .dropDuplicates(["transfer_id", "block_no", "start_pos"])
         .groupBy(*slots.columns)
         .agg(
             F.min("start_pos").alias("start_pos"),

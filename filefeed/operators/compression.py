@@ -1,32 +1,31 @@
-"""Compress or decompress the ``content`` of every file record. Neither needs a shuffle.
+"""Compress or decompress the payload of every file record. Neither needs a shuffle.
 
 The codec is a name, a Column of names, or by default the one that each row's ``mime_type`` names.
 A row that fails keeps its input and gets ``route`` and ``error``; one that failed before is left
-alone. Both operators also add ``codec``, ``size_in``, ``size`` and ``duration_ms``.
+alone. Both operators also add ``codec``, ``size_in``, ``size`` and ``duration_ms``. Results too
+large for a row go to the ``spool``.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.formats import codecs
-from filefeed.formats.codecs import CODECS, MAX_VALUE_BYTES, READABLE
+from filefeed.formats.codecs import CODECS, READABLE
 from filefeed.formats.errors import BadPayload
-from filefeed.functions.columns import (
-    ColumnOrName,
-    byte_length,
-    column,
-    first_label,
-    first_value,
-    optional_text,
-)
+from filefeed.functions.columns import ColumnOrName, column, first_label, first_value, optional_text
 from filefeed.operators.rowwise import map_rows
 from filefeed.routes import SUCCESS, route_of
+from filefeed.spool import Payload, Spool
+
+_Convert = Callable[[str, BinaryIO], Iterator[bytes]]
 
 
 def codec_by_mime(mime_type: ColumnOrName = "mime_type") -> Column:
@@ -59,10 +58,13 @@ def was_converted() -> Column:
 
 
 def compress_files(
-    files: DataFrame, codec: Column | str | None = None, update_filename: Column | bool = False
+    files: DataFrame,
+    codec: Column | str | None = None,
+    update_filename: Column | bool = False,
+    spool: Spool | None = None,
 ) -> DataFrame:
     """Compress each file, set its ``mime_type``, and optionally append the codec's extension."""
-    converted = _convert(files, codec, tuple(CODECS), codecs.compress)
+    converted = _convert(files, codec, tuple(CODECS), codecs.encoded_pieces, spool)
     longer_name = F.concat("filename", codec_extension("codec"))
     return _relabel(converted, codec_mime_type("codec"), longer_name, update_filename)
 
@@ -71,14 +73,14 @@ def decompress_files(
     files: DataFrame,
     codec: Column | str | None = None,
     update_filename: Column | bool = False,
-    max_bytes: int = MAX_VALUE_BYTES,
+    spool: Spool | None = None,
 ) -> DataFrame:
     """Remove one layer from each file, clear its ``mime_type``, and optionally drop the extension.
 
-    Joined gzip or bzip2 streams decode to their concatenation. Content that is empty, cut short,
-    followed by stray bytes, in another format or larger than ``max_bytes`` once unpacked fails.
+    Joined streams decode to their concatenation, in every format that allows them. Content that is
+    empty, cut short, followed by stray bytes or in another format fails.
     """
-    converted = _convert(files, codec, READABLE, partial(codecs.decompress, max_bytes=max_bytes))
+    converted = _convert(files, codec, READABLE, codecs.decoded_pieces, spool)
     shorter_name = without_codec_extension("filename", "codec")
     return _relabel(converted, F.lit(None), shorter_name, update_filename)
 
@@ -92,14 +94,15 @@ def _convert(
     files: DataFrame,
     codec: Column | str | None,
     usable: tuple[str, ...],
-    convert: Callable[[str, bytes], bytes],
+    convert: _Convert,
+    spool: Spool | None,
 ) -> DataFrame:
     if isinstance(codec, str) and codec not in usable:
         raise ValueError(f"codec must be one of {', '.join(usable)}; got {codec!r}")
     optional = {name: optional_text(files, name) for name in ("mime_type", "route", "error")}
     refusal = first_label(
         {
-            "the file has no content": F.isnull("content"),
+            "the file has no content": ~payloads.is_present(files),
             "the file has no MIME type": F.isnull("mime_type") & F.lit(codec is None),
             "the codec is unknown or cannot be read back": ~F.col("codec").isin(*usable),
         }
@@ -108,29 +111,30 @@ def _convert(
         "codec", codec_by_mime() if codec is None else F.lit(codec)
     )
     screened = chosen.withColumns(
-        {"error": F.coalesce("error", refusal), "size_in": byte_length("content")}
+        {"error": F.coalesce("error", refusal), "size_in": payloads.size(files)}
     )
     converted = map_rows(
-        screened,
-        partial(_convert_row, convert),
-        ["codec", "content", "error"],
-        "content binary, error string, duration_ms bigint",
+        payloads.with_spilled(screened),
+        partial(_convert_row, convert, spool or Spool.of(files.sparkSession)),
+        ["codec", "error", *payloads.COLUMNS],
+        f"{payloads.SCHEMA}, error string, duration_ms bigint",
     )
     route = F.when(F.col("route") != SUCCESS, F.col("route")).otherwise(route_of())
-    return converted.withColumns({"route": route, "size": byte_length("content")})
+    return converted.withColumns({"route": route, "size": payloads.size(converted)})
 
 
 def _convert_row(
-    convert: Callable[[str, bytes], bytes], codec: str | None, content: bytes, error: str | None
-) -> tuple[bytes, str | None, int | None]:
+    convert: _Convert, spool: Spool, codec: str | None, error: str | None, *payload
+) -> tuple:
     if codec is None or error is not None:
-        return content, error, None
+        return *payload, error, None
     started = time.monotonic()
     try:
-        content = convert(codec, content)
+        with Payload(*payload).open() as source:
+            payload = spool.keep(convert(codec, source))
     except BadPayload as problem:
         error = str(problem)
-    return content, error, int((time.monotonic() - started) * 1000)
+    return *payload, error, int((time.monotonic() - started) * 1000)
 
 
 def _relabel(

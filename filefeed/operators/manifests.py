@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.functions.columns import first_label
 from filefeed.functions.paths import base_name, file_uri, folder_of
 from filefeed.operators.filters import filter_hidden
@@ -106,7 +107,7 @@ def compare_with_local(entries: DataFrame, files: DataFrame) -> DataFrame:
         "file_id",
         F.col("size").alias("local_size"),
         F.col("mtime").alias("local_mtime"),
-        F.isnull("content").alias("unreadable"),
+        (~payloads.is_present(files)).alias("unreadable"),
     )
     status = first_label(
         {
@@ -123,6 +124,7 @@ def compare_with_local(entries: DataFrame, files: DataFrame) -> DataFrame:
         "entry_id",
         "host",
         F.concat("parent", "name").alias("remote_file"),
+        F.xxhash64("entry_id", "size", "mtime").alias("version_id"),
         "file_id",
         status.alias("status"),
     )

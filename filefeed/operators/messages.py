@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.functions import names
-from filefeed.functions.columns import byte_length, matches_whole, with_costly_columns
+from filefeed.functions.columns import matches_whole, with_costly_columns
 from filefeed.functions.messages import content_key, monitor_record, notice_key, parse_json_object
 from filefeed.functions.times import MILLISECONDS, SECONDS, local_time, real_time
 from filefeed.routes import NOT_FOUND, SUCCESS
@@ -22,14 +23,19 @@ def is_structured() -> Column:
     return F.col("structured").eqNullSafe("1")
 
 
+def travels() -> Column:
+    """Whether a file is its message's value, and not only pointed at."""
+    return is_structured() | names.is_correction("filename")
+
+
 def destination_topic(correction_topic: str = CORRECTION_TOPIC) -> Column:
     return F.when(names.is_correction("filename"), correction_topic).otherwise(F.col("topic"))
 
 
 def content_messages(files: DataFrame, now: datetime) -> DataFrame:
     """Add the ``msg_key`` and ``msg_value`` that carry each readable file to its ``topic``."""
-    key = content_key("filename", "absolute_path", byte_length("content"), "topic", now)
-    readable = files.where("content IS NOT NULL")
+    key = content_key("filename", "absolute_path", payloads.size(files), "topic", now)
+    readable = files.where(payloads.is_present(files))
     return readable.withColumns({"msg_key": key, "msg_value": F.col("content")})
 
 
@@ -47,13 +53,14 @@ def route_messages(
     Files bring their feed's ``topic`` and ``structured``. A structured file travels as the value;
     an unstructured one is only pointed at. A correction always travels, on the correction topic,
     and an unstructured correction on the second cluster. A file that should travel but has no
-    content is routed ``not.found``, without a ``cluster_name`` or ``topic``.
+    content is routed ``not.found``, without a ``cluster_name`` or ``topic``. A spilled value stays
+    spilled until it is sent.
     """
     structured, correction = is_structured(), names.is_correction("filename")
-    travels = structured | correction
-    sent = ~travels | F.isnotnull("content")
+    sent = ~travels() | payloads.is_present(files)
+    value = dict(zip(["msg_value", "spilled"], payloads.held_by(files)))
     key = F.when(
-        structured, content_key("filename", "absolute_path", byte_length("content"), "topic", now)
+        structured, content_key("filename", "absolute_path", payloads.size(files), "topic", now)
     ).otherwise(notice_key("filename", "absolute_path", "size", "topic", now))
     cluster = F.when(correction & ~structured, SECOND_CLUSTER).otherwise(MAIN_CLUSTER)
     return files.withColumns(
@@ -64,7 +71,7 @@ def route_messages(
             "cluster_name": F.when(sent, cluster),
             "topic": F.when(sent, destination_topic(correction_topic)),
             "msg_key": key,
-            "msg_value": F.when(travels, F.col("content")),
+            **{name: F.when(travels(), F.col(source)) for name, source in value.items()},
         }
     ).drop("content")
 

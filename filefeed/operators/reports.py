@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.functions import names
 from filefeed.functions.columns import first_label, with_costly_columns
 from filefeed.routes import FAILURE, NOT_FOUND, SUCCESS
@@ -27,7 +28,7 @@ def route_records(files: DataFrame, feeds: DataFrame) -> DataFrame:
     reason = first_label(
         {
             "unknown_feed": F.isnull("configured"),
-            "unreadable": F.isnull("content"),
+            "unreadable": ~payloads.is_present(files),
             "no_station": names.station("filename") == "",
             "bad_time": names.observation_time("filename").isNull(),
         },

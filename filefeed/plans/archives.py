@@ -11,23 +11,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.formats import tar
-from filefeed.functions.columns import byte_length
-from filefeed.functions.paths import clean_path, folder_of, without_last_slash
+from filefeed.functions.paths import clean_path, enclosing_folders, without_last_slash
 from filefeed.operators import archives
-from filefeed.operators.ordering import last_by
-from filefeed.plans.release import Remover, release_sources
+from filefeed.operators.joins import counted_side, join_exceptions
 from filefeed.routes import succeeded
+from filefeed.scratch import materialize_counting
 from filefeed.sinks.files import make_folders, write_files
 from filefeed.sinks.tables import Run
 
 # Of entries with one path, the last in this order stands.
 ENTRY_ORDER = ["mtime", "pack_id", "entry_no"]
 
+_DISPLACED = "a later file or folder took its place"
+
 
 @dataclass(frozen=True)
 class Extraction:
-    """``receipts`` has a row per archive, and ``files`` a row per path that entries went to."""
+    """``receipts`` has a row per archive, and ``files`` a row per file that is on disk."""
 
     receipts: DataFrame
     files: DataFrame
@@ -35,28 +37,24 @@ class Extraction:
 
 def store_entries(run: Run, files: DataFrame) -> DataFrame:
     """Untar the files whose names end in ``.tar``, and store the entries with their bytes."""
-    return run.store("entries", archives.untar_files(files.where(archives.is_tar())), ["route"])
+    entries = archives.untar_files(files.where(archives.is_tar()), run.spool)
+    return run.store("entries", entries, ["route"])
 
 
 def store_final_items(run: Run, files: DataFrame) -> DataFrame:
     """Unpack all layers and store the ``items`` by status; all but ``plain`` are quarantined."""
-    items = archives.unpack_layers(files).withColumn("size", byte_length("content"))
-    return run.store("items", items, ["status"])
+    items = archives.unpack_layers(files, spool=run.spool)
+    return run.store("items", items.withColumn("size", payloads.size(items)), ["status"])
 
 
 def extract_archives(
-    run: Run,
-    files: DataFrame,
-    destination: str,
-    *,
-    keep_sidecars: bool = True,
-    remove: Remover | None = None,
+    run: Run, files: DataFrame, destination: str, *, keep_sidecars: bool = True
 ) -> Extraction:
     """Unpack all tar archives over one another into ``destination/FEED``.
 
-    A rejected archive writes nothing, and links are skipped. Folders are made first, so where a
-    file and a folder share a path the folder always stands. An archive is ``released`` once none
-    of its files is left to write.
+    A rejected archive writes nothing, and links are skipped. The last entry wins a path, also where
+    a file and a folder clash. Files that lose such a clash, or that the file system refuses, go to
+    ``quarantine`` with their bytes. An archive is ``released`` once all its entries are handled.
     """
     entries = store_entries(run, files)
     wanted = succeeded(entries if keep_sidecars else archives.drop_sidecars(entries))
@@ -64,25 +62,61 @@ def extract_archives(
         wanted.withColumn("member_path", clean_path("name"))
         .where(F.col("kind").isin(tar.FILE, tar.FOLDER) & (F.col("member_path") != ""))
         .withColumn("target", F.concat_ws("/", "feed", "member_path"))
+        .withColumn("turn", F.struct(*ENTRY_ORDER))
     )
-    folder = F.when(F.col("kind") == tar.FOLDER, F.col("target")).otherwise(
-        without_last_slash(folder_of("target"))
-    )
-    folders = placed.select(folder.alias("target")).distinct()
-    run.store("folders", make_folders(folders, destination))
+    paths = _claims(placed)
+    is_folder = F.col("last_folder") == F.greatest("last_folder", "last_file", "cleared")
+    run.store("folders", make_folders(paths.where(is_folder).select("target"), destination))
 
+    # Winners are chosen on metadata. As long as the losers are few, no bytes are shuffled.
     members = archives.regular_files(placed)
-    standing = last_by(members, ["target"], *ENTRY_ORDER).select(
-        "feed", "member_path", "target", "pack_id", "size", "content", F.md5("content").alias("md5")
+    is_displaced = F.col("turn") < F.greatest("last_folder", "cleared")
+    losers, _ = counted_side(
+        members.join(paths, "target")
+        .where(is_displaced | (F.col("turn") < F.col("last_file")))
+        .select("turn", F.when(is_displaced, _DISPLACED).alias("error"))
     )
+    described = members.select(
+        "turn", "feed", "member_path", "target", "pack_id", "size", *payloads.COLUMNS
+    )
+    standing = described.join(losers, "turn", "left_anti").withColumn("md5", payloads.md5(members))
     written = run.store("files", write_files(standing, destination))
+    reasons = losers.unionByName(written.select("turn", "error")).where("error IS NOT NULL")
+    run.once("quarantine", lambda: join_exceptions(described, reasons, "turn"))
 
     receipts = run.store("receipts", _receipts(entries, written))
-    handled = succeeded(receipts).where("unwritten = 0")
-    release_sources(run, handled.select("pack_id", "feed", "filename"), remove)
+    run.store("released", succeeded(receipts).select("pack_id", "feed", "filename"))
+    on_disk = written.where("error IS NULL").join(paths.select("target", "versions"), "target")
+    return Extraction(receipts, on_disk)
+
 
-    versions = members.groupBy("target").agg(F.count("*").alias("versions"))
-    return Extraction(receipts, written.join(versions, "target"))
+def _claims(placed: DataFrame) -> DataFrame:
+    """For each path, the last turns that made it a file, needed it as a folder, and ``cleared`` it.
+
+    A path is cleared by a file in the place of any folder above it.
+    """
+    above = F.explode(F.transform(enclosing_folders("target"), without_last_slash))
+    is_file, turn = F.col("kind") == tar.FILE, F.col("turn")
+    parents = placed.select(above.alias("target"), F.lit(tar.FOLDER).alias("kind"), "turn")
+    claimed = (
+        parents.unionByName(placed.select(*parents.columns))
+        .groupBy("target")
+        .agg(
+            F.max(F.when(is_file, turn)).alias("last_file"),
+            F.max(F.when(~is_file, turn)).alias("last_folder"),
+            F.count_if(is_file).alias("versions"),
+        )
+    )
+    is_clash = F.isnotnull("last_file") & F.isnotnull("last_folder")
+    paths, any_clash = materialize_counting(claimed, is_clash)
+    clashes = paths.where(is_clash) if any_clash else paths.limit(0)
+    cleared = (
+        paths.select("target", above.alias("above"))
+        .join(clashes.selectExpr("target AS above", "last_file AS cleared"), "above")
+        .groupBy("target")
+        .agg(F.max("cleared").alias("cleared"))
+    )
+    return paths.join(cleared, "target", "left")
 
 
 def _receipts(entries: DataFrame, written: DataFrame) -> DataFrame:

@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filefeed.routes import succeeded
+from filefeed.scratch import materialize_counting, scratch_path
 from filefeed.sinks.tables import Run
 
+SLICE_SETTING = "spark.filefeed.callsPerSlice"
+_CALLS_PER_CORE = 10_000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -18,15 +23,33 @@ def call_unless_settled(
     """Make ``call`` for each request without a ``settled`` receipt, and store the receipts.
 
     ``key`` must identify a request. The table keeps every attempt, partitioned by ``route``, and
-    the result has the latest receipt of each request. Calls whose receipts were not stored yet when
-    a job stopped are made again.
+    the result has the latest receipt of each request. Receipts are stored for a slice of about
+    ``spark.filefeed.callsPerSlice`` requests at a time, so a stop repeats at most one slice.
     """
-    outcomes = call(requests)
-    receipts = run.table(table, outcomes.schema)
-    earlier = receipts.loads()
-    load = f"{run.name}-{len(earlier)}"
-    if not earlier:
-        return receipts.append(outcomes, load, ["route"])
-    done = settled(receipts.read(earlier)).join(requests, key, "left_semi")
-    fresh = receipts.append(call(requests.join(done, key, "left_anti")), load, ["route"])
-    return fresh.unionByName(done)
+    receipts = run.table(table)
+    earlier, done = receipts.loads(), None
+    if earlier:
+        receipts.schema = call(requests).schema
+        done = settled(receipts.read(earlier)).join(requests, key, "left_semi")
+        requests = requests.join(done, key, "left_anti")
+    loads = []
+    for number, pending in enumerate(_slices(requests, key), len(earlier)):
+        loads.append(f"{run.name}-{number}")
+        receipts.append(call(pending), loads[-1], ["route"])
+    fresh = receipts.read(loads)
+    return fresh if done is None else fresh.unionByName(done)
+
+
+def _slices(requests: DataFrame, key: str) -> list[DataFrame]:
+    """The requests in stored parts, whose true sizes let Spark choose how to join them."""
+    spark = requests.sparkSession
+    usual = _CALLS_PER_CORE * spark.sparkContext.defaultParallelism
+    stored, count = materialize_counting(requests)
+    parts = -(-count // int(spark.conf.get(SLICE_SETTING, str(usual))))
+    if parts <= 1:
+        return [stored]
+    dealt = stored.withColumn("part", F.pmod(F.hash(key), parts))
+    location = scratch_path(spark, "calls")
+    dealt.write.partitionBy("part").parquet(location)
+    by_part = spark.read.schema(dealt.schema).parquet(location)
+    return [by_part.where(F.col("part") == part).drop("part") for part in range(parts)]

@@ -7,30 +7,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.functions import names
+from filefeed.functions.columns import optional_text
 from filefeed.functions.paths import ROOT, base_name, feed_file_path
 from filefeed.functions.times import start_of_hour
 from filefeed.operators import bundles
 from filefeed.operators.archives import regular_files
 from filefeed.operators.bundles import BUNDLE_KEY
+from filefeed.operators.joins import counted_side
 from filefeed.operators.manifests import FILE_KEY
 from filefeed.operators.ordering import last_by
 from filefeed.plans.archives import ENTRY_ORDER, store_entries
-from filefeed.plans.release import Remover
+from filefeed.plans.release import Remover, remove_unchanged
 from filefeed.routes import SUCCESS, failed, succeeded
 from filefeed.sinks.tables import Run
 from filefeed.sinks.zips import write_zips
-from filefeed.sources.folders import locate_feed_files, stat_files
+from filefeed.sources.folders import ATTRIBUTES, locate_feed_files, stat_files
 
+ZIP_RECORDS = f"feed string, path string, filename string, absolute_path string, {ATTRIBUTES}"
 _RELEASED = """
-    feed string, path string, filename string, mtime timestamp,
-    zip_name string, size bigint, crc32 bigint
+    feed string, path string, filename string, absolute_path string, mtime timestamp,
+    zip_name string, size bigint, crc32 bigint, md5 string
 """
+_VERSION = [*FILE_KEY, "mtime", "md5"]
 
 
 def bare_members(files: DataFrame, *kept: str) -> DataFrame:
     """Files as ZIP members under their names alone, whatever folder they are in."""
-    return files.select(*BUNDLE_KEY, *kept, F.col("filename").alias("entry_name"), "content")
+    entry_name = F.col("filename").alias("entry_name")
+    return files.select(*BUNDLE_KEY, *kept, entry_name, *payloads.held_by(files))
 
 
 def bundle_hour(
@@ -51,15 +57,21 @@ def bundle_hour(
     released = run.table("released", _RELEASED)
     earlier = released.loads()
     load = f"{run.name}-{len(earlier)}"
-    due = bundles.due_files(files, feeds, now)
+    due = bundles.due_files(files, feeds, now).withColumns(
+        {"absolute_path": optional_text(files, "absolute_path"), "md5": payloads.md5(files)}
+    )
+    this_hour = F.col("zip_name") == bundles.zip_name(bundles.previous_hour(now))
+    left_over = released.read([])
     if earlier:
+        # History meets only the due files' metadata, so that it costs their payloads no shuffle.
         done = released.read(earlier)
-        due = due.join(done.select(*BUNDLE_KEY).distinct(), BUNDLE_KEY, "left_anti")
-        due = due.join(done, [*FILE_KEY, "mtime"], "left_anti")
-    written = write_zips(bare_members(due, "path", "filename", "mtime"), output, BUNDLE_KEY)
-    released.append(written.archived().select(*released.schema.names), load)
+        left_over, _ = counted_side(done.join(due.select(*_VERSION), _VERSION, "left_semi"))
+        closed, _ = counted_side(done.where(this_hour).select("feed").distinct())
+        due = due.join(closed, "feed", "left_anti").join(left_over, _VERSION, "left_anti")
+    members = bare_members(due, "path", "filename", "absolute_path", "mtime", "md5")
+    written = write_zips(members, output, BUNDLE_KEY)
+    bundled = released.append(written.archived().select(*released.schema.names), load)
 
-    this_hour = F.col("zip_name") == bundles.zip_name(bundles.previous_hour(now))
     sources = released.read().where(this_hour)
     finished = sources.groupBy(*BUNDLE_KEY).agg(
         F.count("*").alias("files"),
@@ -72,7 +84,8 @@ def bundle_hour(
     receipts = run.table("hourly_receipts").append(outcomes, load)
     _pick_up_zips(run, succeeded(receipts), output, load)
     if remove:
-        remove(sources)
+        removals = remove_unchanged(bundled.unionByName(left_over), remove)
+        run.table("removals").append(removals, load)
     return receipts
 
 
@@ -86,7 +99,7 @@ def _pick_up_zips(run: Run, finished: DataFrame, output: str, load: str) -> None
 
 def backfill(run: Run, files: DataFrame, feeds: DataFrame, now: datetime, output: str) -> DataFrame:
     """Rebuild the ZIP of every feed and closed hour, and return the stored ``receipts``."""
-    closed = bundles.with_bundle_hour(files.where("content IS NOT NULL"), feeds).where(
+    closed = bundles.with_bundle_hour(files.where(payloads.is_present(files)), feeds).where(
         F.col("hour") < F.lit(start_of_hour(now))
     )
     members = bare_members(closed)
@@ -95,11 +108,11 @@ def backfill(run: Run, files: DataFrame, feeds: DataFrame, now: datetime, output
 
 def bundle_with_folders(run: Run, files: DataFrame, now: datetime, output: str) -> DataFrame:
     """Bundle closed hours by file time as ``FEED/path/filename``; returns the stored ``index``."""
-    members = files.where(bundles.is_closed(now) & F.isnotnull("content")).select(
+    members = files.where(bundles.is_closed(now) & payloads.is_present(files)).select(
         "feed",
         bundles.zip_name(F.date_trunc("hour", "mtime")).alias("zip_name"),
         feed_file_path().alias("entry_name"),
-        "content",
+        *payloads.held_by(files),
     )
     return run.once("index", lambda: write_zips(members, output, BUNDLE_KEY).read_index())
 
@@ -114,11 +127,12 @@ def rebundle_archives(run: Run, archives: DataFrame, output: str) -> DataFrame:
     )
 
     def write() -> DataFrame:
-        latest = last_by(reports, ["feed", "filename"], *ENTRY_ORDER)
+        turns = last_by(reports.drop(*payloads.COLUMNS), ["feed", "filename"], *ENTRY_ORDER)
+        latest = reports.join(counted_side(turns.select(*ENTRY_ORDER))[0], ENTRY_ORDER)
         written = write_zips(bare_members(latest, "pack_id"), output, BUNDLE_KEY)
         origins = written.members.groupBy(*BUNDLE_KEY).agg(
             F.count_distinct("pack_id").alias("archives")
         )
-        return written.receipts.join(origins, BUNDLE_KEY)
+        return written.receipts.join(origins, BUNDLE_KEY, "left")
 
     return run.once("receipts", write)

@@ -1,24 +1,26 @@
 """Stored tables that are kept current by merging in one UTC day at a time.
 
-A day is loaded once and then skipped, so pass only the rows of days that are complete.
+Beside each table lies a ledger of the rows that each day has brought. A load merges only the rows
+that its day's ledger lacks, so a day may come in parts, and again, in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.functions import names
 from filefeed.operators.manifests import FILE_KEY
 from filefeed.operators.reports import station_reports
-from filefeed.sinks.tables import KeyedTable
+from filefeed.scratch import materialize_counting
+from filefeed.sinks.tables import KeyedTable, Table
 
 _CATALOG = """
     feed string, path string, filename string, first_seen timestamp, last_seen timestamp,
-    sightings bigint, sized_at timestamp, size bigint, mtime timestamp
+    sightings bigint, sized_at timestamp, sized_by string, size bigint, mtime timestamp
 """
 _REPORT_KEY = ["feed", "station", "obs_time"]
 _CURRENT_REPORTS = """
@@ -28,22 +30,27 @@ _CURRENT_REPORTS = """
 
 
 def update_catalog(sightings: DataFrame, path: str) -> KeyedTable:
-    """Merge whole days of poll sightings into the catalog of all files ever listed.
+    """Merge poll sightings into the catalog of all files ever listed.
 
-    ``size`` and ``mtime`` come from the latest sighting that has a size, seen at ``sized_at``.
+    ``size`` and ``mtime`` come from the latest sighting that has a size: that by the poller
+    ``sized_by`` at ``sized_at``.
     """
+    sized = ["sized_at", "sized_by", "size", "mtime"]
+    recency = F.when(F.isnotnull("size"), F.struct(-F.unix_micros("sized_at"), "sized_by"))
+    latest = F.min_by(F.struct(*sized), recency)
     merged = [
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("sightings").alias("sightings"),
-        *_of_greatest("sized_at", "size", "mtime"),
+        *(latest[name].alias(name) for name in sized),
     ]
     catalog = KeyedTable(sightings.sparkSession, path, FILE_KEY, _CATALOG)
-    return _merge_days(catalog, sightings, "polled_at", _catalog_rows, merged)
+    identity = [*FILE_KEY, "sized_at", "sized_by"]
+    return _merge_days(catalog, _catalog_rows(sightings), "sized_at", identity, merged)
 
 
 def update_current_reports(files: DataFrame, path: str) -> KeyedTable:
-    """Merge whole days of arrivals into the table of each report's current version.
+    """Merge arrivals into the table of each report's current version.
 
     The greatest correction tag wins, then the latest arrival, so a late original undoes nothing.
     """
@@ -53,32 +60,22 @@ def update_current_reports(files: DataFrame, path: str) -> KeyedTable:
         F.bool_or("has_original").alias("has_original"),
     ]
     reports = KeyedTable(files.sparkSession, path, _REPORT_KEY, _CURRENT_REPORTS)
-    return _merge_days(reports, files, "arrived_at", _report_rows, merged)
+    return _merge_days(reports, _report_rows(files), "arrived_at", ["file_id"], merged)
 
 
 def _catalog_rows(sightings: DataFrame) -> DataFrame:
-    recency = F.when(F.isnotnull("size"), F.struct(-F.unix_micros("polled_at"), "poller"))
-    return (
-        sightings.select(*FILE_KEY, "poller", "polled_at", "size", "mtime")
-        .distinct()
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.min("polled_at").alias("first_seen"),
-            F.max("polled_at").alias("last_seen"),
-            F.count("*").alias("sightings"),
-            F.min_by(F.expr("struct(polled_at AS sized_at, size, mtime)"), recency).alias("last"),
-        )
-        .select(*FILE_KEY, "first_seen", "last_seen", "sightings", "last.*")
-    )
+    times = [F.col("polled_at").alias(name) for name in ("first_seen", "last_seen", "sized_at")]
+    poller, count = F.col("poller").alias("sized_by"), F.lit(1).alias("sightings")
+    return sightings.select(*FILE_KEY, *times, poller, count, "size", "mtime")
 
 
 def _report_rows(files: DataFrame) -> DataFrame:
-    return station_reports(files.where("content IS NOT NULL")).select(
+    return station_reports(files.where(payloads.is_present(files))).select(
         *_REPORT_KEY,
         F.upper(names.correction_tag("filename")).alias("tag"),
         "arrived_at",
         "file_id",
-        F.md5("content").alias("md5"),
+        payloads.md5(files),
         F.lit(1).alias("versions"),
         (~names.is_correction("filename")).alias("has_original"),
     )
@@ -91,16 +88,20 @@ def _of_greatest(*columns: str) -> list[Column]:
 
 
 def _merge_days(
-    table: KeyedTable,
-    rows: DataFrame,
-    time: str,
-    as_table_rows: Callable[[DataFrame], DataFrame],
-    merged: list[Column],
+    table: KeyedTable, rows: DataFrame, time: str, identity: list[str], merged: list[Column]
 ) -> KeyedTable:
-    """Upsert each day that is not loaded yet. Loads are named after their days, in any order."""
-    days = rows.select(F.to_date(time).cast("string")).distinct().collect()
-    for day in sorted({day for (day,) in days} - set(table.loads())):
+    """Merge each day's new rows. Its loads are named ``DAY``, then ``DAY.1`` and so on."""
+    ledger = Table(rows.sparkSession, f"{table.path}/_ledger", rows.schema)
+    for load in sorted(set(ledger.loads()) - set(table.loads())):
+        table.merge(ledger.read([load]), load, merged)
+    for (day,) in sorted(rows.select(F.to_date(time).cast("string")).distinct().collect()):
         start = F.lit(day).cast("timestamp")
         within_day = (F.col(time) >= start) & (F.col(time) < start + F.lit(timedelta(days=1)))
-        table.merge(as_table_rows(rows.where(within_day)), day, merged)
+        fresh, load = rows.where(within_day).dropDuplicates(identity), day
+        if parts := [part for part in ledger.loads() if part.startswith(day)]:
+            unseen = fresh.join(ledger.read(parts), identity, "left_anti")
+            (fresh, count), load = materialize_counting(unseen), f"{day}.{len(parts)}"
+            if not count:
+                continue
+        table.merge(ledger.append(fresh, load), load, merged)
     return table

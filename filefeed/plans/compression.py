@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.formats.codecs import WRITE_ONLY
-from filefeed.functions.columns import byte_length, total
+from filefeed.functions.columns import total
 from filefeed.operators.compression import compress_files, decompress_files
 from filefeed.routes import REFUSED, SUCCESS, failed
 from filefeed.settings import validate_feeds, with_settings
 from filefeed.sinks.tables import KeyedTable, Run
 
-_PACKED_COLUMNS = ["pack_id", "feed", "filename", "mime_type", "content"]
+_PACKED_COLUMNS = ["pack_id", "feed", "filename", "mime_type", *payloads.COLUMNS]
 
 
 def _with_codec(files: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -26,13 +27,15 @@ def _with_codec(files: DataFrame, feeds: DataFrame) -> DataFrame:
 def compress_by_feed(run: Run, files: DataFrame, feeds: DataFrame) -> DataFrame:
     """Compress every file of a known feed in that feed's codec."""
     validate_feeds(feeds.select("feed", "codec"))
-    packed = compress_files(_with_codec(files, feeds), F.col("codec"), F.col("update_filename"))
+    configured = _with_codec(files, feeds)
+    packed = compress_files(configured, F.col("codec"), F.col("update_filename"), run.spool)
     return run.store("records", packed, ["route"])
 
 
 def decompress_by_mime(run: Run, files: DataFrame) -> DataFrame:
     """Decompress each file as its MIME type says. Files of other types pass unchanged."""
-    return run.store("records", decompress_files(files, update_filename=True), ["route"])
+    plain = decompress_files(files, update_filename=True, spool=run.spool)
+    return run.store("records", plain, ["route"])
 
 
 def decompress_by_feed(run: Run, files: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -45,18 +48,20 @@ def decompress_by_feed(run: Run, files: DataFrame, feeds: DataFrame) -> DataFram
     is_refused = F.col("codec").isin(*WRITE_ONLY)
     refused_feeds = run.store("refused_feeds", feeds.where(is_refused).select("feed", "codec"))
     readable = _with_codec(files, feeds.where(~is_refused))
-    plain = decompress_files(readable, F.col("codec"), F.col("update_filename"))
+    plain = decompress_files(readable, F.col("codec"), F.col("update_filename"), run.spool)
     refused = with_settings(files, refused_feeds, "codec").withColumns(
-        {"route": F.lit(REFUSED), "size": byte_length("content")}
+        {"route": F.lit(REFUSED), "size": payloads.size(files)}
     )
     return run.store("records", plain, ["route"]).unionByName(refused, allowMissingColumns=True)
 
 
 def recompress(run: Run, files: DataFrame, codec: str = "gzip") -> DataFrame:
     """Bring files of mixed codecs to one, in one pass; returns volumes per incoming MIME type."""
-    incoming = files.selectExpr("*", "mime_type AS mime_in", "octet_length(content) AS bytes_in")
-    plain = decompress_files(incoming, update_filename=True).withColumn("crc32", F.crc32("content"))
-    records = run.store("records", compress_files(plain, codec, update_filename=True), ["route"])
+    incoming = files.withColumns({"mime_in": F.col("mime_type"), "bytes_in": payloads.size(files)})
+    plain = decompress_files(incoming, update_filename=True, spool=run.spool)
+    summed = plain.withColumn("crc32", payloads.crc32(plain))
+    packed = compress_files(summed, codec, update_filename=True, spool=run.spool)
+    records = run.store("records", packed, ["route"])
     went_through = F.col("route") == SUCCESS
     sums = {
         "bytes_in": "bytes_in",
@@ -86,22 +91,24 @@ class DecompressionLedger:
             run.spark,
             run.path("dead_letters"),
             ["pack_id"],
-            """pack_id bigint, feed string, filename string, mime_type string, content binary,
+            f"""pack_id bigint, feed string, filename string, mime_type string, {payloads.SCHEMA},
             error string, attempts int""",
         )
 
     def decompress(self, files: DataFrame) -> None:
         """The first attempt, by MIME type."""
         records = decompress_by_mime(self._run, files).withColumn("attempts", F.lit(1))
-        self.receipts.upsert(records.withColumn("md5", F.md5("content")), self._run.name)
+        self.receipts.upsert(records.withColumn("md5", payloads.md5(records)), self._run.name)
         self.dead_letters.upsert(failed(records), self._run.name)
 
     def replay(self, feeds: DataFrame) -> None:
         """Try each dead letter once more, in its feed's codec. Recovered files leave the table."""
         letters = self.dead_letters.read().where("attempts = 1").select(*_PACKED_COLUMNS)
         retryable = _with_codec(letters, feeds.where(~F.col("codec").isin(*WRITE_ONLY)))
-        plain = decompress_files(retryable, F.col("codec"), F.col("update_filename"))
+        plain = decompress_files(
+            retryable, F.col("codec"), F.col("update_filename"), self._run.spool
+        )
         records = self._run.store("replayed", plain, ["route"]).withColumn("attempts", F.lit(2))
         load = f"{self._run.name}-replay"
-        self.receipts.upsert(records.withColumn("md5", F.md5("content")), load)
+        self.receipts.upsert(records.withColumn("md5", payloads.md5(records)), load)
         self.dead_letters.upsert(records, load, drop_where=F.col("route") == SUCCESS)

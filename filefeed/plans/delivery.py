@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filefeed.functions.columns import byte_length, first_label, optional_text
+from filefeed import payloads
+from filefeed.functions.columns import first_label, optional_text
 from filefeed.functions.paths import file_uri
 from filefeed.functions.permissions import strict_mode
 from filefeed.functions.times import parse_file_time
 from filefeed.operators import delivery
 from filefeed.operators.delivery import REPLACED, WRITE_FAILED, WRITTEN
+from filefeed.operators.joins import counted_side
 from filefeed.operators.lineage import SEND, lineage_events
 from filefeed.operators.ordering import last_by
 from filefeed.operators.rowwise import spread
@@ -48,11 +51,11 @@ def put_files(
 ) -> DataFrame:
     """Write each file to ``destination/folder/filename``, as if one by one in ``order``.
 
-    The ``order`` columns must identify a row. Without a listing of ``existing`` entries, the
-    folders themselves are listed. ``metadata`` goes to ``write_files``.
+    The ``order`` columns must identify a row. ``existing`` lists entries to reckon with beside
+    those that the folders really hold. ``metadata`` goes to ``write_files``.
 
     The ``plan`` is stored before anything is written, so a restart does not take its own files for
-    conflicts. Returns the stored ``receipts``: the input without content, plus ``target``,
+    conflicts. Returns the stored ``receipts``: the input without payloads, plus ``target``,
     ``outcome``, ``route`` and ``error``. Each delivered file also gets a send event in ``events``.
     """
     if isinstance(on_conflict, str) and on_conflict not in CONFLICT_RULES:
@@ -60,12 +63,15 @@ def put_files(
     rules = {"on_conflict": F.lit(on_conflict), "create_dirs": F.lit(create_dirs)}
     if max_files is not None:
         rules["max_files"] = F.lit(max_files)
-    manifest = files.withColumns({**rules, "size": byte_length("content")}).drop("content")
+    manifest = files.withColumns({**rules, "size": payloads.size(files)}).drop(*payloads.COLUMNS)
     plan = run.once("plan", lambda: _plan(materialize(manifest), destination, existing, order))
 
-    # Earlier files for a target would only be overwritten, so their bytes are never moved.
+    # Earlier files for a target would only be overwritten, so they are left out with the failures.
+    # All others are written where they are read, unless those left out are too many to broadcast.
     standing = last_by(plan.where(is_delivered()).select("target", *order), ["target"], *order)
-    written = write_files(files.join(standing, list(order)), destination, **metadata)
+    left_out, _ = counted_side(plan.select(*order).join(standing, list(order), "left_anti"))
+    targeted = files.join(left_out, list(order), "left_anti").withColumn("target", _target())
+    written = write_files(targeted, destination, **metadata)
     write_errors = run.store(
         "write_errors",
         written.where("error IS NOT NULL").select("target", F.col("error").alias("write_error")),
@@ -91,7 +97,7 @@ def deliver_feed_files(
     wishes = [optional_text(files, name) for name in ("set_mtime", "set_permissions")]
     folder = delivery.wished_folder().alias("folder")
     addressed = files.select(
-        "file_id", "arrived_at", "feed", folder, "filename", "content", *wishes
+        "file_id", "arrived_at", "feed", folder, "filename", *payloads.held_by(files), *wishes
     )
     return put_files(
         run,
@@ -109,11 +115,18 @@ def deliver_feed_files(
 def _plan(
     manifest: DataFrame, destination: str, existing: DataFrame | None, order: Sequence[str]
 ) -> DataFrame:
-    if existing is None:
+    if existing is None or os.path.isdir(mounted_path(destination)):
         folders = manifest.select("folder").dropna().distinct()
-        existing = materialize(list_entries(spread(folders, "folder"), destination))
-    planned = delivery.plan_delivery(manifest, existing, order)
-    return planned.withColumn("target", F.concat("folder", F.lit("/"), "filename"))
+        listed = list_entries(spread(folders, "folder"), destination).drop("is_file")
+        if existing is not None:
+            both = listed.unionByName(existing).groupBy("folder", "filename")
+            listed = both.agg(F.bool_or("is_dir").alias("is_dir"))
+        existing = materialize(listed)
+    return delivery.plan_delivery(manifest, existing, order).withColumn("target", _target())
+
+
+def _target() -> Column:
+    return F.concat("folder", F.lit("/"), "filename")
 
 
 def _receipts(plan: DataFrame, write_errors: DataFrame) -> DataFrame:

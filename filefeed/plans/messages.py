@@ -8,13 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.analytics.topics import reconcile_announcements
 from filefeed.connectors.clients import Brokers
 from filefeed.operators import messages
 from filefeed.operators.messages import CORRECTION_TOPIC, MAIN_CLUSTER
+from filefeed.operators.rowwise import map_rows, spread
 from filefeed.routes import FAILURE, SUCCESS, succeeded
 from filefeed.settings import with_settings
 from filefeed.sinks.tables import Run
+from filefeed.spool import Payload
 
 
 def publish(run: Run, outbox: str, routed: DataFrame, brokers: Brokers) -> DataFrame:
@@ -30,7 +33,7 @@ def publish(run: Run, outbox: str, routed: DataFrame, brokers: Brokers) -> DataF
         sendable = succeeded(stored)
         batch = f"{run.name}-{uuid.uuid5(uuid.NAMESPACE_URL, run.path(outbox)).hex}"
         for (cluster,) in sendable.select("cluster_name").distinct().collect():
-            records = sendable.where(F.col("cluster_name") == cluster).selectExpr(
+            records = _with_values(sendable.where(F.col("cluster_name") == cluster)).selectExpr(
                 "topic", "msg_key AS key", "CAST(msg_value AS binary) AS value"
             )
             brokers.send(records, cluster, batch)
@@ -39,6 +42,19 @@ def publish(run: Run, outbox: str, routed: DataFrame, brokers: Brokers) -> DataF
     return stored
 
 
+def _with_values(sendable: DataFrame) -> DataFrame:
+    """Read spilled values in. Whether it takes a message of that size is for the broker to say."""
+    if not payloads.may_spill(sendable):
+        return sendable
+    loaded = map_rows(
+        spread(sendable.where("spilled IS NOT NULL")),
+        lambda spilled: (b"".join(Payload(spilled=spilled).pieces()),),
+        ["spilled"],
+        "msg_value binary",
+    )
+    return sendable.where("spilled IS NULL").unionByName(loaded)
+
+
 def announce_files(
     run: Run,
     files: DataFrame,

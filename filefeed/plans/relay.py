@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.connectors.clients import Brokers
 from filefeed.formats import tar
 from filefeed.functions import names
@@ -16,11 +18,12 @@ from filefeed.operators.archives import is_tar, untar_files
 from filefeed.operators.delivery import IGNORED
 from filefeed.operators.filters import accepted_files
 from filefeed.operators.joins import join_exceptions
+from filefeed.operators.messages import travels
 from filefeed.plans.archives import ENTRY_ORDER
 from filefeed.plans.compression import decompress_by_mime
 from filefeed.plans.delivery import deliver_feed_files, is_delivered, put_files
 from filefeed.plans.messages import announce_files, report_to_monitoring
-from filefeed.plans.release import Remover, release_sources
+from filefeed.plans.release import SOURCE, Remover, release_sources
 from filefeed.routes import FAILURE, SUCCESS, failed, succeeded
 from filefeed.settings import validate_feeds, with_settings
 from filefeed.sinks.tables import Run
@@ -29,6 +32,15 @@ from filefeed.storage import mounted_path
 _WHOLE_FILE = -1
 
 
+class Relayed(NamedTuple):
+    """The stored tables that say what became of some picked files."""
+
+    receipts: DataFrame
+    announcements: DataFrame
+    status_records: DataFrame
+    released: DataFrame
+
+
 def run_feeds(
     run: Run,
     files: DataFrame,
@@ -52,15 +64,11 @@ def run_feeds(
     dealt_with = succeeded(run.earlier("receipts", "file_id bigint, route string"))
     waiting = files.join(dealt_with, "file_id", "left_anti")
     picked = accepted_files(waiting, feeds, now)
-    receipts = deliver_and_announce(run, picked, feeds, destination, brokers, now, target_entries)
-
-    handled = with_settings(succeeded(receipts), feeds.where("NOT keep_source"))
-    sources = files.select("file_id", "feed", "absolute_path", "filename", "mtime", "size")
-    released = release_sources(run, sources.join(handled, "file_id", "left_semi"), remove)
-    return run.store("accounts", _accounts(feeds, waiting, receipts, released))
+    done = relay_picked(run, picked, feeds, destination, brokers, now, target_entries, remove)
+    return run.store("accounts", _accounts(feeds, waiting, done.receipts, done.released))
 
 
-def deliver_and_announce(
+def relay_picked(
     run: Run,
     files: DataFrame,
     feeds: DataFrame,
@@ -68,23 +76,30 @@ def deliver_and_announce(
     brokers: Brokers,
     now: datetime,
     target_entries: DataFrame | None = None,
-) -> DataFrame:
-    """Deliver files, then send a message and a status record for each that was put in place.
+    remove: Remover | None = None,
+) -> Relayed:
+    """Deliver files, announce and report each that was put in place, and release the sources.
 
     Each stage starts from what the one before has stored, so a message never precedes its file, and
-    it points at the delivered copy. Failed files go to ``dead_letters``. Returns the receipts.
+    it points at the delivered copy. Failed files go to ``dead_letters``.
     """
     receipts = deliver_feed_files(run, files, feeds, destination, target_entries)
     folder = F.concat(F.lit(f"{mounted_path(destination)}/"), "folder", F.lit("/"))
     delivered = receipts.where(is_delivered()).select(
         "file_id", "feed", "filename", "size", "arrived_at", folder.alias("absolute_path")
     )
-    with_content = delivered.join(files.select("file_id", "content"), "file_id")
-    announce_files(run, with_content, feeds, brokers, now)
-    report_to_monitoring(run, delivered, feeds, brokers, now)
+    travelling = with_settings(files, feeds, "structured").where(travels())
+    values = travelling.select("file_id", *payloads.held_by(files))
+    filled = delivered.join(values, "file_id", "left")
+    announcements = announce_files(run, filled, feeds, brokers, now)
+    status_records = report_to_monitoring(run, delivered, feeds, brokers, now)
     reasons = failed(receipts).select("file_id", "outcome", "error")
     run.store("dead_letters", join_exceptions(files.drop("error"), reasons, "file_id"))
-    return receipts
+
+    handled = with_settings(succeeded(receipts), feeds.where("NOT keep_source"))
+    sources = files.withColumn("md5", payloads.md5(files)).select("file_id", "feed", *SOURCE)
+    released = release_sources(run, sources.join(handled, "file_id", "left_semi"), remove)
+    return Relayed(receipts, announcements, status_records, released)
 
 
 def _accounts(
@@ -115,8 +130,8 @@ def unpack_and_deliver(run: Run, packed: DataFrame, destination: str) -> DataFra
     ``step``. Returns the delivery receipts, plus an ``unreadable`` row for each such input.
     """
     plain = decompress_by_mime(run.step("decompression"), packed)
-    sound = succeeded(plain).select("pack_id", "feed", "filename", "mtime", "content")
-    entries = run.store("entries", untar_files(sound.where(is_tar())), ["route"])
+    sound = succeeded(plain).select("pack_id", "feed", "filename", "mtime", *payloads.COLUMNS)
+    entries = run.store("entries", untar_files(sound.where(is_tar()), run.spool), ["route"])
 
     def reasons(rows: DataFrame, step: str) -> DataFrame:
         return failed(rows).select("pack_id", F.lit(step).alias("step"), "error")
@@ -130,7 +145,7 @@ def unpack_and_deliver(run: Run, packed: DataFrame, destination: str) -> DataFra
     tagged = (
         whole.unionByName(members.select(*whole.columns))
         .withColumn("name_time", names.filename_time("filename"))
-        .withColumns({"folder": F.concat_ws("/", "feed", day), "md5": F.md5("content")})
+        .withColumns({"folder": F.concat_ws("/", "feed", day), "md5": payloads.md5(whole)})
     )
     unreadable = quarantine.select(
         "pack_id",

@@ -67,8 +67,13 @@ def plan_mirror(run: Run, entries: DataFrame, files: DataFrame) -> DataFrame:
 def mirror_sites(
     run: Run, client: SiteClient, entries: DataFrame, files: DataFrame, sites: DataFrame
 ) -> DataFrame:
-    """Plan a mirror and fetch its list. Each entry's id serves as its request's."""
+    """Plan a mirror and fetch its list into ``records``.
+
+    Each version of a file is fetched until it has come once. A change of size or time is a new one.
+    """
     plan_mirror(run, entries, files)
-    wanted = run.table("fetch_list").read([run.name]).withColumnRenamed("entry_id", "request_id")
     logins = broadcast_if_small(sites.select(*LOGIN))
-    return fetch_requested(run, client, wanted.join(logins, "host", "left"), sites)
+    wanted = run.table("fetch_list").read([run.name]).join(logins, "host", "left")
+    return call_unless_settled(
+        run, "records", wanted, "version_id", lambda pending: fetch_files(client, pending, sites)
+    )

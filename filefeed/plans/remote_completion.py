@@ -10,7 +10,6 @@ from filefeed.functions import paths
 from filefeed.functions.columns import first_label, matches_whole
 from filefeed.operators.joins import join_summary
 from filefeed.operators.ordering import first_by
-from filefeed.plans.release import Remover, release_sources
 from filefeed.routes import succeeded
 from filefeed.sinks.tables import Run
 
@@ -20,42 +19,50 @@ _ENTRY_KEY = ["host", "remote_path"]
 
 
 def complete_sources(
-    run: Run,
-    client: SiteClient,
-    fetched: DataFrame,
-    entries: DataFrame,
-    remove: Remover | None = None,
+    run: Run, client: SiteClient, fetched: DataFrame, entries: DataFrame | None = None
 ) -> DataFrame:
-    """Keep, move or release the original of each stored, successful fetch; returns ``completions``.
+    """Keep, move or delete the original of each stored, successful fetch; returns ``completions``.
 
-    The first request that wants a file moved or deleted decides. A move never overwrites: if the
-    path is taken, or wanted for an entry with a lower id, the move is ``blocked`` with a warning.
-    Originals to delete go into ``released``, and ``listing`` is ``entries`` as they are afterwards.
+    The first request that wants a file moved or deleted decides, and either counts only once the
+    client has confirmed it. Otherwise the file is ``blocked`` with a warning. So is a move to a
+    path that is taken, or wanted for an entry with a lower id. ``listing`` is ``entries`` as they
+    are afterwards; without them, the folders concerned are listed.
     """
-    plan = run.store("plan", _plan_completions(succeeded(fetched), entries))
+    wishes = _wishes(succeeded(fetched))
+    if entries is None:
+        entries = run.once("entries", lambda: _entries_around(client, wishes))
+    plan = run.store("plan", _plan_completions(wishes, entries))
     is_move = (F.col("action") == MOVED) & F.isnull("warning")
-    tried = client.move(plan.where(is_move).drop("warning")).withColumnRenamed("error", "warning")
+    is_deletion = F.col("action") == DELETED
+    moved, deleted = (plan.where(wish).drop("warning") for wish in (is_move, is_deletion))
+    tried = client.move(moved).unionByName(client.delete(deleted))
     action = F.when(F.isnotnull("warning"), BLOCKED).otherwise(F.col("action"))
-    final_path = F.when(is_move, F.col("final_path")).when(
-        F.col("action") != DELETED, F.col("remote_path")
-    )
+    final_path = F.when(is_move, F.col("final_path")).when(~is_deletion, F.col("remote_path"))
     completions = run.store(
         "completions",
-        tried.unionByName(plan.where(~is_move))
+        tried.withColumnRenamed("error", "warning")
+        .unionByName(plan.where(~is_move & ~is_deletion))
         .withColumn("action", action)
         .withColumn("final_path", final_path),
     )
-    deleted = completions.where(F.col("action") == DELETED)
-    release_sources(run, deleted.select("entry_id", *LOGIN, "remote_path"), remove)
     run.store("listing", _listing_after(entries, completions))
     return completions
 
 
+def _entries_around(client: SiteClient, wishes: DataFrame) -> DataFrame:
+    """The entries of the folders that the originals lie in, or are to go to."""
+    places = wishes.select(*LOGIN, F.explode(F.array("remote_path", "final_path")).alias("path"))
+    folders = places.select(*LOGIN, paths.folder_of("path").alias("folder")).dropna().distinct()
+    listed = client.entries(folders).dropDuplicates(["host", "folder", "name"])
+    entries = listed.drop("port", "login").withColumnRenamed("folder", "parent")
+    return entries.withColumn("entry_id", F.xxhash64("host", "parent", "name"))
+
+
 def _with_entry_path(entries: DataFrame) -> DataFrame:
     return entries.withColumn("remote_path", F.concat("parent", "name"))
 
 
-def _plan_completions(fetched: DataFrame, entries: DataFrame) -> DataFrame:
+def _wishes(fetched: DataFrame) -> DataFrame:
     wish = first_label(
         {
             DELETED: matches_whole("completion", "(?i)delete"),
@@ -64,15 +71,19 @@ def _plan_completions(fetched: DataFrame, entries: DataFrame) -> DataFrame:
         KEPT,
     )
     folder = paths.with_last_slash(paths.resolve_path("home_dir", "move_to", backslashes=True))
-    wishes = fetched.select(
+    return fetched.select(
         *LOGIN,
         "home_dir",
         "remote_path",
+        "version",
         "requested_at",
         "request_id",
         wish.alias("action"),
         F.when(wish == MOVED, F.concat(folder, paths.base_name("remote_path"))).alias("final_path"),
     )
+
+
+def _plan_completions(wishes: DataFrame, entries: DataFrame) -> DataFrame:
     listed = _with_entry_path(entries).select(*_ENTRY_KEY, "entry_id")
     decided = first_by(
         wishes, _ENTRY_KEY, F.col("action") == KEPT, "requested_at", "request_id"

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.connectors.clients import LOGIN, SiteClient
 from filefeed.functions import paths
 from filefeed.functions.columns import first_label
 from filefeed.functions.permissions import rwx_to_mode
 from filefeed.functions.times import STAMP, file_time_text
-from filefeed.operators.joins import join_summary
+from filefeed.operators.joins import counted_side, join_summary
 from filefeed.operators.ordering import last_by
 from filefeed.plans.remote import reachable_sites
 from filefeed.settings import broadcast_if_small, with_settings
@@ -34,10 +35,9 @@ def upload_feed_files(
     )
     survivors = last_by(plan.where("remote_path IS NOT NULL"), _ENTRY_KEY, "arrived_at", "file_id")
     mode = F.nullif(rwx_to_mode("set_permissions"), F.lit(-1)).bitwiseAND(0o777)
-    payloads = files.select("file_id", "content", "mtime", mode.alias("mode")).join(
-        survivors.select("file_id", *LOGIN, "remote_path"), "file_id"
-    )
-    transfers = run.store("transfers", client.upload(payloads)).select(
+    places, _ = counted_side(survivors.select("file_id", *LOGIN, "remote_path"))
+    sources = files.select("file_id", *payloads.held_by(files), "mtime", mode.alias("mode"))
+    transfers = run.store("transfers", client.upload(sources.join(places, "file_id"))).select(
         *_ENTRY_KEY, F.col("file_id").alias("survivor"), "error", "warning"
     )
     receipts = plan.join(transfers, _ENTRY_KEY, "left").withColumns(
@@ -65,7 +65,7 @@ def _plan_uploads(
         },
         UPLOADED,
     )
-    unreadable = F.isnull("content") | ~paths.is_plain_name("filename")
+    unreadable = ~payloads.is_present(files) | ~paths.is_plain_name("filename")
     hosts = feeds.withColumnRenamed("upload_host", "host").where("host IS NOT NULL")
     checked = files.withColumn("unreadable", unreadable)
     addressed = with_settings(checked, hosts, "host", "create_dirs").join(

@@ -8,16 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filefeed.functions.columns import first_label
+from filefeed import payloads
+from filefeed.functions.columns import byte_length, first_label
 from filefeed.functions.paths import is_plain_name
 from filefeed.operators import chunks as chunking
 from filefeed.operators.joins import join_exceptions
 from filefeed.operators.ordering import last_by
-from filefeed.operators.rowwise import map_rows, spread
+from filefeed.operators.rowwise import expand_rows, spread
 from filefeed.routes import failed, route_of
-from filefeed.scratch import materialize
-from filefeed.sinks.drafts import PartWriter
+from filefeed.scratch import materialize, materialize_counting
+from filefeed.sinks.drafts import PartWriter, path_below
+from filefeed.sinks.files import write_files
 from filefeed.sinks.tables import Run
+from filefeed.sources.chunks import read_chunks
+from filefeed.spool import Measure
 from filefeed.storage import mounted_path
 
 
@@ -26,11 +30,16 @@ def send_uploads(
 ) -> DataFrame:
     """Store each file's chunks in ``carrier``, as ``receive_uploads`` reads them, and return them.
 
-    Files without content are listed in ``unreadable``.
+    Files that could not be read are listed in ``unreadable``. A ``folder`` column travels along.
     """
-    run.store("unreadable", files.where("content IS NULL").select("file_id", "filename"))
-    transfers = files.select(F.col("file_id").alias("transfer_id"), "filename", "content")
-    chunks = chunking.split_chunks(transfers, parts, chunk_size)
+    run.store("unreadable", files.where(~payloads.is_present(files)).select("file_id", "filename"))
+    name = ["folder", "filename"] if "folder" in files.columns else ["filename"]
+    transfer = [F.col("file_id").alias("transfer_id"), *name]
+    chunks = chunking.split_chunks(files.select(*transfer, "content"), parts, chunk_size)
+    if payloads.may_spill(files):
+        spilled = files.where("spilled IS NOT NULL")
+        large = spilled.select(*transfer, "spilled.location", "spilled.size")
+        chunks = chunks.unionByName(read_chunks(large, parts, chunk_size))
     return run.store("carrier", chunks.withColumn("received_at", F.lit(now)))
 
 
@@ -39,8 +48,9 @@ def receive_uploads(
 ) -> DataFrame:
     """Assemble complete transfers into files in ``folder``, and return the stored ``receipts``.
 
-    Of transfers with one name, the one heard from last is ``stored``. The chunks of failed
-    transfers go to ``quarantine`` with the reason.
+    Chunks that name a ``folder`` of their own go to that subfolder. Of transfers with one path, the
+    one heard from last is ``stored``. The chunks of failed transfers go to ``quarantine`` with the
+    reason.
     """
     receipts = run.once("receipts", lambda: _assemble(chunks, mounted_path(folder), block_bytes))
     reasons = failed(receipts).select("transfer_id", "error")
@@ -56,20 +66,33 @@ def _assemble(chunks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
             "the name is not a plain file name": ~is_plain_name("filename"),
         }
     )
-    transfers = materialize(chunking.transfer_progress(chunks).withColumn("error", error))
-    sound = transfers.where("error IS NULL")
-    standing = last_by(sound, ["filename"], "last_at", "transfer_id")
+    progress = chunking.transfer_progress(chunking.chunk_spans(chunks))
+    transfers = materialize(progress.withColumn("error", error))
+    target = F.concat_ws("/", "folder", "filename")
+    sound = transfers.where("error IS NULL").withColumn("target", target)
+    standing = last_by(sound, ["target"], "last_at", "transfer_id")
     wanted = sound.select("transfer_id", "total_size").join(
-        standing.select("transfer_id", "filename"), "transfer_id", "left"
+        standing.select("transfer_id", "target"), "transfer_id", "left"
     )
-    blocks = materialize(chunking.reassemble_chunks(chunks, wanted, block_bytes))
-    published = _write_blocks(blocks.where("filename IS NOT NULL"), folder)
+    stands, is_whole = F.isnotnull("target"), byte_length("payload") == F.col("total_size")
+    assembled = chunking.reassemble_chunks(chunks, wanted, block_bytes)
+    blocks, any_large = materialize_counting(assembled, stands & ~is_whole)
+
+    whole = blocks.where(stands & is_whole).selectExpr(
+        "transfer_id", "target", "payload AS content", "md5(payload) AS md5"
+    )
+    written = write_files(whole, folder).select("transfer_id", "md5", "error")
+    if any_large:
+        written = written.unionByName(_write_blocks(blocks.where(stands & ~is_whole), folder))
+    outcomes = written.selectExpr(
+        "transfer_id", "md5", "error AS write_error", "error IS NULL AS stored"
+    ).unionByName(chunking.file_digests(blocks.where(~stands)), allowMissingColumns=True)
     return (
-        transfers.join(chunking.file_digests(blocks), "transfer_id", "left")
-        .join(published, "transfer_id", "left")
+        transfers.join(outcomes, "transfer_id", "left")
         .withColumn("error", F.coalesce("error", "write_error"))
         .select(
             "transfer_id",
+            "folder",
             "filename",
             "total_size",
             route_of().alias("route"),
@@ -81,27 +104,24 @@ def _assemble(chunks: DataFrame, folder: str, block_bytes: int) -> DataFrame:
 
 
 def _write_blocks(blocks: DataFrame, folder: str) -> DataFrame:
-    """Write all blocks side by side, then give each file its name."""
-    writer = partial(PartWriter, folder)
-    written = map_rows(
-        blocks,
-        lambda parts, *block: (parts.write(*block),),
-        ["filename", "start_pos", "payload"],
-        "write_error string",
-        drop=["payload"],
-        resource=writer,
-    )
-    drafts = materialize(
-        written.groupBy("transfer_id", "filename", "total_size").agg(
-            F.min("write_error").alias("write_error")
-        )
-    )
-    published = map_rows(
-        spread(drafts, "filename"),
-        lambda parts, error, *draft: (error or parts.publish(*draft),),
-        ["write_error", "filename", "total_size"],
-        "write_error string",
-        drop=["filename", "total_size"],
-        resource=writer,
+    """Write the blocks of large files side by side. Each file's ``md5`` is read back from it."""
+    step = partial(
+        expand_rows, outputs="md5 string, error string", resource=partial(PartWriter, folder)
     )
-    return materialize(published.withColumn("stored", F.isnull("write_error")))
+    draft = ["target", "total_size"]
+
+    def begin(parts: PartWriter, target: str, size: int) -> list[tuple]:
+        return [(None, parts.begin(target, size))]
+
+    def write(parts: PartWriter, *block) -> list[tuple]:
+        parts.write(*block)
+        return []
+
+    def publish(parts: PartWriter, error: str | None, target: str, size: int) -> list[tuple]:
+        error = error or parts.publish(target, size)
+        return [(None if error else Measure.of_file(path_below(folder, target)).md5, error)]
+
+    drafts = materialize(step(blocks.select("transfer_id", *draft).distinct(), begin, draft))
+    writable = blocks.join(drafts.where("error IS NULL"), "transfer_id", "left_semi")
+    materialize(step(writable, write, [*draft, "start_pos", "payload"]))
+    return step(spread(drafts, "target"), publish, ["error", *draft], drop=draft)

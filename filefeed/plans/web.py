@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.connectors.clients import HttpClient
 from filefeed.functions import web
 from filefeed.functions.columns import first_label, matches_whole
@@ -77,22 +78,27 @@ def post_files(run: Run, client: HttpClient, files: DataFrame, field: str = "fil
     """
 
     def post(pending: DataFrame) -> DataFrame:
+        # No file can hold its own digest, which makes that a safe boundary.
+        readable = pending.where(payloads.is_present(pending))
+        body = web.multipart_body(field, "filename", F.coalesce("content", F.lit(b"")), "boundary")
+        file_end = F.octet_length("entity") - web.multipart_tail_length("boundary")
         uploads = (
-            pending.where("content IS NOT NULL")
-            .withColumn("boundary", web.multipart_boundary("content"))
-            .select(
-                "file_id",
-                "url",
-                F.lit("POST").alias("method"),
-                F.concat(F.lit(web.MULTIPART_TYPE), "boundary").alias("content_type"),
-                web.multipart_body(field, "filename", "content", "boundary").alias("entity"),
+            readable.withColumn("boundary", payloads.sha256(pending))
+            .withColumns(
+                {
+                    "method": F.lit("POST"),
+                    "content_type": F.concat(F.lit(web.MULTIPART_TYPE), "boundary"),
+                    "entity": body,
+                }
             )
+            .withColumn("spilled_at", file_end)
+            .drop("content")
         )
         route = first_label({SUCCESS: _is_accepted(), COMMS_FAILURE: F.isnull("status")}, FAILURE)
         posted = client.send(uploads).select(
             "file_id", "url", "status", "reply", "error", route.alias("route")
         )
-        unreadable = pending.where("content IS NULL").select(
+        unreadable = pending.where(~payloads.is_present(pending)).select(
             "file_id",
             "url",
             F.lit("the file could not be read").alias("error"),
@@ -100,4 +106,5 @@ def post_files(run: Run, client: HttpClient, files: DataFrame, field: str = "fil
         )
         return posted.unionByName(unreadable, allowMissingColumns=True)
 
-    return call_unless_settled(run, "receipts", files, "file_id", post)
+    needed = files.select("file_id", "url", "filename", *payloads.held_by(files))
+    return call_unless_settled(run, "receipts", needed, "file_id", post)

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filefeed import payloads
 from filefeed.operators.archives import is_sidecar
 from filefeed.plans import archives
-from filefeed.queries.common import content_md5, new_run
-from filefeed.sources.tables import read_table
+from filefeed.queries.common import new_run, read_table
 
 
 def untar_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each entry of each sound tar archive. The bytes stay in a stored table."""
     packed = read_table(spark, data_dir, "packed_files")
     entries = archives.store_entries(new_run(spark, "untar"), packed).where("entry_no IS NOT NULL")
-    return entries.select(
-        "pack_id", "entry_no", "name", "kind", "size", content_md5(), is_sidecar().alias("sidecar")
-    )
+    facts = ["pack_id", "entry_no", "name", "kind", "size"]
+    return entries.select(*facts, payloads.md5(entries), is_sidecar().alias("sidecar"))
 
 
 def extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +36,4 @@ def unpack_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack archives within archives and compressed members, and list the final items."""
     packed = read_table(spark, data_dir, "packed_files")
     items = archives.store_final_items(new_run(spark, "unpacking"), packed)
-    return items.select("pack_id", "trail", "name", "depth", "status", "size", content_md5())
+    return items.select("pack_id", "trail", "name", "depth", "status", "size", payloads.md5(items))

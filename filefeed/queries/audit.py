@@ -8,10 +8,9 @@ from filefeed.analytics import flows
 from filefeed.functions.times import start_of_hour
 from filefeed.plans.audit import audit_decompression, audit_fetch
 from filefeed.queries import sql_parts as sql
-from filefeed.queries.common import NOW, START, new_run
+from filefeed.queries.common import NOW, START, new_run, read_table, read_tables
 from filefeed.queries.remote import snapshot_client
 from filefeed.sinks.arrival_log import append_arrivals, read_arrivals
-from filefeed.sources.tables import read_table, read_tables
 
 
 def lineage_events(spark: SparkSession, data_dir: str) -> DataFrame:

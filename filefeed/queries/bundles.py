@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from filefeed.operators import bundles as selection
 from filefeed.plans import bundles
 from filefeed.queries import sql_parts as sql
-from filefeed.queries.common import NOW, new_run
-from filefeed.sources.tables import read_table, read_tables
+from filefeed.queries.common import NOW, new_run, read_table, read_tables
 
 _RECEIPT = ["feed", "zip_name", "files", "content_bytes", "crc_sum", "route"]
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from filefeed.scratch import scratch_path, unique_path
+from filefeed.session import prepare
 from filefeed.sinks.tables import Run
+from filefeed.sources import tables
 from filefeed.storage import qualified
 
 # The tables are a snapshot taken at NOW, of activity since START. The jobs take both as arguments.
@@ -18,12 +19,21 @@ NOW = datetime(2024, 3, 2, 1, 30, tzinfo=UTC)
 OUTPUT_SETTING = "spark.filefeed.outputDir"
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A query is an entry point, so reading its input prepares the session."""
+    return tables.read_table(prepare(spark), data_dir, name)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+    return tables.stream_table(prepare(spark), data_dir, name, bounded)
+
+
 def new_run(spark: SparkSession, label: str) -> Run:
-    """A run in a new folder below ``spark.filefeed.outputDir``, or else the checkpoint folder."""
+    """A run in a new folder below ``spark.filefeed.outputDir``, or else in scratch."""
     parent = spark.conf.get(OUTPUT_SETTING, None)
     folder = unique_path(qualified(spark, parent), label) if parent else scratch_path(spark, label)
     return Run(spark, folder)
-
-
-def content_md5() -> Column:
-    return F.md5("content").alias("md5")

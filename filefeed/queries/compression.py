@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.plans import compression
-from filefeed.queries.common import content_md5, new_run
-from filefeed.sources.tables import read_table, read_tables
+from filefeed.queries.common import new_run, read_table, read_tables
 
 
 def compress_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress and store each file in its feed's codec. ``md5`` is that of the plain bytes."""
     files, feeds = read_tables(spark, data_dir, "feed_files", "feeds")
-    plain = files.select("file_id", "feed", "path", "filename", "mtime", "content", content_md5())
+    plain = files.select(
+        "file_id", "feed", "path", "filename", "mtime", "content", payloads.md5(files)
+    )
     run = new_run(spark, "compression")
     return compression.compress_by_feed(run, plain, feeds).select(
         "file_id",
@@ -31,14 +33,17 @@ def decompress_by_mime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decompress and store each packed file as its MIME type says, setting bad ones aside."""
     packed = read_table(spark, data_dir, "packed_files")
     records = compression.decompress_by_mime(new_run(spark, "decompression"), packed)
-    return records.select("pack_id", "route", "filename", "mime_type", "size", content_md5())
+    return records.select(
+        "pack_id", "route", "filename", "mime_type", "size", payloads.md5(records)
+    )
 
 
 def decompress_fixed_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decompress and store each packed file in its feed's codec, setting bad ones aside."""
     packed, feeds = read_tables(spark, data_dir, "packed_files", "feeds")
-    return compression.decompress_by_feed(new_run(spark, "decompression"), packed, feeds).select(
-        "pack_id", "codec", "route", "filename", "mime_type", "size", content_md5()
+    records = compression.decompress_by_feed(new_run(spark, "decompression"), packed, feeds)
+    return records.select(
+        "pack_id", "codec", "route", "filename", "mime_type", "size", payloads.md5(records)
     )
 
 

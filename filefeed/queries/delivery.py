@@ -11,9 +11,8 @@ from filefeed.functions.paths import feed_file_path
 from filefeed.plans import relay
 from filefeed.plans.delivery import deliver_feed_files, wished_metadata
 from filefeed.queries import sql_parts as sql
-from filefeed.queries.common import NOW, new_run
+from filefeed.queries.common import NOW, new_run, read_table, read_tables
 from filefeed.sinks.files import write_files
-from filefeed.sources.tables import read_table, read_tables
 
 # Given a table of files called ``incoming``, the outcome of delivering each.
 _OUTCOMES_SQL = f"""
@@ -61,19 +60,23 @@ FROM outcomes
 
 
 def folder_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which folders with a quota are full, or will be once the waiting files are delivered."""
+    """Which folders with a quota would turn waiting files away, how many, and why."""
     tables = read_tables(spark, data_dir, "feed_files", "target_entries", "feeds")
     return destinations.folder_headroom(*tables)
 
 
 FOLDER_HEADROOM_SQL = f"""
-SELECT feed, target_dir, max_files, count(is_dir) AS holds, count(*) - holds AS waiting,
-    CASE WHEN holds >= max_files THEN 'full' WHEN count(*) > max_files THEN 'overflowing'
-        ELSE 'ok' END AS status
-FROM (SELECT DISTINCT feed, target_dir, filename AS name FROM feed_files WHERE NOT {sql.BAD_TARGET})
-FULL JOIN target_entries USING (feed, target_dir, name)
+WITH incoming AS (FROM feed_files), {_OUTCOMES_SQL}
+SELECT feed, target_dir, max_files, count(*) - count(outcome) AS holds, count(outcome) AS waiting,
+    count(*) FILTER (outcome IN ('full', 'no_folder')) AS turned_away,
+    CASE WHEN turned_away = 0 THEN 'ok' WHEN holds = 0 AND NOT create_dirs THEN 'no_folder'
+        WHEN holds >= max_files THEN 'full' ELSE 'overflowing' END AS status
+FROM (
+    SELECT feed, target_dir, outcome FROM outcomes WHERE outcome <> 'invalid'
+    UNION ALL SELECT feed, target_dir, NULL FROM target_entries
+)
 JOIN feeds USING (feed)
-WHERE max_files IS NOT NULL GROUP BY feed, target_dir, max_files
+WHERE max_files IS NOT NULL GROUP BY feed, target_dir, max_files, create_dirs
 """
 
 

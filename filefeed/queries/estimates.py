@@ -12,8 +12,7 @@ from filefeed.analytics.membership import NameMemory
 from filefeed.functions.paths import file_uri
 from filefeed.operators.lineage import RECEIVE, of_kind
 from filefeed.plans import learning
-from filefeed.queries.common import START, new_run
-from filefeed.sources.tables import read_table, read_tables
+from filefeed.queries.common import START, new_run, read_table, read_tables
 
 _TRAINING_DAYS = 3
 

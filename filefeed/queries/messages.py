@@ -13,9 +13,8 @@ from filefeed.functions.messages import size_label
 from filefeed.operators import messages
 from filefeed.plans import messages as publishing
 from filefeed.queries import sql_parts as sql
-from filefeed.queries.common import NOW, new_run
+from filefeed.queries.common import NOW, new_run, read_table, read_tables
 from filefeed.settings import with_settings
-from filefeed.sources.tables import read_table, read_tables
 
 _SHARED_MEMBERS_SQL = f"""
     'FileName', filename, 'NasPath', {sql.NAS_PATH}, 'TYPE', topic, 'Lenth', length_text,

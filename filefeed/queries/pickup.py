@@ -11,8 +11,7 @@ from filefeed.analytics import listings
 from filefeed.operators import filters, manifests
 from filefeed.plans.catalogs import update_catalog
 from filefeed.queries import sql_parts as sql
-from filefeed.queries.common import NOW, new_run
-from filefeed.sources.tables import read_table, read_tables
+from filefeed.queries.common import NOW, new_run, read_table, read_tables
 
 
 def pickup_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

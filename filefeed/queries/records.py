@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from filefeed.functions import attributes, names, paths, permissions
 from filefeed.plans.ingest import sort_by_route
 from filefeed.queries import sql_parts as sql
-from filefeed.queries.common import new_run
-from filefeed.sources.tables import read_table, read_tables
+from filefeed.queries.common import new_run, read_table, read_tables
 
 
 def tag_file_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filefeed import payloads
 from filefeed.analytics.listings import folder_usage
-from filefeed.connectors.snapshot import SnapshotSites
+from filefeed.connectors.snapshot import SnapshotSites, accepting_endpoint
 from filefeed.operators.manifests import lookup_files
 from filefeed.plans import remote, remote_completion, remote_upload
+from filefeed.plans.forwarding import forward_files
 from filefeed.queries import sql_parts as sql
-from filefeed.queries.common import content_md5, new_run
+from filefeed.queries.common import new_run, read_table, read_tables
 from filefeed.settings import broadcast_if_small
 from filefeed.sources.remote import ListOptions, with_remote_path
-from filefeed.sources.tables import read_table, read_tables
 
 _FETCHES_SQL = """(
     SELECT r.*, s.home_dir, e.entry_id, e.parent, e.name, e.content,
@@ -95,7 +96,9 @@ def ftp_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     client, sites = snapshot_client(spark, data_dir)
     requests = read_table(spark, data_dir, "fetch_requests")
     records = remote.fetch_requested(new_run(spark, "fetching"), client, requests, sites)
-    return records.select("request_id", "route", "path", "filename", "size", content_md5(), "uri")
+    return records.select(
+        "request_id", "route", "path", "filename", "size", payloads.md5(records), "uri"
+    )
 
 
 FTP_FETCH_SQL = f"""
@@ -144,6 +147,15 @@ FROM settled
 """
 
 
+def forward_remote_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch requested files, post them on, finish their originals, and account for each site."""
+    client, sites = snapshot_client(spark, data_dir)
+    requests, entries = read_tables(spark, data_dir, "fetch_requests", "remote_entries")
+    run, url = new_run(spark, "forwarding"), "http://endpoint.example/upload"
+    endpoint = accepting_endpoint(spark, url)
+    return forward_files(run, client, endpoint, url, requests, sites, entries.drop("content"))
+
+
 def ftp_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload each feed's files to its site, with a folder per host in place of the servers."""
     files, feeds = read_tables(spark, data_dir, "feed_files", "feeds")
@@ -204,7 +216,8 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY entry_id) = 1
 def mirror_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each remote file has a current local copy. The others are stored as a fetch list."""
     entries, files = read_tables(spark, data_dir, "remote_entries", "feed_files")
-    return remote.plan_mirror(new_run(spark, "mirroring"), entries, files).drop("remote_file")
+    comparison = remote.plan_mirror(new_run(spark, "mirroring"), entries, files)
+    return comparison.select("entry_id", "host", "file_id", "status")
 
 
 MIRROR_PLAN_SQL = """
@@ -223,7 +236,7 @@ def mirror_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     client, sites = snapshot_client(spark, data_dir)
     entries, files = read_tables(spark, data_dir, "remote_entries", "feed_files")
     records = remote.mirror_sites(new_run(spark, "mirroring"), client, entries, files, sites)
-    return records.selectExpr("request_id AS entry_id", "status", "route", "md5(content) AS md5")
+    return records.select("entry_id", "status", "route", payloads.md5(records))
 
 
 MIRROR_SITES_SQL = f"""

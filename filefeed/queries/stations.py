@@ -8,8 +8,7 @@ from filefeed.analytics import stations
 from filefeed.functions.times import HOUR, start_of_hour
 from filefeed.plans.catalogs import update_current_reports
 from filefeed.queries import sql_parts as sql
-from filefeed.queries.common import NOW, START, new_run
-from filefeed.sources.tables import read_table, read_tables
+from filefeed.queries.common import NOW, START, new_run, read_table, read_tables
 
 
 def hourly_topic_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

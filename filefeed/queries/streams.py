@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.connectors.brokers import FolderBrokers
-from filefeed.functions.columns import byte_length
 from filefeed.operators.manifests import FILE_KEY
 from filefeed.queries import sql_parts as sql
-from filefeed.queries.common import NOW, content_md5, new_run
+from filefeed.queries.common import NOW, new_run, read_table, read_tables, stream_table
 from filefeed.queries.remote import snapshot_client
 from filefeed.queries.uploads import TRANSFERS_SQL
 from filefeed.routes import succeeded
 from filefeed.sinks.tables import KeyedTable
-from filefeed.sources.tables import read_table, stream_table
 from filefeed.streaming import stateful
 from filefeed.streaming.bundles import HourlyBundler
 from filefeed.streaming.delivery import ContinuousDelivery, UnpackingAnnouncer
-from filefeed.streaming.pickup import SitePoller
+from filefeed.streaming.pickup import FILES_PER_CORE, SitePoller
+from filefeed.streaming.relay import FeedRelay
 from filefeed.streaming.runner import append_stream, await_all, upsert_stream
 from filefeed.streaming.topics import ReportTracker, ThroughputMeter
 from filefeed.streaming.uploads import UploadReceiver
@@ -149,9 +149,20 @@ def stream_unpack_announce(spark: SparkSession, data_dir: str) -> DataFrame:
     brokers = FolderBrokers(spark, run.path("brokers"))
     announcer = UnpackingAnnouncer(feeds, run.folder, brokers, "/in", NOW)
     await_all(announcer.start(stream_table(spark, data_dir, "packed_files")))
-    return announcer.announcements.read().selectExpr(
-        "pack_id", "filename", "cluster_name", "topic", "size", "md5(msg_value) AS value_md5"
-    )
+    sent = announcer.announcements.read()
+    digest = payloads.md5(sent, "msg_value").alias("value_md5")
+    return sent.select("pack_id", "filename", "cluster_name", "topic", "size", digest)
+
+
+def stream_run_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all feeds from pickup to release as one stream, and account for every file."""
+    feeds, held = read_tables(spark, data_dir, "feeds", "target_entries")
+    run = new_run(spark, "stream")
+    destination, brokers = run.path("destination"), FolderBrokers(spark, run.path("brokers"))
+    batch_size = FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    relay = FeedRelay(feeds, run.folder, destination, brokers, batch_size, NOW, held)
+    await_all(relay.start(stream_table(spark, data_dir, "feed_files", bounded=False)))
+    return relay.accounts()
 
 
 def stream_receive_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,13 +186,14 @@ def stream_ftp_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each visible file once as it appears below a site's home."""
     poller = SitePoller(*snapshot_client(spark, data_dir), new_run(spark, "stream").folder)
     await_all(*poller.follow(stream_table(spark, data_dir, "remote_entries")))
-    return succeeded(poller.records.read()).select(
+    records = succeeded(poller.records.read())
+    return records.select(
         "host",
         F.col("folder").alias("path"),
         "filename",
-        byte_length("content").alias("size"),
+        payloads.size(records),
         "mtime",
-        content_md5(),
+        payloads.md5(records),
     )
 
 

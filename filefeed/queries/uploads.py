@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from filefeed.functions.paths import feed_file_path, without_last_slash
 from filefeed.operators import chunks
 from filefeed.plans import uploads
-from filefeed.queries.common import NOW, new_run
-from filefeed.sources.tables import read_table
+from filefeed.queries.common import NOW, new_run, read_table
 
 # Each transfer, with where its coverage first breaks, whether chunks clash, and its joined bytes.
 TRANSFERS_SQL = """(
@@ -64,7 +65,7 @@ FROM (
 def receive_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the complete transfers into real files, and set the broken ones aside."""
     received, run = read_table(spark, data_dir, "upload_chunks"), new_run(spark, "receiving")
-    return uploads.receive_uploads(run, received, run.path("received")).drop("error")
+    return uploads.receive_uploads(run, received, run.path("received")).drop("folder", "error")
 
 
 RECEIVE_UPLOADS_SQL = f"""
@@ -81,9 +82,10 @@ FROM (
 
 
 def transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move every readable file to another site's folder in chunks, and return what arrived."""
+    """Send every readable file in chunks to the same path at another site; say what arrived."""
     files, run = read_table(spark, data_dir, "feed_files"), new_run(spark, "transfer")
-    carrier = uploads.send_uploads(run, files, NOW)
+    folder = without_last_slash(feed_file_path(filename=F.lit("")))
+    carrier = uploads.send_uploads(run, files.withColumn("folder", folder), NOW)
     return uploads.receive_uploads(run, carrier, run.path("received")).selectExpr(
         "transfer_id AS file_id", "total_size", "route", "md5", "stored"
     )
@@ -91,7 +93,7 @@ def transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRANSFER_FILES_SQL = """
 SELECT file_id, octet_length(content) AS total_size, 'success' AS route, md5(content) AS md5,
-    file_id = max(file_id) OVER (PARTITION BY filename) AS stored
+    true AS stored
 FROM feed_files WHERE content IS NOT NULL
 """
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from filefeed.connectors.snapshot import SnapshotHttp
 from filefeed.plans import web
-from filefeed.queries.common import new_run
+from filefeed.queries.common import new_run, read_tables
 from filefeed.settings import with_settings
-from filefeed.sources.tables import read_tables
 
 
 def http_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,19 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from filefeed import storage
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A row of binary data may be megabytes long, so the writer must check its sizes after every row.
+_PAYLOAD_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,10 +49,24 @@ def unique_path(parent: str, label: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
-    """A new name in the shared folder: within the current scope, unless it must be ``lasting``."""
-    scope = None if lasting else _scope.get()
-    application = f"filefeed-{spark.sparkContext.applicationId}"
-    return unique_path(scope or f"{shared_root(spark)}/{application}", label)
+    """A new name in the shared folder.
+
+    What is put there goes with the current scope or, outside of any, with the application. Only
+    what is ``lasting`` stays.
+    """
+    if not lasting and (scope := _scope.get()):
+        return unique_path(scope, label)
+    application = f"{shared_root(spark)}/filefeed-{spark.sparkContext.applicationId}"
+    return unique_path(application if lasting else _until_exit(spark, application), label)
+
+
+@cache
+def _until_exit(spark: SparkSession, application: str) -> str:
+    folder = unique_path(application, "scratch")
+    file_system, path = storage.locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 @contextmanager
@@ -100,7 +119,13 @@ def store(rows: DataFrame, location: str, **options) -> DataFrame:
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        rows.write.options(**options).parquet(location)
+        parquet_writer(rows, **options).parquet(location)
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def parquet_writer(rows: DataFrame, **options) -> DataFrameWriter:
+    """A writer whose row groups stay small if the rows carry bytes."""
+    has_bytes = any(isinstance(field.dataType, BinaryType) for field in rows.schema)
+    return rows.write.options(**(_PAYLOAD_OPTIONS | options if has_bytes else options))

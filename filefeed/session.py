@@ -25,6 +25,8 @@ _RUNTIME_CONF = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A megabyte of Parquet can be ten thousand files to write, so even small tables are split.
     "spark.sql.files.openCostInBytes": "512k",
+    # The reader holds a whole batch in memory, and each row may have a payload of megabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
     # Streams remember a key per file, which belongs on disk and not in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

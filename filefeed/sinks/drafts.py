@@ -14,8 +14,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
-from filefeed.formats.errors import BadPayload
-
 # Errors that one file's name or place explains. Any other, such as a full disk, fails the task.
 _ROW_ERRORS = {
     errno.EACCES,
@@ -62,20 +60,17 @@ def draft_path(final: str, version: int = 0) -> str:
 def whole_file(final: str, version: int) -> Iterator[BinaryIO]:
     """A draft to write and truncate, which becomes ``final`` if the block ends well."""
     draft = draft_path(final, version)
-    try:
-        with _open_draft(draft) as file:
-            yield file
-    except BadPayload:
-        _discard(draft)
-        raise
+    with _open_draft(draft) as file:
+        yield file
     _rename_draft(draft, final)
 
 
 class PartWriter:
-    """Lets many tasks each write their byte ranges of one file, which ``publish`` then names.
+    """Lets many tasks each write their byte ranges of one file of a known size.
 
-    Writing a range twice is harmless. Ranges that follow on from each other are gathered into large
-    writes. The ranges of one file should come together, as only one file is open at a time.
+    That takes three Spark steps: ``begin``, ``write`` and ``publish``. Only the first creates the
+    draft, so a late attempt at the second finds none and cannot harm the finished file. Writing a
+    range twice is harmless. Ranges that follow on from each other are gathered into large writes.
     """
 
     def __init__(self, root: str):
@@ -91,14 +86,19 @@ class PartWriter:
     def __exit__(self, *_) -> None:
         self._close()
 
-    def write(self, target: str, offset: int, data: bytes) -> str | None:
-        """Write one range. Returns why the file cannot be written, if so."""
+    def begin(self, target: str, size: int) -> str | None:
+        """Create a file's draft. Returns why the file cannot be written, if so."""
+        try:
+            _open_draft(self._draft(target, size)).close()
+        except OSError as error:
+            return row_error(error)
+        return None
+
+    def write(self, target: str, size: int, offset: int, data: bytes) -> None:
+        """Write one range. Raises ``FileNotFoundError`` unless there is a draft."""
         if target != self._target:
             self._close()
-            try:
-                self._file = _open_draft(draft_path(path_below(self._root, target)))
-            except OSError as error:
-                return row_error(error)
+            self._file = open(os.open(self._draft(target, size), os.O_WRONLY | os.O_NOFOLLOW), "wb")
             self._target = target
         end = offset + len(data)
         if self._buffered >= _BUFFER_BYTES or end in self._runs_by_end:
@@ -106,22 +106,30 @@ class PartWriter:
         self._runs_by_end[end] = self._runs_by_end.pop(offset, None) or bytearray()
         self._runs_by_end[end] += data
         self._buffered += len(data)
-        return None
 
     def publish(self, target: str, size: int, ending: bytes = b"") -> str | None:
         """Name a file whose ``size`` bytes are all written, after adding ``ending`` to them."""
+        final, draft = path_below(self._root, target), self._draft(target, size)
+        if _length(draft) < size:
+            if _length(final) != size + len(ending):
+                raise OSError(errno.EIO, "The draft is missing or incomplete", draft)
+            # Another attempt of this task got there first.
+            _discard(draft)
+            return None
+        with suppress(FileNotFoundError), open(draft, "r+b") as file:
+            file.seek(size)
+            file.write(ending)
+            file.truncate()
+            os.fsync(file)
         try:
-            final = path_below(self._root, target)
-            draft = draft_path(final)
-            with suppress(FileNotFoundError), open(draft, "r+b") as file:
-                file.seek(size)
-                file.write(ending)
-                file.truncate()
             _rename_draft(draft, final)
         except OSError as error:
             return row_error(error)
         return None
 
+    def _draft(self, target: str, size: int) -> str:
+        return draft_path(path_below(self._root, target), size)
+
     def _flush(self) -> None:
         for end, run in self._runs_by_end.items():
             self._file.seek(end - len(run))
@@ -135,6 +143,10 @@ class PartWriter:
         self._target = self._file = None
 
 
+def _length(path: str) -> int:
+    return os.path.getsize(path) if os.path.isfile(path) else -1
+
+
 def _open_draft(draft: str) -> BinaryIO:
     flags = os.O_WRONLY | os.O_CREAT | os.O_NOFOLLOW
     try:

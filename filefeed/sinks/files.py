@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import shutil
 import stat
-import zlib
 from collections.abc import Callable
 from contextlib import suppress
 from functools import partial
@@ -17,19 +16,22 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.functions.permissions import mode_letters
 from filefeed.operators.rowwise import map_rows, spread
 from filefeed.sinks.drafts import path_below, row_error, whole_file
+from filefeed.spool import Payload
 from filefeed.storage import mounted_path
 
 
 def write_files(files: DataFrame, root: str, **metadata: Column) -> DataFrame:
-    """Write each row's ``content`` to its ``target`` below ``root``, replacing what is there.
+    """Write each row's payload to its ``target`` below ``root``, replacing what is there.
 
     Targets must be distinct. ``metadata`` is as for ``set_metadata``, and is applied before a file
-    gets its name. The columns that ``set_metadata`` adds take the place of ``content``.
+    gets its name. The columns that ``set_metadata`` adds take the payload's place.
     """
-    return _with_metadata(files, partial(_write_file, mounted_path(root)), ["content"], **metadata)
+    write = partial(_write_file, mounted_path(root))
+    return _with_metadata(payloads.with_spilled(files), write, payloads.COLUMNS, **metadata)
 
 
 def set_metadata(files: DataFrame, root: str, **metadata: Column) -> DataFrame:
@@ -81,10 +83,13 @@ def _with_metadata(
     return done.withColumn("written_permissions", mode_letters("written_permissions"))
 
 
-def _write_file(root: str, target: str, content: bytes, *wishes) -> tuple:
+def _write_file(
+    root: str, target: str, content: bytes | None, spilled: dict | None, *wishes
+) -> tuple:
+    payload = Payload(content, spilled)
     try:
-        with whole_file(path_below(root, target), zlib.crc32(content)) as file:
-            file.write(content)
+        with whole_file(path_below(root, target), payload.crc32) as file:
+            file.writelines(payload.pieces())
             file.truncate()
             return None, *_apply_metadata(file.fileno(), *wishes)
     except OSError as error:

@@ -1,85 +1,119 @@
-"""Work from path to path, for files too large to be a row's ``content``.
+"""Compress, decompress and untar real files from path to path.
 
-Rows name their file by ``absolute_path`` and ``filename``. Bytes stream through a task in small
-pieces, and outputs appear whole or not at all. The operators are lazy: store their result.
+Bytes stream through a task in small pieces, so size decides nothing. All that one input gives is
+made in a draft folder, which is renamed once it is whole.
 """
 
 from __future__ import annotations
 
+import errno
 import os
-import zlib
-from collections.abc import Callable, Iterable, Iterator
+import shutil
+import uuid
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filefeed.formats import codecs, tar
 from filefeed.formats.errors import BadPayload
-from filefeed.operators.rowwise import map_rows, spread
-from filefeed.routes import route_of
-from filefeed.sinks.drafts import path_below, row_error, whole_file
+from filefeed.operators.compression import codec_extension, without_codec_extension
+from filefeed.operators.rowwise import expand_rows, spread
+from filefeed.sinks.drafts import path_below, row_error
+from filefeed.spool import Measure, pieces_of
 from filefeed.storage import mounted_path
 
-_PIECE_BYTES = 1 << 20
-
-
-def compress_paths(files: DataFrame, root: str, codec: str) -> DataFrame:
-    """Compress each file into its ``target`` below ``root``; adds ``route`` and ``error``."""
-    if codec not in codecs.CODECS:
-        raise ValueError(f"cannot compress with {codec!r}")
-    return _each_file(files, root, partial(_convert, codecs.CODECS[codec].encode))
-
-
-def decompress_paths(files: DataFrame, root: str, codec: str) -> DataFrame:
-    """Decompress each file into its ``target`` below ``root``; adds ``route`` and ``error``."""
-    if codec not in codecs.READABLE:
-        raise ValueError(f"cannot decompress with {codec!r}")
-    return _each_file(files, root, partial(_convert, partial(codecs.decoded_pieces, codec)))
-
-
-def extract_paths(archives: DataFrame, root: str) -> DataFrame:
-    """Unpack each tar archive into a ``target`` folder of its own; adds ``route`` and ``error``."""
-    return _each_file(archives, root, _extract)
-
-
-def _each_file(files: DataFrame, root: str, action: Callable[[BinaryIO, str], None]) -> DataFrame:
-    root = mounted_path(root)
-
-    def handle(folder: str, filename: str, target: str) -> tuple[str | None]:
-        try:
-            with open(folder + filename, "rb") as source:
-                action(source, path_below(root, target))
-        except (BadPayload, FileNotFoundError) as problem:
-            return (str(problem),)
-        except OSError as error:
-            return (row_error(error),)
-        return (None,)
-
-    inputs = ["absolute_path", "filename", "target"]
-    handled = map_rows(spread(files, "target"), handle, inputs, "error string")
-    return handled.withColumn("route", route_of())
-
-
-def _write(pieces: Iterable[bytes], source: BinaryIO, final: str) -> None:
-    with whole_file(final, zlib.crc32(source.name.encode())) as file:
+COMPRESS, DECOMPRESS, UNTAR = ACTIONS = "compress", "decompress", "untar"
+
+_OUTPUTS = "size_in bigint, name string, size_out bigint, size bigint, md5 string, error string"
+
+
+def convert_paths(files: DataFrame, root: str) -> DataFrame:
+    """Convert each file by its ``action`` and ``codec`` into its own ``target`` folder in ``root``.
+
+    Rows name their file by ``absolute_path`` and ``filename``. The result has a row per file made:
+    its ``name`` in the folder, its ``size_out``, and the ``size`` and ``md5`` of its plain bytes.
+    An input that gives no file has one row without a name, and with an ``error`` if it failed. The
+    operator is lazy: store its result.
+    """
+    longer = F.concat("filename", codec_extension("codec"))
+    shorter = without_codec_extension("filename", "codec")
+    named = files.withColumn("name", F.when(F.col("action") == COMPRESS, longer).otherwise(shorter))
+    inputs = ["absolute_path", "filename", "target", "action", "codec", "name"]
+    convert = partial(_convert, mounted_path(root))
+    return expand_rows(spread(named, "target"), convert, inputs, _OUTPUTS)
+
+
+def _convert(root: str, folder: str, filename: str, target: str, *job: str) -> list[tuple]:
+    draft, size_in, made = f"{root}/.{uuid.uuid4().hex}.part", None, []
+    os.makedirs(draft)
+    try:
+        with open(folder + filename, "rb") as source:
+            size_in = os.fstat(source.fileno()).st_size
+            for name, pieces, plain in _outputs(source, *job):
+                size_out = _write(path_below(draft, name), pieces)
+                made.append((size_in, name, size_out, plain.size, plain.md5, None))
+        _put_in_place(draft, path_below(root, target))
+        return made or [(size_in, None, None, None, None, None)]
+    except (BadPayload, FileNotFoundError) as problem:
+        return [(size_in, None, None, None, None, str(problem))]
+    except OSError as error:
+        return [(size_in, None, None, None, None, row_error(error))]
+    finally:
+        shutil.rmtree(draft, ignore_errors=True)
+
+
+def _outputs(
+    source: BinaryIO, action: str, codec: str | None, name: str
+) -> Iterator[tuple[str, Iterable[bytes], Measure]]:
+    """Each file to make, with a measure of its plain bytes that is complete once they are read."""
+    if action == UNTAR:
+        for path, entry in _standing(tar.read_entries(source)).items():
+            plain = Measure()
+            yield path, map(plain.add, pieces_of(entry.open())), plain
+    elif action == COMPRESS and codec in codecs.CODECS:
+        plain = Measure(pieces_of(source))
+        source.seek(0)
+        yield name, codecs.encoded_pieces(codec, source), plain
+    elif action == DECOMPRESS and codec in codecs.READABLE:
+        plain = Measure()
+        yield name, map(plain.add, codecs.decoded_pieces(codec, source)), plain
+    else:
+        raise BadPayload(f"cannot {action} with the codec {codec}")
+
+
+def _standing(entries: list[tar.Entry]) -> dict[str, tar.Entry]:
+    """The files that no later entry overwrites, or displaces in a clash of file and folder."""
+    standing, later_files, later_folders = {}, set(), set()
+    for entry in reversed(entries):
+        parts = [part for part in entry.name.split("/") if part not in ("", ".")]
+        if not parts or entry.kind == tar.OTHER:
+            continue
+        *above, path = ("/".join(parts[:depth]) for depth in range(1, len(parts) + 1))
+        is_free = path not in later_folders and later_files.isdisjoint([*above, path])
+        if entry.kind == tar.FILE and is_free:
+            standing[path] = entry
+        (later_files if entry.kind == tar.FILE else later_folders).add(path)
+        later_folders.update(above)
+    return standing
+
+
+def _write(path: str, pieces: Iterable[bytes]) -> int:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "xb") as file:
         file.writelines(pieces)
-        file.truncate()
-
-
-def _convert(transform: codecs.Transform, source: BinaryIO, final: str) -> None:
-    _write(transform(source), source, final)
-
-
-def _pieces(stream: BinaryIO) -> Iterator[bytes]:
-    return iter(partial(stream.read, _PIECE_BYTES), b"")
-
-
-def _extract(source: BinaryIO, folder: str) -> None:
-    archive = tar.open_checked(source)
-    for member in archive:
-        path = os.path.normpath(member.name)
-        if member.isdir() and path != ".":
-            os.makedirs(path_below(folder, path), exist_ok=True)
-        elif member.isreg() and path != ".":
-            _write(_pieces(archive.extractfile(member)), source, path_below(folder, path))
+        return file.tell()
+
+
+def _put_in_place(draft: str, final: str) -> None:
+    """Rename the folder or, if an earlier attempt has filled one of that name, each file in it."""
+    os.makedirs(os.path.dirname(final), exist_ok=True)
+    try:
+        os.rename(draft, final)
+    except OSError as error:
+        if error.errno not in (errno.ENOTEMPTY, errno.EEXIST):
+            raise
+        for name in os.listdir(draft):
+            _put_in_place(f"{draft}/{name}", f"{final}/{name}")

@@ -17,7 +17,8 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from filefeed import storage
 from filefeed.operators.ordering import last_by
-from filefeed.scratch import unique_path
+from filefeed.scratch import materialize, parquet_writer, unique_path
+from filefeed.spool import Spool
 
 _LOAD_PREFIX = "load="
 _VERSION = StructField("_version", IntegerType())
@@ -50,7 +51,7 @@ class Table:
         self.schema = rows.schema
         if not self.has(load):
             staging = unique_path(self.path, "_staging")
-            rows.write.options(**options).partitionBy(*partition_by).parquet(staging)
+            parquet_writer(rows, **options).partitionBy(*partition_by).parquet(staging)
             storage.rename(self.spark, staging, self._folder(load))
         return self.read([load])
 
@@ -133,15 +134,15 @@ class KeyedTable:
         self._versions.append(changes, f"{version:09d}-{load}")
 
     def merge(self, rows: DataFrame, load: str, aggregates: Sequence[Column]) -> None:
-        """Upsert each key in ``rows`` as ``aggregates`` over those rows and its stored one."""
-        changes = (
-            rows.groupBy(*self.keys)
-            .agg(*aggregates, F.lit(True).alias("_touched"))
-            .unionByName(self.read(), allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(*aggregates, F.bool_or("_touched").alias("_touched"))
-        )
-        self.upsert(changes.where("_touched"), load)
+        """Upsert each key in ``rows`` as ``aggregates`` over those rows and its stored one.
+
+        Only the stored rows of those keys are regrouped, however large the table has grown.
+        """
+        changes = rows.groupBy(*self.keys).agg(*aggregates)
+        if self.loads() and not self.has(load):
+            changes = materialize(changes)
+            changes = changes.unionByName(self.read(changes)).groupBy(*self.keys).agg(*aggregates)
+        self.upsert(changes, load)
 
     def _stamped(self, rows: DataFrame, version: int, dropped: Column | bool) -> DataFrame:
         return rows.select(
@@ -170,6 +171,11 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    @property
+    def spool(self) -> Spool:
+        """Where the payloads go that are too large for the rows of the job's tables."""
+        return Spool.of(self.spark, self.path("payloads"))
+
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
         return Table(self.spark, self.path(name), schema)
 

@@ -1,31 +1,35 @@
 """ZIP files of any size, each written by as many tasks as its bytes call for.
 
-Entries are deflated where they are read. Running sums of their lengths then give every entry its
-place in the archive and in the archive's directory, and tasks write to those places side by side.
-So a bundle that holds a third of all files is no slower than many small ones.
+Entries are deflated where they are read. Running sums of their lengths, taken on metadata alone,
+then give every entry its place in the archive and in the archive's directory, and tasks write to
+those places side by side. So a bundle that holds a third of all files is no slower than many small
+ones, and its bytes are shuffled once at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.formats import zip_records
-from filefeed.functions.columns import byte_length, first_label, quotient
+from filefeed.functions.columns import byte_length, first_label
+from filefeed.operators.joins import counted_side
 from filefeed.operators.ordering import with_earlier
 from filefeed.operators.rowwise import expand_rows, map_rows, spread
 from filefeed.routes import route_of, succeeded
-from filefeed.scratch import materialize
+from filefeed.scratch import materialize, scratch_path
 from filefeed.sinks.drafts import PartWriter, path_below
+from filefeed.spool import Payload, Spool
 from filefeed.storage import mounted_path
 
-SLICE_BYTES = 1 << 20
+_RANGE_BYTES = 1 << 20
 _MAX_NAME_BYTES = 0xFFFF
-_PACKED = ["deflated", "entry_length", "record_length"]
 
 
 @dataclass(frozen=True)
@@ -33,8 +37,8 @@ class WrittenZips:
     """The outcome of ``write_zips``.
 
     ``receipts`` has one row per archive: its keys, ``target``, ``files``, ``content_bytes``,
-    ``crc_sum``, ``zip_bytes``, ``route`` and ``error``. ``members`` has the input rows, with
-    ``size`` and ``crc32`` in place of their content.
+    ``crc_sum``, ``zip_bytes``, ``route`` and ``error``. ``members`` has the input rows of the
+    archives that were tried, with ``size`` and ``crc32`` in place of their payload.
     """
 
     root: str
@@ -60,116 +64,125 @@ class WrittenZips:
         return entries.select(*self.keys, "entry_name", "size", "crc32")
 
 
-def write_zips(
-    members: DataFrame, root: str, keys: Sequence[str], slice_bytes: int = SLICE_BYTES
-) -> WrittenZips:
-    """Write one ZIP of ``entry_name`` and ``content`` per value of ``keys``, which form its path.
+def write_zips(members: DataFrame, root: str, keys: Sequence[str]) -> WrittenZips:
+    """Write one ZIP of ``entry_name`` and payload per value of ``keys``, which form its path.
 
-    An archive in which two entries share a name is counted but not written. The same members
-    always give the same bytes.
+    An archive in which two entries share a name is counted, but neither deflated nor written.
+    Entries are in name order, so the same members always give the same bytes.
     """
-    root = mounted_path(root)
-    entries = materialize(_deflated(members))
-    layouts = materialize(_layouts(entries, keys))
-    ranges = materialize(_write_entries(_placed(entries, layouts, keys, slice_bytes), root))
-    write_errors = ranges.groupBy("target").agg(F.min("error").alias("write_error"))
+    root, keys = mounted_path(root), list(keys)
+    writer = partial(PartWriter, root)
+    archives, _ = counted_side(_archives(members, keys))
+    wanted = members.join(archives.where("error IS NULL"), keys, "left_semi")
+    entries = materialize(_deflated(wanted))
+    lengths = entries.select(*keys, "entry_name", "size", _entry_length(entries))
+    begin = map_rows(
+        spread(_layouts(lengths, keys), "target"),
+        lambda parts, *draft: (parts.begin(*draft),),
+        ["target", "draft_bytes"],
+        "write_error string",
+        resource=writer,
+    )
+    layouts, _ = counted_side(begin)
+    places, _ = counted_side(_places(lengths, layouts.where("write_error IS NULL"), keys))
+    ranges = materialize(_write_entries(entries.join(places, [*keys, "entry_name"]), writer))
     finished = map_rows(
-        spread(layouts.join(write_errors, "target", "left"), "target"),
+        spread(archives.join(layouts.drop("target", "wide"), keys, "left"), "target"),
         _finish_archive,
-        ["target", "files", "entry_bytes", "directory_bytes", "error", "write_error"],
+        ["target", "files", "entry_bytes", "draft_bytes", "error", "write_error"],
         "zip_bytes bigint, error string",
-        drop=["entry_bytes", "directory_bytes", "write_error"],
-        resource=partial(PartWriter, root),
+        drop=["entry_bytes", "draft_bytes", "write_error"],
+        resource=writer,
     )
     receipts = materialize(finished.withColumn("route", route_of()))
-    return WrittenZips(root, keys, receipts, entries.drop(*_PACKED), ranges)
+    return WrittenZips(root, keys, receipts, entries.drop(*payloads.COLUMNS), ranges)
 
 
-def _deflated(members: DataFrame) -> DataFrame:
-    measured = members.withColumns({"size": byte_length("content"), "crc32": F.crc32("content")})
-    deflated = map_rows(
-        measured,
-        lambda content: (zip_records.deflate(content),),
-        ["content"],
-        "deflated binary",
-        drop=["content"],
-    )
-    name_bytes = byte_length("entry_name")
-    return deflated.withColumns(
+def _archives(members: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per archive, with its figures and any reason not to write it."""
+    error = first_label(
         {
-            "entry_length": zip_records.ENTRY_HEADER_BYTES + name_bytes + byte_length("deflated"),
-            "record_length": zip_records.DIRECTORY_HEADER_BYTES + name_bytes,
+            "two entries have the same name": F.count_distinct("entry_name") < F.count("*"),
+            "an entry name is too long": F.max(F.octet_length("entry_name")) > _MAX_NAME_BYTES,
         }
     )
+    return members.groupBy(*keys).agg(
+        F.concat_ws("/", *keys).alias("target"),
+        F.count("*").alias("files"),
+        F.sum(payloads.size(members)).alias("content_bytes"),
+        F.sum(payloads.crc32(members)).alias("crc_sum"),
+        error.alias("error"),
+    )
+
+
+def _deflated(members: DataFrame) -> DataFrame:
+    spark = members.sparkSession
+    spool = Spool.of(spark, scratch_path(spark, "deflated"))
+    measured = members.withColumns(
+        {"size": payloads.size(members), "crc32": payloads.crc32(members)}
+    )
+    return map_rows(
+        payloads.with_spilled(measured),
+        lambda *payload: spool.keep(zip_records.deflate(Payload(*payload).pieces())),
+        payloads.COLUMNS,
+        payloads.SCHEMA,
+    )
+
+
+def _entry_length(deflated: DataFrame) -> Column:
+    stored = payloads.size(deflated)
+    is_huge = F.greatest("size", stored) >= zip_records.MAX_OFFSET
+    header = zip_records.ENTRY_HEADER_BYTES + is_huge.cast("int") * zip_records.WIDE_SIZES_BYTES
+    return (header + byte_length("entry_name") + stored).alias("entry_length")
 
 
 def _is_wide() -> Column:
-    return F.col("entry_bytes") >= zip_records.MAX_OFFSET
+    return F.greatest(F.sum("entry_length"), F.max("size")) >= zip_records.MAX_OFFSET
 
 
-def _wide_offset_bytes() -> Column:
-    return F.when(_is_wide(), zip_records.WIDE_OFFSET_BYTES).otherwise(0)
+def _record_header_bytes(wide: Column) -> Column:
+    return zip_records.DIRECTORY_HEADER_BYTES + wide.cast("int") * zip_records.WIDE_FIGURES_BYTES
 
 
-def _layouts(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per archive, with the sizes of its two sections and any reason not to write it."""
-    error = first_label(
-        {
-            "two entries have the same name": F.count_distinct("entry_name") < F.count("*"),
-            "an entry name is too long": F.max(F.octet_length("entry_name")) > _MAX_NAME_BYTES,
-        }
-    )
-    totals = entries.groupBy(*keys).agg(
-        F.count("*").alias("files"),
-        F.sum("size").alias("content_bytes"),
-        F.sum("crc32").alias("crc_sum"),
+def _layouts(lengths: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per archive: where its entries end, and where its directory does."""
+    directory = F.sum(byte_length("entry_name")) + F.count("*") * _record_header_bytes(_is_wide())
+    return lengths.groupBy(*keys).agg(
+        F.concat_ws("/", *keys).alias("target"),
         F.sum("entry_length").alias("entry_bytes"),
-        F.sum("record_length").alias("directory_bytes"),
-        error.alias("error"),
-    )
-    return totals.withColumns(
-        {
-            "target": F.concat_ws("/", *keys),
-            "directory_bytes": F.col("directory_bytes") + F.col("files") * _wide_offset_bytes(),
-        }
+        (F.sum("entry_length") + directory).alias("draft_bytes"),
+        _is_wide().alias("wide"),
     )
 
 
-def _placed(
-    entries: DataFrame, layouts: DataFrame, keys: Sequence[str], slice_bytes: int
-) -> DataFrame:
-    """The entries of writable archives, with the offsets of their bytes and directory records."""
-    writable = layouts.where("error IS NULL").select(*keys, "target", "entry_bytes")
-    sized = entries.join(writable, list(keys)).withColumn(
-        "record_length", F.col("record_length") + _wide_offset_bytes()
-    )
+def _places(lengths: DataFrame, layouts: DataFrame, keys: list[str]) -> DataFrame:
+    """The offsets of each entry's bytes and of its directory record."""
+    record_length = _record_header_bytes(F.col("wide")) + byte_length("entry_name")
     placed = with_earlier(
-        sized.select("target", "entry_bytes", "entry_name", "size", "crc32", *_PACKED),
+        lengths.drop("size").join(layouts, keys).withColumn("record_length", record_length),
         ["target"],
         ["entry_name"],
         sums={"entry_offset": "entry_length", "record_offset": "record_length"},
-        slice_by=F.pmod(F.xxhash64("entry_name"), quotient("entry_bytes", slice_bytes) + 1),
-    )
-    return placed.withColumns(
-        {"record_offset": F.col("entry_bytes") + F.col("record_offset"), "wide": _is_wide()}
     )
+    return placed.withColumn("record_offset", F.col("entry_bytes") + F.col("record_offset"))
 
 
-def _write_entries(placed: DataFrame, root: str) -> DataFrame:
+def _write_entries(placed: DataFrame, writer: Callable[[], PartWriter]) -> DataFrame:
     """Write all entries; the result is each directory as ranges that start on a record."""
-    entry = ["entry_name", "crc32", "size", "deflated", "entry_offset", "wide"]
+    entry = [
+        "draft_bytes", "entry_offset", "wide", "entry_name", "crc32", "size", *payloads.COLUMNS
+    ]
+    needed = placed.select("target", "record_offset", "record_length", *entry)
     written = map_rows(
-        placed,
+        needed.sortWithinPartitions("target", "entry_offset"),
         _write_entry,
         ["target", "record_offset", *entry],
-        "error string",
+        "range_no bigint",
         drop=entry,
-        resource=partial(PartWriter, root),
+        resource=writer,
     )
-    return written.groupBy("target", quotient("record_offset", SLICE_BYTES).alias("range_no")).agg(
-        F.min("record_offset").alias("start"),
-        F.sum("record_length").alias("length"),
-        F.min("error").alias("error"),
+    return written.groupBy("target", "range_no").agg(
+        F.min("record_offset").alias("start"), F.sum("record_length").alias("length")
     )
 
 
@@ -177,33 +190,38 @@ def _write_entry(
     writer: PartWriter,
     target: str,
     record_offset: int,
+    draft_bytes: int,
+    offset: int,
+    wide: bool,
     entry_name: str,
     crc: int,
     size: int,
-    deflated: bytes,
-    entry_offset: int,
-    wide: bool,
-) -> tuple[str | None]:
-    name = entry_name.encode()
-    entry = zip_records.entry_record(name, crc, size, deflated)
-    record = zip_records.directory_record(name, crc, size, len(deflated), entry_offset, wide)
-    error = writer.write(target, entry_offset, entry)
-    return (error or writer.write(target, record_offset, record),)
+    *payload,
+) -> tuple[int]:
+    deflated = Payload(*payload)
+    facts = entry_name.encode(), crc, size, deflated.size
+    record = zip_records.directory_record(*facts, offset, wide)
+    writer.write(target, draft_bytes, record_offset, record)
+    for piece in chain([zip_records.entry_header(*facts)], deflated.pieces()):
+        writer.write(target, draft_bytes, offset, piece)
+        offset += len(piece)
+    return (record_offset // _RANGE_BYTES,)
 
 
 def _finish_archive(
     writer: PartWriter,
     target: str,
     files: int,
-    entry_bytes: int,
-    directory_bytes: int,
+    entry_bytes: int | None,
+    draft_bytes: int | None,
     layout_error: str | None,
     write_error: str | None,
 ) -> tuple[int | None, str | None]:
-    size = entry_bytes + directory_bytes
-    ending = zip_records.end_records(files, entry_bytes, directory_bytes)
-    error = layout_error or write_error or writer.publish(target, size, ending)
-    return (None, error) if error else (size + len(ending), None)
+    if error := layout_error or write_error:
+        return None, error
+    ending = zip_records.end_records(files, entry_bytes, draft_bytes - entry_bytes)
+    error = writer.publish(target, draft_bytes, ending)
+    return (None, error) if error else (draft_bytes + len(ending), None)
 
 
 def _read_directory(root: str, target: str, start: int, length: int) -> Iterator[tuple]:

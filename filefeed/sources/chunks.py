@@ -1,34 +1,43 @@
-"""Chunks read straight from disk, for sending files too large to be a row's ``content``."""
+"""Chunks read straight from disk, for sending files of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed.operators.chunks import chunk_step
 from filefeed.operators.rowwise import map_rows, spread
+from filefeed.spool import INLINE_BYTES
 
 
-def read_chunks(files: DataFrame, chunk_size: int = 8 << 20) -> DataFrame:
-    """Read files of a known ``size`` as the chunks that ``split_chunks`` would cut.
+def read_chunks(
+    files: DataFrame, parts: int = 10, chunk_size: int | None = None, row_bytes: int = INLINE_BYTES
+) -> DataFrame:
+    """Read the file of a known ``size`` at each ``location`` in the chunks of ``split_chunks``.
 
-    The chunks of one file are dealt out before reading, so all cores share in a large one.
+    A chunk of more than ``row_bytes`` travels as several rows with one ``chunk_no``, each with its
+    own ``start_pos``. The rows are dealt out before reading, so all cores share in a large file.
     """
-    if chunk_size < 1:
-        raise ValueError("chunk_size must be positive")
-    starts = F.sequence(F.lit(0), F.greatest(F.col("total_size") - 1, F.lit(0)), F.lit(chunk_size))
+    total, start = F.col("total_size"), F.col("start_pos")
+    step = chunk_step(total, parts, chunk_size)
+    chunk_starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), step)
+    row_starts = F.sequence(start, F.greatest(F.col("end_pos") - 1, start), F.lit(row_bytes))
     ranges = (
         files.withColumnRenamed("size", "total_size")
-        .select("*", F.posexplode(starts).alias("chunk_no", "start_pos"))
-        .withColumn("byte_count", F.least(F.expr("total_size - start_pos"), F.lit(chunk_size)))
+        .select("*", F.posexplode(chunk_starts).alias("chunk_no", "start_pos"))
+        .withColumn("end_pos", F.least(start + step, total))
+        .withColumn("start_pos", F.explode(row_starts))
+        .withColumn("byte_count", F.least(F.col("end_pos") - start, F.lit(row_bytes)))
     )
-    place = ["absolute_path", "filename", "start_pos"]
-    return map_rows(spread(ranges, *place), _read_range, [*place, "byte_count"], "payload binary")
+    place = ["location", "start_pos", "byte_count"]
+    dealt = spread(ranges.drop("end_pos"), *place)
+    return map_rows(dealt, _read_range, place, "payload binary", drop=["location"])
 
 
-def _read_range(folder: str, filename: str, start: int, count: int) -> tuple[bytes | None]:
-    """The bytes of one chunk; null, as for a lost chunk, if the file is gone or unreadable."""
+def _read_range(location: str, start: int, count: int) -> tuple[bytes | None]:
+    """The bytes of one range; null, as for a lost chunk, if the file is gone or unreadable."""
     try:
-        with open(folder + filename, "rb") as file:
+        with open(location, "rb") as file:
             file.seek(start)
             return (file.read(count),)
     except (FileNotFoundError, PermissionError):

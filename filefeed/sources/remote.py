@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filefeed import payloads
 from filefeed.connectors.clients import LOGIN, SiteClient
-from filefeed.functions.columns import byte_length
 from filefeed.functions.paths import ROOT, path_parts, resolve_path
 from filefeed.operators.filters import filter_hidden, filter_name, filter_path
 from filefeed.routes import SUCCESS
@@ -111,16 +111,15 @@ def fetch_files(client: SiteClient, requests: DataFrame, sites: DataFrame) -> Da
 
     ``route`` is ``success``, ``not.found``, ``permission.denied`` or ``comms.failure``.
     """
+    records = client.fetch(with_remote_path(requests, sites))
     parts = path_parts("remote_file")
     facts = {
         "path": parts["folder"],
         "filename": parts["filename"],
-        "size": byte_length("content"),
+        "size": payloads.size(records),
         "uri": F.concat(
             F.lit("ftp://"), F.concat_ws(":", "host", "port"), F.lit("/"), "remote_file"
         ),
     }
     fetched = F.col("route") == SUCCESS
-    return client.fetch(with_remote_path(requests, sites)).withColumns(
-        {name: F.when(fetched, fact) for name, fact in facts.items()}
-    )
+    return records.withColumns({name: F.when(fetched, fact) for name, fact in facts.items()})

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filefeed.session import prepare
-
 _PAIRS = "array<struct<name: string, value: string>>"
 
 SCHEMAS = {
@@ -71,6 +69,11 @@ SCHEMAS = {
         message_id bigint, cluster_name string, topic string, sent_at timestamp, msg_key string,
         msg_value binary
     """,
+    # The stored receipts of earlier deliveries, with each source as it was read.
+    "delivery_receipts": """
+        receipt_id bigint, feed string, path string, filename string, size bigint, mtime timestamp,
+        md5 string, target_dir string, outcome string, finished_at timestamp
+    """,
 }
 
 # About as much input as one core should take in a micro-batch.
@@ -78,17 +81,17 @@ _BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table. Its times are in UTC, so this prepares the session for them."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+    """Read a table, and the files added to it later.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, and the files added to it later, in batches that suit the cluster's size."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
+    Batches suit the cluster's size if ``bounded``; otherwise each has all that is there.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if bounded:
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source wants a folder or a pattern. This pattern matches the table in either form.
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{data_dir}/{name}[.]parquet")
+    return reader.parquet(f"{data_dir}/{name}[.]parquet")

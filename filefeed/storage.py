@@ -35,6 +35,9 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     file_system, path = locate(spark, location)
     if not file_system.exists(path):
         return []
+    if file_system.getUri().getScheme() == "file":
+        # Asking the JVM takes several calls for every name.
+        return sorted(os.listdir(mounted_path(location)))
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 

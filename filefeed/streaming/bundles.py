@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from filefeed import payloads
 from filefeed.functions.times import HOUR, start_of_hour
 from filefeed.operators.bundles import BUNDLE_KEY, with_bundle_hour
+from filefeed.operators.rowwise import map_rows
 from filefeed.plans.bundles import bare_members
+from filefeed.routes import failed
 from filefeed.scratch import materialize
+from filefeed.sinks.drafts import path_below
 from filefeed.sinks.tables import KeyedTable, Run, Table
 from filefeed.sinks.zips import write_zips
+from filefeed.storage import mounted_path
 from filefeed.streaming.runner import for_each_batch
 
-_MEMBERS = "feed string, zip_name string, entry_name string, content binary"
+_MEMBERS = f"feed string, zip_name string, entry_name string, {payloads.SCHEMA}"
 _TALLIES = """
     feed string, zip_name string, hour timestamp, files bigint, crc_sum bigint, late_files bigint,
     last_arrival timestamp, first_batch string, last_batch string
@@ -33,6 +41,7 @@ class HourlyBundler:
     clock, nor does an arrival time in the future. A file that arrives after the grace goes to the
     table ``late_files``. One that arrived in time but is read late has its ZIP written again, once
     a batch has passed that brings no more for it; so catching up does not rewrite at every batch.
+    If the bundle then fails, its earlier ZIP moves to the folder ``OUTPUT-withdrawn``.
 
     ``now`` fixes the wall clock, for replaying a past period.
     """
@@ -53,8 +62,9 @@ class HourlyBundler:
         self._receipts = KeyedTable(spark, f"{folder}/receipts", BUNDLE_KEY, _RECEIPTS)
 
     def start(self, files: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
-        columns = ["file_id", "feed", "path", "filename", "mtime", "arrived_at", "content"]
-        readable = files.where("content IS NOT NULL").select(*columns)
+        columns = ["file_id", "feed", "path", "filename", "mtime", "arrived_at"]
+        columns += payloads.held_by(files)
+        readable = files.where(payloads.is_present(files)).select(*columns)
         return for_each_batch(readable, self._folder, self._add_batch, interval)
 
     def finish(self) -> DataFrame:
@@ -90,7 +100,7 @@ class HourlyBundler:
             *BUNDLE_KEY,
             "hour",
             (~is_late).cast("bigint").alias("files"),
-            F.when(is_late, 0).otherwise(F.crc32("content")).alias("crc_sum"),
+            F.when(is_late, 0).otherwise(payloads.crc32(files)).alias("crc_sum"),
             is_late.cast("bigint").alias("late_files"),
             F.when(arrived_at <= F.lit(self._now()), arrived_at).alias("last_arrival"),
             member_batch.alias("first_batch"),
@@ -112,7 +122,22 @@ class HourlyBundler:
             .join(zipped, BUNDLE_KEY, "left")
             .where(is_due & (F.col("files") > 0) & (F.isnull("zipped") | is_outdated))
         )
-        first_batch = stale.agg(F.min("first_batch")).first()[0]
-        if first_batch is not None:
-            waiting = self._members.read_from(first_batch).join(stale, BUNDLE_KEY, "left_semi")
-            self._receipts.upsert(write_zips(waiting, self._output, BUNDLE_KEY).receipts, load)
+        first_batch, rewrites = stale.agg(F.min("first_batch"), F.count("zipped")).first()
+        if first_batch is None:
+            return
+        waiting = self._members.read_from(first_batch).join(stale, BUNDLE_KEY, "left_semi")
+        receipts = write_zips(waiting, self._output, BUNDLE_KEY).receipts
+        if rewrites:
+            spoilt = failed(receipts).join(zipped, BUNDLE_KEY, "left_semi")
+            withdraw = partial(_withdraw, mounted_path(self._output))
+            materialize(map_rows(spoilt, withdraw, ["target"], "withdrawn boolean"))
+        self._receipts.upsert(receipts, load)
+
+
+def _withdraw(output: str, target: str) -> tuple[bool]:
+    path, aside = path_below(output, target), path_below(f"{output}-withdrawn", target)
+    if not os.path.isfile(path):
+        return (False,)
+    os.makedirs(os.path.dirname(aside), exist_ok=True)
+    shutil.move(path, aside)
+    return (True,)

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from filefeed import payloads
 from filefeed.connectors.clients import Brokers
-from filefeed.functions.columns import byte_length, first_label
+from filefeed.functions.columns import first_label
 from filefeed.operators.delivery import wished_folder
 from filefeed.operators.joins import join_exceptions
 from filefeed.operators.ordering import last_by
 from filefeed.plans.compression import decompress_by_mime
 from filefeed.plans.messages import announce_files
-from filefeed.plans.relay import deliver_and_announce
 from filefeed.routes import succeeded
 from filefeed.scratch import materialize
-from filefeed.settings import validate_feeds, with_settings
+from filefeed.settings import with_settings
 from filefeed.sinks.files import write_files
 from filefeed.sinks.tables import KeyedTable, Run, Table
 from filefeed.streaming.runner import for_each_batch
@@ -29,9 +29,9 @@ _STANDING = """
     feed string, target_dir string, name string, arrived_at timestamp, file_id bigint,
     size bigint, md5 string
 """
-_ANNOUNCED = """
+_ANNOUNCED = f"""
     pack_id bigint, filename string, size bigint, cluster_name string, topic string,
-    msg_key string, msg_value binary
+    msg_key string, msg_value binary, spilled {payloads.SPILLED_TYPE}
 """
 
 
@@ -51,7 +51,7 @@ class ContinuousDelivery:
 
     def start(self, files: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         named = files.withColumnRenamed("filename", "name")
-        needed = named.select(*_ENTRY_KEY, "arrived_at", "file_id", "content")
+        needed = named.select(*_ENTRY_KEY, "arrived_at", "file_id", *payloads.held_by(files))
         return for_each_batch(needed, self._folder, self._deliver, interval)
 
     def holdings(self) -> DataFrame:
@@ -66,7 +66,7 @@ class ContinuousDelivery:
         subfolders = materialize(self._entries.where("is_dir").select(*_ENTRY_KEY))
         error = first_label(
             {
-                "the file has no content": F.isnull("content"),
+                "the file has no content": ~payloads.is_present(batch),
                 "the folder is not a plain name": wished_folder().isNull(),
             }
         )
@@ -80,8 +80,8 @@ class ContinuousDelivery:
             .select(
                 *batch.columns,
                 F.concat_ws("/", *_ENTRY_KEY).alias("target"),
-                byte_length("content").alias("size"),
-                F.md5("content").alias("md5"),
+                payloads.size(batch),
+                payloads.md5(batch),
             )
         )
         writes = run.store("writes", write_files(newer, self._destination))
@@ -96,27 +96,6 @@ class ContinuousDelivery:
         self._standing.upsert(writes.where("error IS NULL"), run.name)
 
 
-def relay_feeds(
-    files: DataFrame,
-    feeds: DataFrame,
-    folder: str,
-    destination: str,
-    brokers: Brokers,
-    interval: timedelta | None = None,
-) -> StreamingQuery:
-    """Deliver and announce a stream of picked files under all of their feeds' rules.
-
-    Quotas and conflicts go by what the destination holds when a batch begins, and within the batch
-    by arrival.
-    """
-    validate_feeds(feeds)
-
-    def relay(run: Run, batch: DataFrame) -> None:
-        deliver_and_announce(run, batch, feeds, destination, brokers, datetime.now(UTC))
-
-    return for_each_batch(files, folder, relay, interval)
-
-
 class UnpackingAnnouncer:
     """Decompresses each file of a known feed by its MIME type, and announces it.
 
@@ -143,6 +122,6 @@ class UnpackingAnnouncer:
         records = decompress_by_mime(run, with_settings(batch, self._feeds))
         folder = F.concat(F.lit(f"{self._source_root}/"), "feed", F.lit("/"))
         files = succeeded(records).select(
-            "pack_id", "feed", "filename", "size", "content", folder.alias("absolute_path")
+            "pack_id", "feed", "filename", "size", *payloads.COLUMNS, folder.alias("absolute_path")
         )
         announce_files(run, files, self._feeds, self._brokers, self._now or datetime.now(UTC))

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from filefeed.analytics.topics import TOPIC_KEY
 from filefeed.functions.columns import byte_length, total
 from filefeed.operators.messages import parse_messages
-from filefeed.sinks.tables import KeyedTable, Table
-from filefeed.streaming.runner import append_stream, merge_stream, upsert_stream
+from filefeed.scratch import materialize
+from filefeed.sinks.tables import KeyedTable, Run, Table
+from filefeed.streaming.runner import for_each_batch, merge_stream, upsert_stream
 from filefeed.streaming.stateful import REPORT_KEY, current_reports, first_occurrences
 
 _REPORTS = """
@@ -32,15 +33,24 @@ class ReportTracker:
     def __init__(self, spark: SparkSession, folder: str):
         self.reports = KeyedTable(spark, f"{folder}/reports", REPORT_KEY, _REPORTS)
         self.quarantine = Table(spark, f"{folder}/quarantine")
+        self._set_aside_ids = KeyedTable(
+            spark, f"{folder}/quarantined_ids", ["message_id"], "message_id bigint"
+        )
 
     def start(self, messages: DataFrame, interval: timedelta | None = None) -> list[StreamingQuery]:
         parsed = parse_messages(messages)
-        unreadable = first_occurrences(parsed.where("NOT is_object"), messages.columns)
+        unreadable = parsed.where("NOT is_object").select(*messages.columns)
         return [
             upsert_stream(current_reports(parsed), self.reports, interval),
-            append_stream(unreadable, self.quarantine, interval),
+            for_each_batch(unreadable, self.quarantine.path, self._set_aside, interval),
         ]
 
+    def _set_aside(self, run: Run, batch: DataFrame) -> None:
+        """Quarantine each message once. Only its id is remembered, never its value."""
+        unreadable = materialize(batch.dropDuplicates(["message_id"]))
+        fresh = unreadable.join(self._set_aside_ids.read(unreadable), "message_id", "left_anti")
+        self._set_aside_ids.upsert(self.quarantine.append(fresh, run.name), run.name)
+
 
 class ThroughputMeter:
     """Keeps ``windows``: distinct messages and their bytes in the hour after every quarter hour."""

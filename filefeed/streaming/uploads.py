@@ -10,7 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filefeed.functions.columns import first_label
 from filefeed.functions.times import HOUR
-from filefeed.operators.chunks import file_digests, reassemble_chunks, transfer_progress
+from filefeed.operators.chunks import (
+    chunk_spans,
+    file_digests,
+    reassemble_chunks,
+    transfer_progress,
+)
 from filefeed.scratch import materialize
 from filefeed.sinks.tables import KeyedTable, Run, Table
 from filefeed.streaming.runner import for_each_batch
@@ -30,13 +35,15 @@ class UploadReceiver:
     """Keeps each transfer's progress, and the bytes of the complete ones, in tables in ``folder``.
 
     Chunks go into a table, not into streaming state, so a transfer may be of any size. Each batch
-    works out anew the transfers that it touches, reading back only to the batch in which the first
-    of them began. A chunk that contradicts a complete file withdraws it, however late it comes.
+    works out anew the transfers that it touches, from their stored spans and digests; payloads are
+    read back only to complete a file. A chunk that contradicts a complete file withdraws it,
+    however late it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._chunks = Table(spark, f"{folder}/chunks", _CHUNKS)
+        self._spans = Table(spark, f"{folder}/spans")
         self._blocks = Table(spark, f"{folder}/blocks", _BLOCKS)
         self._progress = KeyedTable(spark, f"{folder}/progress", ["transfer_id"], _PROGRESS)
 
@@ -66,12 +73,16 @@ class UploadReceiver:
 
     def _add_batch(self, run: Run, batch: DataFrame) -> None:
         chunks = self._chunks.append(batch, run.name)
-        known = materialize(self._progress.read(chunks).select("transfer_id", "first_batch"))
+        spans = self._spans.append(chunk_spans(chunks), run.name)
+        known = materialize(self._progress.read(spans).select("transfer_id", "first_batch"))
         if first_batch := known.agg(F.min("first_batch")).first()[0]:
-            earlier = self._chunks.read_from(first_batch, before=run.name)
-            chunks = chunks.unionByName(earlier.join(known, "transfer_id", "left_semi"))
-        progress = materialize(transfer_progress(chunks).withColumn("batch", F.lit(run.name)))
+            earlier = self._spans.read_from(first_batch, before=run.name)
+            spans = spans.unionByName(earlier.join(known, "transfer_id", "left_semi"))
+        progress = materialize(transfer_progress(spans).withColumn("batch", F.lit(run.name)))
         complete = progress.where("complete").select("transfer_id", "total_size", "batch")
+        if first_batch:
+            earlier = self._chunks.read_from(first_batch, before=run.name)
+            chunks = chunks.unionByName(earlier.join(complete, "transfer_id", "left_semi"))
         blocks = self._blocks.append(reassemble_chunks(chunks, complete), run.name)
         changes = (
             progress.join(file_digests(blocks), "transfer_id", "left")

@@ -10,6 +10,7 @@ import gzip
 import json
 import lzma
 import random
+import shutil
 import tarfile
 import zlib
 from datetime import timedelta
@@ -366,3 +367,5 @@ def write_awkward_tables(sample: str, folder: Path, seed: int = 7) -> None:
         table = pq.read_table(f"{sample}/{name}.parquet")
         added = pa.Table.from_pylist(list(getattr(rows, name)()), table.schema)
         pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
+    for name in ("delivery_receipts", "destination_files", "large_files"):
+        shutil.copyfile(f"{sample}/{name}.parquet", folder / f"{name}.parquet")

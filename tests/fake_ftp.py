@@ -99,6 +99,12 @@ class FolderFtp:
             seconds = datetime.strptime(value, "%Y%m%d%H%M%S").replace(tzinfo=UTC).timestamp()
             os.utime(self._local(path), (seconds, seconds))
 
+    def sendcmd(self, command: str) -> str:
+        verb, path = command.split(" ", 1)
+        with _as_reply():
+            facts = self._local(path).stat()
+        return f"213 {facts.st_size if verb == 'SIZE' else facts.st_mtime}"
+
     def retrbinary(self, command: str, callback, blocksize: int) -> None:
         if "flaky" in command:
             raise EOFError

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filefeed import storage
+from filefeed.formats import codecs
 
 
 class Stopped(Exception):
@@ -42,7 +43,23 @@ def stop_before_storing(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -112,6 +129,14 @@ def files_in(root: str | Path) -> dict[str, bytes]:
     }
 
 
+def compress(codec: str, data: bytes) -> bytes:
+    return b"".join(codecs.encoded_pieces(codec, io.BytesIO(data)))
+
+
+def decompress(codec: str, data: bytes) -> bytes:
+    return b"".join(codecs.decoded_pieces(codec, io.BytesIO(data)))
+
+
 def make_tar(*entries: tuple[str, bytes | str | None], layout: int = tarfile.PAX_FORMAT) -> bytes:
     """An archive of files (bytes), links (a target's name) and folders (None)."""
     buffer = io.BytesIO()

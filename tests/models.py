@@ -55,6 +55,8 @@ _JAVA_READERS = {
     "snappy framed": (b"\xff", "org.xerial.snappy.SnappyFramedInputStream"),
     "lz4-framed": (b"\x04", "net.jpountz.lz4.LZ4FrameInputStream"),
 }
+# The usual reader refuses frames whose blocks depend on each other.
+_LINKED_LZ4_READER = "org.apache.commons.compress.compressors.lz4.FramedLZ4CompressorInputStream"
 
 
 def decode(spark: SparkSession, codec: str, data: bytes) -> bytes | None:
@@ -65,7 +67,7 @@ def decode(spark: SparkSession, codec: str, data: bytes) -> bytes | None:
             plain = reader.decompress(data)
         except (OSError, zlib.error, lzma.LZMAError):
             return None
-        if reader.unused_data and codec in ("gzip", "bzip2"):
+        if reader.unused_data and codec in ("gzip", "bzip2", "xz-lzma2"):
             rest = decode(spark, codec, reader.unused_data)
             return None if rest is None else plain + rest
         return plain if reader.eof and not reader.unused_data else None
@@ -77,6 +79,8 @@ def decode(spark: SparkSession, codec: str, data: bytes) -> bytes | None:
     magic, reader_class = _JAVA_READERS[codec]
     if not data.startswith(magic):
         return None
+    if codec == "lz4-framed" and data[4:5] == b"\x40":
+        reader_class = _LINKED_LZ4_READER
     try:
         return bytes(getattr(spark._jvm, reader_class)(source).readAllBytes())
     except (Py4JJavaError, PySparkException):
@@ -139,6 +143,19 @@ def member_path(name: str) -> str:
     return "/".join(part for part in name.split("/") if part not in ("", "."))
 
 
+def unpack_onto(tree: dict, name: str, kind: str, file: object) -> None:
+    """Apply one tar entry to the files that stand so far, by path."""
+    path = member_path(name)
+    if path and kind != "other":
+        for other in list(tree):
+            if f"{path}/".startswith(f"{other}/") or (
+                kind == "file" and other.startswith(f"{path}/")
+            ):
+                del tree[other]
+        if kind == "file":
+            tree[path] = file
+
+
 def is_sidecar(name: str) -> bool:
     return "/" not in member_path(name) and "._" in member_path(name)
 

@@ -1,4 +1,5 @@
 import gzip
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -55,15 +56,19 @@ def test_extract_archives(spark, data_dir, tars):
     assert_same_rows(tuples(archives.extract_archives(spark, data_dir)), expected)
 
 
-def test_extract_without_sidecars(spark, data_dir, packed):
-    standing = {}
-    for row, name, content in models.tar_files_in_order(packed):
-        key = row["feed"], models.member_path(name)
-        if key[1] and not models.is_sidecar(name):
-            versions = standing[key][-1] + 1 if key in standing else 1
-            standing[key] = (*key, row["pack_id"], len(content), md5(content), versions)
-    result = archives.extract_without_sidecars(spark, data_dir)
-    assert_same_rows(tuples(result), list(standing.values()))
+def test_extract_without_sidecars(spark, data_dir, packed, tars):
+    trees, versions = defaultdict(dict), Counter()
+    for row in sorted(packed, key=lambda row: (row["mtime"], row["pack_id"])):
+        for name, kind, content in tars.get(row["pack_id"]) or []:
+            if kind != "file" or not models.is_sidecar(name):
+                models.unpack_onto(trees[row["feed"]], name, kind, (row["pack_id"], content))
+                versions[row["feed"], models.member_path(name)] += kind == "file"
+    expected = [
+        (feed, path, pack_id, len(content), md5(content), versions[feed, path])
+        for feed, tree in trees.items()
+        for path, (pack_id, content) in tree.items()
+    ]
+    assert_same_rows(tuples(archives.extract_without_sidecars(spark, data_dir)), expected)
 
 
 def test_unpack_nested(spark, data_dir, packed):
@@ -137,7 +142,21 @@ def test_extraction_writes_the_last_entries_and_nothing_outside(spark, run, tmp_
     assert tuples(receipts.where("mime_type IS NOT NULL"), "pack_id") == [(3,)]
     ((content, error),) = tuples(failed(run.table("entries").read()), "content", "error")
     assert content == escaping and "outside" in error
-    assert sorted(tuples(run.table("released").read(), "pack_id")) == [(1,), (2,)]
+    assert sorted(tuples(run.table("released").read(), "pack_id")) == [(1,), (2,), (4,)]
+    assert tuples(run.table("quarantine").read(), "content") == [(b"a file where a folder is",)]
+
+
+def test_a_later_file_displaces_a_folder_and_all_below_it(spark, run, tmp_path):
+    files = packed_frame(
+        spark,
+        (3, "first.tar", None, make_tar(("d/e/a", b"1"), ("d/empty", None), ("x/a", b"2"))),
+        (2, "second.tar", None, make_tar(("d", b"3"), ("x", b"4"))),
+        (1, "third.tar", None, make_tar(("x/b", b"5"))),
+    )
+    done = jobs.extract_archives(run, files, str(tmp_path / "out"))
+    assert files_in(tmp_path / "out") == {"f/d": b"3", "f/x/b": b"5"}
+    assert sorted(tuples(done.files, "member_path")) == [("d",), ("x/b",)]
+    assert sorted(tuples(run.table("quarantine").read(), "content")) == [(b"1",), (b"2",), (b"4",)]
 
 
 def test_the_inbound_flow_delivers_by_day_and_quarantines(spark, run, tmp_path):

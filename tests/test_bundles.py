@@ -124,9 +124,10 @@ def test_many_tasks_write_one_valid_and_repeatable_zip(spark, tmp_path):
     for folder in ("first", "again"):
         draw.shuffle(rows)
         members = frame(spark, "name string, entry_name string, content binary", rows)
-        written = write_zips(members, str(tmp_path / folder), ["name"], slice_bytes=20_000)
+        written = write_zips(members, str(tmp_path / folder), ["name"])
     assert unzipped(tmp_path / "first") == {"hot.zip": hot, "small.zip": {".a": b"x"}}
     assert files_in(tmp_path / "first") == files_in(tmp_path / "again")
+    assert zipfile.ZipFile(tmp_path / "first" / "hot.zip").namelist() == sorted(hot)
     sizes = {name: len(data) for name, data in files_in(tmp_path / "again").items()}
     assert dict(tuples(written.receipts, "name", "zip_bytes")) == sizes | {"twice.zip": None}
     java_reader = spark._jvm.java.util.zip.ZipFile(str(tmp_path / "first" / "hot.zip"))
@@ -139,7 +140,7 @@ def test_the_layout_for_huge_archives_is_valid_too(spark, tmp_path, monkeypatch)
     entries = {f"n{number}": bytes(number) for number in range(50)}
     rows = [("wide.zip", *entry) for entry in entries.items()]
     members = frame(spark, "name string, entry_name string, content binary", rows)
-    written = write_zips(members, str(tmp_path), ["name"], slice_bytes=200)
+    written = write_zips(members, str(tmp_path), ["name"])
     assert unzipped(tmp_path) == {"wide.zip": entries}
     assert written.read_index().count() == len(entries)
 

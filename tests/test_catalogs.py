@@ -37,3 +37,18 @@ def test_a_later_original_does_not_undo_a_correction(spark, run):
         current = update_current_reports(loaded, run.path("reports"))
     rows = tuples(current.read(), "file_id", "tag", "versions", "has_original")
     assert rows == [(0, "CCB", 3, True)]
+
+
+def test_a_day_loaded_in_parts_equals_the_day_loaded_once(spark, run):
+    files = frame(
+        spark,
+        "file_id bigint, feed string, filename string, content binary, arrived_at timestamp",
+        [
+            (0, "f", "Z_T_I_S_20240101000000", b"", at("2024-01-01 01:00")),
+            (1, "f", "Z_T_I_S_20240101000000-CCA", b"", at("2024-01-01 09:00")),
+        ],
+    )
+    for loaded in (files.where("file_id = 0"), files.where("file_id = 1"), files):
+        current = update_current_reports(loaded, run.path("reports"))
+    assert tuples(current.read(), "tag", "versions", "has_original") == [("CCA", 2, True)]
+    assert current.loads() == ["2024-01-01", "2024-01-01.1"]

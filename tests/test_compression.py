@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from filefeed.operators.compression import compress_files, decompress_files
 from filefeed.plans import compression as jobs
 from filefeed.queries import audit, compression, remote
+from filefeed.queries.common import read_table, read_tables
 from filefeed.routes import failed, succeeded
 from filefeed.settings import SettingsError
-from filefeed.sources.tables import read_table, read_tables
 from tests import models
 from tests.helpers import assert_same_rows, frame, md5, run_sql, sample_rows, tuples
 

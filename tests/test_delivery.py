@@ -3,7 +3,7 @@ import os
 import re
 import stat
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,11 +14,10 @@ from filefeed.connectors.brokers import FolderBrokers
 from filefeed.plans.delivery import deliver_feed_files, put_files
 from filefeed.plans.relay import run_feeds
 from filefeed.queries import delivery
-from filefeed.queries.common import NOW
+from filefeed.queries.common import NOW, read_tables
 from filefeed.sinks.arrival_log import append_arrivals, read_arrivals
-from filefeed.sinks.drafts import draft_path
+from filefeed.sinks.drafts import PartWriter, draft_path
 from filefeed.sinks.files import set_metadata, write_files
-from filefeed.sources.tables import read_tables
 from tests.helpers import (
     Stopped,
     assert_matches_sql,
@@ -71,6 +70,34 @@ def test_delivery_equals_delivering_one_by_one(spark, run, data_dir, tmp_path):
     assert_same_rows(tuples(run.table("events").read(), "file_id", "kind"), sent)
 
 
+def test_headroom_foretells_which_folders_turn_files_away(spark, data_dir):
+    limited = {feed["feed"] for feed in sample_rows(data_dir, "feeds") if feed["max_files"]}
+    outcomes, _ = deliver_one_by_one(data_dir)
+    refused = Counter(
+        (file["feed"], file["target_dir"], outcomes[file["file_id"]] == "no_folder")
+        for file in sample_rows(data_dir, "feed_files")
+        if file["feed"] in limited and outcomes[file["file_id"]] in ("full", "no_folder")
+    )
+    warned = delivery.folder_headroom(spark, data_dir).where("status != 'ok'")
+    found = tuples(warned, "feed", "target_dir", F.col("status") == "no_folder", "turned_away")
+    assert_same_rows(found, [(*folder, count) for folder, count in refused.items()])
+
+
+def test_late_attempts_cannot_harm_a_file_that_was_written_in_parts(tmp_path):
+    with PartWriter(str(tmp_path)) as parts:
+        parts.begin("a", 8)
+        parts.write("a", 8, 4, b"BBBB")
+        parts.write("a", 8, 0, b"AAAA")
+    assert parts.publish("a", 8) is None
+    with pytest.raises(FileNotFoundError):
+        parts.write("a", 8, 4, b"BBBB")
+    parts.begin("a", 8)
+    assert parts.publish("a", 8) is None
+    assert files_in(tmp_path) == {"a": b"AAAABBBB"}
+    with pytest.raises(OSError, match="missing or incomplete"):
+        parts.publish("a", 9)
+
+
 def test_a_restart_does_not_take_its_own_files_for_conflicts(spark, run, tmp_path):
     folder = tmp_path / "out" / "d"
     folder.mkdir(parents=True)

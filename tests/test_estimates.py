@@ -10,7 +10,7 @@ from filefeed.analytics import listings, models
 from filefeed.analytics.membership import NameMemory
 from filefeed.queries import estimates
 from filefeed.queries import sql_parts as sql
-from filefeed.sources.tables import read_table
+from filefeed.queries.common import read_table
 from tests.helpers import assert_same_rows, files_in, frame, run_sql, sample_dir, tuples
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from filefeed.operators import filters
 from filefeed.operators.manifests import take_batch
+from filefeed.queries.common import read_table
 from filefeed.settings import SettingsError, validate_feeds
-from filefeed.sources.tables import read_table
 from tests.helpers import at, frame, tuples
 
 NOW = at("2024-03-02 01:30")

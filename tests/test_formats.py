@@ -1,6 +1,5 @@
 """The byte-level helpers. Every damaged payload here is made up for the test."""
 
-import gzip
 import io
 import random
 import tarfile
@@ -11,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filefeed.formats import blocks, codecs, tar, zip_records
+from filefeed.formats import codecs, tar, zip_records
 from filefeed.formats.codecs import READABLE
+from filefeed.formats.crc32c import crc32c
 from filefeed.formats.errors import BadPayload
 from tests import models
-from tests.helpers import make_tar
+from tests.helpers import compress, decompress, make_tar
 
 PAYLOADS = [b"", b"x", random.Random(0).randbytes(600_000), bytes(3 * 256 * 1024), b"abc" * 400_000]
 quick = settings(deadline=None, database=None)
@@ -24,13 +24,13 @@ quick = settings(deadline=None, database=None)
 @pytest.mark.parametrize("codec", codecs.CODECS)
 def test_standard_readers_restore_what_is_written(spark, codec):
     for payload in PAYLOADS:
-        assert models.decode(spark, codec, codecs.compress(codec, payload)) == payload
+        assert models.decode(spark, codec, compress(codec, payload)) == payload
 
 
 @pytest.mark.parametrize("codec", READABLE)
 def test_what_is_written_reads_back(codec):
     for payload in PAYLOADS:
-        assert codecs.decompress(codec, codecs.compress(codec, payload)) == payload
+        assert decompress(codec, compress(codec, payload)) == payload
 
 
 @pytest.mark.parametrize(
@@ -43,62 +43,69 @@ def test_what_is_written_reads_back(codec):
     ],
 )
 def test_containers_have_the_known_bytes(codec, digits):
-    assert codecs.compress(codec, b"hello") == bytes.fromhex(digits)
+    assert compress(codec, b"hello") == bytes.fromhex(digits)
 
 
 @pytest.mark.parametrize("codec", READABLE)
 def test_damaged_streams_are_refused(codec):
-    sound = codecs.compress(codec, b"report " * 50)
-    others = [codecs.compress(other, b"report") for other in codecs.CODECS if other != codec]
+    sound = compress(codec, b"report " * 50)
+    others = [compress(other, b"report") for other in codecs.CODECS if other != codec]
     for data in [b"", sound[:-1], sound[:3], sound + b"\0", sound + b"stray bytes", *others]:
         with pytest.raises(BadPayload):
-            codecs.decompress(codec, data)
+            decompress(codec, data)
 
 
 @pytest.mark.parametrize("codec", ["gzip", "deflate", "bzip2", "xz-lzma2", "snappy framed"])
 def test_checksums_are_verified(codec):
-    data = bytearray(codecs.compress(codec, random.Random(0).randbytes(500)))
+    data = bytearray(compress(codec, random.Random(0).randbytes(500)))
     data[250] ^= 1
     with pytest.raises(BadPayload):
-        codecs.decompress(codec, bytes(data))
+        decompress(codec, bytes(data))
 
 
-@pytest.mark.parametrize("codec", ["gzip", "bzip2"])
+@pytest.mark.parametrize("codec", sorted(set(READABLE) - {"deflate", "lzma"}))
 def test_joined_streams_decode_to_their_concatenation(codec):
-    joined = b"".join(codecs.compress(codec, payload) for payload in PAYLOADS)
-    assert codecs.decompress(codec, joined) == b"".join(PAYLOADS)
-
-
-def test_unpacking_stops_at_the_size_limit():
-    with pytest.raises(BadPayload, match="more than"):
-        codecs.decompress("gzip", gzip.compress(bytes(5_000_000)), max_bytes=1_000_000)
+    joined = b"".join(compress(codec, payload) for payload in PAYLOADS)
+    assert decompress(codec, joined) == b"".join(PAYLOADS)
 
 
 @quick
 @given(st.sampled_from(READABLE), st.binary(), st.integers(0, 60), st.binary(max_size=8))
 def test_no_damage_raises_anything_else(codec, payload, place, noise):
-    sound = codecs.compress(codec, payload)
+    sound = compress(codec, payload)
     try:
-        codecs.decompress(codec, sound[:place] + noise + sound[place + len(noise) :])
+        decompress(codec, sound[:place] + noise + sound[place + len(noise) :])
     except BadPayload:
         pass
 
 
-@pytest.mark.parametrize("length", [0, 1, 3, 4, 9, 1023, 1024, 1025, 1027, 5000])
+@pytest.mark.parametrize("length", [0, 1, 3, 4, 9, 251, 252, 253, 1023, 1024, 1025, 1027, 5000])
 def test_crc32c_equals_the_bitwise_definition(length):
     data, crc = random.Random(length).randbytes(length), 0xFFFFFFFF
     for byte in data:
         crc ^= byte
         for _ in range(8):
             crc = crc >> 1 ^ 0x82F63B78 * (crc & 1)
-    assert blocks.crc32c(data) == crc ^ 0xFFFFFFFF
+    assert crc32c(data) == crc ^ 0xFFFFFFFF
+
+
+def entries_of(data: bytes) -> list[tuple]:
+    return [
+        (
+            entry.position,
+            entry.name,
+            entry.kind,
+            entry.open().read() if entry.kind == "file" else None,
+        )
+        for entry in tar.read_entries(io.BytesIO(data))
+    ]
 
 
 @pytest.mark.parametrize("layout", [tarfile.GNU_FORMAT, tarfile.PAX_FORMAT])
 def test_tar_entries_keep_their_stored_names(layout):
     long_name = "./" + "存档/" * 40 + "f"
     data = make_tar(("d", None), (long_name, b"x"), ("l", "d"), layout=layout)
-    assert list(tar.read_entries(data)) == [
+    assert entries_of(data) == [
         (0, "d/", "dir", None),
         (1, long_name, "file", b"x"),
         (2, "l", "other", None),
@@ -112,23 +119,25 @@ def test_unsound_tars_are_refused_whole():
     escaping = [make_tar(("a", b""), (name, b"")) for name in ("../x", "a/../../x", "/x")]
     for data in [b"", b"text" * 300, sound[:700], sound[: second_header + 9], damaged, *escaping]:
         with pytest.raises(BadPayload):
-            tar.read_entries(data)
+            entries_of(data)
 
 
 def test_tars_need_neither_entries_nor_an_end_marker():
-    assert list(tar.read_entries(bytes(1024))) == []
-    assert list(tar.read_entries(make_tar(("a", b"x"))[:1024])) == [(0, "a", "file", b"x")]
+    assert entries_of(bytes(1024)) == []
+    assert entries_of(make_tar(("a", b"x"))[:1024]) == [(0, "a", "file", b"x")]
 
 
-def test_a_tar_cut_inside_a_data_block_is_refused_as_later_entries_may_be_lost():
+def test_a_tar_may_end_in_padding_but_not_in_data():
+    sound = make_tar(("a", b"xy"), ("b", b"z"))
+    assert entries_of(sound[:514]) == entries_of(sound[:900]) == [(0, "a", "file", b"xy")]
     with pytest.raises(BadPayload):
-        tar.read_entries(make_tar(("a", b"x"), ("b", b"y"))[:513])
+        entries_of(sound[:513])
 
 
 def test_zip_records_reach_beyond_four_gibibytes(tmp_path):
     name, content, offset = "é.txt".encode(), b"report", 5 << 30
-    crc, deflated = zlib.crc32(content), zip_records.deflate(content)
-    entry = zip_records.entry_record(name, crc, len(content), deflated)
+    crc, deflated = zlib.crc32(content), b"".join(zip_records.deflate([content]))
+    entry = zip_records.entry_header(name, crc, len(content), len(deflated)) + deflated
     record = zip_records.directory_record(name, crc, len(content), len(deflated), offset, wide=True)
     with open(tmp_path / "sparse.zip", "w+b") as file:
         file.seek(offset)
@@ -138,8 +147,17 @@ def test_zip_records_reach_beyond_four_gibibytes(tmp_path):
     assert list(zip_records.parse_directory(record * 2)) == [("é.txt", 6, crc)] * 2
 
 
+def test_a_zip_entry_may_unpack_to_more_than_four_gibibytes():
+    facts = (b"a", 7, 5 << 30, 0)
+    entry, record = zip_records.entry_header(*facts), zip_records.directory_record(*facts, 0, True)
+    data = entry + record + zip_records.end_records(1, len(entry), len(record))
+    assert len(entry) == zip_records.ENTRY_HEADER_BYTES + 1 + zip_records.WIDE_SIZES_BYTES
+    assert zipfile.ZipFile(io.BytesIO(data)).getinfo("a").file_size == 5 << 30
+    assert list(zip_records.parse_directory(record)) == [("a", 5 << 30, 7)]
+
+
 def test_zip_records_count_beyond_65535_entries():
-    entry = zip_records.entry_record(b"a", 0, 0, zip_records.deflate(b""))
+    entry = zip_records.entry_header(b"a", 0, 0, 2) + b"".join(zip_records.deflate([]))
     directory = zip_records.directory_record(b"a", 0, 0, 2, 0, wide=False) * 70_000
     data = entry + directory + zip_records.end_records(70_000, len(entry), len(directory))
     assert len(zipfile.ZipFile(io.BytesIO(data)).infolist()) == 70_000

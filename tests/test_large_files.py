@@ -1,67 +1,141 @@
+"""Size chooses where a payload lies, and never a route or a result."""
+
 import random
+import zipfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from filefeed.plans.uploads import receive_uploads
-from filefeed.sinks import large_files
+from filefeed import payloads
+from filefeed.connectors.brokers import FolderBrokers
+from filefeed.formats.errors import BadPayload
+from filefeed.plans.bundles import bundle_hour
+from filefeed.plans.conversion import convert_files
+from filefeed.plans.ingest import ingest_directory
+from filefeed.plans.relay import run_feeds
+from filefeed.plans.uploads import receive_uploads, send_uploads
+from filefeed.queries.catalog import find_queries
+from filefeed.queries.common import NOW, read_table
 from filefeed.sources.chunks import read_chunks
-from filefeed.sources.folders import load_content, stat_files
+from filefeed.spool import INLINE_SETTING, Spool
 from tests import models
-from tests.helpers import at, files_in, frame, make_tar, tuples, write_tree
-
-NOW = at("2024-03-02")
-FILES = {"big": random.Random(8).randbytes(700_000) * 4, "empty": b""}
-
-
-def listing(spark, folder, *names: str):
-    rows = [(f"{folder}/", name, name) for name in names]
-    return frame(spark, "absolute_path string, filename string, target string", rows)
-
-
-def routes(receipts) -> dict[str, str]:
-    return dict(tuples(receipts, "filename", "route"))
-
-
-@pytest.mark.parametrize("codec", ["gzip", "lz4-framed"])
-def test_files_stream_through_a_codec_and_back(spark, tmp_path, codec):
-    plain, packed, back = (tmp_path / name for name in ("plain", "packed", "back"))
-    write_tree(plain, FILES, NOW)
-    receipts = large_files.compress_paths(listing(spark, plain, *FILES, "gone"), str(packed), codec)
-    assert routes(receipts) == {"big": "success", "empty": "success", "gone": "failure"}
-    decoded = {name: models.decode(spark, codec, data) for name, data in files_in(packed).items()}
-    assert decoded == FILES
-
-    # The cut file is made up for the test.
-    write_tree(packed, {"cut": (packed / "big").read_bytes()[:-9]}, NOW)
-    receipts = large_files.decompress_paths(listing(spark, packed, *FILES, "cut"), str(back), codec)
-    assert routes(receipts) == {"big": "success", "empty": "success", "cut": "failure"}
-    assert files_in(back) == FILES
-
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    compress,
+    configured,
+    files_in,
+    frame,
+    make_tar,
+    md5,
+    sample_dir,
+    tuples,
+    write_tree,
+)
+
+CHANGED = at("2024-03-02")
+BIG = random.Random(8).randbytes(700_000) * 7
+INPUTS = "absolute_path string, filename string, target string, action string, codec string"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "decompress_by_mime",
+        "decompress_fixed_format",
+        "extract_without_sidecars",
+        "rebundle_archives",
+        "recompress_to_gzip",
+        "replay_dead_letters",
+        "stream_unpack_announce",
+        "unpack_nested",
+        "unpack_tag_deliver",
+        "untar_members",
+    ],
+)
+def test_queries_give_the_same_rows_when_payloads_are_spilled(spark, name):
+    query, folder = find_queries()[name], sample_dir("sf0.001")
+    with configured(spark, {INLINE_SETTING: 100}):
+        spilled = tuples(query(spark, folder))
+    assert_same_rows(spilled, tuples(query(spark, folder)))
+
+
+def test_a_file_larger_than_a_row_goes_through_every_job(spark, run, data_dir, tmp_path):
+    sources = {"big-CCA": BIG, "small": b"s"}
+    root = write_tree(tmp_path / "in" / "odd_0", sources, CHANGED).parent
+    feeds, brokers = read_table(spark, data_dir, "feeds"), FolderBrokers(spark, run.path("brokers"))
+    records = ingest_directory(run, str(root), feeds, NOW).withColumn("target_dir", F.lit("d"))
+    assert_same_rows(
+        tuples(records, "content", "size", payloads.md5(records)),
+        [(None, len(BIG), md5(BIG)), (b"s", 1, md5(b"s"))],
+    )
 
-def test_archives_are_unpacked_from_disk(spark, tmp_path):
-    archives = {
-        "sound": make_tar((".", None), ("./d//big", FILES["big"]), ("link", "/etc")),
-        "escaping": make_tar(("a", b""), ("../b", b"")),
+    run_feeds(run.step("relay"), records, feeds, str(tmp_path / "out"), brokers, NOW)
+    assert files_in(tmp_path / "out/odd_0/d") == sources
+    sent = brokers.read("main").unionByName(brokers.read("second"))
+    assert tuples(sent.where("topic = 'corrections'"), "value") == [(BIG,)]
+
+    bundle_hour(run.step("bundle"), records, feeds, NOW, str(tmp_path / "zips"))
+    with zipfile.ZipFile(tmp_path / "zips/odd_0/20240302000000.zip") as archive:
+        assert {name: archive.read(name) for name in archive.namelist()} == sources
+
+    receive_uploads(run, send_uploads(run, records, NOW), str(tmp_path / "there"))
+    assert files_in(tmp_path / "there") == sources
+
+
+def test_a_payload_that_breaks_off_leaves_nothing_in_the_spool(tmp_path):
+    def pieces():
+        yield bytes(20)
+        raise BadPayload("cut short")
+
+    with pytest.raises(BadPayload):
+        Spool(str(tmp_path), 10).keep(pieces())
+    assert files_in(tmp_path) == {}
+
+
+def test_conversions_appear_whole_or_not_at_all_and_can_be_repeated(spark, run, tmp_path):
+    # The damaged and hostile inputs are made up for the test.
+    jobs = {
+        "plain": (BIG, "compress", "lz4-framed"),
+        "joined.SZ": (compress("snappy framed", BIG) * 2, "decompress", "snappy framed"),
+        "cut.gz": (compress("gzip", BIG)[:-9], "decompress", "gzip"),
+        "no codec": (b"", "compress", None),
+        "sound": (
+            make_tar(("d", b"x"), ("./d//big", BIG), ("e/f", b""), ("e", b"e")), "untar", None
+        ),
+        "escaping": (make_tar(("a", b""), ("../b", b"")), "untar", None),
+        "long name": (make_tar(("n" * 300, b""), ("a", b"")), "untar", None),
     }
-    source = write_tree(tmp_path / "in", archives, NOW)
-    receipts = large_files.extract_paths(listing(spark, source, *archives), str(tmp_path / "out"))
-    assert routes(receipts) == {"sound": "success", "escaping": "failure"}
-    assert files_in(tmp_path / "out") == {"sound/d/big": FILES["big"]}
-
-
-def test_chunks_read_from_disk_make_the_same_files(spark, run, tmp_path):
-    files = stat_files(listing(spark, write_tree(tmp_path / "in", FILES, NOW), *FILES))
-    chunks = read_chunks(files, 300_000).withColumns(
-        {"transfer_id": F.xxhash64("filename"), "received_at": F.lit(NOW)}
+    originals = {name: job[0] for name, job in jobs.items()}
+    root = write_tree(tmp_path / "in", originals, CHANGED)
+    inputs = frame(
+        spark, INPUTS, [(f"{root}/", name, name, *job[1:]) for name, job in jobs.items()]
     )
-    receive_uploads(run, run.store("carrier", chunks), str(tmp_path / "out"), block_bytes=1 << 20)
-    assert files_in(tmp_path / "out") == FILES
+    for name in ("first", "again"):
+        done = convert_files(replace(run, name=name), inputs, str(tmp_path / "out"))
+        made = files_in(tmp_path / "out")
+        assert models.decode(spark, "lz4-framed", made.pop("plain/plain.lz4")) == BIG
+        assert made == {"joined.SZ/joined": BIG * 2, "sound/d/big": BIG, "sound/e": b"e"}
+    assert len(list((tmp_path / "out").iterdir())) == 3 and files_in(root) == originals
+    assert dict(tuples(done.receipts, "filename", "size_in")) == {
+        n: len(c) for n, c in originals.items()
+    }
+    assert done.receipts.where("route = 'failure' AND error IS NOT NULL").count() == 4
 
 
-def test_a_file_too_large_for_a_row_is_not_loaded(spark, tmp_path):
-    files = listing(spark, write_tree(tmp_path, FILES, NOW), *FILES)
-    assert tuples(load_content(files, max_bytes=1000), "content", "error") == [
-        (None, "the file has more than the 1000 bytes that a row may hold"),
-        (b"", None),
-    ]
+def test_chunks_larger_than_a_row_travel_in_several(spark, run, tmp_path):
+    files = {"big": BIG, "empty": b""}
+    root = write_tree(tmp_path / "in", files, CHANGED)
+    listing = frame(
+        spark,
+        "transfer_id bigint, filename string, location string, size bigint, received_at timestamp",
+        [(len(data), name, str(root / name), len(data), NOW) for name, data in files.items()],
+    )
+    carrier = run.store("carrier", read_chunks(listing, row_bytes=200_000))
+    assert tuples(carrier.agg(F.max("chunk_no"), F.max("byte_count"))) == [(9, 200_000)]
+    receipts = receive_uploads(run, carrier, str(tmp_path / "out"), block_bytes=1 << 20)
+    assert files_in(tmp_path / "out") == files
+    assert dict(tuples(receipts, "filename", "md5")) == {
+        name: md5(data) for name, data in files.items()
+    }

@@ -1,7 +1,12 @@
 """The remote jobs through the real FTP client, on connections that answer from folders."""
 
+import uuid
+import zlib
+from collections import Counter, defaultdict
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
@@ -9,15 +14,31 @@ from pyspark.sql import functions as F
 
 from filefeed.connectors.ftp_listing import parse_facts, parse_ls
 from filefeed.connectors.live_ftp import FtpSites
+from filefeed.connectors.live_http import LiveHttp
 from filefeed.connectors.snapshot import SnapshotSites
 from filefeed.plans import remote, remote_completion, remote_upload
+from filefeed.plans.forwarding import forward_files
+from filefeed.queries import remote as queries
+from filefeed.queries.common import read_table
 from filefeed.queries.remote import snapshot_client
 from filefeed.routes import succeeded
 from filefeed.sources.remote import ListOptions, list_remote_files
+from filefeed.spool import Spool
 from filefeed.streaming.pickup import SitePoller
 from filefeed.streaming.runner import await_all
 from tests import fake_ftp
-from tests.helpers import at, files_in, frame, tuples, write_tree
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    at,
+    files_in,
+    frame,
+    run_sql,
+    sample_rows,
+    stop_before_storing,
+    tuples,
+    write_tree,
+)
 
 cloudpickle.register_pickle_by_value(fake_ftp)
 
@@ -123,7 +144,7 @@ def test_fetches_take_four_routes_and_a_restart_repeats_only_the_unreached(
     assert sorted(tuples(succeeded(records), "content")) == [(b"back",), (b"g",), (b"sub/c.bin",)]
 
 
-def test_completion_moves_files_but_leaves_deleting_to_the_caller(spark, run, client, sites, hosts):
+def test_completion_counts_only_what_the_site_confirms(spark, run, client, sites, hosts):
     listed = [("/home/", "a b.txt"), ("/home/sub/", "c.bin")]
     listed += [("/home/", ".dot"), ("/away/", "g.txt")]
     rows = [(number, "new.test", *path, "file") for number, path in enumerate(listed)]
@@ -135,27 +156,92 @@ def test_completion_moves_files_but_leaves_deleting_to_the_caller(spark, run, cl
         {"remote_file": ".dot", "completion": "delete"},
         {"remote_file": "/away/g.txt"},
     )
-    fetched, released = remote.fetch_requested(run, client, requests, sites), []
+    fetched = remote.fetch_requested(run, client, requests, sites)
     for _ in range(2):
-        done = remote_completion.complete_sources(run, client, fetched, entries, released.append)
+        done = remote_completion.complete_sources(run, client, fetched, entries)
         assert tuples(done.orderBy("entry_id"), "action", "final_path") == [
             ("moved", "/home/done/today/a b.txt"),
             ("blocked", "/home/sub/c.bin"),
-            ("deleted", None),
+            ("blocked", "/home/.dot"),
             ("kept", "/away/g.txt"),
         ]
     assert {"done/today/a b.txt", "sub/c.bin", ".dot"} <= set(files_in(hosts / "new.test/home"))
-    assert tuples(released[0], "remote_path") == [("/home/.dot",)]
     afterwards = dict(tuples(run.table("listing").read(), F.concat("parent", "name"), "kind"))
     assert afterwards == {
         "/home/done": "dir",
         "/home/done/today": "dir",
         "/home/done/today/a b.txt": "file",
         "/home/sub/c.bin": "file",
+        "/home/.dot": "file",
         "/away/g.txt": "file",
     }
 
 
+def test_originals_go_only_once_posted_and_if_unchanged(spark, run, client, sites, hosts):
+    large = bytes(range(256)) * 40
+    write_tree(hosts, {"new.test/home/large": large}, DAY)
+    wishes = [
+        {"remote_file": name, "completion": "delete"} for name in ("large", "/home/large", ".dot")
+    ]
+    wishes += [
+        {"remote_file": "a b.txt", "completion": "move", "move_to": "done"}, {"remote_file": "no"}
+    ]
+    client = replace(client, remove=fake_ftp.FolderFtp.delete, spool=Spool(run.path("spool"), 100))
+    posts = hosts.parent / "posts"
+    posts.mkdir()
+
+    def request(method, url, data, headers, timeout):
+        body = data if isinstance(data, bytes) else b"".join(data)
+        (posts / uuid.uuid4().hex).write_bytes(body)
+        return SimpleNamespace(status_code=200 if len(body) == len(data) else 400, content=b"")
+
+    def forward():
+        endpoint = LiveHttp(
+            tasks=2, new_session=lambda: nullcontext(SimpleNamespace(request=request))
+        )
+        return forward_files(
+            run, client, endpoint, "http://e.test/", requests_for(spark, *wishes), sites
+        )
+
+    with pytest.raises(Stopped), stop_before_storing("plan"):
+        forward()
+    write_tree(hosts, {"new.test/home/.dot": b"sent again"}, DAY)
+    (account,) = forward().where("host = 'new.test'").drop("host", "crc_sum").collect()
+    assert tuple(account) == (5, 4, 1, 0, 0, 3, len(large) + 11, 0, 1, 1, 1)
+    left = set(files_in(hosts / "new.test/home"))
+    assert {".dot", "done/a b.txt"} <= left and not {"large", "a b.txt"} & left
+    bodies = files_in(posts).values()
+    assert sorted(b"\r\n\r\n%b\r\n--" % large in body for body in bodies) == [False, False, True]
+
+
+def test_the_forwarding_accounts_agree_with_fetches_and_completions(spark, data_dir):
+    entries = {row["entry_id"]: row for row in sample_rows(data_dir, "remote_entries")}
+    hosts = {row["request_id"]: row["host"] for row in sample_rows(data_dir, "fetch_requests")}
+    counts = defaultdict(Counter)
+    for row in run_sql(queries.FTP_FETCH_SQL, data_dir).to_pylist():
+        counts[hosts[row["request_id"]]].update(["requests", row["route"]])
+    for row in run_sql(queries.COMPLETE_SOURCES_SQL, data_dir).to_pylist():
+        host, content = (entries[row["entry_id"]][name] for name in ("host", "content"))
+        counts[host].update(["files", row["action"]], size=len(content), crc=zlib.crc32(content))
+    names = "requests success not.found permission.denied comms.failure files size crc".split()
+    names += ["kept", "moved", "deleted", "blocked"]
+    expected = [
+        (site["host"], *(counts[site["host"]][name] for name in names))
+        for site in sample_rows(data_dir, "remote_sites")
+    ]
+    assert_same_rows(tuples(queries.forward_remote_files(spark, data_dir)), expected)
+
+
+def test_a_changed_file_is_mirrored_again(spark, run, client, sites, hosts, data_dir):
+    local = read_table(spark, data_dir, "feed_files").limit(0)
+    for name, content in [("first", b"old"), ("second", b"changed")]:
+        write_tree(hosts, {"new.test/home/m": content}, DAY)
+        entry = (1, "new.test", "/home/", "m", "file", True, None, len(content), DAY)
+        entries = frame(spark, ENTRIES, [entry])
+        records = remote.mirror_sites(replace(run, name=name), client, entries, local, sites)
+        assert tuples(records, "content") == [(content,)]
+
+
 def test_uploads_are_renamed_into_place_and_refusals_only_warn(spark, run, client, sites, hosts):
     uploads = [
         ("new", "fresh", "r"),
@@ -216,7 +302,8 @@ def test_a_snapshot_can_be_polled_again_and_again(spark, run, data_dir):
     poller = SitePoller(*snapshot_client(spark, data_dir), run.folder, ListOptions(depth_limit=2))
     for _ in range(2):
         await_all(*poller.start())
-    assert len(poller.records.loads()) == 1
+    attempts = poller.records.read().groupBy("host", "remote_path", "route").count()
+    assert set(tuples(attempts, "route", "count")) == {("success", 1), ("permission.denied", 2)}
 
 
 def test_listing_lines():

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from filefeed.connectors.brokers import FolderBrokers
 from filefeed.functions.times import HOUR
 from filefeed.operators.manifests import FILE_KEY
-from filefeed.queries import streams
-from filefeed.queries.common import NOW
+from filefeed.queries import messages, pickup, streams
+from filefeed.queries.common import NOW, read_table, read_tables, stream_table
+from filefeed.queries.delivery import RUN_FEEDS_SQL
 from filefeed.routes import failed
 from filefeed.sinks.tables import KeyedTable
-from filefeed.sources.tables import read_table
 from filefeed.streaming import stateful
 from filefeed.streaming.bundles import HourlyBundler
-from filefeed.streaming.delivery import ContinuousDelivery, UnpackingAnnouncer, relay_feeds
-from filefeed.streaming.pickup import FolderWatcher
+from filefeed.streaming.delivery import ContinuousDelivery, UnpackingAnnouncer
+from filefeed.streaming.pickup import Backlog, FolderWatcher
+from filefeed.streaming.relay import FeedRelay
 from filefeed.streaming.runner import append_stream, await_all, upsert_stream
 from filefeed.streaming.topics import ReportTracker, ThroughputMeter
 from filefeed.streaming.uploads import UploadReceiver
@@ -37,6 +38,7 @@ from tests.helpers import (
     files_in,
     frame,
     md5,
+    run_sql,
     sample_rows,
     stop_before_storing,
     tuples,
@@ -149,19 +151,37 @@ def test_continuous_delivery(spark, run, data_dir, source_of, tmp_path):
     assert len({error for _, error in dead_letters}) == 3
 
 
-def test_a_relay_meets_conflicts_with_what_earlier_batches_wrote(spark, run, data_dir, tmp_path):
-    schema = """
-        file_id bigint, filename string, content binary, feed string, target_dir string,
-        arrived_at timestamp
+def test_the_relay_accounts_alike_in_one_batch_or_many_and_across_a_stop(
+    spark, run, data_dir, tmp_path
+):
+    at_once = streams.stream_run_feeds(spark, data_dir)
+    placed, outcome = F.col("outcome").isin("written", "replaced"), F.col("outcome")
+    counts = at_once.groupBy("feed").agg(
+        F.count("*"), F.count(outcome), *map(F.count_if, [placed, outcome == "ignored", "released"])
+    )
+    per_feed = "feed, files, picked, delivered, ignored, sources_released"
+    expected = run_sql(f"SELECT {per_feed} FROM ({RUN_FEEDS_SQL}) WHERE files > 0", data_dir)
+    assert_same_rows(tuples(counts), tuples(expected))
+    per_file = ["file_id", "verdict", "cluster_name", "topic", "value_md5", "data_time"]
+    everything = f"""
+        SELECT {", ".join(per_file)} FROM ({pickup.PICKUP_VERDICTS_SQL})
+        JOIN ({messages.PUBLISH_MESSAGES_SQL}) USING (file_id)
+        JOIN ({messages.PUBLISH_MONITOR_RECORDS_SQL}) USING (file_id)
     """
-    source = Source(tmp_path / "source", frame(spark, schema, []))
-    feeds, brokers = read_table(spark, data_dir, "feeds"), FolderBrokers(spark, run.path("brokers"))
-    for batch in [[(1, "a", b"first")], [(2, "a", b"second"), (3, "b", b"")]]:
-        source.add(frame(spark, schema, [(*file, "odd_2", "d", NOW) for file in batch]).toArrow())
-        await_all(relay_feeds(source.stream, feeds, run.folder, str(tmp_path / "out"), brokers))
-    assert files_in(tmp_path / "out") == {"odd_2/d/a": b"first", "odd_2/d/b": b""}
-    assert tuples(run.table("dead_letters").read(), "file_id", "outcome") == [(2, "conflict")]
-    assert sorted(tuples(brokers.read("main"), "topic")) == [("monitoring",)] * 2 + [("odd.0",)] * 2
+    assert set(tuples(at_once.where(placed), *per_file)) <= set(
+        tuples(run_sql(everything, data_dir))
+    )
+
+    feeds, held = read_tables(spark, data_dir, "feeds", "target_entries")
+    brokers, size = FolderBrokers(spark, run.path("brokers")), at_once.count() // 3 + 1
+    relay = FeedRelay(feeds, run.folder, str(tmp_path / "out"), brokers, size, NOW, held)
+    with pytest.raises(StreamingQueryException), stop_before_storing("released"):
+        await_all(relay.start(stream_table(spark, data_dir, "feed_files")))
+    await_all(relay.start(stream_table(spark, data_dir, "feed_files")))
+    assert len(run.table("accounts").loads()) == 3
+    assert_same_rows(tuples(relay.accounts()), tuples(at_once))
+    sent = brokers.read("main").count() + brokers.read("second").count()
+    assert sent == 2 * at_once.where(placed).count()
 
 
 def test_unpack_and_announce(spark, run, data_dir, source_of):
@@ -232,6 +252,10 @@ def test_hours_close_by_arrivals_alone(spark, run, tmp_path):
     assert len(files_in(zips)) == 2
     assert sorted(tuples(run.table("late_files").read(), "filename")) == [("bad clock",), ("late",)]
 
+    arrive(("a", "06:40", "06:41"))
+    assert dict(tuples(bundler.finish(), "zip_name", "route"))["20240101060000.zip"] == "failure"
+    assert list(files_in(zips)) == ["f/20240101070000.zip"]
+
 
 def test_watched_files_are_picked_up_once_in_bounded_batches(spark, run, tmp_path):
     root = write_tree(tmp_path / "in", {"f/empty": b"", "f/.d/_a": b"a", "f/.skip": b"s"}, NOW)
@@ -246,6 +270,26 @@ def test_watched_files_are_picked_up_once_in_bounded_batches(spark, run, tmp_pat
     assert max(watcher.records.read([load]).count() for load in watcher.records.loads()) == 2
 
 
+def test_small_batches_do_not_make_small_files(spark, run):
+    backlog = Backlog(spark, run.folder, "id bigint, mtime timestamp", ["id"], batch_size=10)
+    for _ in range(2):
+        backlog.add_new(spark.range(10_000).withColumn("mtime", F.lit(None).cast("timestamp")))
+    stored = backlog.table.read()
+    assert stored.count() == 10_000 and len(stored.inputFiles()) <= 4
+    assert max(tuples(stored.groupBy("batch").count(), "count")) == (10,)
+
+
+def test_a_briefly_unreadable_file_is_picked_up_later(spark, run, tmp_path):
+    root = write_tree(tmp_path / "in", {"f/a": b"a"}, NOW)
+    watcher = FolderWatcher(spark, str(root), run.folder)
+    with pytest.raises(StreamingQueryException), stop_before_storing("records"):
+        await_all(*watcher.start())
+    for name, other in [("a", ".away"), (".away", "a")]:
+        (root / "f" / name).rename(root / "f" / other)
+        await_all(*watcher.start())
+    assert_same_rows(tuples(watcher.records.read(), "content"), [(None,), (b"a",)])
+
+
 def test_a_watcher_waits_for_young_files_and_takes_resent_ones(spark, run, data_dir, tmp_path):
     root, feeds = tmp_path / "in", read_table(spark, data_dir, "feeds")
 

@@ -3,10 +3,14 @@ from contextlib import nullcontext
 from types import SimpleNamespace
 from urllib.parse import quote_plus
 
+import pytest
+from pyspark.sql import functions as F
+
 from filefeed.connectors.live_http import LiveHttp
 from filefeed.plans import web as jobs
+from filefeed.plans.attempts import SLICE_SETTING, call_unless_settled
 from filefeed.queries import web
-from tests.helpers import assert_same_rows, frame, sample_rows, tuples
+from tests.helpers import Stopped, assert_same_rows, configured, frame, sample_rows, tuples
 
 REQUESTS = """
     call_id bigint, method string, url string, body string, body_kind string,
@@ -76,6 +80,22 @@ def test_a_restart_repeats_only_the_calls_that_failed(spark, run):
     assert run.table("receipts").read().count() == 5
 
 
+def test_a_stop_repeats_at_most_one_slice(spark, run):
+    slices = []
+
+    def call(pending):
+        slices.append(pending.count())
+        if len(slices) == 3:
+            raise Stopped
+        return pending.withColumn("route", F.lit("success"))
+
+    with configured(spark, {SLICE_SETTING: 25}), pytest.raises(Stopped):
+        call_unless_settled(run, "receipts", spark.range(100), "id", call)
+    receipts = call_unless_settled(run, "receipts", spark.range(100), "id", call)
+    assert slices[-1] == 100 - slices[0] - slices[1] < 70
+    assert sorted(tuples(receipts, "id")) == [(number,) for number in range(100)]
+
+
 def test_posted_files_are_not_posted_again(spark, run):
     rows = [(1, "http://a.test/", "a", b"x"), (2, "http://b.test/", "b", b""), (3, "u", "c", None)]
     files = frame(spark, "file_id bigint, url string, filename string, content binary", rows)
