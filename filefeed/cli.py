@@ -4,86 +4,48 @@ from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from filefeed.connectors.brokers import FolderBrokers, KafkaBrokers
-from filefeed.plans import bundles, ingest, relay
+from filefeed import commands
+from filefeed.connectors.live_ftp import netrc_password
+from filefeed.formats.codecs import CODECS
 from filefeed.queries.catalog import find_queries
-from filefeed.queries.common import OUTPUT_SETTING
 from filefeed.scratch import scratch_scope
 from filefeed.session import build_session
 from filefeed.settings import SettingsError
+from filefeed.sinks.large_files import ACTIONS
 from filefeed.sinks.tables import Run
 from filefeed.storage import qualified
-from filefeed.streaming.pickup import FolderWatcher
-from filefeed.streaming.runner import await_all
 
 _ROWS_SHOWN = 100
 
-Job = Callable[[Run, argparse.Namespace], DataFrame]
-
-
-def _ingest(run: Run, args: argparse.Namespace) -> DataFrame:
-    """Pick up the files in INPUT/FEED into the table OUTPUT/records."""
-    feeds = run.spark.read.parquet(args.settings)
-    return ingest.ingest_directory(run, args.input, feeds, args.now).groupBy("feed").count()
-
-
-def _watch(run: Run, args: argparse.Namespace) -> DataFrame:
-    """Keep picking up the files that appear in INPUT/FEED into the table OUTPUT/records."""
-    feeds = run.spark.read.parquet(args.settings)
-    watcher = FolderWatcher(run.spark, args.input, run.folder, args.batch_size, feeds)
-    await_all(*watcher.start(None if args.every is None else timedelta(seconds=args.every)))
-    return watcher.records.read().groupBy("feed").count()
-
-
-def _run_feeds(run: Run, args: argparse.Namespace) -> DataFrame:
-    """Deliver and announce the file records in INPUT, by each feed's settings."""
-    read = run.spark.read.parquet
-    if args.kafka:
-        brokers = KafkaBrokers(dict(args.kafka))
-    else:
-        brokers = FolderBrokers(run.spark, run.path("brokers"))
-    files = read(args.input)
-    return relay.run_feeds(
-        run,
-        files.withColumn("target_dir", F.expr(args.target_dir)) if args.target_dir else files,
-        read(args.settings),
-        _destination(run, args),
-        brokers,
-        args.now,
-        target_entries=read(args.existing) if args.existing else None,
-    )
-
-
-def _bundle(run: Run, args: argparse.Namespace) -> DataFrame:
-    """Bundle the file records in INPUT into a ZIP per feed for the last hour."""
-    read = run.spark.read.parquet
-    job = bundles.backfill if args.backfill else bundles.bundle_hour
-    return job(run, read(args.input), read(args.settings), args.now, _destination(run, args))
-
-
-def _unpack(run: Run, args: argparse.Namespace) -> DataFrame:
-    """Decompress and untar the packed files in INPUT into a folder per feed and day."""
-    packed = run.spark.read.parquet(args.input)
-    return relay.unpack_and_deliver(run, packed, _destination(run, args)).groupBy("outcome").count()
-
-
-def _query(run: Run, args: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query over the folder of tables INPUT, and store it as OUTPUT/NAME."""
-    run.spark.conf.set(OUTPUT_SETTING, run.folder)
-    try:
-        return run.once(args.name, lambda: find_queries()[args.name](run.spark, args.input))
-    finally:
-        run.spark.conf.unset(OUTPUT_SETTING)
-
-
-def _destination(run: Run, args: argparse.Namespace) -> str:
-    return args.destination or run.path("destination")
+_RELAY = "--input --settings --now --destination --target-dir --existing --kafka --remover"
+_SITES = "--sites --snapshot --passwords"
+# Each command with the options that it takes beside --output and --run.
+_COMMANDS = {
+    commands.ingest: "--input --settings --now --remover",
+    commands.watch: "--input --settings --every --batch-size --remover",
+    commands.run_feeds: _RELAY,
+    commands.stream_feeds: f"{_RELAY} --every --batch-size",
+    commands.release: "--input --settings --receipts --remover",
+    commands.verify: "--input --receipts",
+    commands.compress: "--input --codec",
+    commands.decompress: "--input --codec",
+    commands.convert: "--input --action --codec --destination",
+    commands.unpack: "--input --destination",
+    commands.bundle: "--input --settings --now --destination --backfill --remover",
+    commands.ship: "--input --settings --now --destination --remover",
+    commands.send: "--input --now",
+    commands.receive: "--input --destination",
+    commands.list_sites: _SITES,
+    commands.fetch: f"--input {_SITES}",
+    commands.upload: f"--input --settings {_SITES}",
+    commands.forward: f"--input --endpoint {_SITES} --remover",
+    commands.call: "--input --sites --snapshot",
+    commands.query: "name --input",
+}
 
 
 def _instant(text: str) -> datetime:
@@ -91,60 +53,77 @@ def _instant(text: str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _cluster(text: str) -> tuple[str, str]:
     name, servers = text.split("=", 1)
     return name, servers
 
 
+def _options() -> dict[str, dict]:
+    function = {"type": resolve_name, "metavar": "MODULE:NAME"}
+    return {
+        "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "%(choices)s"},
+        "--input": {"required": True},
+        "--output": {"required": True, "help": "folder for the job's tables"},
+        "--run": {"help": "the same name resumes a run (default: from the time)"},
+        "--now": {"type": _instant, "help": "ISO time; UTC without a zone (default: the clock)"},
+        "--settings": {"required": True, "help": "the table of feed settings"},
+        "--receipts": {"required": True, "help": "the table of delivery receipts"},
+        "--destination": {"help": "folder for files (default: OUTPUT/destination)"},
+        "--remover": {
+            **function,
+            "help": "what deletes a source: os:unlink, or for a site ftplib:FTP.delete "
+            "(default: nothing is deleted)",
+        },
+        "--every": {"type": _seconds, "metavar": "SECONDS", "help": "default: poll just once"},
+        "--batch-size": {"type": int, "help": "the most files in one batch"},
+        "--target-dir": {"metavar": "SQL", "help": "expression for each file's folder"},
+        "--existing": {"help": "table of entries to reckon with beside those in the destination"},
+        "--kafka": {
+            "action": "append",
+            "type": _cluster,
+            "metavar": "CLUSTER=SERVERS",
+            "help": "brokers of 'main' and 'second' (default: tables in OUTPUT/brokers)",
+        },
+        "--backfill": {"action": "store_true", "help": "rebuild every closed hour"},
+        "--action": {"required": True, "choices": ACTIONS},
+        "--codec": {"choices": list(CODECS), "help": "default for records: by their MIME type"},
+        "--sites": {"required": True, "help": "the table of remote sites"},
+        "--snapshot": {"help": "table of remote entries that stands in for all servers"},
+        "--passwords": {
+            **function,
+            "default": netrc_password,
+            "help": "function of host and login (default: ~/.netrc on the executors)",
+        },
+        "--endpoint": {"required": True, "metavar": "URL", "help": "where files are posted"},
+    }
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filefeed", description="File feeds as Spark jobs.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, job: Job, *, settings: bool = True, destination: bool = True):
-        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        options.set_defaults(job=job)
-        options.add_argument("--input", required=True)
-        options.add_argument("--output", required=True, help="folder for the job's tables")
-        options.add_argument(
-            "--now", type=_instant, default=datetime.now(UTC), help="ISO time; UTC without a zone"
-        )
-        options.add_argument("--run", help="the same name resumes a run (default: from --now)")
-        if settings:
-            options.add_argument("--settings", required=True, help="the table of feed settings")
-        if destination:
-            options.add_argument("--destination", help="for files (default: OUTPUT/destination)")
-        return options
-
-    command("ingest", _ingest, destination=False)
-    watch = command("watch", _watch, destination=False)
-    watch.add_argument("--every", type=float, metavar="SECONDS", help="default: poll just once")
-    watch.add_argument("--batch-size", type=int, help="the most files in one batch")
-    feeds = command("run-feeds", _run_feeds)
-    feeds.add_argument("--target-dir", metavar="SQL", help="expression for each file's folder")
-    feeds.add_argument("--existing", help="table of what the destination holds (default: list it)")
-    feeds.add_argument(
-        "--kafka",
-        action="append",
-        type=_cluster,
-        metavar="CLUSTER=SERVERS",
-        help="brokers of the clusters 'main' and 'second' (default: tables in OUTPUT/brokers)",
-    )
-    bundle = command("bundle", _bundle)
-    bundle.add_argument("--backfill", action="store_true", help="rebuild every closed hour")
-    command("unpack", _unpack, settings=False)
-    query = command("query", _query, settings=False, destination=False)
-    query.add_argument("name", choices=sorted(find_queries()), metavar="NAME", help="%(choices)s")
+    subparsers, options = parser.add_subparsers(required=True, metavar="COMMAND"), _options()
+    for job, taken in _COMMANDS.items():
+        name = job.__name__.replace("_", "-")
+        command = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for option in [*taken.split(), "--output", "--run"]:
+            command.add_argument(option, **options[option])
+        # A stream reads the clock anew for every batch.
+        command.set_defaults(job=job, now=None if "--every" in taken else datetime.now(UTC))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = build_session()
-    run = Run(spark, qualified(spark, args.output), args.run or f"{args.now:%Y%m%dT%H%M%S}")
-    print(f"filefeed: if stopped, resume with --run {run.name}", file=sys.stderr)
+    name = args.run or f"{args.now or datetime.now(UTC):%Y%m%dT%H%M%S}"
+    print(f"filefeed: if stopped, resume with --run {name}", file=sys.stderr)
     try:
         with scratch_scope(spark):
-            args.job(run, args).show(_ROWS_SHOWN, truncate=False)
+            summary = args.job(Run(spark, qualified(spark, args.output), name), args)
+            summary.show(_ROWS_SHOWN, truncate=False)
     except SettingsError as error:
         print(f"filefeed: {error}", file=sys.stderr)
         return 2

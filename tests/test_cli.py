@@ -1,8 +1,11 @@
 import gzip
 import zipfile
 
+import pytest
+
 from filefeed.cli import main
-from tests.helpers import at, files_in, frame, write_tree
+from filefeed.sources.tables import SCHEMAS
+from tests.helpers import at, files_in, frame, make_tar, md5, sample_dir, write_tree
 
 NOW = ["--now", "2024-03-02T09:30:00+08:00"]
 
@@ -40,6 +43,85 @@ def test_watch(spark, data_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "job/records")).count() == 1
 
 
+def command(name: str, source: object, output: object, *options: str) -> None:
+    assert main([name, "--input", str(source), "--output", str(output), *options]) == 0
+
+
+def test_ingested_files_are_relayed_as_a_stream_and_then_removed(spark, data_dir, tmp_path):
+    root = write_tree(tmp_path / "in", {"odd_0/a": b"a"}, at("2024-03-02"))
+    settings = ["--settings", f"{data_dir}/feeds.parquet"]
+    command("ingest", root, tmp_path / "ingest", *settings)
+    options = ["--target-dir", "'d'", "--batch-size", "5", "--remover", "os:unlink"]
+    command("stream-feeds", tmp_path / "ingest/records", tmp_path / "job", *settings, *options)
+    assert files_in(tmp_path / "job/destination") == {"odd_0/d/a": b"a"}
+    assert files_in(root) == {}
+
+
+def test_bundles_are_shipped_once_and_received(spark, data_dir, tmp_path):
+    options = ["--settings", f"{data_dir}/feeds.parquet", *NOW, "--remover", "os:unlink"]
+    for name in ("a", "late"):
+        root = write_tree(tmp_path / "in", {f"odd_0/{name}": b"x"}, at("2024-03-02"))
+        command("ship", root, tmp_path / "here", *options)
+    command("receive", tmp_path / "here/carrier", tmp_path / "there")
+    assert files_in(tmp_path / "there/destination") == files_in(tmp_path / "here/destination")
+    assert zipfile.ZipFile(
+        tmp_path / "there/destination/odd_0/20240302000000.zip"
+    ).namelist() == ["a"]
+    assert files_in(root) == {"odd_0/late": b"x"}
+
+
+def test_receipts_verify_a_destination_and_release_no_file_outside_the_root(
+    spark, data_dir, tmp_path, capsys
+):
+    day = at("2024-03-02")
+    root = write_tree(tmp_path / "in", {"odd_0/d/a": b"a"}, day)
+    (root / "odd_0/link").symlink_to(write_tree(tmp_path / "outside", {"a": b"a"}, day))
+    rows = [
+        (number, "odd_0", f"{folder}/", "a", 1, day, md5(b"a"), folder, "written", day)
+        for number, folder in enumerate(["d", "link", "../../outside"])
+    ]
+    frame(spark, SCHEMAS["delivery_receipts"], rows).write.parquet(str(tmp_path / "receipts"))
+    options = ["--receipts", str(tmp_path / "receipts")]
+    command("verify", root, tmp_path / "verify", *options)
+    assert "|missing|2" in capsys.readouterr().out
+    options += ["--settings", f"{data_dir}/feeds.parquet"]
+    command("release", root, tmp_path / "dry", *options)
+    assert "|removable|1" in capsys.readouterr().out and (root / "odd_0/d/a").exists()
+    command("release", root, tmp_path / "real", *options, "--remover", "os:unlink")
+    assert not (root / "odd_0/d/a").exists() and (tmp_path / "outside/a").exists()
+
+
+def test_convert(spark, tmp_path):
+    root = write_tree(tmp_path / "in", {"d/a.tar": make_tar(("x/y", b"y"))}, at("2024-03-02"))
+    command("convert", root, tmp_path / "job", "--action", "untar")
+    assert files_in(tmp_path / "job/destination") == {"d/a.tar/x/y": b"y"}
+
+
+@pytest.mark.parametrize(
+    ("line", "table"),
+    [
+        ("compress --input {}/feed_files.parquet --codec gzip", "records"),
+        ("decompress --input {}/packed_files.parquet", "records"),
+        ("send --input {}/feed_files.parquet", "carrier"),
+        ("list-sites SNAPSHOT", "listing"),
+        ("fetch --input {}/fetch_requests.parquet SNAPSHOT", "records"),
+        ("upload --input {}/feed_files.parquet --settings {}/feeds.parquet SNAPSHOT", "receipts"),
+        (
+            "forward --input {}/fetch_requests.parquet --endpoint http://e.test/ SNAPSHOT",
+            "accounts",
+        ),
+        ("call --input {}/http_requests.parquet SNAPSHOT", "lookups"),
+    ],
+)
+def test_commands_on_tables_and_stand_in_sites(spark, tmp_path, line, table):
+    snapshot = "--sites {}/remote_sites.parquet --snapshot {}/remote_entries.parquet"
+    words = [
+        word.format(sample_dir("sf0.001")) for word in line.replace("SNAPSHOT", snapshot).split()
+    ]
+    assert main([*words, "--output", str(tmp_path)]) == 0
+    assert not spark.read.parquet(str(tmp_path / table)).isEmpty()
+
+
 def test_unpack(spark, tmp_path):
     schema = """
         pack_id bigint, feed string, filename string, mime_type string, content binary,
