@@ -39,5 +39,5 @@ def join_exceptions(payloads: DataFrame, exceptions: DataFrame, key: str) -> Dat
     The exceptions are stored first, so that Spark knows their size before it plans. It then reads
     no payload if there are none, and shuffles none unless they are too many to broadcast.
     """
-    stored, count = materialize_counting(exceptions)
+    stored, count = counted_side(exceptions)
     return payloads.join(stored if count else stored.limit(0), key)

@@ -1,12 +1,15 @@
 """Plans that must hold at scale: no Python, no single task, no needless reading or shuffling."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from filefeed.queries.catalog import find_queries
 from filefeed.settings import with_settings
-from tests.helpers import physical_plan
+from tests.helpers import configured, physical_plan
 
 QUERIES = find_queries()
 
@@ -49,6 +52,31 @@ def test_plan_is_lean(spark, data_dir, name):
         assert not re.search("ReadSchema: .*binary", plan)
 
 
+@contextmanager
+def written_plans(spark) -> Iterator[list[str]]:
+    """The plan of every table that the block writes, with Spark's own broadcasting turned off."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, location: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, location)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            yield plans
+
+
+@pytest.mark.parametrize(
+    "name", ["bundle_closed_hours", "deliver_files", "extract_archives", "ftp_put"]
+)
+def test_jobs_write_payloads_without_shuffling_them(spark, data_dir, name):
+    with written_plans(spark) as plans:
+        QUERIES[name](spark, data_dir)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any(re.search(r"\bcontent#", columns) for columns in shuffled)
+
+
 def test_the_size_limit_reaches_the_scan(spark, data_dir):
     plan = physical_plan(QUERIES["hourly_topic_arrivals"](spark, data_dir))
     assert "GreaterThanOrEqual(size,1)" in plan

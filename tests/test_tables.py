@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from filefeed import scratch, storage
@@ -61,6 +62,16 @@ def test_upserts_and_drops_hold_across_compactions(spark, run):
     assert table.loads() == [f"l{load}" for load in range(7)]
 
 
+def test_a_merge_regroups_only_the_keys_that_it_touches(spark, run, monkeypatch):
+    table = KeyedTable(spark, run.path("keyed"), ["id"], "id bigint, total bigint")
+    summed, regrouped, read = [F.sum("total").alias("total")], Observation(), table.read
+    table.merge(spark.range(50_000).withColumn("total", F.lit(1)), "history", summed)
+    monkeypatch.setattr(table, "read", lambda keys: read(keys).observe(regrouped, F.count("*")))
+    table.merge(spark.range(-3, 3).withColumn("total", F.lit(1)), "batch", summed)
+    assert list(regrouped.get.values()) == [3]
+    assert tuples(read().agg(F.count("*"), F.sum("total"))) == [(50_003, 50_006)]
+
+
 def test_a_scope_removes_only_its_own_steps(spark):
     outer = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
