@@ -20,14 +20,17 @@ from filefeed.llm.secret_scan import find_secrets, redact
 from filefeed.llm.simhash_dedup import near_duplicates
 from filefeed.scratch import materialize_result
 
+MIN_LANGUAGE_SCORE = 0.5
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none.
 
-    Those are null texts and texts without a letter; or all, if no document has a label to learn.
+    Those are null texts, texts without a letter, and texts for which no language outweighs all the
+    others; or all, if no document has a label to learn.
     """
     prediction = language_id.fit(docs).predict(spark, F.col("text"))
-    return identified(docs).where(prediction["lang_pred"] != language_id.UNDETERMINED)
+    return identified(docs).where(prediction["score"] > MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

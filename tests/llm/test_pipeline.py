@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from filefeed.scratch import materialize
-from tests.helpers import frame, tuples
+from tests.helpers import frame, sample_dir, tuples
 from tests.llm.corpora import prose, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -50,6 +50,15 @@ def test_each_stage_drops_just_its_own_cases(spark, folder, stage, dropped):
     assert tuples(kept.exceptAll(docs), "doc_id", "text", "n_chars") == changed
 
 
+def test_a_text_in_no_known_language_goes_and_all_samples_stay(spark):
+    folder = sample_dir("sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    foreign = frame(spark, DOCUMENTS, [(-1, "这不是任何已知的语言", None, "s", 10)])
+    assert ids(
+        corpus_pipeline.keep_identified_languages(spark, docs.union(foreign), folder)
+    ) == ids(docs)
+
+
 def test_the_stages_add_up(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert ids(packed.where("piece = 0")) == [4, *range(8, 20), 19]
