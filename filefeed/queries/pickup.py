@@ -106,7 +106,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog of all files ever listed, built by merging in one day of polls at a time."""
     sightings = read_table(spark, data_dir, "poll_listings")
     catalog = update_catalog(sightings, new_run(spark, "catalog").path("catalog"))
-    return catalog.read().drop("sized_at")
+    return catalog.read().drop("sized_at", "sized_by")
 
 
 CATALOG_UPSERT_SQL = """

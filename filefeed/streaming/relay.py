@@ -57,7 +57,7 @@ class FeedRelay:
         return Table(self.feeds.sparkSession, f"{self.folder}/accounts", _ACCOUNTS).read()
 
     def _take(self, run: Run, arrivals: DataFrame) -> None:
-        # A replay must judge the files' ages by the clock of the first attempt.
+        # A replay must measure the files' ages by the clock of the first attempt.
         reading = F.lit((self.now or datetime.now(UTC)).isoformat()).alias("now")
         clock = run.store("clock", run.spark.range(1, numPartitions=1).select(reading))
         now = datetime.fromisoformat(clock.first().now)
