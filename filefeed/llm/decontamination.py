@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from filefeed.llm.corpus import texts
 from filefeed.operators.joins import counted_side
+from filefeed.operators.rowwise import spread
 from filefeed.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -57,12 +58,14 @@ def find_leaks(
     items = materialize(_item_fingerprints(item_counts.join(weights, "shingle")))
     shortest, longest = items.agg(F.min("size"), F.max("size")).first()
 
-    hits = _shingles(texts(docs), shingle_words).join(weights, "shingle")
-    windows = _windows(hits, shortest or 1, longest or 1, min_similarity)
-    candidates = _within_radius(windows, items, radius, blocks)
+    found = _shingles(texts(docs), shingle_words).join(weights, "shingle")
+    hits = materialize(found.distinct())
+    windows = materialize(_windows(hits, shortest or 1, longest or 1, min_similarity))
+    sized = windows.withColumn("size", F.explode(F.sequence("least", "most")))
+    candidates = within_radius(sized, items, radius, blocks)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best")
     return (
-        _similarities(candidates, item_counts)
+        _similarities(candidates, hits, item_counts)
         .where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id", "item_id")
         .agg(best)
@@ -85,16 +88,22 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
 def _votes(weight: Column) -> list[Column]:
     return [
         F.shiftrightunsigned("shingle", bit).bitwiseAND(_BOTH_HALVES) * weight
-        for bit in range(_COUNTERS)
+        for bit in reversed(range(_COUNTERS))
     ]
 
 
-def _majority(counters: str, total: str) -> Column:
+def _majority(counters: Column, total: Column) -> Column:
     """The bits that got more than half of the ``total`` weight, read off two at a time."""
-    bias = f"{_BOTH_HALVES} * ({(1 << _MAJORITY_BIT) - 1} - shiftright({total}, 1))"
-    bits = f"shiftright(counter + {bias}, {_MAJORITY_BIT}) & {_BOTH_HALVES}"
-    step = f"(found, counter) -> shiftleft(found, 1) | ({bits})"
-    return F.expr(f"aggregate(reverse({counters}), 0L, {step})")
+
+    def read(bias: Column) -> Column:
+        def step(found: Column, counter: Column) -> Column:
+            bits = F.shiftright(counter + bias, _MAJORITY_BIT).bitwiseAND(_BOTH_HALVES)
+            return F.shiftleft(found, 1).bitwiseOR(bits)
+
+        return F.aggregate(counters, F.lit(0).cast("bigint"), step)
+
+    short_of_majority = (1 << _MAJORITY_BIT) - 1 - F.shiftright(total, 1)
+    return F.transform(F.array(short_of_majority * _BOTH_HALVES), read)[0]
 
 
 def _item_fingerprints(weighted: DataFrame) -> DataFrame:
@@ -104,50 +113,59 @@ def _item_fingerprints(weighted: DataFrame) -> DataFrame:
         F.sum(weight).alias("item_weight"),
         F.array(*map(F.sum, _votes(weight))).alias("votes"),
     )
-    return summed.withColumn("item_print", _majority("votes", "item_weight")).drop("votes")
+    fingerprint = _majority(F.col("votes"), F.col("item_weight"))
+    return summed.withColumn("item_print", fingerprint).drop("votes")
 
 
 def _windows(hits: DataFrame, shortest: int, longest: int, min_similarity: float) -> DataFrame:
-    """Windows from each hit, of every ``size`` from ``shortest`` to ``longest`` shingles.
+    """The windows from each hit, of ``shortest`` to ``longest`` shingles.
 
-    No shingle outweighs a foreign one, so a window in which hits are a smaller share than
-    ``min_similarity`` cannot be similar enough to any item, and is left out.
+    A row stands for the sizes from ``least`` to ``most``, which all hold the same hits. No shingle
+    outweighs a foreign one, so a window in which hits are a smaller share than ``min_similarity``
+    cannot be similar enough to any item, and is left out.
     """
     in_order = Window.partitionBy("doc_id").orderBy("position")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    own = [*_votes(F.col("weight")), F.col("weight")]
-    described = F.struct("position", "next", "shingle", "weight", "through")
+    own = _votes(F.col("weight"))
+    running = {
+        "votes": F.array(*(F.sum(votes).over(so_far) for votes in own)),
+        "total": F.sum("weight").over(so_far),
+        "next": F.lead("position").over(in_order),
+    }
+    ahead = F.collect_list("hit").over(in_order.rangeBetween(0, longest - 1))
     starts = (
-        hits.repartition("doc_id")
-        .distinct()
-        .withColumn("through", F.array(*(F.sum(value).over(so_far) for value in own)))
-        .withColumn("next", F.lead("position").over(in_order))
+        spread(hits, "doc_id")
+        .withColumns(running)
+        .withColumn("hit", F.struct("position", *running))
         .select(
             "doc_id",
             F.col("position").alias("first_word"),
-            F.zip_with("through", F.array(*own), lambda total, last: total - last).alias("before"),
-            F.collect_list(described).over(in_order.rangeBetween(0, longest - 1)).alias("ahead"),
+            F.zip_with("votes", F.array(*own), lambda summed, last: summed - last).alias("before"),
+            (F.col("total") - F.col("weight")).alias("weight_before"),
+            ahead.alias("ahead"),
         )
     )
-    # The sizes for which a given hit is the last one inside the window.
+    held = F.col("earlier") + 1
     least = F.greatest(F.col("last.position") - F.col("first_word") + 1, F.lit(shortest))
-    sparsest = F.floor(F.col("held") / min_similarity + 1e-9).cast("int")
+    sparsest = F.floor(held / min_similarity + 1e-9).cast("int")
     most = F.least(F.col("last.next") - F.col("first_word"), sparsest, F.lit(longest))
-    sums = F.zip_with("last.through", "before", lambda through, before: through - before)
+    votes = F.zip_with("last.votes", "before", lambda summed, before: summed - before)
+    weight = F.col("last.total") - F.col("weight_before")
     return (
-        starts.withColumn("hits", F.arrays_zip("ahead.shingle", "ahead.weight"))
-        .select("*", F.posexplode("ahead").alias("earlier", "last"))
-        .withColumn("held", F.col("earlier") + 1)
+        starts.select("*", F.posexplode("ahead").alias("earlier", "last"))
         .where(least <= most)
-        .withColumn("sums", sums)
-        .withColumn("hit_weight", F.col("sums")[_COUNTERS])
-        .withColumn("window_print", _majority(f"slice(sums, 1, {_COUNTERS})", "hit_weight"))
-        .withColumn("size", F.explode(F.sequence(least, most)))
-        .select("doc_id", "first_word", "size", "window_print", "hit_weight", "held", "hits")
+        .select(
+            "doc_id",
+            "first_word",
+            least.alias("least"),
+            most.alias("most"),
+            (held * _FULL_WEIGHT - weight).alias("discount"),
+            _majority(votes, weight).alias("window_print"),
+        )
     )
 
 
-def _within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
+def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
     """Pair each window, once, with the items of its size whose fingerprint is within ``radius``.
 
     In such a pair, some block differs in at most ``radius // blocks`` bits. So the index holds each
@@ -172,7 +190,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: in
     probes = F.posexplode(F.array(*parts(F.col("window_print")))).alias("block", "part")
     difference = F.col("window_print").bitwiseXOR(F.col("item_print"))
     near_blocks = (
-        F.when(F.bit_count(part) <= tolerance, block) for block, part in enumerate(parts(difference))
+        F.when(F.bit_count(part) <= tolerance, block)
+        for block, part in enumerate(parts(difference))
     )
     return (
         windows.select("*", probes)
@@ -186,13 +205,15 @@ def _flips(width: int, most: int) -> list[int]:
     return [sum(chosen) for count in range(most + 1) for chosen in combinations(bits, count)]
 
 
-def _similarities(candidates: DataFrame, item_counts: DataFrame) -> DataFrame:
-    window_weight = F.col("hit_weight") + (F.col("size") - F.col("held")) * _FULL_WEIGHT
+def _similarities(candidates: DataFrame, hits: DataFrame, item_counts: DataFrame) -> DataFrame:
+    window_weight = F.col("size") * _FULL_WEIGHT - F.col("discount")
+    positions = F.sequence("first_word", F.col("first_word") + F.col("size") - 1)
     pair = ["doc_id", "first_word", "item_id", "heavier"]
     shared = F.sum(F.col("weight") * F.least("in_window", "count"))
     return (
         candidates.withColumn("heavier", F.greatest(window_weight, "item_weight"))
-        .select(*pair, F.inline(F.slice("hits", 1, F.col("held"))))
+        .select(*pair, F.explode(positions).alias("position"))
+        .join(hits, ["doc_id", "position"])
         .groupBy(*pair, "shingle", "weight")
         .agg(F.count("*").alias("in_window"))
         .join(item_counts, ["item_id", "shingle"])
