@@ -18,9 +18,9 @@ LINKS = "node bigint, root bigint"
 def connected_components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     """Every ``node`` that is connected to a smaller one, with the smallest as its ``root``.
 
-    ``links`` has the same two columns, in either order of size. In each round, tasks reduce their
+    ``links`` has the same two columns, in either order of size. In each pass, tasks reduce their
     share of the links to stars, every node joins the smallest root that it was given, and the links
-    between different roots go on. The nodes that have links at least halve in two rounds.
+    between different roots go on. The nodes that have links at least halve in two passes.
     """
     links, count = materialize_counting(links)
     merged = links.limit(0)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from filefeed.llm.corpus import identified, texts
 from filefeed.llm.randomness import keep_random
 from filefeed.llm.spans import merged_spans, replace_spans
-from filefeed.scratch import materialize
+from filefeed.operators.joins import BROADCAST_ROWS
+from filefeed.scratch import materialize, materialize_counting
 
 
 class Rule(NamedTuple):
@@ -60,7 +61,9 @@ def redact(
     The column named by ``length`` gets a changed text's new number of characters. Other columns,
     and rows without a secret, stay as they are; null stays null.
     """
-    cuts = merged_spans(secrets.selectExpr("doc_id", "byte_start AS start", "byte_end AS end"))
+    places = secrets.selectExpr("doc_id", "byte_start AS start", "byte_end AS end")
+    spans, count = materialize_counting(places)
+    cuts = merged_spans(spans).hint("broadcast" if count <= BROADCAST_ROWS else "merge")
     text = replace_spans(docs["text"].cast("binary"), cuts["spans"], mask).cast("string")
     row = F.struct(docs["*"])
     changed = row.withField("text", text)
@@ -75,7 +78,7 @@ def redact(
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """Each rule's matches. Their places are running sums of the matches and the gaps before them."""
+    """Each rule's matches, placed by running sums of their lengths and the gaps before them."""
     found = {
         kind: F.regexp_extract_all("text", F.lit(rule.pattern), 0) for kind, rule in RULES.items()
     }

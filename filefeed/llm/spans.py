@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filefeed.llm.corpus import text_bytes
-from filefeed.operators.joins import BROADCAST_ROWS
-from filefeed.scratch import materialize_counting
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
@@ -24,14 +22,9 @@ def merged_spans(spans: DataFrame) -> DataFrame:
 
 
 def by_document(spans: DataFrame) -> DataFrame:
-    """Gather narrow rows into one ordered array per document, ready to be joined to the texts.
-
-    They are counted first. If they are few they are broadcast, and no text is shuffled.
-    """
-    stored, count = materialize_counting(spans)
+    """Gather narrow rows into one ordered array per document, ready to be joined to the texts."""
     span = F.struct(*(name for name in spans.columns if name != "doc_id"))
-    gathered = stored.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return gathered.hint("broadcast") if count <= BROADCAST_ROWS else gathered
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def slices(data: Column, starts: Column, ends: Column) -> Column:

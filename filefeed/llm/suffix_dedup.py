@@ -25,21 +25,22 @@ from filefeed.operators.joins import counted_side
 from filefeed.operators.rowwise import task_count
 from filefeed.scratch import materialize, materialize_counting, materialize_result, scratch_path
 
-# A row without text is a span that repeats. One with text is a stretch for the next round.
+# A row without text is a span that repeats. One with text is a stretch for the next pass.
 _OUTCOMES = "doc_id bigint, start int, end int, key bigint, text binary"
 _NARROWING = 8
 _RANKED_BYTES = 1 << 15
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, depth: int = 48, batches: int = 4, group_rows: int = 512
+    docs: DataFrame, min_bytes: int = 400, depth: int = 48, batches: int = 4, group_rows: int = 128
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` which also starts somewhere else.
 
     Returns ``doc_id, n_bytes, removed, kept`` (see ``spans.remove_spans``). No occurrence is
     spared, so there are no ties. Strings may overlap, and may repeat within a document, but never
-    cross from one to the next. A cut may fall inside a character. Null and short texts lose nothing;
-    a repeated row counts as a second document. The other parameters do not change the result.
+    cross from one to the next. A cut may fall inside a character. Null and short texts lose
+    nothing; a repeated row counts as a second document. The other parameters do not change the
+    result.
     """
     spark = docs.sparkSession
 
@@ -53,12 +54,12 @@ def remove_repeats(
     return remove_spans(docs, materialize_result(spark, spans))
 
 
-def repeated_spans(index: SuffixIndex, docs: DataFrame, group_rows: int = 512) -> DataFrame:
+def repeated_spans(index: SuffixIndex, docs: DataFrame, group_rows: int = 128) -> DataFrame:
     """Spans (``doc_id, start, end``) that cover just the repeated windows of the indexed ``docs``.
 
     A key with more than ``group_rows`` stretches is dealt over many tasks. They settle identical
-    stretches, and cut one of each kind into narrower ones with longer heads, for another round.
-    Equal windows get equal keys in every round, so none loses sight of its copies.
+    stretches, and cut one of each kind into narrower ones with longer heads, for another pass.
+    Equal windows get equal keys in every pass, so none loses sight of its copies.
     """
     if group_rows < 2:
         raise ValueError("group_rows must be at least 2")
