@@ -137,6 +137,23 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(values)), len(values))
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of some non-negative keys in order, and which of them each key is."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    # Sorting keys that carry their position is several times faster than sorting positions by key.
+    ordered = keys << bits
+    ordered |= np.arange(len(keys))
+    ordered.sort()
+    positions = ordered & ((1 << bits) - 1)
+    ordered >>= bits
+    firsts = run_starts(ordered)
+    numbers = np.empty_like(keys)
+    numbers[positions] = np.cumsum(firsts) - 1
+    return ordered.compress(firsts), numbers
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -1,4 +1,4 @@
-"""Compact integer sequences that are searched where they lie, a whole array of queries at a time."""
+"""Compact integer sequences that are searched where they lie, for many queries at a time."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from functools import cached_property
 import numpy as np
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-# For each byte, the positions of its set bits first.
-_SET_BITS = np.argsort(1 - _BYTE_BITS, axis=1, kind="stable").astype(np.uint8)
+# At 256 n + byte, the position of that byte's nth set bit.
+_SET_BITS = np.argsort(1 - _BYTE_BITS, axis=1, kind="stable").T.ravel()
 
 
 class PackedInts:
@@ -83,4 +83,5 @@ class EliasFano:
     def _select(self, before: np.ndarray, ranks: np.ndarray, flip: int) -> np.ndarray:
         """The positions of the ones with the given ranks; with all bits flipped, of the zeros."""
         octets = np.searchsorted(before, ranks, "right") - 1
-        return 8 * octets + _SET_BITS[self.high[octets] ^ flip, ranks - before[octets]]
+        within = ranks - before[octets]
+        return 8 * octets + _SET_BITS.take((within << 8) | (self.high[octets] ^ flip))

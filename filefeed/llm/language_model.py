@@ -1,10 +1,10 @@
 """Score texts with a trigram model that is learned from, and grows with, a corpus of any size.
 
 A context h predicts a word with P(w | h) = (c(hw) + m P(w | h')) / (c(h) + m), where h' is h
-without its first word and m is the strength of that prior (MacKay and Peto, 1995). The empty context
-uses add-one smoothing. Each n-gram is charged in advance the back-off weights that it causes as the
-next word's context (Heafield, Koehn and Lavie, 2012). A text's log probability is then just the sum
-of one quantised value per token: that of the longest n-gram which ends there.
+without its first word and m is the strength of that prior (MacKay and Peto, 1995). The empty
+context uses add-one smoothing. Each n-gram is charged in advance the back-off weights that it
+causes as the next word's context (Heafield, Koehn and Lavie, 2012). A text's log probability is
+then just the sum of one quantised value per token: that of the longest n-gram which ends there.
 
 The n-grams are kept last word first, in a trie that is cut into shards. No task holds more than one
 shard. Each chunk of the corpus sends its different trigrams to their shards, and gets values back.
@@ -29,6 +29,7 @@ from filefeed.llm.batches import (
     LARGE_ROWS,
     Batches,
     Columns,
+    binary_array,
     map_batches,
     map_cogroups,
     map_each_group,
@@ -39,12 +40,17 @@ from filefeed.llm.batches import (
 from filefeed.llm.shared_files import new_file, open_file
 from filefeed.llm.vocabulary import END, Frequencies, encode_chunks, learn_vocabulary, split_chunks
 from filefeed.llm.windows import mix
+from filefeed.operators.joins import counted_side
 from filefeed.operators.rowwise import task_count
 from filefeed.scratch import materialize, materialize_result, scratch_path, store
 from filefeed.storage import qualified
 
 # Values are whole multiples of this many decades, so their sums do not depend on any order.
 QUANTUM = 1 / 256
+# What one task works on at a time. It needs some 200 bytes of memory for each.
+TASK_TOKENS = 750_000
+
+_ANSWERS = "shard int, chunk bigint, quanta binary, has_trie boolean"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 # Pairs of the most frequent words are counted beforehand. Any other pair is rarer than 1 in this.
 _FREQUENT_WORDS = 1024
@@ -73,14 +79,17 @@ class Layout(NamedTuple):
         rest = len(self.pair_counts) - 1
         return self.pair_counts[np.minimum(words, rest), np.minimum(previous, rest)]
 
-    def shards_of(self, trigrams: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        words, previous, before = trigrams
+    def deal_pairs(
+        self, words: np.ndarray, previous: np.ndarray, word_counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each pair, and the number of parts that its trigrams are dealt into."""
         word_parts = np.where(word_counts > 0, word_counts // self.piece + 1, self.shards)
-        pair_parts = self.known_pair_counts(words, previous) // self.piece + 1
-        key = np.zeros(len(words), np.uint64)
-        for part in (words, previous % word_parts, before % pair_parts):
-            key = mix(key + part.view(np.uint64))
-        return (mix(key) >> np.uint64(32)).view(np.int64) * self.shards >> 32
+        keys = mix(mix(words.view(np.uint64)) + (previous % word_parts).view(np.uint64))
+        return keys, self.known_pair_counts(words, previous) // self.piece + 1
+
+    def shards_of(self, pair_keys: np.ndarray, parts: np.ndarray, first: np.ndarray) -> np.ndarray:
+        keys = mix(pair_keys + (first % parts).view(np.uint64))
+        return (keys >> np.uint64(32)).view(np.int64) * self.shards >> 32
 
 
 @dataclass(frozen=True)
@@ -96,12 +105,12 @@ class LanguageModel:
         with open_file(f"{location}/layout.npz") as file:
             return cls(location, Layout(**np.load(io.BytesIO(file.read()))))
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, task_tokens: int = TASK_TOKENS) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score`` for each row, a repeated one too.
 
         Tokens are the words, split at ASCII white space and with A to Z lower-cased, and one end; a
-        null or empty text is just the end. ``score`` is the text's log10 probability, to within half
-        a ``QUANTUM`` per token, and ``base_score`` that under the add-one unigram model.
+        null or empty text is just the end. ``score`` is the text's log10 probability, to within
+        half a ``QUANTUM`` per token, and ``base_score`` that under the add-one unigram model.
         """
         spark = docs.sparkSession
 
@@ -110,17 +119,28 @@ class LanguageModel:
             vocabulary = spark.read.parquet(f"{self.location}/vocabulary")
             return encode_chunks(chunks, vocabulary, self.layout.frequencies.unknown)
 
-        return _score(self, materialize_result(spark, encoded, **LARGE_ROWS))
+        corpus = materialize_result(spark, encoded, **LARGE_ROWS)
+        # However much larger than the model the corpus is, each shard gets it in bounded turns.
+        turns = -(-_tasks_for(corpus, task_tokens) // int(self.layout.shards))
+        turn = F.col("shard").cast("bigint") * turns + F.pmod(F.xxhash64("chunk"), turns)
+        built, _ = counted_side(spark.read.parquet(f"{self.location}/shards"))
+        asked = _trigram_blocks(self.layout, corpus).join(built, "shard", "left")
+
+        def answer(blocks: pa.Table) -> Iterator[Columns]:
+            yield _answers(self, blocks, _unpacked(blocks), bool(blocks["has_trie"][0].as_py()))
+
+        answers = map_each_group(asked.withColumn("turn", turn), "turn", answer, _ANSWERS)
+        return _scores(self.layout, corpus, answers)
 
 
 def train(
-    docs: DataFrame, training: Column, location: str | None = None, shard_tokens: int = 750_000
+    docs: DataFrame, training: Column, location: str | None = None, task_tokens: int = TASK_TOKENS
 ) -> tuple[LanguageModel, DataFrame]:
     """Learn from every row that meets ``training``; return the model and its scores for all rows.
 
-    No n-gram is pruned, and a repeated row counts each time. With nothing to learn from, every token
-    is unknown and has probability 1. The model goes to the new shared folder ``location``, or to
-    scratch. ``shard_tokens`` sets a task's memory, some 200 bytes per token, and changes no score.
+    No n-gram is pruned, and a repeated row counts each time. With nothing to learn from, every
+    token is unknown and has probability 1. The model goes to the new shared folder ``location``, or
+    to scratch. ``task_tokens`` changes no score.
     """
     spark = docs.sparkSession
     location = qualified(spark, location) if location else scratch_path(spark, "model")
@@ -130,19 +150,30 @@ def train(
         nonlocal frequencies
         chunks = materialize(split_chunks(docs, training), **LARGE_ROWS)
         vocabulary, frequencies = learn_vocabulary(chunks)
-        return encode_chunks(chunks, store(vocabulary, f"{location}/vocabulary"), frequencies.unknown)
+        stored = store(vocabulary, f"{location}/vocabulary")
+        return encode_chunks(chunks, stored, frequencies.unknown)
 
     corpus = materialize_result(spark, encoded, **LARGE_ROWS)
-    layout = _plan_layout(corpus, frequencies, shard_tokens)
-    counts = map_batches(corpus, partial(_training_counts, layout), "shard int, numbers binary")
-    build = partial(_build_shard, layout, location)
-    store(map_each_group(counts, "shard", build, "shard int, ngrams bigint"), f"{location}/shards")
+    layout = _plan_layout(corpus, frequencies, _tasks_for(corpus, task_tokens))
+    model = LanguageModel(location, layout)
+
+    # One shuffle serves both ends: a shard learns from its blocks' counts, and then answers them.
+    def build_and_answer(blocks: pa.Table) -> Iterator[Columns]:
+        numbers = _unpacked(blocks)
+        has_trie = any(block[3].any() for block in numbers)
+        if has_trie:
+            levels = _levels(layout, np.hstack([block.compress(block[3], 1) for block in numbers]))
+            ngram_trie.write_trie(levels, _trie_file(location, blocks["shard"][0].as_py()))
+        yield _answers(model, blocks, numbers, has_trie)
+
+    served = map_each_group(_trigram_blocks(layout, corpus), "shard", build_and_answer, _ANSWERS)
+    answers = materialize(served, compression="zstd")
+    store(answers.select("shard", "has_trie").distinct(), f"{location}/shards")
     buffer = io.BytesIO()
     np.savez(buffer, **layout._asdict())
     with new_file(f"{location}/layout.npz") as file:
         file.write(buffer.getvalue())
-    model = LanguageModel(location, layout)
-    return model, _score(model, corpus)
+    return model, _scores(layout, corpus, answers)
 
 
 class _Chunk:
@@ -164,21 +195,29 @@ class _Chunk:
         bits = len(self.ids).bit_length()
         paths = np.stack([(self.tokens << bits) | self.previous, before])
         pairs, triples = ngram_trie.prefixes(paths)
-        pair = pairs.words[triples.parents]
-        trigrams = self.ids[np.stack([pair >> bits, pair & ((1 << bits) - 1), triples.words])]
-        shards = layout.shards_of(trigrams, layout.frequencies.of(self.ids)[pair >> bits])
+        last = pairs.words >> bits
+        words, previous = self.ids[last], self.ids[pairs.words & ((1 << bits) - 1)]
+        first = self.ids[triples.words]
+        keys, parts = layout.deal_pairs(words, previous, layout.frequencies.of(self.ids)[last])
+        shards = layout.shards_of(keys[triples.parents], parts[triples.parents], first)
         order = np.sort((shards << 32) | np.arange(len(shards))) & 0xFFFFFFFF
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return trigrams.take(order, axis=1), shards[order], places[triples.of_path]
+        parents = triples.parents[order]
+        trigrams = np.stack([words[parents], previous[parents], first[order]])
+        return trigrams, shards[order], places[triples.of_path]
 
 
 def _chunks_in(batches: Batches) -> Iterator[_Chunk]:
     return (_Chunk(batch, row) for batch in batches for row in range(len(batch)))
 
 
-def _plan_layout(corpus: DataFrame, frequencies: Frequencies, shard_tokens: int) -> Layout:
-    shards = max(-(-frequencies.tokens // shard_tokens), task_count(corpus.sparkSession))
+def _tasks_for(corpus: DataFrame, task_tokens: int) -> int:
+    tokens = corpus.agg(F.sum("n_tokens")).first()[0] or 0
+    return max(-(-tokens // task_tokens), task_count(corpus.sparkSession))
+
+
+def _plan_layout(corpus: DataFrame, frequencies: Frequencies, shards: int) -> Layout:
     piece = frequencies.tokens // (shards * _PIECES_PER_SHARD) + 1
     frequent = 1 + int((frequencies.of(np.arange(1, _FREQUENT_WORDS)) >= piece).sum())
     pair_counts = np.zeros((frequent + 1, frequent + 1), np.int64)
@@ -198,51 +237,66 @@ def _plan_layout(corpus: DataFrame, frequencies: Frequencies, shard_tokens: int)
     return Layout(shards, piece, *frequencies, pair_counts)
 
 
-def _by_shard(numbers: np.ndarray, shards: np.ndarray) -> Columns:
-    bounds = run_bounds(shards)
-    blocks = [pack_ints(numbers[:, start:end]) for start, end in pairwise(bounds)]
-    return {"shard": shards[bounds[:-1]], "numbers": blocks}
+def _trigram_blocks(layout: Layout, corpus: DataFrame) -> DataFrame:
+    """For each chunk and shard, the different trigrams and how often training texts have them."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        for chunk in _chunks_in(batches):
+            trigrams, shards, of_token = chunk.trigrams(layout)
+            counts = np.bincount(of_token[chunk.in_training], minlength=len(shards))
+            bounds = run_bounds(shards)
+            blocks = [
+                pack_ints(np.vstack([trigrams[:, start:end], counts[start:end]]))
+                for start, end in pairwise(bounds)
+            ]
+            yield {
+                "shard": shards[bounds[:-1]],
+                "chunk": [chunk.number] * len(blocks),
+                "numbers": blocks,
+            }
+
+    return map_batches(corpus, run, "shard int, chunk bigint, numbers binary")
 
 
-def _training_counts(layout: Layout, batches: Batches) -> Iterator[Columns]:
-    for chunk in _chunks_in(batches):
-        trigrams, shards, of_token = chunk.trigrams(layout)
-        counts = np.bincount(of_token[chunk.in_training], minlength=len(shards))
-        yield _by_shard(np.vstack([trigrams, counts]).compress(counts, axis=1), shards[counts > 0])
+def _unpacked(blocks: pa.Table) -> list[np.ndarray]:
+    return [unpack_ints(block.as_py()).reshape(4, -1) for block in blocks["numbers"]]
 
 
-def _build_shard(layout: Layout, location: str, blocks: pa.Table) -> Iterator[Columns]:
-    numbers = np.hstack([unpack_ints(block.as_py()).reshape(4, -1) for block in blocks["numbers"]])
+def _levels(layout: Layout, numbers: np.ndarray) -> list[ngram_trie.Level]:
+    """The trie of some counted trigrams."""
     words, pairs, triples = nodes = list(ngram_trie.prefixes(numbers[:3]))
     frequencies = layout.frequencies
-
-    word_counts = frequencies.of(words.words)
-    word_mass, word_backoff = frequencies.add_one(word_counts), _backoff(word_counts, word_counts)
-
+    word_counts, previous_counts, first_counts = (frequencies.of(level.words) for level in nodes)
+    last, last_counts = words.words[pairs.parents], word_counts[pairs.parents]
     # A pair that is dealt over several shards has only a part of its count here.
-    own_counts = np.bincount(pairs.of_path, numbers[3])
-    pair_counts = np.maximum(own_counts, layout.known_pair_counts(words.words[pairs.parents], pairs.words))
-    previous_counts = frequencies.of(pairs.words)
-    previous_shares = previous_counts / frequencies.tokens
-    pair_mass = word_mass[pairs.parents] + pair_counts / _strength(previous_counts)
-    pair_backoff = _backoff(pair_counts, previous_shares * word_counts[pairs.parents])
-    pair_backoff[words.words[pairs.parents] == END] = 1
-    pair_backoff *= word_backoff[pairs.parents]
+    known = layout.known_pair_counts(last, pairs.words)
+    pair_counts = np.maximum(np.bincount(pairs.of_path, numbers[3]), known)
+    mass, charge = _pair_terms(frequencies, last, last_counts, previous_counts, pair_counts)
 
     # A text's first word has no context of two tokens.
     scale = np.where(pairs.words == END, 0, 1 / _backoff(previous_counts, previous_counts))
-    expected = previous_shares[triples.parents] * frequencies.of(triples.words)
+    expected = previous_counts[triples.parents] * (first_counts / frequencies.tokens)
     gain = np.bincount(triples.of_path, numbers[3]) / _strength(expected) * scale[triples.parents]
     values = (
-        word_mass * word_backoff,
-        pair_mass * pair_backoff,
-        (pair_mass[triples.parents] + gain) * pair_backoff[triples.parents],
+        frequencies.add_one(word_counts) * _backoff(word_counts, word_counts),
+        mass * charge,
+        (mass[triples.parents] + gain) * charge[triples.parents],
     )
+    return list(map(ngram_trie.Level.of, nodes, map(_quantised, values)))
+
 
-    shard = blocks["shard"][0].as_py()
-    levels = list(map(ngram_trie.Level.of, nodes, map(_quantised, values)))
-    ngram_trie.write_trie(levels, _trie_file(location, shard))
-    yield {"shard": [shard], "ngrams": [sum(map(len, values))]}
+def _pair_terms(
+    frequencies: Frequencies,
+    words: np.ndarray,
+    word_counts: np.ndarray,
+    previous_counts: np.ndarray,
+    pair_counts: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """A pair's probability less its context's back-off weight, and the weights that it causes."""
+    mass = frequencies.add_one(word_counts) + pair_counts / _strength(previous_counts)
+    expected = previous_counts * (word_counts / max(frequencies.tokens, 1))
+    as_context = np.where(words == END, 1, _backoff(pair_counts, expected))
+    return mass, _backoff(word_counts, word_counts) * as_context
 
 
 def _strength(context_count: np.ndarray) -> np.ndarray:
@@ -266,44 +320,35 @@ def _trie_file(location: str, shard: int) -> str:
     return f"{location}/tries/{shard // 1000:04d}/{shard:07d}.arrow"
 
 
-def _score(model: LanguageModel, corpus: DataFrame) -> DataFrame:
-    def ask(batches: Batches) -> Iterator[Columns]:
-        for chunk in _chunks_in(batches):
-            blocks = _by_shard(*chunk.trigrams(model.layout)[:2])
-            yield {**blocks, "chunk": [chunk.number] * len(blocks["shard"])}
-
-    questions = map_batches(corpus, ask, "shard int, chunk bigint, numbers binary")
-    # A row without a chunk tells a shard that training gave it a trie.
-    built = corpus.sparkSession.read.parquet(f"{model.location}/shards").select("shard")
-    answers = map_each_group(
-        questions.unionByName(built, allowMissingColumns=True),
-        "shard",
-        partial(_answer, model),
-        "shard int, chunk bigint, quanta binary",
-    )
-    return map_cogroups(corpus, answers, "chunk", partial(_add_up, model.layout), _SCORES)
-
-
-def _answer(model: LanguageModel, rows: pa.Table) -> Iterator[Columns]:
-    blocks = rows.drop_null()
-    if not len(blocks):
-        return
-    asked = [unpack_ints(block.as_py()).reshape(3, -1) for block in blocks["numbers"]]
-    trigrams, frequencies = np.hstack(asked), model.layout.frequencies
-    counts = frequencies.counts
-    unigrams = _quantised(frequencies.add_one(counts) * _backoff(counts, counts))
-    quanta = frequencies._replace(counts=unigrams).of(trigrams[0])
-    if len(blocks) < len(rows):
-        levels = ngram_trie.open_trie(_trie_file(model.location, rows["shard"][0].as_py()))
-        quanta = ngram_trie.longest_matches(levels, trigrams, quanta)
-    parts = np.split(quanta.astype("<i2"), np.cumsum([block.shape[1] for block in asked])[:-1])
-    yield {
+def _answers(
+    model: LanguageModel, blocks: pa.Table, numbers: list[np.ndarray], has_trie: bool
+) -> Columns:
+    layout, trigrams = model.layout, np.hstack([block[:3] for block in numbers])
+    quanta, depths = np.zeros((2, trigrams.shape[1]), np.int64)
+    if has_trie:
+        levels = ngram_trie.open_trie(_trie_file(model.location, blocks["shard"][0].as_py()))
+        quanta, depths = ngram_trie.longest_matches(levels, trigrams)
+    # What is dealt over several shards need not be in all of them, but the layout has its counts.
+    shallow = np.flatnonzero(depths < 2)
+    absent = shallow[
+        (depths[shallow] == 0) | (layout.known_pair_counts(*trigrams[:2, shallow]) > 0)
+    ]
+    pairs, frequencies = trigrams[:2, absent], layout.frequencies
+    counts = *frequencies.of(pairs), layout.known_pair_counts(*pairs)
+    quanta[absent] = _quantised(np.multiply(*_pair_terms(frequencies, pairs[0], *counts)))
+    bounds = 2 * np.cumsum([0, *(block.shape[1] for block in numbers)])
+    return {
         "shard": blocks["shard"].to_numpy(),
         "chunk": blocks["chunk"].to_numpy(),
-        "quanta": [part.tobytes() for part in parts],
+        "quanta": binary_array(quanta.astype("<i2"), bounds),
+        "has_trie": [has_trie] * len(blocks),
     }
 
 
+def _scores(layout: Layout, corpus: DataFrame, answers: DataFrame) -> DataFrame:
+    return map_cogroups(corpus, answers, "chunk", partial(_add_up, layout), _SCORES)
+
+
 def _add_up(layout: Layout, rows: pa.Table, answers: pa.Table) -> Columns:
     chunk, frequencies = _Chunk(rows, 0), layout.frequencies
     quanta = np.frombuffer(b"".join(answers.sort_by("shard")["quanta"].to_pylist()), "<i2")

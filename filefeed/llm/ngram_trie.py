@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from filefeed.llm.batches import flat_bytes, run_starts
+from filefeed.llm.batches import flat_bytes, numbered, run_bounds, run_starts
 from filefeed.llm.elias_fano import EliasFano, PackedInts
 from filefeed.llm.shared_files import new_file, open_file
 
@@ -40,12 +40,17 @@ class Level(NamedTuple):
         gaps = np.where(run_starts(nodes.parents), nodes.words + 1, np.diff(nodes.words, prepend=0))
         lowest = int(values.min())
         codes = PackedInts.of(values - lowest, (int(values.max()) - lowest).bit_length())
-        return cls(EliasFano.of(pointers), EliasFano.of(np.append(0, np.cumsum(gaps))), codes, lowest)
+        rising = np.append(0, np.cumsum(gaps))
+        return cls(EliasFano.of(pointers), EliasFano.of(rising), codes, lowest)
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The node for each word below its parent, or -1."""
-        places, found = self.words.successor(self.words[self.pointers[parents]] + words + 1)
-        return np.where(found & (places <= self.pointers[parents + 1]), places - 1, -1)
+        """The node for each word below its parent, or -1. Equal parents should come together."""
+        bounds = run_bounds(parents)
+        distinct, repeats = parents[bounds[:-1]], np.diff(bounds)
+        bases = np.repeat(self.words[self.pointers[distinct]], repeats)
+        places, found = self.words.successor(bases + words + 1)
+        found &= places <= np.repeat(self.pointers[distinct + 1], repeats)
+        return np.where(found, places - 1, -1)
 
 
 def prefixes(paths: np.ndarray) -> Iterator[Nodes]:
@@ -53,20 +58,21 @@ def prefixes(paths: np.ndarray) -> Iterator[Nodes]:
     of_path = np.zeros(paths.shape[1], np.int64)
     for words in paths:
         bits = int(words.max(initial=0)).bit_length()
-        keys, of_path = np.unique((of_path << bits) | words, return_inverse=True)
+        keys, of_path = numbered((of_path << bits) | words)
         yield Nodes(keys >> bits, keys & ((1 << bits) - 1), of_path)
 
 
-def longest_matches(levels: list[Level], paths: np.ndarray, defaults: np.ndarray) -> np.ndarray:
-    """The value of the deepest node on each path, or its default if even the first is missing."""
-    values, reached = defaults, np.zeros(1, np.int64)
+def longest_matches(levels: list[Level], paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value and the depth of the deepest node on each path; zeros where there is none."""
+    reached, values, depths = np.zeros((3, 1), np.int64)
     for level, asked in zip(levels, prefixes(paths)):
-        reached = reached[asked.parents]
+        reached, values, depths = (known[asked.parents] for known in (reached, values, depths))
         alive = np.flatnonzero(reached >= 0)
         reached[alive] = level.children(reached[alive], asked.words[alive])
-        stored = level.codes[np.maximum(reached, 0)] + level.lowest
-        values = np.where((reached >= 0)[asked.of_path], stored[asked.of_path], values)
-    return values
+        found = np.flatnonzero(reached >= 0)
+        values[found] = level.codes[reached[found]] + level.lowest
+        depths += reached >= 0
+    return values[asked.of_path], depths[asked.of_path]
 
 
 def write_trie(levels: list[Level], location: str) -> None:

@@ -24,13 +24,14 @@ from filefeed.scratch import materialize
 # The token that ends each text. Words follow from 1, the most frequent first.
 END = 0
 _CHUNK_BYTES = 6 << 20
-_CARRIED = "doc_ids array<bigint>, training array<boolean>, tokens binary"
+_CARRIED = "doc_ids array<bigint>, training array<boolean>, tokens binary, n_tokens int"
 
 
 class Frequencies(NamedTuple):
     """Every token's count in training: it is ``counts[i]`` from id ``first_ids[i]`` on.
 
-    Different counts add up to N tokens at most, so there are fewer than sqrt(2N) + 2 of these steps.
+    Different counts add up to N tokens at most, so there are fewer than sqrt(2N) + 2 of these
+    steps.
     """
 
     first_ids: np.ndarray
@@ -73,7 +74,7 @@ def learn_vocabulary(chunks: DataFrame) -> tuple[DataFrame, Frequencies]:
     """The ``id`` of each ``word`` in training texts, and the counts that go with the ids."""
     spark = chunks.sparkSession
     seen = chunks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
-    counted = materialize(seen.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")))
+    counted = materialize(seen.groupBy("words").sum("counts").toDF("word", "n"))
     steps = sorted(counted.groupBy("n").count().collect(), reverse=True)
     texts = chunks.agg(F.sum(F.size(F.array_remove("training", False)))).first()[0] or 0
     frequencies = Frequencies(
@@ -81,7 +82,8 @@ def learn_vocabulary(chunks: DataFrame) -> tuple[DataFrame, Frequencies]:
         np.array([texts, *(count for count, _ in steps), 0]),
     )
     firsts = pa.table({"n": frequencies.counts[1:], "first_id": frequencies.first_ids[1:]})
-    slices = F.pmod(F.xxhash64("word"), F.lit(task_count(spark)))
+    # At most one token in n can be a word of count n, so no slice has over a task's share of them.
+    slices = F.pmod(F.xxhash64("word"), F.ceil(task_count(spark) / F.col("n")))
     numbered = with_earlier(counted, ["n"], ["word"], sums={"number": F.lit(1)}, slice_by=slices)
     placed = numbered.join(spark.createDataFrame(firsts).hint("broadcast"), "n")
     return placed.select("word", (F.col("first_id") + F.col("number")).alias("id")), frequencies
@@ -96,7 +98,7 @@ def encode_chunks(chunks: DataFrame, vocabulary: DataFrame, unknown: int) -> Dat
         ids[known["place"].to_numpy() + 1] = known["id"].to_numpy()
         return dict(zip(chunk.column_names, chunk.columns), ids=[pack_ints(ids)])
 
-    places = chunks.select(F.col("chunk").alias("chunk"), F.posexplode("words").alias("place", "word"))
+    places = chunks.select("chunk", F.posexplode("words")).toDF("chunk", "place", "word")
     known = places.join(vocabulary.hint("shuffle_hash"), "word").drop("word")
     schema = f"chunk bigint, {_CARRIED}, ids binary"
     return map_cogroups(chunks.drop("words", "counts"), known, "chunk", attach, schema)
@@ -116,6 +118,7 @@ def _chunks(batches: Batches) -> Iterator[Columns]:
             "doc_ids": _one_row(chunk["doc_id"]),
             "training": _one_row(chunk["training"]),
             "tokens": [pack_ints(tokens)],
+            "n_tokens": [len(tokens)],
             "words": _one_row(encoded.dictionary),
             "counts": _one_row(pa.array(np.bincount(numbers[training[owners]], minlength=size))),
             "size": [size],

@@ -75,6 +75,5 @@ def test_the_query_is_accurate_on_held_out_samples(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(folder, "documents")}
     found = tuples(queries.identify_languages(spark, folder))
     assert {row[0]: row[1] for row in found} == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in truth}
-    assert np.mean(
-        [name == truth[doc_id] for doc_id, held_out, name, _ in found if held_out]
-    ) > 0.98
+    right = [name == truth[doc_id] for doc_id, held_out, name, _ in found if held_out]
+    assert np.mean(right) > 0.98

@@ -54,9 +54,8 @@ def test_a_text_in_no_known_language_goes_and_all_samples_stay(spark):
     folder = sample_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     foreign = frame(spark, DOCUMENTS, [(-1, "这不是任何已知的语言", None, "s", 10)])
-    assert ids(
-        corpus_pipeline.keep_identified_languages(spark, docs.union(foreign), folder)
-    ) == ids(docs)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs.union(foreign), folder)
+    assert ids(kept) == ids(docs)
 
 
 def test_the_stages_add_up(spark, folder):
