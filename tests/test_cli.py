@@ -64,9 +64,8 @@ def test_bundles_are_shipped_once_and_received(spark, data_dir, tmp_path):
         command("ship", root, tmp_path / "here", *options)
     command("receive", tmp_path / "here/carrier", tmp_path / "there")
     assert files_in(tmp_path / "there/destination") == files_in(tmp_path / "here/destination")
-    assert zipfile.ZipFile(
-        tmp_path / "there/destination/odd_0/20240302000000.zip"
-    ).namelist() == ["a"]
+    with zipfile.ZipFile(tmp_path / "there/destination/odd_0/20240302000000.zip") as archive:
+        assert archive.namelist() == ["a"]
     assert files_in(root) == {"odd_0/late": b"x"}
 
 
