@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from filefeed.scratch import materialize_counting
 
-# Rows of a few numbers each; this many make a hash table of some tens of megabytes.
+# Rows of a few numbers or names each; this many make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
