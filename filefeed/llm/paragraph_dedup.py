@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed.functions.columns import total
 from filefeed.llm.batches import Batches, Columns, map_batches, map_groups, run_bounds
 from filefeed.llm.components import LINKS, star_links, with_component
 from filefeed.llm.corpus import text_bytes
@@ -44,8 +45,8 @@ def cluster_repeats(
     """Each paragraph and excerpt that is not alone: ``doc_id, start, end, cluster_id, stays``.
 
     In a cluster, the one with the smallest ``doc_id`` and then ``start`` stays. Null, empty and
-    short texts have none. A repeated row counts once. ``bucket_rows`` bounds what one task compares
-    at a time, and no link between colliding paragraphs is lost to it.
+    short texts have none. A repeated row is no repeat of itself. ``bucket_rows`` bounds what one
+    task compares at a time, and no link between colliding paragraphs is lost to it.
     """
     spark = docs.sparkSession
 
@@ -53,9 +54,8 @@ def cluster_repeats(
         units = materialize(split_units(docs, rules))
         links = materialize_result(spark, partial(_links, docs, units, rules, bucket_rows))
         twice = units.groupBy("node").count().where("count > 1").select("node")
-        repeated = materialize(twice.unionByName(_ends(links)).distinct())
-        places = units.drop("bands").join(repeated, "node", "left_semi").distinct()
-        members = materialize(with_component(places, "node", links))
+        repeated = with_component(twice.unionByName(_ends(links)).distinct(), "node", links)
+        members = materialize(join_summary(units.drop("bands"), repeated, ["node"]))
         place = F.struct("doc_id", "start", "end")
         extremes = F.min(place).alias("first"), F.max(place).alias("last")
         summary = members.groupBy("component_id").agg(*extremes).where("first <> last")
@@ -79,23 +79,55 @@ def _links(docs: DataFrame, units: DataFrame, rules: ParagraphRules, bucket_rows
     members, crowded = materialize_counting(postings.join(colliding, "bucket"), is_crowded)
     wanted = paragraphs.join(members, "node", "left_semi").select("doc_id", "start", "end", "node")
     sets = materialize(_shingle_sets(docs, wanted, rules.shingle_words))
-    verify = partial(_verified_links, min_similarity=rules.min_similarity, bucket_rows=bucket_rows)
-    links = verify(members.where(~is_crowded), sets)
+    links = _verified_links(members.where(~is_crowded).join(sets, "node"), rules, bucket_rows)
     if not crowded:
         return links
+    return links.unionByName(_crowd_links(members.where(is_crowded), sets, rules, bucket_rows))
 
-    # Two members of a crowded bucket either share a rare shingle, which makes a small bucket of its
-    # own, or only common ones. In the second case they are as similar as their profiles are.
-    crowd = members.where(is_crowded)
+
+def _crowd_links(
+    crowd: DataFrame, sets: DataFrame, rules: ParagraphRules, bucket_rows: int
+) -> DataFrame:
+    """Links within crowded buckets, without comparing all their pairs.
+
+    Two members either share a rare shingle, which makes a small bucket of its own, or only common
+    ones. In the second case they are exactly as similar as their profiles are.
+    """
     by_rare_shingle, profiles = _split_crowd(sets.join(crowd, "node", "left_semi"), bucket_rows)
-    profile_sets = profiles.select(F.col("profile").alias("node"), "size", "shingles")
-    by_profile = crowd.join(profiles, "node").select("bucket", F.col("profile").alias("node"))
-    between = materialize(verify(by_profile.distinct(), profile_sets.dropDuplicates(["node"])))
+    by_profile = crowd.join(profiles, "node").selectExpr(
+        "bucket", "profile AS node", "size", "shingles"
+    )
+    led = materialize(_with_leaders(by_profile.dropDuplicates(["bucket", "node"]), rules))
+    to_leaders = led.where("root IS NOT NULL").select("node", "root")
+    between = materialize(
+        to_leaders.unionByName(_verified_links(led, rules, bucket_rows, F.isnotnull("root")))
+    )
+
+    # The paragraphs of a profile belong together if it has a link, or is similar to itself.
     with_itself = _jaccard(F.size("shingles"), F.col("size"), F.col("size"))
-    alike = profile_sets.where(with_itself >= rules.min_similarity)
-    binding = _ends(between).unionByName(alike.select("node")).distinct().toDF("profile")
-    within = profiles.join(binding, "profile").select("node", F.col("profile").alias("root"))
-    return links.unionByName(verify(by_rare_shingle, sets)).unionByName(between).unionByName(within)
+    alike = profiles.where(with_itself >= rules.min_similarity).select("profile")
+    binding = alike.union(_ends(between)).distinct()
+    within = join_summary(profiles, binding, ["profile"]).selectExpr("node", "profile AS root")
+    rare = _verified_links(by_rare_shingle.join(sets, "node"), rules, bucket_rows)
+    return rare.unionByName(between).unionByName(within)
+
+
+def _with_leaders(profiles: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """Set ``root`` to the bucket's most typical profile for those that link to it.
+
+    These need not be compared with each other. Profiles that have too little in common to link even
+    to the bucket's smallest are left out.
+    """
+    size, common, least = F.col("size"), F.size("shingles"), rules.min_similarity
+    leader = F.max_by(F.struct("node", "size", "shingles"), F.struct(common / size, "node"))
+    summary = profiles.groupBy("bucket").agg(leader.alias("leader"), F.min(size).alias("smallest"))
+    shared = F.size(F.array_intersect("shingles", "leader.shingles"))
+    root = F.when(_jaccard(shared, size, F.col("leader.size")) >= least, F.col("leader.node"))
+    return (
+        join_summary(profiles, summary, ["bucket"])
+        .where(_jaccard(common, size, F.greatest(common, "smallest")) >= least)
+        .select(*profiles.columns, root.alias("root"))
+    )
 
 
 def _shingle_sets(docs: DataFrame, paragraphs: DataFrame, shingle_words: int) -> DataFrame:
@@ -134,13 +166,17 @@ def _split_crowd(sets: DataFrame, bucket_rows: int) -> tuple[DataFrame, DataFram
 
 
 def _verified_links(
-    members: DataFrame, sets: DataFrame, min_similarity: float, bucket_rows: int
+    members: DataFrame, rules: ParagraphRules, bucket_rows: int, settled: Column | bool = False
 ) -> DataFrame:
-    """Links that span the similar pairs within each bucket."""
-    filled = members.select("bucket", "node").join(sets, "node")
-    parts = F.ceil(F.sum(F.ceil(F.col("size") / _ROW_SHINGLES)) / bucket_rows).alias("parts")
-    tiles = tiled(join_summary(filled, filled.groupBy("bucket").agg(parts), ["bucket"]))
-    return map_groups(tiles, "tile", partial(_similar_pairs, min_similarity), LINKS)
+    """Links that span the similar pairs in each bucket, but for pairs of ``settled`` members."""
+    marked = members.select("bucket", "node", "size", "shingles", F.lit(settled).alias("settled"))
+    settled, rows = F.col("settled"), F.ceil(F.col("size") / _ROW_SHINGLES)
+    sizes = marked.groupBy("bucket").agg(
+        F.ceil(total(F.when(~settled, rows)) / bucket_rows).alias("parts"),
+        F.ceil(total(F.when(settled, rows)) / bucket_rows).alias("settled_parts"),
+    )
+    tiles = tiled(join_summary(marked, sizes, ["bucket"]), settled, F.col("settled_parts"))
+    return map_groups(tiles, "tile", partial(_similar_pairs, rules.min_similarity), LINKS)
 
 
 def _similar_pairs(min_similarity: float, tiles: pa.Table) -> Iterator[Columns]:

@@ -8,24 +8,29 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PRODUCT_COLUMNS = 1 << 12
 
 
-def tiled(members: DataFrame) -> DataFrame:
+def tiled(
+    members: DataFrame, settled: Column | bool = False, settled_parts: Column | int = 0
+) -> DataFrame:
     """Deal each ``node`` of a ``bucket`` of so many ``parts`` to each ``tile`` that needs it.
 
     There is a tile for every two parts, with each on its own ``side``, and one for each part by
-    itself. A bucket of one part is one tile.
+    itself; so a bucket of one part is one tile. Members that are ``settled`` among themselves lie
+    in further parts, which meet only the others.
     """
-    own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
+    parts, other, spin = F.col("parts"), F.col("other"), F.xxhash64("node")
+    own = F.when(F.lit(settled), parts + F.pmod(spin, settled_parts)).otherwise(F.pmod(spin, parts))
+    met = F.when(F.lit(settled), parts).otherwise(parts + settled_parts)
     placed = {
         "tile": F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)),
         "side": F.signum(other - own).cast("tinyint"),
     }
-    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    others = F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1)))
     return members.withColumn("other", others).withColumns(placed).drop("bucket", "parts", "other")
 
 

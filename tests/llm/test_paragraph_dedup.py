@@ -24,10 +24,9 @@ def test_pairs_at_the_threshold_collide_as_often_as_promised(spark):
     ]
     assert jaccard(*pairs[0]) == pytest.approx(0.8)
     units = split_units(documents(spark, enumerate(map("\n".join, pairs))), ParagraphRules())
-    postings = units.selectExpr("doc_id", "explode(bands) AS band").groupBy(
-        "doc_id", "band"
-    ).count()
-    assert postings.where("count > 1").select("doc_id").distinct().count() >= 0.98 * len(pairs)
+    postings = units.selectExpr("doc_id", "explode(bands) AS band")
+    colliding = postings.groupBy("doc_id", "band").count().where("count > 1")
+    assert colliding.select("doc_id").distinct().count() >= 0.98 * len(pairs)
 
 
 @pytest.mark.parametrize("bucket_rows", [6, 256])
@@ -37,6 +36,7 @@ def test_clusters_equal_those_of_all_pairs_however_crowded_the_buckets(spark, bu
     texts = [long, short, *(edited(draw, long, draw.randint(1, 3)) for _ in range(50))]
     texts += [edited(draw, short, 1) for _ in range(40)]
     texts += [edited(draw, text, 1) for text in texts[2:30]]
+    texts += [text.rsplit(" ", draw.randint(1, 25))[0] for text in texts[2:40]]
     texts += [f"{template} {number}" for number in range(30)] + [prose(draw, 50) for _ in range(20)]
     links = [
         (a, b) for a, b in combinations(range(len(texts)), 2) if jaccard(texts[a], texts[b]) >= 0.8
