@@ -24,11 +24,29 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold every piece: exactly full ones first, then the rest by best fit."""
+    """Patterns that hold every piece: exactly full ones first, then the rest by best fit.
+
+    Where short pieces are scarce, triples and pairs can use up those that the rest would need. So
+    unless a plan is as short as any can be, complements of fewer pieces are tried too.
+    """
+    tokens = sum(length * count for length, count in histogram.items())
+    plans = []
+    for most_parts in range(_MOST_PARTS, 0, -1):
+        plans.append(_plan(histogram, capacity, most_parts))
+        if (_sequences(plans[-1]) - 1) * capacity < tokens:
+            break
+    return min(plans, key=_sequences)
+
+
+def _sequences(plan: list[Pattern]) -> int:
+    return sum(pattern.sequences for pattern in plan)
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, most_parts: int) -> list[Pattern]:
     stock = _Stock(histogram, capacity)
     full, residuals = [], Counter()
     while longest := stock.longest(capacity, Counter()):
-        if pieces := _fill_exactly(stock, longest, capacity):
+        if pieces := _fill_exactly(stock, longest, capacity, most_parts):
             full.append(Pattern(stock.take(pieces), pieces))
         else:
             residuals[longest] = stock.take(Counter([longest]))
@@ -87,14 +105,17 @@ class _Stock:
                 self.sums[parts, shift:] += factor * self.sums[parts - uses, :-shift]
 
 
-def _fill_exactly(stock: _Stock, first: int, capacity: int) -> Counter[int] | None:
-    """A full sequence around one piece. Long pieces narrow the gap until it has a complement."""
+def _fill_exactly(stock: _Stock, first: int, capacity: int, most_parts: int) -> Counter[int] | None:
+    """A full sequence around one piece. Long pieces narrow the gap until it has a complement.
+
+    With ``most_parts`` 1 only two pieces are ever paired, which cannot cost any plan a sequence.
+    """
     taken, gap = Counter([first]), capacity - first
     while gap:
-        for parts in range(1, _MOST_PARTS + 1):
+        for parts in range(1, most_parts + 1):
             if stock.sums[parts, gap] and (whole := stock.complete(taken, gap, parts)):
                 return whole
-        if not (length := stock.longest(gap, taken)):
+        if most_parts == 1 or not (length := stock.longest(gap, taken)):
             return None
         # No three pieces can fill a gap that is wider than three of the longest.
         copies = min(max(gap // length - _MOST_PARTS, 1), stock.counts[length] - taken[length])

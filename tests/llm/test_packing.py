@@ -66,6 +66,16 @@ def test_gaps_are_filled_by_exact_complements(lengths, sequences):
     assert sum(pattern.sequences for pattern in plan_sequences(Counter(lengths), 100)) == sequences
 
 
+def test_exact_fills_do_not_waste_scarce_short_pieces():
+    draw = random.Random(0)
+    lengths = [draw.randrange(1, 256) for _ in range(3000)]
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        rooms += [256] if max(rooms, default=0) < length else []
+        rooms[rooms.index(min(room for room in rooms if room >= length))] -= length
+    assert sum(pattern.sequences for pattern in plan_sequences(Counter(lengths), 256)) <= len(rooms)
+
+
 @pytest.mark.parametrize("by_word", [False, True])
 def test_odd_documents_are_cut_packed_and_assembled(spark, tokenizer_file, by_word):
     draw = random.Random(9)
