@@ -36,6 +36,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, produced)
+        # The worker lives on, and would keep this task's memory through stages that need none.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

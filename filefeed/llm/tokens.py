@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from filefeed.llm.corpus import texts
 ID_BYTES = 4
 _CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 1_200_000
+_REMEMBERED_WORDS = 1_000_000
 
 
 def token_pieces(
@@ -60,30 +60,32 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._encode = partial(tokenizer.encode, add_special_tokens=False)
-        self._words: dict[bytes, bytes] = {}
+        # Arrow holds a word and its ids in some 40 bytes, a fifth of what a dictionary takes.
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, batch: pa.Array) -> list[bytes]:
         return [np.array(self._encode(text.as_py()).ids, "<u4").tobytes() for text in batch]
 
     def encode_by_word(self, batch: pa.Array) -> list[bytes]:
-        # Frequent words were met early, so the latest are the ones to forget.
-        while len(self._words) > _REMEMBERED_WORDS:
-            self._words.popitem()
         split = pc.ascii_split_whitespace(batch)
         numbered = split.flatten().dictionary_encode()
-        words = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._words.get, words), object)
-        new = np.flatnonzero(np.equal(ids, None))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            ids[places] = np.fromiter(self._encode_words(words[places]), object)
-        self._words.update(zip(words[new], ids[new]))
-        in_order = pa.array(ids, pa.binary()).take(numbered.indices)
+        in_order = self._look_up(numbered.dictionary).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
 
-    def _encode_words(self, words: np.ndarray) -> Iterator[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. New ones are remembered in place of the oldest."""
+        met = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, met["word"])))
+        calls = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.array(chain.from_iterable(map(self._encode_words, calls)), pa.binary())
+        learned = pa.table([new, ids], schema=self._known.schema)
+        self._known = pa.concat_tables([learned, self._known]).slice(0, _REMEMBERED_WORDS)
+        present = pa.concat_tables([learned, met])
+        return present["ids"].take(pc.index_in(words, present["word"])).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> Iterator[bytes]:
         """Each word's ids. One call for all costs half as much as a call for each."""
-        decoded = [word.decode(errors="replace") for word in words]
+        decoded = [word.decode(errors="replace") for word in words.cast(pa.binary()).to_pylist()]
         encoding = self._encode(" ".join(decoded))
         word_starts = np.cumsum([0, *(len(word) + 1 for word in decoded)])
         cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_BYTES
