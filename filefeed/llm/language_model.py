@@ -48,7 +48,7 @@ from filefeed.storage import qualified
 # Values are whole multiples of this many decades, so their sums do not depend on any order.
 QUANTUM = 1 / 256
 # What one task works on at a time. It needs some 200 bytes of memory for each.
-TASK_TOKENS = 750_000
+TASK_TOKENS = 500_000
 
 _ANSWERS = "shard int, chunk bigint, quanta binary, has_trie boolean"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"

@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filefeed.llm.batches import Batches, Columns, map_batches, map_cogroups, pack_ints, text_chunks
+from filefeed.llm.batches import (
+    Batches,
+    Columns,
+    map_batches,
+    map_each_group,
+    pack_ints,
+    text_chunks,
+)
 from filefeed.llm.corpus import identified
 from filefeed.operators.ordering import with_earlier
 from filefeed.operators.rowwise import task_count
@@ -66,7 +73,7 @@ def split_chunks(docs: DataFrame, training: Column) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         training.eqNullSafe(True).alias("training"),
     )
-    schema = f"{_CARRIED}, words array<string>, counts array<int>, size int"
+    schema = f"{_CARRIED}, words array<string>, counts array<int>"
     return map_batches(marked, _chunks, schema).withColumn("chunk", F.monotonically_increasing_id())
 
 
@@ -92,16 +99,18 @@ def learn_vocabulary(chunks: DataFrame) -> tuple[DataFrame, Frequencies]:
 def encode_chunks(chunks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFrame:
     """The chunks with ``ids`` in place of their words: token n stands for ``ids[n]``."""
 
-    def attach(chunk: pa.Table, known: pa.Table) -> Columns:
-        ids = np.full(chunk["size"][0].as_py() + 1, unknown)
-        ids[0] = END
-        ids[known["place"].to_numpy() + 1] = known["id"].to_numpy()
-        return dict(zip(chunk.column_names, chunk.columns), ids=[pack_ints(ids)])
+    def gather(words: pa.Table) -> Iterator[Columns]:
+        ids = np.full(len(words) + 1, END)
+        ids[words["place"].to_numpy() + 1] = words["id"].fill_null(unknown).to_numpy()
+        yield {"chunk": [words["chunk"][0].as_py()], "ids": [pack_ints(ids)]}
 
     places = chunks.select("chunk", F.posexplode("words")).toDF("chunk", "place", "word")
-    known = places.join(vocabulary.hint("shuffle_hash"), "word").drop("word")
-    schema = f"chunk bigint, {_CARRIED}, ids binary"
-    return map_cogroups(chunks.drop("words", "counts"), known, "chunk", attach, schema)
+    looked_up = places.join(vocabulary.hint("shuffle_hash"), "word", "left").drop("word")
+    # Storing the ids frees the shuffles of the words before the tokens are moved.
+    ids = materialize(map_each_group(looked_up, "chunk", gather, "chunk bigint, ids binary"))
+    encoded = chunks.drop("words", "counts").join(ids, "chunk", "left")
+    without_words = F.lit(pack_ints(np.array([END])))
+    return encoded.withColumn("ids", F.coalesce("ids", without_words))
 
 
 def _chunks(batches: Batches) -> Iterator[Columns]:
@@ -121,7 +130,6 @@ def _chunks(batches: Batches) -> Iterator[Columns]:
             "n_tokens": [len(tokens)],
             "words": _one_row(encoded.dictionary),
             "counts": _one_row(pa.array(np.bincount(numbers[training[owners]], minlength=size))),
-            "size": [size],
         }
 
 
