@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filefeed.llm import language_id
+from filefeed.llm.batches import prefer_small_batches
 from filefeed.llm.corpus import identified, without
 from filefeed.llm.decontamination import find_leaks
 from filefeed.llm.queries import read_table, sequence_layout
@@ -29,12 +30,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Those are null texts, texts without a letter, and texts for which no language outweighs all the
     others; or all, if no document has a label to learn.
     """
+    prefer_small_batches(spark)
     prediction = language_id.fit(docs).predict(spark, F.col("text"))
     return identified(docs).where(prediction["score"] > MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words are one group."""
+    prefer_small_batches(spark)
     groups = near_duplicates(docs, shingle_words=3, max_distance=2)
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
@@ -51,6 +54,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place each document's tokens in sequences of 4096. A null text is just its end token."""
+    prefer_small_batches(spark)
     return sequence_layout(docs)
 
 
