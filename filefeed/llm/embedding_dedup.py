@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found through a pivot-permutation index.
 
-A vector is described by its nearest reference points, the pivots, in order. Close vectors see much
+A vector is described by the nearest of some fixed pivots, in their order. Close vectors see much
 the same pivots (Chávez, Figueroa and Navarro, 2008). So each vector is posted in the inverted lists
 of its pivots, vectors that share enough of them are candidates, and their cosine decides.
 
@@ -10,6 +10,7 @@ whatever the data; pivots drawn from the data would crowd into any large cluster
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
@@ -23,18 +24,20 @@ from pyspark.sql import functions as F
 from filefeed.llm.batches import Batches, Columns, map_batches, map_each_group
 from filefeed.llm.components import star_links, with_component
 from filefeed.llm.tiles import meeting, shared_counts, tiled
-from filefeed.operators.joins import counted_side
+from filefeed.operators.joins import counted_side, join_summary
 from filefeed.scratch import materialize
 
 _SCORED_CELLS = 1 << 21
+_COMPARED_ROWS = 1 << 10
 
 
 @dataclass(frozen=True)
 class PivotIndex:
     """Of so many ``pivots``, a vector keeps the ``nearest``; candidates share ``min_shared``.
 
-    The defaults find over 99% of the pairs at a cosine of 0.93, and more of the closer ones. More
-    pivots make shorter lists. Lists of over ``list_rows`` are split, which changes no result.
+    The defaults find over 99% of the pairs at a cosine of 0.93, and more of the closer ones. Lists
+    of over ``list_rows`` are split, which loses no link. For n vectors with one label, allow about
+    sqrt(n) / 2 pivots, so that lists stay that short.
     """
 
     pivots: int = 1024
@@ -75,11 +78,7 @@ def near_duplicate_vectors(
         "node bigint, space bigint, pivots array<int>",
     )
     postings = reduce(DataFrame.unionByName, _inverted_lists(materialize(described), index))
-    members = postings.join(vectors.drop("space"), "node")
-    verify = partial(_verify, index.min_shared, min_cosine)
-    found = materialize(
-        map_each_group(tiled(members), "tile", verify, "node bigint, root bigint, partners bigint")
-    )
+    found = materialize(_search(materialize(postings), vectors.drop("space"), index, min_cosine))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     links = found.where("node <> root").select("node", "root")
@@ -102,17 +101,21 @@ def _comparable(embedding: Column) -> Column:
 
 def _describe(index: PivotIndex, batches: Batches) -> Iterator[Columns]:
     """The head of each vector's permutation: its nearest pivots, the nearest first."""
-    step = max(_SCORED_CELLS // index.pivots, 1)
+    for part in _of_one_dimension(batches, max(_SCORED_CELLS // index.pivots, 1)):
+        vectors = _matrix(part["embedding"])
+        distances = -(vectors @ _pivots(index, vectors.shape[1]).T)
+        nearest = np.argpartition(distances, index.nearest - 1)[:, : index.nearest]
+        order = np.argsort(np.take_along_axis(distances, nearest, 1))
+        pivots = np.take_along_axis(nearest, order, 1).tolist()
+        yield {"node": part["node"], "space": part["space"], "pivots": pivots}
+
+
+def _of_one_dimension(batches: Batches, most_rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         dimensions = pc.list_value_length(batch["embedding"])
-        for dimension in pc.unique(dimensions).to_pylist():
+        for dimension in pc.unique(dimensions):
             alike = batch.filter(pc.equal(dimensions, dimension))
-            for part in (alike[first : first + step] for first in range(0, len(alike), step)):
-                distances = -(_matrix(part["embedding"]) @ _pivots(index, dimension).T)
-                nearest = np.argpartition(distances, index.nearest - 1)[:, : index.nearest]
-                order = np.argsort(np.take_along_axis(distances, nearest, 1))
-                pivots = np.take_along_axis(nearest, order, 1).tolist()
-                yield {"node": part["node"], "space": part["space"], "pivots": pivots}
+            yield from (alike.slice(first, most_rows) for first in range(0, len(alike), most_rows))
 
 
 @lru_cache(maxsize=4)
@@ -128,7 +131,7 @@ def _matrix(embeddings: pa.Array) -> np.ndarray:
 
 
 def _inverted_lists(described: DataFrame, index: PivotIndex) -> Iterator[DataFrame]:
-    """Postings, each with its list (``bucket``) and the number of ``parts`` that the list needs.
+    """Postings, each with its list (``bucket``) and whether that ``is_long``.
 
     A list is named by ``depth`` rising pivots that end in ``last``. Candidates share several
     pivots, so a long list loses none if it is split by a further pivot. That is done wherever it
@@ -158,12 +161,67 @@ def _inverted_lists(described: DataFrame, index: PivotIndex) -> Iterator[DataFra
         else:
             split, splits = long.limit(0), 0
         staying = postings.join(split, "bucket", "left_anti").join(long, "bucket", "left")
-        yield staying.fillna({"parts": 1}).drop("parent", "cost")
+        yield staying.withColumn("is_long", F.isnotnull("cost")).drop("parent", "parts", "cost")
         if not splits:
             return
         postings = deeper(postings.join(split, "bucket", "left_semi"))
 
 
+def _search(
+    postings: DataFrame, vectors: DataFrame, index: PivotIndex, min_cosine: float
+) -> DataFrame:
+    """Rows that give a ``node`` some ``partners``, and a ``root`` that it is connected to.
+
+    The largest clique in a long list is compared with the list's other members only. So a cluster
+    of near copies costs time in proportion to its size, and not to its number of links.
+    """
+    crowd = postings.where("is_long")
+    cliques = materialize(_cliques(crowd, vectors, min_cosine))
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("count", "clique")))
+    settled = F.zeroifnull(largest["count"])
+    shares = crowd.join(cliques, "node", "left").groupBy("bucket", "clique").count()
+    plans, _ = counted_side(
+        shares.groupBy("bucket").agg(
+            largest["clique"].alias("largest"),
+            F.ceil(settled / index.list_rows).alias("settled_parts"),
+            F.ceil((F.sum("count") - settled) / index.list_rows).alias("parts"),
+        )
+    )
+    members = (
+        postings.join(plans, "bucket", "left")
+        .fillna({"parts": 1, "settled_parts": 0})
+        .join(vectors.join(cliques.drop("copies"), "node", "left"), "node")
+    )
+    tiles = tiled(members, F.col("clique") == F.col("largest"), F.col("settled_parts"))
+    verify = partial(_verify, index.min_shared, min_cosine)
+    between = map_each_group(tiles, "tile", verify, "node bigint, root bigint, partners bigint")
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
+    within = join_summary(cliques, sizes, ["clique"])
+    return between.union(within.select("node", "clique", F.col("size") - F.col("copies")))
+
+
+def _cliques(crowd: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """The vectors within half the linking angle of a list's leader, who names their ``clique``.
+
+    By the triangle inequality, any two of them link.
+    """
+    least = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    def close(batches: Batches) -> Iterator[Columns]:
+        for part in _of_one_dimension(batches, _COMPARED_ROWS):
+            own, other = _matrix(part["embedding"]), _matrix(part["leader"])
+            lengths = np.linalg.norm(own, axis=1) * np.linalg.norm(other, axis=1)
+            inside = part.filter(np.vecdot(own, other) >= least * lengths)
+            yield dict(zip(inside.column_names, inside.columns))
+
+    leaders = crowd.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("clique"))
+    offers = join_summary(crowd, leaders, ["bucket"]).select("node", "clique").distinct()
+    centres = vectors.selectExpr("node AS clique", "embedding AS leader")
+    compared = offers.join(vectors, "node").join(centres, "clique")
+    inside = map_batches(compared, close, "node bigint, copies bigint, clique bigint")
+    return inside.groupBy("node", "copies").agg(F.min("clique").alias("clique"))
+
+
 def _verify(min_shared: int, min_cosine: float, tile: pa.Table) -> Iterator[Columns]:
     """For each linked vector, how many partners it has here, and one node for all that it reaches.
 
@@ -174,6 +232,10 @@ def _verify(min_shared: int, min_cosine: float, tile: pa.Table) -> Iterator[Colu
     rows = np.repeat(np.arange(size), len(pivots) // size)
     candidates = meeting(tile) & (shared_counts(rows, pivots, size) >= min_shared)
     candidates &= shared_counts(rows[pivots <= last], pivots[pivots <= last], size) == depth
+    if tile["clique"].null_count < size:
+        cliques = tile["clique"].fill_null(0).to_numpy()
+        in_one = tile["clique"].is_valid().to_numpy()
+        candidates &= ~((cliques[:, None] == cliques) & in_one[:, None] & in_one)
     if not candidates.any():
         return
     vectors = _matrix(tile["embedding"])

@@ -41,8 +41,11 @@ def test_long_lists_and_tight_clusters_lose_and_repeat_no_link(spark, list_rows)
     draw = np.random.default_rng(8)
     scattered = draw.standard_normal((1200, 16))
     near = scattered[:200] + 0.1 * draw.standard_normal((200, 16))
-    cluster = scattered[0] + 0.02 * draw.standard_normal((150, 16))
-    vectors = np.vstack([scattered, near, cluster, *[scattered[:3]] * 40])
+    clusters = [
+        scattered[n] + spread * draw.standard_normal((150, 16))
+        for n, spread in enumerate([0.02, 0.11])
+    ]
+    vectors = np.vstack([scattered, near, *clusters, *[scattered[:3]] * 40])
     index = PivotIndex(pivots=48, nearest=6, list_rows=list_rows)
     found = near_duplicate_vectors(embeddings(spark, vectors), index=index)
     assert_same_rows(tuples(found), by_brute_force(vectors, np.zeros(len(vectors))))
