@@ -21,7 +21,7 @@ from filefeed.llm.corpus import text_bytes
 from filefeed.llm.spans import by_document, remove_spans, slices
 from filefeed.llm.suffix_index import SuffixIndex, head_keys, sample_suffixes
 from filefeed.llm.windows import window_ranks
-from filefeed.operators.joins import counted_side
+from filefeed.operators.joins import join_summary
 from filefeed.operators.rowwise import task_count
 from filefeed.scratch import materialize, materialize_counting, materialize_result, scratch_path
 
@@ -93,10 +93,10 @@ def _in_groups(stretches: DataFrame, group_rows: int) -> DataFrame:
     """Give a ``group`` to the stretches that are not alone, and say if their key is ``crowded``."""
     parts = F.ceil(F.count("*") / group_rows).alias("parts")
     sizes = stretches.groupBy("key").agg(parts, F.sum("suffixes").alias("suffixes"))
-    shared, _ = counted_side(sizes.where("suffixes > 1").select("key", "parts"))
+    shared = join_summary(stretches, sizes.where("suffixes > 1").drop("suffixes"), ["key"])
     salt = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))
     grouped = {"group": F.xxhash64("key", salt), "crowded": F.col("parts") > 1}
-    return stretches.join(shared, "key").withColumns(grouped).drop("key", "parts", "suffixes")
+    return shared.withColumns(grouped).drop("key", "parts", "suffixes")
 
 
 def _with_text(stretches: DataFrame, docs: DataFrame, min_bytes: int) -> DataFrame:
