@@ -2,6 +2,7 @@
 
 Paragraphs that collide in a MinHash band (Broder, 1997) are joined, and their exact Jaccard
 similarity is verified. The links form clusters, and of each cluster the first occurrence stays.
+Equal passages form clusters too, which takes pasted text out of lines that differ otherwise.
 """
 
 from __future__ import annotations
@@ -18,15 +19,15 @@ from pyspark.sql import functions as F
 from filefeed.functions.columns import total
 from filefeed.llm.batches import Batches, Columns, map_batches, map_groups, run_bounds
 from filefeed.llm.components import LINKS, star_links, with_component
-from filefeed.llm.corpus import text_bytes
-from filefeed.llm.paragraphs import ParagraphRules, shingle_set, split_units
-from filefeed.llm.spans import by_document, remove_spans, slices
+from filefeed.llm.paragraphs import ParagraphRules, shingle_set, split_passages, split_units
+from filefeed.llm.spans import remove_spans, with_text
 from filefeed.llm.tiles import meeting, shared_counts, tiled
 from filefeed.operators.joins import join_summary
 from filefeed.scratch import materialize, materialize_counting, materialize_result
 
 # In a bucket's size, a paragraph counts once for every so many shingles.
 _ROW_SHINGLES = 2048
+_PLACE = ("doc_id", "start", "end")
 
 
 def remove_repeated_paragraphs(
@@ -42,42 +43,70 @@ def remove_repeated_paragraphs(
 def cluster_repeats(
     docs: DataFrame, rules: ParagraphRules = ParagraphRules(), bucket_rows: int = 256
 ) -> DataFrame:
-    """Each paragraph and excerpt that is not alone: ``doc_id, start, end, cluster_id, stays``.
+    """All that is not alone, as ``doc_id, start, end, kind, cluster_id, stays``.
 
-    In a cluster, the one with the smallest ``doc_id`` and then ``start`` stays. Null, empty and
-    short texts have none. A repeated row is no repeat of itself. ``bucket_rows`` bounds what one
-    task compares at a time, and no link between colliding paragraphs is lost to it.
+    A cluster is of one ``kind``, ``paragraph`` or ``passage``, and its member with the smallest
+    ``doc_id`` and then ``start`` stays. Null, empty and short texts have none. A repeated row is no
+    repeat of itself. ``bucket_rows`` bounds what one task compares at a time, and no link between
+    colliding paragraphs is lost to it.
     """
-    spark = docs.sparkSession
 
     def clusters() -> DataFrame:
         units = materialize(split_units(docs, rules))
-        links = materialize_result(spark, partial(_links, docs, units, rules, bucket_rows))
-        twice = units.groupBy("node").count().where("count > 1").select("node")
-        repeated = with_component(twice.unionByName(_ends(links)).distinct(), "node", links)
-        members = materialize(join_summary(units.drop("bands"), repeated, ["node"]))
-        place = F.struct("doc_id", "start", "end")
+        paragraphs = _similar_paragraphs(docs, units.where("anchor IS NULL"), rules, bucket_rows)
+        passages = _equal_passages(docs, units.where("anchor IS NOT NULL"), rules.passage_words)
+        members = materialize(paragraphs.unionByName(passages))
+        cluster, place = ["kind", "cluster_id"], F.struct(*_PLACE)
         extremes = F.min(place).alias("first"), F.max(place).alias("last")
-        summary = members.groupBy("component_id").agg(*extremes).where("first <> last")
-        return join_summary(members, summary, ["component_id"]).select(
-            "doc_id",
-            "start",
-            "end",
-            F.col("component_id").alias("cluster_id"),
-            (place == F.col("first")).alias("stays"),
-        )
+        summary = members.groupBy(*cluster).agg(*extremes).where("first <> last")
+        stays = (place == F.col("first")).alias("stays")
+        return join_summary(members, summary, cluster).select(*_PLACE, *cluster, stays)
 
-    return materialize_result(spark, clusters)
+    return materialize_result(docs.sparkSession, clusters)
+
+
+def _similar_paragraphs(
+    docs: DataFrame, paragraphs: DataFrame, rules: ParagraphRules, bucket_rows: int
+) -> DataFrame:
+    find_links = partial(_links, docs, paragraphs, rules, bucket_rows)
+    links = materialize_result(docs.sparkSession, find_links)
+    repeated = _met_twice(paragraphs, "node").unionByName(_ends(links)).distinct()
+    members = join_summary(paragraphs, with_component(repeated, "node", links), ["node"])
+    return members.selectExpr(*_PLACE, "'paragraph' AS kind", "component_id AS cluster_id")
+
+
+def _equal_passages(docs: DataFrame, excerpts: DataFrame, width: int) -> DataFrame:
+    """The passages that may occur twice, with a digest for a ``cluster_id``.
+
+    Equal passages have equal anchors. Equal excerpts stand for all their passages at once, so
+    single passages are listed only where different excerpts share an anchor, for the first of each.
+    """
+    anchors = _met_twice(excerpts, "anchor")
+    shared = materialize(join_summary(excerpts.drop("bands"), anchors, ["anchor"]))
+    disputed = shared.groupBy("anchor").agg((F.min("node") != F.max("node")).alias("differ"))
+    variants = (
+        join_summary(shared, disputed.where("differ"), ["anchor"])
+        .groupBy("node")
+        .agg(F.min(F.struct(*_PLACE)).alias("first"))
+        .select("first.*")
+    )
+    single = split_passages(with_text(docs, variants), width)
+    found = shared.drop("anchor").unionByName(single)
+    return found.selectExpr(*_PLACE, "'passage' AS kind", "node AS cluster_id")
+
+
+def _met_twice(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(name).count().where("count > 1").select(name)
 
 
 def _links(docs: DataFrame, units: DataFrame, rules: ParagraphRules, bucket_rows: int) -> DataFrame:
     """Links between different paragraphs. Each is banded once, however many copies it has."""
-    paragraphs = materialize(units.where("bands IS NOT NULL").dropDuplicates(["node"]))
+    paragraphs = materialize(units.drop("anchor").dropDuplicates(["node"]))
     postings = paragraphs.select("node", F.explode("bands").alias("bucket"))
     colliding = materialize(postings.groupBy("bucket").count().where("count > 1"))
     is_crowded = F.col("count") > bucket_rows
     members, crowded = materialize_counting(postings.join(colliding, "bucket"), is_crowded)
-    wanted = paragraphs.join(members, "node", "left_semi").select("doc_id", "start", "end", "node")
+    wanted = paragraphs.join(members, "node", "left_semi").select(*_PLACE, "node")
     sets = materialize(_shingle_sets(docs, wanted, rules.shingle_words))
     links = _verified_links(members.where(~is_crowded).join(sets, "node"), rules, bucket_rows)
     if not crowded:
@@ -136,11 +165,8 @@ def _shingle_sets(docs: DataFrame, paragraphs: DataFrame, shingle_words: int) ->
             sets = [shingle_set(text.as_py(), shingle_words) for text in batch["text"]]
             yield {"node": batch["node"], "size": list(map(len, sets)), "shingles": sets}
 
-    pieces = slices(F.col("text"), F.col("spans.start"), F.col("spans.end")).alias("text")
-    cut = F.inline(F.arrays_zip(F.col("spans.node").alias("node"), pieces))
-    fetched = text_bytes(docs).join(by_document(paragraphs), "doc_id").select(cut)
     schema = "node bigint, size int, shingles array<bigint>"
-    return map_batches(fetched.dropDuplicates(["node"]), run, schema)
+    return map_batches(with_text(docs, paragraphs).dropDuplicates(["node"]), run, schema)
 
 
 def _split_crowd(sets: DataFrame, bucket_rows: int) -> tuple[DataFrame, DataFrame]:

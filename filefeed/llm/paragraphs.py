@@ -16,7 +16,7 @@ from filefeed.llm.batches import Batches, Columns, map_batches, run_bounds, text
 from filefeed.llm.corpus import text_bytes
 from filefeed.llm.windows import minimizers, mix, window_hashes
 
-_UNITS = "doc_id bigint, start int, end int, node bigint, bands array<bigint>"
+_PLACES = "doc_id bigint, start int, end int, node bigint"
 _CHUNK_BYTES = 1 << 19
 _SEED = 0
 
@@ -30,9 +30,10 @@ class ParagraphRules:
     ``min_similarity`` between their sets of shingles. There are as many bands as it takes for such
     a pair to collide with probability ``recall``; closer pairs collide more surely.
 
-    A passage that was pasted into other lines, or spans short ones, has no paragraph of its own. So
-    excerpts of ``min_words`` words are taken too, at places that the words themselves choose, and
-    are matched exactly. All copies of a passage of ``passage_words`` words have one in common.
+    Text that was pasted into other lines, or spans short ones, has no paragraph of its own. So
+    passages are matched too, word for word: any ``passage_words`` words in a row, and a whole text
+    that is shorter but has ``min_words``. Each passage picks ``min_words`` of its words as its
+    anchor, by their content alone. Neighbouring passages with one anchor make an excerpt.
     """
 
     min_words: int = 25
@@ -57,9 +58,24 @@ class ParagraphRules:
 def split_units(docs: DataFrame, rules: ParagraphRules) -> DataFrame:
     """A row per paragraph and excerpt, with its ``doc_id`` and its bytes' ``start`` and ``end``.
 
-    ``node`` is a 64-bit digest of its words. Paragraphs have ``bands``; excerpts have null there.
+    ``node`` is a 64-bit digest of its words. Only paragraphs have ``bands``, and only excerpts have
+    an ``anchor``.
     """
-    return map_batches(text_bytes(docs), partial(_units, rules), _UNITS)
+    schema = f"{_PLACES}, bands array<bigint>, anchor bigint"
+    return map_batches(text_bytes(docs), partial(_units, rules), schema)
+
+
+def split_passages(excerpts: DataFrame, width: int) -> DataFrame:
+    """``doc_id, start, end, node`` for every ``width`` words in a row of the excerpts' ``text``."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            words = _Words(chunk, chunk["start"].to_numpy())
+            firsts = words.windows(width)
+            digests = window_hashes(words.hashes, width)[firsts].view(np.int64)
+            yield {**words.places(firsts, firsts + width), "node": digests}
+
+    return map_batches(excerpts, run, _PLACES)
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
@@ -71,46 +87,64 @@ def _word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
 
 
-def _units(rules: ParagraphRules, batches: Batches) -> Iterator[Columns]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+class _Words:
+    """The words of a chunk of texts, each of which begins at its ``offset`` in its document."""
+
+    def __init__(self, chunk: pa.RecordBatch, offset: np.ndarray | int = 0):
         texts = chunk["text"].to_pylist()
         joined = b"\n".join([b"", *texts, b""])
-        origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        origins = np.cumsum([1, *(len(text) + 1 for text in texts[:-1])])
         data = np.frombuffer(joined, np.uint8)
         blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
-        starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
-        owners = np.searchsorted(origins, starts, "right") - 1
-        words = _word_hashes(joined)
-
-        lines = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
-        long = np.diff(lines) >= rules.min_words
-        paragraphs = lines[:-1][long], lines[1:][long]
-        excerpts = _excerpts(words, owners, rules)
-        for firsts, lasts, bands in (
-            (*paragraphs, _bands(words, *paragraphs, rules)),
-            (excerpts, excerpts + rules.min_words, pa.nulls(len(excerpts))),
-        ):
-            spans = zip(firsts.tolist(), lasts.tolist())
-            digests = (xxh3_64_intdigest(words[first:last]) for first, last in spans)
-            yield {
-                "doc_id": chunk["doc_id"].take(owners[firsts]),
-                "start": starts[firsts] - origins[owners[firsts]],
-                "end": ends[lasts - 1] - origins[owners[firsts]],
-                "node": np.fromiter(digests, np.uint64).view(np.int64),
-                "bands": bands,
-            }
-
-
-def _excerpts(words: np.ndarray, owners: np.ndarray, rules: ParagraphRules) -> np.ndarray:
-    """The first words of the excerpts: one within every passage, and both ends of each text."""
-    choices = rules.passage_words - rules.min_words + 1
-    picks = minimizers(window_hashes(words, rules.min_words), choices)
-    chosen = np.zeros(len(words), bool)
-    chosen[picks[owners[: len(picks)] == owners[rules.passage_words - 1 :]]] = True
-    bounds = run_bounds(owners)
-    long = np.diff(bounds) >= rules.min_words
-    chosen[bounds[:-1][long]] = chosen[bounds[1:][long] - rules.min_words] = True
-    return np.flatnonzero(chosen)
+        self._starts, self._ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+        self._doc_ids, self._doc_starts = chunk["doc_id"], origins - offset
+        self.owners = np.searchsorted(origins, self._starts, "right") - 1
+        self.lines = np.searchsorted(self._starts, np.flatnonzero(data == ord("\n")))
+        self.hashes = _word_hashes(joined)
+
+    def windows(self, width: int) -> np.ndarray:
+        """The words that begin ``width`` words of one text."""
+        last_owners = self.owners[width - 1 :]
+        return np.flatnonzero(self.owners[: len(last_owners)] == last_owners)
+
+    def places(self, firsts: np.ndarray, lasts: np.ndarray) -> Columns:
+        owners = self.owners[firsts]
+        return {
+            "doc_id": self._doc_ids.take(owners),
+            "start": self._starts[firsts] - self._doc_starts[owners],
+            "end": self._ends[lasts - 1] - self._doc_starts[owners],
+        }
+
+    def units(self, firsts: np.ndarray, lasts: np.ndarray) -> Columns:
+        spans = zip(firsts.tolist(), lasts.tolist())
+        digests = (xxh3_64_intdigest(self.hashes[first:last]) for first, last in spans)
+        nodes, unset = np.fromiter(digests, np.uint64).view(np.int64), pa.nulls(len(firsts))
+        return {**self.places(firsts, lasts), "node": nodes, "bands": unset, "anchor": unset}
+
+
+def _units(rules: ParagraphRules, batches: Batches) -> Iterator[Columns]:
+    for words in map(_Words, text_chunks(batches, _CHUNK_BYTES)):
+        paragraphs = _stretches(words.lines, rules.min_words)
+        yield {**words.units(*paragraphs), "bands": _bands(words.hashes, *paragraphs, rules)}
+        yield _excerpts(words, rules)
+        texts = run_bounds(words.owners)
+        short = words.units(*_stretches(texts, rules.min_words, rules.passage_words))
+        yield {**short, "anchor": short["node"]}
+
+
+def _stretches(bounds: np.ndarray, least: int, below: float = math.inf) -> tuple[np.ndarray, ...]:
+    """Both ends of the stretches between ``bounds`` whose length is in range."""
+    fitting = (np.diff(bounds) >= least) & (np.diff(bounds) < below)
+    return bounds[:-1][fitting], bounds[1:][fitting]
+
+
+def _excerpts(words: _Words, rules: ParagraphRules) -> Columns:
+    anchors = window_hashes(words.hashes, rules.min_words)
+    passages = words.windows(rules.passage_words)
+    picks = minimizers(anchors, rules.passage_words - rules.min_words + 1)[passages]
+    firsts, lasts = _stretches(run_bounds(picks), 1)
+    excerpts = words.units(passages[firsts], passages[lasts - 1] + rules.passage_words)
+    return {**excerpts, "anchor": anchors[picks[firsts]].view(np.int64)}
 
 
 def _bands(

@@ -37,6 +37,14 @@ def slices(data: Column, starts: Column, ends: Column) -> Column:
     return F.transform(F.array(data), cut)[0]
 
 
+def with_text(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add each span's bytes as ``text``. A document moves once at most, however many it has."""
+    fields = [F.col("spans")[name].alias(name) for name in spans.columns if name != "doc_id"]
+    pieces = slices(F.col("text"), F.col("spans.start"), F.col("spans.end")).alias("text")
+    cut = F.inline(F.arrays_zip(*fields, pieces))
+    return text_bytes(docs).join(by_document(spans), "doc_id").select("doc_id", cut)
+
+
 def replace_spans(data: Column, spans: Column, filler: str = "") -> Column:
     """The bytes with ``filler`` in place of each of the merged ``spans``."""
     starts = F.array_prepend(spans["end"], 0)

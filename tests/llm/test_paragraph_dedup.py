@@ -16,6 +16,20 @@ def jaccard(one: str, other: str) -> float:
     return len(a & b) / len(a | b)
 
 
+def words_left(texts: dict[int, str], width: int) -> dict[int, list[str]]:
+    """The words that lie in no passage of ``width`` words which has occurred before."""
+    seen, left = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        words, gone = text.lower().split(), set()
+        for first in range(len(words) - width + 1):
+            passage = tuple(words[first : first + width])
+            if passage in seen:
+                gone.update(range(first, first + width))
+            seen.add(passage)
+        left[doc_id] = [word for place, word in enumerate(text.split()) if place not in gone]
+    return left
+
+
 def test_pairs_at_the_threshold_collide_as_often_as_promised(spark):
     draw = random.Random(4)
     originals = [prose(draw, 49) for _ in range(1500)]
@@ -46,7 +60,8 @@ def test_clusters_equal_those_of_all_pairs_however_crowded_the_buckets(spark, bu
 
     rules = ParagraphRules(recall=1 - 1e-7)
     found = cluster_repeats(documents(spark, enumerate(texts)), rules, bucket_rows)
-    whole = [row for row in tuples(found) if row[1:3] == (0, len(texts[row[0]].encode()))]
+    whole = tuples(found.where("kind = 'paragraph'").drop("kind"))
+    assert all(row[1:3] == (0, len(texts[row[0]].encode())) for row in whole)
     staying = {cluster: doc_id for doc_id, _, _, cluster, stays in whole if stays}
     assert {row[0]: staying[row[3]] for row in whole} == {
         doc_id: first for doc_id, first in firsts.items() if sizes[first] > 1
@@ -71,10 +86,31 @@ def test_repeats_go_wherever_they_are_pasted_and_clean_texts_stay(spark):
     kept = {doc_id: data.decode() for doc_id, data in cleaned}
     assert all(kept[doc_id] == (text or "") for doc_id, text in clean.items())
     assert (kept[8], kept[9]) == (f"{paragraph}\nbetween\n", "é\n  \r\nend")
-    assert kept[100] == hosts.pop(100)
-    assert all(
-        len(kept[doc_id].split()) <= len(text.split()) - 25 for doc_id, text in hosts.items()
-    )
+    assert kept[100] == hosts[100]
+    assert {doc_id: kept[doc_id].split() for doc_id in hosts} == words_left(hosts, 48)
+
+
+def test_just_the_words_of_passages_seen_before_go(spark):
+    draw = random.Random(7)
+    source = prose(draw, 400).split()
+    texts = {0: "la " * 300, 1: "one two three " * 90}
+    for doc_id in range(2, 80):
+        first = draw.randrange(300)
+        taken = " ".join(source[first : first + draw.randint(40, 160)])
+        before, after = (prose(draw, draw.choice([0, 8, 40])) for _ in range(2))
+        texts[doc_id] = f"{before} {edited(draw, taken, draw.randrange(3))} {after} w{doc_id}"
+    texts |= {80: texts[9].replace("a", "A"), 81: f"{prose(draw, 48)} " * 2}
+    # With a word on each line, there are no paragraphs.
+    rows = [(doc_id, "\n".join(text.split())) for doc_id, text in texts.items()]
+    cleaned = tuples(remove_repeated_paragraphs(documents(spark, rows)), "doc_id", "kept")
+    assert {doc_id: kept.decode().split() for doc_id, kept in cleaned} == words_left(texts, 48)
+
+
+def test_a_paragraph_is_no_copy_of_its_own_beginning(spark):
+    beginning = prose(random.Random(8), 25)
+    docs = documents(spark, [(1, f"{beginning} and more"), (2, beginning)])
+    kept = dict(tuples(remove_repeated_paragraphs(docs), "doc_id", "kept"))
+    assert kept == {1: f"{beginning} and more".encode(), 2: b""}
 
 
 def test_the_query_empties_later_copies_of_a_document(spark):
