@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial, reduce
 
 import numpy as np
@@ -29,6 +29,8 @@ from filefeed.scratch import materialize
 
 _SCORED_CELLS = 1 << 21
 _COMPARED_ROWS = 1 << 10
+# Every task holds all pivots. These suffice for 2.6 billion vectors a label; more go into tiles.
+_MOST_PIVOTS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,7 @@ class PivotIndex:
     """Of so many ``pivots``, a vector keeps the ``nearest``; candidates share ``min_shared``.
 
     The defaults find over 99% of the pairs at a cosine of 0.93, and more of the closer ones. Lists
-    of over ``list_rows`` are split, which loses no link. For n vectors with one label, allow about
-    sqrt(n) / 2 pivots, so that lists stay that short.
+    of over ``list_rows`` are split, which loses no link.
     """
 
     pivots: int = 1024
@@ -46,9 +47,26 @@ class PivotIndex:
     list_rows: int = 512
     seed: int = 0
 
+    @classmethod
+    def sized_for(cls, vectors: int) -> PivotIndex:
+        """The smallest index in which so many vectors of one label leave the split lists short.
+
+        Each doubling of the pivots takes one more of the nearest, which keeps up the recall.
+        """
+        index = cls()
+        while index.pivots < _MOST_PIVOTS and vectors > index.capacity:
+            index = replace(index, pivots=2 * index.pivots, nearest=index.nearest + 1)
+        return index
+
+    @property
+    def capacity(self) -> int:
+        """How many evenly spread vectors fill the lists when all of them are split."""
+        lists, each = (math.comb(count, self.min_shared) for count in (self.pivots, self.nearest))
+        return self.list_rows * lists // each
+
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.93, index: PivotIndex = PivotIndex()
+    embeddings: DataFrame, min_cosine: float = 0.93, index: PivotIndex | None = None
 ) -> DataFrame:
     """Each ``vec_id`` with its ``n_links`` and ``component_id``, the smallest id linked to it.
 
@@ -56,7 +74,7 @@ def near_duplicate_vectors(
     double precision, is ``min_cosine`` or more. A vector links with nothing if it or its label is
     null, if it is empty or zero, or if it has a null or non-finite component. Rows without an id
     are left out. A repeated row counts as one vector, and is repeated in the result. Identical
-    vectors are indexed once.
+    vectors are indexed once. Unless an ``index`` is given, it is sized for the largest label.
     """
     rows = embeddings.where(F.col("vec_id").isNotNull()).select("vec_id", "embedding", "label")
     keyed = rows.where(_comparable(F.col("embedding")) & F.col("label").isNotNull()).withColumn(
@@ -72,6 +90,9 @@ def near_duplicate_vectors(
         .select("node", "copies", "embedding", space)
     )
 
+    if index is None:
+        largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0]
+        index = PivotIndex.sized_for(largest or 0)
     described = map_batches(
         vectors.select("node", "space", "embedding"),
         partial(_describe, index),

@@ -25,13 +25,20 @@ def by_brute_force(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
     return [(number, int(linked[number].sum()) - 1, group) for number, group in groups.items()]
 
 
-def test_recall_right_at_the_threshold(spark):
+def test_the_index_grows_with_the_root_of_the_vectors():
+    sizes = [PivotIndex.sized_for(vectors) for vectors in (0, 10**6, 10**7, 10**9, 10**12)]
+    assert [index.pivots for index in sizes] == [1024, 1024, 2048, 32768, 32768]
+
+
+@pytest.mark.parametrize("index", [None, PivotIndex.sized_for(10**9)])
+def test_recall_right_at_the_threshold(spark, index):
     draw = np.random.default_rng(7)
     firsts, noise = unit(draw.standard_normal((1000, 64))), draw.standard_normal((1000, 64))
     across = unit(noise - (noise * firsts).sum(axis=1, keepdims=True) * firsts)
     cosines = np.repeat([0.930001, 0.929999], [800, 200])[:, None]
     vectors = np.vstack([firsts, cosines * firsts + np.sqrt(1 - cosines**2) * across])
-    links = dict(tuples(near_duplicate_vectors(embeddings(spark, vectors)), "vec_id", "n_links"))
+    found = near_duplicate_vectors(embeddings(spark, vectors), index=index)
+    links = dict(tuples(found, "vec_id", "n_links"))
     assert sum(links[number] for number in range(800)) >= 0.99 * 800
     assert not any(links[number] for number in range(800, 1000))
 
