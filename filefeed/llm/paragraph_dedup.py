@@ -103,7 +103,7 @@ def _links(docs: DataFrame, units: DataFrame, rules: ParagraphRules, bucket_rows
     """Links between different paragraphs. Each is banded once, however many copies it has."""
     paragraphs = materialize(units.drop("anchor").dropDuplicates(["node"]))
     postings = paragraphs.select("node", F.explode("bands").alias("bucket"))
-    colliding = materialize(postings.groupBy("bucket").count().where("count > 1"))
+    colliding = materialize(_different(_shared_buckets(postings)))
     is_crowded = F.col("count") > bucket_rows
     members, crowded = materialize_counting(postings.join(colliding, "bucket"), is_crowded)
     wanted = paragraphs.join(members, "node", "left_semi").select(*_PLACE, "node")
@@ -114,6 +114,17 @@ def _links(docs: DataFrame, units: DataFrame, rules: ParagraphRules, bucket_rows
     return links.unionByName(_crowd_links(members.where(is_crowded), sets, rules, bucket_rows))
 
 
+def _shared_buckets(postings: DataFrame) -> DataFrame:
+    """The buckets with several paragraphs, their ``count``, and a digest of ``who`` these are."""
+    members = F.count("*").alias("count"), F.bit_xor("node").alias("who")
+    return postings.groupBy("bucket").agg(*members).where("count > 1")
+
+
+def _different(buckets: DataFrame) -> DataFrame:
+    """One of all the buckets that hold the same paragraphs, as each would give the same links."""
+    return buckets.groupBy("who", "count").agg(F.min("bucket").alias("bucket")).drop("who")
+
+
 def _crowd_links(
     crowd: DataFrame, sets: DataFrame, rules: ParagraphRules, bucket_rows: int
 ) -> DataFrame:
@@ -175,11 +186,9 @@ def _split_crowd(sets: DataFrame, bucket_rows: int) -> tuple[DataFrame, DataFram
     A profile is a size and a set of common shingles. All variants of a template have the same one.
     """
     held = sets.select("node", "size", F.explode("shingles").alias("bucket"))
-    counts = held.groupBy("bucket").agg(F.count("*").alias("count"), F.bit_xor("node").alias("who"))
-    counts = materialize(counts.where("count > 1"))
+    counts = materialize(_shared_buckets(held))
     is_common = F.col("count") > bucket_rows
-    # Rare shingles that the same paragraphs hold would all make the same bucket.
-    rare = counts.where(~is_common).groupBy("who").agg(F.min("bucket").alias("bucket"))
+    rare = _different(counts.where(~is_common))
     shingles = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("bucket"))))
     profiles = (
         held.join(counts.where(is_common), "bucket", "left")
