@@ -1,14 +1,18 @@
 """The three kinds of record in a ZIP file, so that many tasks can each write their own.
 
 A ZIP is its entries, then a directory with one record per entry, then an end record. The layouts
-are those of the public ZIP specification. ``zipfile`` can only write all three from one process.
+are those of the public ZIP specification. ``zipfile`` can only write all three from one process,
+and holds the whole directory in memory to read any entry.
 """
 
 from __future__ import annotations
 
+import io
 import struct
+import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO, NamedTuple
 
 _ENTRY = struct.Struct("<4s5H3L2H")
 _DIRECTORY = struct.Struct("<4s6H3L5H2L")
@@ -33,6 +37,16 @@ _FLAGS_METHOD_TIME_DATE = (0x800, 8, 0, 0x21)
 _REGULAR_FILE = 0o100644 << 16
 
 
+class Entry(NamedTuple):
+    """What a directory record says about an entry."""
+
+    name: str
+    crc: int
+    size: int
+    deflated_size: int
+    offset: int
+
+
 def deflate(pieces: Iterable[bytes]) -> Iterator[bytes]:
     encoder = zlib.compressobj(wbits=-zlib.MAX_WBITS)
     yield from map(encoder.compress, pieces)
@@ -77,14 +91,58 @@ def end_records(count: int, directory_start: int, directory_bytes: int) -> bytes
 
 def parse_directory(records: bytes) -> Iterator[tuple[str, int, int]]:
     """The name, plain size and CRC-32 in each of a run of directory records."""
+    return ((entry.name, entry.size, entry.crc) for entry in parse_entries(records))
+
+
+def parse_entries(records: bytes) -> Iterator[Entry]:
+    """The entries in a run of records that ``directory_record`` made."""
     position = 0
     while position < len(records):
         fields = _DIRECTORY.unpack_from(records, position)
         if fields[0] != b"PK\x01\x02":
             raise ValueError("not a ZIP directory record")
-        crc, _, size, name_bytes, extra_bytes, comment_bytes = fields[7:13]
+        crc, deflated_size, size, name_bytes, extra_bytes, comment_bytes = fields[7:13]
         position += _DIRECTORY.size
+        figures = size, deflated_size, fields[-1]
         if size == MAX_OFFSET:
-            size = _WIDE_FIGURES.unpack_from(records, position + name_bytes)[2]
-        yield records[position : position + name_bytes].decode(), size, crc
+            figures = _WIDE_FIGURES.unpack_from(records, position + name_bytes)[2:]
+        yield Entry(records[position : position + name_bytes].decode(), crc, *figures)
         position += name_bytes + extra_bytes + comment_bytes
+
+
+def directory_ranges(archive: BinaryIO, range_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut the directory into runs of whole records, as the start and length of each."""
+    start, length = _find_directory(archive)
+    position, end = archive.seek(start), start + length
+    while position < end:
+        fields = _DIRECTORY.unpack(archive.read(_DIRECTORY.size))
+        position = archive.seek(sum(fields[10:13]), io.SEEK_CUR)
+        if position - start >= range_bytes or position >= end:
+            yield start, position - start
+            start = position
+
+
+def open_entry(archive: BinaryIO, entry: Entry) -> BinaryIO:
+    """An entry's plain bytes. Reading them to the end raises if they fail their checksum."""
+    archive.seek(entry.offset)
+    signature, *_, name_bytes, extra_bytes = _ENTRY.unpack(archive.read(_ENTRY.size))
+    if signature != b"PK\x03\x04" or archive.read(name_bytes) != entry.name.encode():
+        raise ValueError(f"the ZIP entry {entry.name!r} is not where the directory says")
+    archive.seek(extra_bytes, io.SEEK_CUR)
+    info = zipfile.ZipInfo(entry.name)
+    info.compress_type, info.CRC = zipfile.ZIP_DEFLATED, entry.crc
+    info.file_size, info.compress_size = entry.size, entry.deflated_size
+    return zipfile.ZipExtFile(archive, "r", info)
+
+
+def _find_directory(archive: BinaryIO) -> tuple[int, int]:
+    """The directory's start and length, from what ``end_records`` made."""
+    longest = _WIDE_END.size + _WIDE_END_LOCATOR.size + _END.size
+    archive.seek(max(archive.seek(0, io.SEEK_END) - longest, 0))
+    ending = archive.read()
+    if len(ending) < _END.size or not ending[-_END.size :].startswith(b"PK\x05\x06"):
+        raise ValueError("the ZIP has no end record")
+    *_, length, start, _ = _END.unpack(ending[-_END.size :])
+    if start == MAX_OFFSET:
+        *_, length, start = _WIDE_END.unpack_from(ending)
+    return start, length

@@ -39,7 +39,9 @@ def ship_bundles(
     with scratch_scope(spark):
         listed = folders.stat_files(folders.spread_files(folders.list_feed_files(spark, root)))
         due = with_settings(listed, feeds, "time_type").where(is_due(now)).drop("time_type")
-        loaded = folders.load_content(due, Spool.of(spark, scratch_path(spark, "payloads")))
+        spool = Spool.of(spark, scratch_path(spark, "payloads"))
+        # Reading in a stage of its own keeps each task to one Python worker.
+        loaded = folders.load_content(folders.spread_files(materialize(due)), spool)
         receipts = bundle_hour(run, materialize(loaded), feeds, now, output, remove)
 
     carrier = run.table("carrier", CARRIER)
