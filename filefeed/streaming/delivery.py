@@ -13,12 +13,11 @@ from filefeed import payloads
 from filefeed.connectors.clients import Brokers
 from filefeed.functions.columns import first_label
 from filefeed.operators.delivery import wished_folder
-from filefeed.operators.joins import join_exceptions
+from filefeed.operators.joins import counted_side, join_exceptions
 from filefeed.operators.ordering import last_by
 from filefeed.plans.compression import decompress_by_mime
 from filefeed.plans.messages import announce_files
 from filefeed.routes import succeeded
-from filefeed.scratch import materialize
 from filefeed.settings import with_settings
 from filefeed.sinks.files import write_files
 from filefeed.sinks.tables import KeyedTable, Run, Table
@@ -63,7 +62,7 @@ class ContinuousDelivery:
         )
 
     def _deliver(self, run: Run, batch: DataFrame) -> None:
-        subfolders = materialize(self._entries.where("is_dir").select(*_ENTRY_KEY))
+        subfolders, _ = counted_side(self._entries.where("is_dir").select(*_ENTRY_KEY))
         error = first_label(
             {
                 "the file has no content": ~payloads.is_present(batch),
@@ -72,10 +71,13 @@ class ContinuousDelivery:
         )
         valid, version = batch.where(error.isNull()), F.struct("arrived_at", "file_id")
         known = self._standing.read(matching=batch).select(*_ENTRY_KEY, version.alias("standing"))
+        # In the order of their names, all tasks would reach each folder together and wait for its
+        # lock. A leading hash keeps them apart, and is quicker to sort by.
+        scatter, scattered_key = F.xxhash64(*_ENTRY_KEY), ["scatter", *_ENTRY_KEY]
         newer = (
-            last_by(valid, _ENTRY_KEY, "arrived_at", "file_id")
-            .join(subfolders, _ENTRY_KEY, "left_anti")
-            .join(known, _ENTRY_KEY, "left")
+            last_by(valid.withColumn("scatter", scatter), scattered_key, "arrived_at", "file_id")
+            .join(known.withColumn("scatter", scatter), scattered_key, "left")
+            .join(subfolders.withColumn("scatter", scatter), scattered_key, "left_anti")
             .where(F.isnull("standing") | (version > F.col("standing")))
             .select(
                 *batch.columns,

@@ -77,6 +77,13 @@ def test_jobs_write_payloads_without_shuffling_them(spark, data_dir, name):
     assert shuffled and not any(re.search(r"\bcontent#", columns) for columns in shuffled)
 
 
+def test_continuous_delivery_shuffles_payloads_only_once(spark, data_dir):
+    with written_plans(spark) as plans:
+        QUERIES["stream_deliver_files"](spark, data_dir)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert sum(bool(re.search(r"\bcontent#", columns)) for columns in shuffled) == 1
+
+
 def test_the_size_limit_reaches_the_scan(spark, data_dir):
     plan = physical_plan(QUERIES["hourly_topic_arrivals"](spark, data_dir))
     assert "GreaterThanOrEqual(size,1)" in plan
