@@ -1,12 +1,13 @@
 """The work for one file must not grow with the number of files around it."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from filefeed.plans import release
 from filefeed.sources import folders
-from tests.helpers import tuples
+from tests.helpers import at, physical_plan, tuples, write_tree
 
 
 def test_tasks_get_neighbouring_paths_and_share_a_huge_folder(spark):
@@ -25,3 +26,12 @@ def test_a_worker_flushes_the_disk_once_for_each_removal(monkeypatch):
         with release._after_sync(removal):
             events.append(removal)
     assert events == ["flush", "first", "first", "flush", "second", "second"]
+
+
+def test_a_scan_takes_one_python_worker_for_each_task(spark, tmp_path):
+    root = str(write_tree(tmp_path, {"feed/a": b"abc"}, at("2024-03-01")))
+    scanned = folders.scan_feed_files(spark, root)
+    stepwise = folders.load_content(folders.stat_files(folders.list_feed_files(spark, root)))
+    assert len(re.findall(r"\) MapInArrow", physical_plan(scanned))) == 1
+    assert scanned.dtypes == stepwise.dtypes
+    assert tuples(scanned.drop("accessed_at")) == tuples(stepwise.drop("accessed_at"))
