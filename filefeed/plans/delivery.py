@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filefeed import payloads
 from filefeed.functions.columns import first_label, optional_text
-from filefeed.functions.paths import file_uri
+from filefeed.functions.paths import file_uri, is_plain_name
 from filefeed.functions.permissions import strict_mode
 from filefeed.functions.times import parse_file_time
 from filefeed.operators import delivery
@@ -18,13 +18,12 @@ from filefeed.operators.delivery import REPLACED, WRITE_FAILED, WRITTEN
 from filefeed.operators.joins import counted_side
 from filefeed.operators.lineage import SEND, lineage_events
 from filefeed.operators.ordering import last_by
-from filefeed.operators.rowwise import spread
 from filefeed.routes import route_of
 from filefeed.scratch import materialize
 from filefeed.settings import CONFLICT_RULES, with_settings
 from filefeed.sinks.files import write_files
 from filefeed.sinks.tables import Run
-from filefeed.sources.folders import list_entries
+from filefeed.sources.folders import find_entries
 from filefeed.storage import mounted_path
 
 
@@ -115,16 +114,26 @@ def deliver_feed_files(
 def _plan(
     manifest: DataFrame, destination: str, existing: DataFrame | None, order: Sequence[str]
 ) -> DataFrame:
-    if existing is None or os.path.isdir(mounted_path(destination)):
-        folders = manifest.select("folder").dropna().distinct()
-        listed = list_entries(spread(folders, "folder"), destination).drop("is_file")
+    is_there = os.path.isdir(mounted_path(destination))
+    if existing is None or is_there:
+        found = _entries_in_the_way(manifest if is_there else manifest.limit(0), destination)
         if existing is not None:
-            both = listed.unionByName(existing).groupBy("folder", "filename")
-            listed = both.agg(F.bool_or("is_dir").alias("is_dir"))
-        existing = materialize(listed)
+            found = found.unionByName(existing)
+        entries = found.groupBy("folder", "filename").agg(F.bool_or("is_dir").alias("is_dir"))
+        existing = materialize(entries)
     return delivery.plan_delivery(manifest, existing, order).withColumn("target", _target())
 
 
+def _entries_in_the_way(manifest: DataFrame, destination: str) -> DataFrame:
+    """The real entries that can change an outcome. Only a folder with a quota is listed whole."""
+    has_quota = F.isnotnull("max_files") if "max_files" in manifest.columns else F.lit(False)
+    files = manifest.where("folder IS NOT NULL").withColumn("whole", has_quota)
+    folders = files.groupBy("folder").agg(F.bool_or("whole").alias("whole"))
+    names = files.where(~has_quota & is_plain_name("filename")).select(*folders.columns, "filename")
+    wanted = names.distinct().unionByName(folders, allowMissingColumns=True)
+    return find_entries(wanted, destination)
+
+
 def _target() -> Column:
     return F.concat("folder", F.lit("/"), "filename")
 

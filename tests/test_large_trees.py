@@ -5,9 +5,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from filefeed.plans import release
+from filefeed.plans import delivery, release
 from filefeed.sources import folders
-from tests.helpers import at, physical_plan, tuples, write_tree
+from filefeed.streaming.relay import FeedRelay
+from tests.helpers import assert_same_rows, at, frame, physical_plan, tuples, write_tree
 
 
 def test_tasks_get_neighbouring_paths_and_share_a_huge_folder(spark):
@@ -35,3 +36,34 @@ def test_a_scan_takes_one_python_worker_for_each_task(spark, tmp_path):
     assert len(re.findall(r"\) MapInArrow", physical_plan(scanned))) == 1
     assert scanned.dtypes == stepwise.dtypes
     assert tuples(scanned.drop("accessed_at")) == tuples(stepwise.drop("accessed_at"))
+
+
+def test_a_delivery_lists_only_the_folders_that_have_a_quota(spark, tmp_path):
+    held = ["open/taken", "open/other", "open/sub/a", "limited/other"]
+    root = str(write_tree(tmp_path, dict.fromkeys(held, b""), at("2024-03-01")))
+    rows = [("open", name, None) for name in ("taken", "taken", "sub", "sub/a", "free", None)]
+    rows += [("limited", "free", 5), ("missing", "free", None), (None, "free", None)]
+    manifest = frame(spark, "folder string, filename string, max_files int", rows)
+    assert_same_rows(
+        tuples(delivery._entries_in_the_way(manifest, root)),
+        [
+            ("open", None, None),
+            ("open", "taken", False),
+            ("open", "sub", True),
+            ("limited", None, None),
+            ("limited", "other", False),
+        ],
+    )
+
+
+def test_a_relay_batch_skips_the_rows_of_the_other_batches(spark):
+    arrivals = spark.range(120_000, numPartitions=1).selectExpr(
+        "id AS file_id", "timestamp_seconds(id % 3) AS arrived_at"
+    )
+    relay = FeedRelay(None, "", "", None, batch_size=40_000)
+    batches = list(relay._in_batches(arrivals))
+    assert len(batches) == 3
+    for number, batch in enumerate(batches):
+        assert sorted(row.file_id for row in batch.collect()) == list(range(number, 120_000, 3))
+        scan = batch._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= 80_000
