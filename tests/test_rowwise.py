@@ -1,6 +1,10 @@
 """A Python worker holds a few megabytes of rows, however many its task has."""
 
+import pyarrow as pa
+
 from filefeed.operators import rowwise
+from filefeed.session import prepare
+from tests.helpers import tuples
 
 
 def test_what_one_row_unpacks_to_is_handed_on_in_small_batches():
@@ -8,3 +12,15 @@ def test_what_one_row_unpacks_to_is_handed_on_in_small_batches():
     runs = list(rowwise._bounded_runs(lambda: [(member,)] * 400, [()]))
     assert sum(len(results) for _, results in runs) == 400
     assert max(len(results) for _, results in runs) * len(member) < 2 << 20
+
+
+def test_payloads_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    numbers = prepare(spark.newSession()).range(300, numPartitions=1)
+    files = numbers.selectExpr("binary(repeat(string(id % 10), 100000)) AS content")
+    batches = tuples(files.mapInArrow(sizes, "rows bigint, bytes bigint"))
+    assert sum(rows for rows, _ in batches) == 300
+    assert max(size for _, size in batches) < 4 << 20
