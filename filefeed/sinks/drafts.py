@@ -10,7 +10,7 @@ import errno
 import hashlib
 import os
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
@@ -57,11 +57,24 @@ def draft_path(final: str, version: int = 0) -> str:
 
 
 @contextmanager
-def whole_file(final: str, version: int) -> Iterator[BinaryIO]:
-    """A draft to write and truncate, which becomes ``final`` if the block ends well."""
+def whole_file(final: str, version: int, pieces: Iterable[bytes]) -> Iterator[int]:
+    """The descriptor of a draft of ``pieces``, which becomes ``final`` if the block ends well.
+
+    Most files are so small that their cost is the number of system calls. So nothing is buffered,
+    and a draft is cut to size only if something longer was left in its place.
+    """
     draft = draft_path(final, version)
-    with _open_draft(draft) as file:
-        yield file
+    descriptor, size = _open_draft(draft), 0
+    try:
+        for piece in pieces:
+            size += len(piece)
+            while piece:
+                piece = piece[os.write(descriptor, piece) :]
+        if os.lseek(descriptor, 0, os.SEEK_END) > size:
+            os.ftruncate(descriptor, size)
+        yield descriptor
+    finally:
+        os.close(descriptor)
     _rename_draft(draft, final)
 
 
@@ -89,7 +102,7 @@ class PartWriter:
     def begin(self, target: str, size: int) -> str | None:
         """Create a file's draft. Returns why the file cannot be written, if so."""
         try:
-            _open_draft(self._draft(target, size)).close()
+            os.close(_open_draft(self._draft(target, size)))
         except OSError as error:
             return row_error(error)
         return None
@@ -147,13 +160,13 @@ def _length(path: str) -> int:
     return os.path.getsize(path) if os.path.isfile(path) else -1
 
 
-def _open_draft(draft: str) -> BinaryIO:
+def _open_draft(draft: str) -> int:
     flags = os.O_WRONLY | os.O_CREAT | os.O_NOFOLLOW
     try:
-        return open(os.open(draft, flags, 0o666), "wb")
+        return os.open(draft, flags, 0o666)
     except FileNotFoundError:
         os.makedirs(os.path.dirname(draft), exist_ok=True)
-        return open(os.open(draft, flags, 0o666), "wb")
+        return os.open(draft, flags, 0o666)
 
 
 def _rename_draft(draft: str, final: str) -> None:

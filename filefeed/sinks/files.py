@@ -87,11 +87,10 @@ def _write_file(
     root: str, target: str, content: bytes | None, spilled: dict | None, *wishes
 ) -> tuple:
     payload = Payload(content, spilled)
+    pieces = payload.pieces() if spilled else [content]
     try:
-        with whole_file(path_below(root, target), payload.crc32) as file:
-            file.writelines(payload.pieces())
-            file.truncate()
-            return None, *_apply_metadata(file.fileno(), *wishes)
+        with whole_file(path_below(root, target), payload.crc32, pieces) as descriptor:
+            return None, *_apply_metadata(descriptor, *wishes)
     except OSError as error:
         return row_error(error), None, None
 
