@@ -1,5 +1,7 @@
 """A Python worker holds a few megabytes of rows, however many its task has."""
 
+import tracemalloc
+
 import pyarrow as pa
 
 from filefeed.operators import rowwise
@@ -24,3 +26,15 @@ def test_payloads_reach_python_in_small_batches(spark):
     batches = tuples(files.mapInArrow(sizes, "rows bigint, bytes bigint"))
     assert sum(rows for rows, _ in batches) == 300
     assert max(size for _, size in batches) < 4 << 20
+
+
+def test_a_large_batch_is_not_copied_whole():
+    batch = pa.record_batch({"number": range(300), "content": [b"x" * 100_000] * 300})
+    tracemalloc.start()
+    try:
+        rows = rowwise._arguments(batch, ["number", "content"])
+        seen = [(number, len(content)) for number, content in rows]
+        assert tracemalloc.get_traced_memory()[1] < 3 << 20
+    finally:
+        tracemalloc.stop()
+    assert seen == [(number, 100_000) for number in range(300)]
