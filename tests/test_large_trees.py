@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from filefeed.plans import delivery, release
 from filefeed.sources import folders
+from filefeed.streaming.pickup import Backlog
 from filefeed.streaming.relay import FeedRelay
-from tests.helpers import assert_same_rows, at, frame, physical_plan, tuples, write_tree
+from tests.helpers import assert_same_rows, at, configured, frame, physical_plan, tuples, write_tree
 
 
 def test_tasks_get_neighbouring_paths_and_share_a_huge_folder(spark):
@@ -67,3 +68,16 @@ def test_a_relay_batch_skips_the_rows_of_the_other_batches(spark):
         assert sorted(row.file_id for row in batch.collect()) == list(range(number, 120_000, 3))
         scan = batch._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numOutputRows").value() <= 80_000
+
+
+def test_a_backlog_fills_its_batches_across_tasks(spark, tmp_path):
+    backlog = Backlog(spark, str(tmp_path), "filename string, mtime timestamp", ["filename"], 400)
+    twice = spark.range(2000).selectExpr(
+        "string(id % 1000) AS filename", "timestamp_seconds(0) AS mtime"
+    )
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        backlog.add_new(twice)
+        backlog.add_new(twice)
+    sizes = tuples(backlog.table.read().groupBy("batch").count(), "count")
+    assert sorted(sizes) == [(200,), (400,), (400,)]
+    assert len(backlog.table.loads()) == 1
