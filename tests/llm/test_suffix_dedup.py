@@ -95,12 +95,45 @@ def test_the_query_equals_brute_force_on_the_samples(spark):
     folder = sample_dir("sf0.001")
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(folder, "documents")]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            size,
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+            kept.decode(errors="replace"),
+        )
         for doc_id, size, spans, kept in by_brute_force(rows, 400)
     ]
     assert_same_rows(tuples(queries.suffix_dedup(spark, folder)), expected)
 
 
+def test_the_query_returns_what_is_left_as_valid_text(spark, tmp_path):
+    # The passages are made up for the test: 80 words each, in 400 and in 399 bytes.
+    long = "".join(f"a{number:03d} " for number in range(80))
+    short = " ".join(f"b{number:03d}" for number in range(80))
+    cases = [
+        (f"one[{long}]two", b"one[]two", "one[]two"),
+        (f"three({long})four", b"three()four", "three()four"),
+        (f"[{short}]", f"[{short}]".encode(), f"[{short}]"),
+        (f"({short})", f"({short})".encode(), f"({short})"),
+        # These two letters share their first byte, so the cut falls inside them.
+        (f"<{long}é>", b"<\xa9>", "<\ufffd>"),
+        (f"/{long}è/", b"/\xa8/", "/\ufffd/"),
+        (long, b"", ""),
+        ("déjà vu", "déjà vu".encode(), "déjà vu"),
+        (None, b"", ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = queries.suffix_dedup(spark, str(tmp_path))
+    expected = [
+        (doc_id, hashlib.sha256(kept).hexdigest(), left)
+        for doc_id, (_, kept, left) in enumerate(cases)
+    ]
+    assert_same_rows(tuples(cleaned.select("doc_id", "kept_sha256", "text")), expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
